@@ -42,11 +42,9 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     the quotient one digit past `places` cannot.
     """
     scale = 10 ** (places + 1)
-    denominator = as_column(denominator)
-    cut = F.call_function(
-        "div", as_column(numerator).cast("decimal(32,2)") * scale, F.when(denominator != 0, denominator)
-    )
-    return (cut.cast("decimal(20,0)") / scale).cast(f"decimal(18,{places})")
+    scaled = as_column(numerator).cast("decimal(32,2)") * scale
+    cut = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
+    return (cut / scale).cast(f"decimal(18,{places})")
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

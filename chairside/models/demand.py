@@ -12,7 +12,7 @@ from chairside.functions.numbers import count_sum
 from chairside.operators.aggregates import union_all
 from chairside.operators.reuse import materialize
 
-LEVEL_WEEKS = 8
+LEVEL_DAYS = 8 * 7
 SEASON_DAYS = 52 * 7
 HISTORY_DAYS = 4 * SEASON_DAYS
 
@@ -33,7 +33,7 @@ def forecast_daily_appointments(appointments: DataFrame, first_day: date, days:
     daily = daily.withColumn("weekday", F.pmod("day", F.lit(7)))
 
     past = daily.where(F.col("day").between(-HISTORY_DAYS, -1))
-    levels = past.where(F.col("day") >= -7 * LEVEL_WEEKS).groupBy("weekday").agg(F.avg("demand").alias("level"))
+    levels = past.where(F.col("day") >= -LEVEL_DAYS).groupBy("weekday").agg(F.avg("demand").alias("level"))
     return (
         daily.where(F.col("day").between(0, days - 1))
         .join(F.broadcast(levels), "weekday")
@@ -48,12 +48,14 @@ def forecast_daily_appointments(appointments: DataFrame, first_day: date, days:
 def _expected_swing(past: DataFrame, days: int) -> DataFrame:
     """One value: by what share the coming `days` should differ from the recent level."""
     in_order = Window.orderBy("day")
-    level = F.avg("demand").over(in_order.rowsBetween(1 - 7 * LEVEL_WEEKS, 0))
+    level = F.avg("demand").over(in_order.rowsBetween(1 - LEVEL_DAYS, 0))
     ahead = F.avg("demand").over(in_order.rowsBetween(1, days))
     swing, last_year = F.col("swing"), F.col("last_year")
+    already_open = F.sum("demand").over(in_order.rowsBetween(Window.unboundedPreceding, -LEVEL_DAYS)) > 0
+    usable = already_open & (F.col("day") < -days) & (F.abs(swing) <= MAX_SEASONAL_SWING)
     swings = (
         past.withColumn("swing", F.try_divide(ahead, level) - 1)
-        .withColumn("swing", F.when((F.col("day") < -days) & (F.abs(swing) <= MAX_SEASONAL_SWING), swing))
+        .withColumn("swing", F.when(usable, swing))
         .withColumn("last_year", F.lag(swing, SEASON_DAYS).over(in_order))
     )
     # The least-squares weight of last year's swing in this year's, kept between 0 and 1.

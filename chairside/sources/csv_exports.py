@@ -5,7 +5,6 @@ separator and one column order to all files. Files are therefore spread over tas
 by Arrow's CSV reader; typing and validation happen in Spark.
 """
 
-import codecs
 import csv
 import re
 import sys
@@ -30,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Other spellings of a column's name in export headers, after trimming and lower-casing.
 HEADER_ALIASES = {"motivo_rechazo": "motivo_del_rechazo", "¿enviado?": "enviado"}
 
-_FIRST_RECORD = re.compile(rb'[\r\n]*((?:"[^"]*"|[^\r\n])*)')
+# The header, after any byte-order mark and empty lines.
+_FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:"[^"]*"|[^\r\n])*)')
 _BLOCK_BYTES = 16 * 2**20
 
 
@@ -40,8 +40,8 @@ def split_records(
     """One row per record of landed files: `file_id`, `file_name`, `record_no`, `reason`, `text` and `columns`.
 
     Columns are bound by header name; those that a file lacks, and empty fields, are null. A record with the
-    wrong number of fields has a `reason` and its `text` instead of values. A file that is not UTF-8, or whose
-    header lacks a `required` name, gives a single row with a reason and no record number.
+    wrong number of fields or an unclosed quote has a `reason` and its `text` instead of values. A file that
+    is not UTF-8, or whose header lacks a `required` name, gives one row with a reason and no record number.
     """
     schema = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT, reason=TEXT, text=TEXT, **dict.fromkeys(columns, TEXT))
     split = partial(_split_files, columns=list(columns), required=list(required), keep_text=keep_refused_text)
@@ -53,7 +53,7 @@ def read_export_records(files: DataFrame, layout: Layout) -> DataFrame:
     records = split_records(files, layout.schema.names)
     numbers = {field.name: _parse_number(field) for field in layout.schema if field.dataType != TEXT}
     problems = [F.when(is_present(name) & number.isNull(), f"{name} is not a number") for name, number in numbers.items()]
-    fields_as_read = F.when(F.isnotnull("reason"), F.to_json(F.struct(*layout.schema.names)))
+    fields_as_read = F.when(F.isnotnull("reason") & F.isnotnull("record_no"), F.to_json(F.struct(*layout.schema.names)))
     return (
         records.withColumn("reason", F.coalesce("reason", *problems))
         .withColumn("text", F.coalesce("text", fields_as_read))
@@ -89,34 +89,50 @@ def _split_files(
 
 def _split_file(content: bytes, columns: list[str], required: list[str], keep_text: bool) -> list[pa.Table]:
     """The file's well-formed records and its refused ones, each with only the columns that apply to them."""
-    # Checked up front because Arrow validates only the columns that it converts.
+    # Checked up front, because Arrow does not validate the records that it refuses.
     content.decode()
-    first = _FIRST_RECORD.match(content, len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
-    header_text = first[1].decode()
-    separator = ";" if ";" in header_text else ","
-    spelled = [name.strip(" ").lower() for name in next(csv.reader([header_text], delimiter=separator))]
-    header = [HEADER_ALIASES.get(name, name) for name in spelled]
+    first = _FIRST_RECORD.match(content)
+    separator = ";" if b";" in first[1] else ","
+    spelled = next(csv.reader([first[1].decode()], delimiter=separator))
+    header = [HEADER_ALIASES.get(name, name) for name in (name.strip(" ").lower() for name in spelled)]
     if missing := [name for name in required if name.lower() not in header]:
         return [pa.table({"reason": [f"the header lacks {', '.join(missing)}"]})]
-    if first.end() == len(content):
+    if not header:
         return []
 
+    fields, refused = _read_records(content[first.end() :], separator, len(header))
+    numbers = np.delete(np.arange(len(fields) + len(refused)), [row["record_no"] - 1 for row in refused]) + 1
+    bound = {name: fields.column(header.index(name)) for name in columns if name in header}
+    reported = refused if keep_text else [{"record_no": row["record_no"], "reason": row["reason"]} for row in refused]
+    return [pa.table({"record_no": numbers} | bound), pa.Table.from_pylist(reported)]
+
+
+def _read_records(body: bytes, separator: str, width: int) -> tuple[pa.Table, list[dict]]:
+    """The records that have `width` fields, and the `record_no`, `reason` and `text` of the others."""
     refused = []
 
     def refuse(row: arrow_csv.InvalidRow) -> str:
-        reason = f"{row.actual_columns} fields where the header has {row.expected_columns}"
-        refused.append({"record_no": row.number, "reason": reason} | ({"text": row.text} if keep_text else {}))
+        reason = f"{row.actual_columns} fields where the header has {width}"
+        refused.append({"record_no": row.number, "reason": reason, "text": row.text})
         return "skip"
 
-    positions = [str(position) for position in range(len(header))]
+    # Arrow lets an unclosed quote swallow the rest of the file. It then swallows this added record too.
+    end_mark = separator * width
+    names = [str(position) for position in range(width)]
     fields = arrow_csv.read_csv(
-        pa.py_buffer(content).slice(first.end()),
-        arrow_csv.ReadOptions(column_names=positions, block_size=_BLOCK_BYTES, use_threads=False),
+        pa.py_buffer(body + f"\n{end_mark}".encode()),
+        arrow_csv.ReadOptions(column_names=names, block_size=_BLOCK_BYTES, use_threads=False),
         arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=refuse),
         arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(positions, pa.string()), null_values=[""], strings_can_be_null=True
+            column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
         ),
     )
-    numbers = np.delete(np.arange(len(fields) + len(refused)), [row["record_no"] - 1 for row in refused]) + 1
-    bound = {name: fields.column(header.index(name)) for name in columns if name in header}
-    return [pa.table({"record_no": numbers} | bound), pa.Table.from_pylist(refused)]
+    last_no = len(fields) + len(refused)
+    if refused and refused[-1]["record_no"] == last_no:
+        last = refused.pop()["text"]
+    else:
+        fields, last = fields[:-1], separator.join(column[-1].as_py() or "" for column in fields.columns)
+    if last != end_mark:
+        text = last.removesuffix(f"\n{end_mark}")
+        refused.append({"record_no": last_no, "reason": "a quote is never closed", "text": text})
+    return fields, refused

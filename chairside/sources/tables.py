@@ -24,9 +24,8 @@ def read_checked_table(spark: SparkSession, data_dir: str, layout: Layout) -> Da
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     """Read any number of Parquet folders as one table. None gives an empty table that joins fold away."""
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    return with_defaults(spark.range(0).select(), schema, {}).limit(0)
+    table = spark.read.schema(schema).parquet(*folders)
+    return table if folders else table.where(F.lit(False))
 
 
 def with_defaults(df: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chairside.operators.reuse import materialize
 from chairside.session import run_together
@@ -20,16 +21,36 @@ from chairside.sources.versions import Versions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
-_SHEET_ROWS = "file_id long, file_name string, problem string, sheet_no int, sheet_name string, row_no int, cells array<string>"
-_CELLS = "table_name string, sheet string, row_no int, column_no int, column_name string, value string"
-
-# A sheet's folder is named "<workbook file>.<position of the sheet>".
-_SHEET_FOLDER = r"^(.*)\.(\d+)$"
+_SHEET_ROWS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_name": pa.string(),
+        "problem": pa.string(),
+        "sheet_no": pa.int32(),
+        "sheet_name": pa.string(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
+)
+_CELLS = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "sheet_no": pa.int32(),
+        "row_no": pa.int32(),
+        "column_no": pa.int32(),
+        "table_name": pa.string(),
+        "column_name": pa.string(),
+        "value": pa.string(),
+    }
+)
+
+# The table name (percent-escaped by Spark), workbook and position in the path of a written sheet.
+_SHEET_PATH = r"/table_name=([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
 
 
 def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
     """One row of text `cells` per sheet row of landed workbooks. A damaged one gives only a row with a `problem`."""
-    rows = workbooks.mapInArrow(_decode_workbooks, _SHEET_ROWS)
+    rows = workbooks.mapInArrow(_decode_workbooks, from_arrow_schema(_SHEET_ROWS))
     return rows.withColumn("table_name", F.replace(F.trim("sheet_name"), F.lit(" "), F.lit("_")))
 
 
@@ -56,22 +77,18 @@ def convert_workbooks(spark: SparkSession, landing: str, output: str, expected:
 
 def read_converted_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell below a header in the CSV files that `convert_workbooks` put in `folder`."""
-    columns = "path string, modificationTime timestamp, length long, content binary, table_name string, sheet string"
-    files = spark.read.load(f"{folder}/sheets", "binaryFile", columns)
-    cells = files.select("table_name", "sheet", "content").mapInArrow(_decode_sheets, _CELLS)
-    return cells.select(
-        file_number(F.regexp_extract("sheet", _SHEET_FOLDER, 1)).alias("file_id"),
-        F.regexp_extract("sheet", _SHEET_FOLDER, 2).cast("int").alias("sheet_no"),
-        "row_no",
-        "column_no",
-        F.coalesce("table_name", F.lit("")).alias("table_name"),
-        "column_name",
-        "value",
+    table_name, workbook, sheet_no = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
+    files = spark.read.load(f"{folder}/sheets", "binaryFile", recursiveFileLookup=True).select(
+        file_number(workbook).alias("file_id"),
+        sheet_no.cast("int").alias("sheet_no"),
+        F.url_decode(F.replace(table_name, F.lit("+"), F.lit("%2B"))).alias("table_name"),
+        "content",
     )
+    return files.mapInArrow(_decode_sheets, from_arrow_schema(_CELLS))
 
 
 def _write_sheets(rows: DataFrame, folder: str) -> None:
-    """Sheets differ in their columns, so lines are quoted here and the writer passes them through."""
+    """Sheets differ in their columns, so lines are quoted here and written as text, all in one job."""
     quoted = F.transform("cells", lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
     lines = rows.select(
         "table_name",
@@ -81,22 +98,10 @@ def _write_sheets(rows: DataFrame, folder: str) -> None:
     )
     # The file format limits a sheet to 1,048,576 rows, so one task can hold each.
     ordered = lines.repartition("sheet").sortWithinPartitions("table_name", "sheet", "row_no").drop("row_no")
-    verbatim = {"quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    ordered.write.partitionBy("table_name", "sheet").options(**verbatim, maxRecordsPerFile=0).csv(folder)
+    ordered.write.partitionBy("table_name", "sheet").option("maxRecordsPerFile", 0).text(folder)
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {
-            "file_id": pa.int64(),
-            "file_name": pa.string(),
-            "problem": pa.string(),
-            "sheet_no": pa.int32(),
-            "sheet_name": pa.string(),
-            "row_no": pa.int32(),
-            "cells": pa.list_(pa.string()),
-        }
-    )
     for files in batches:
         for file in files.to_pylist():
             try:
@@ -107,14 +112,10 @@ def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 ]
             except xlsx.DAMAGE as error:
                 rows = [file | {"problem": f"damaged ({type(error).__name__})"}]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, _SHEET_ROWS)
 
 
 def _decode_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    text, number = pa.string(), pa.int32()
-    schema = pa.schema(
-        {"table_name": text, "sheet": text, "row_no": number, "column_no": number, "column_name": text, "value": text}
-    )
     for files in batches:
         for file in files.to_pylist():
             header, *rows = csv.reader(io.StringIO(file.pop("content").decode(), newline=""))
@@ -124,4 +125,4 @@ def _decode_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for column_no, (name, value) in enumerate(zip(header, row), 1)
                 if value
             ]
-            yield pa.RecordBatch.from_pylist(cells, schema)
+            yield pa.RecordBatch.from_pylist(cells, _CELLS)

@@ -48,7 +48,7 @@ TEXT_VALUES = {
     "cobro_total_iva": EUROPEAN_AMOUNTS,
     "observaciones": ['dijo "hola", y', "a\\", '\\"', "uno\ndos", "uno\r\ndos\r", '"', "#", "\t", "ñ" * 5000],
 }
-OTHER_TEXT = ["a", "B ", " ñandú", "9", "10", " "]
+OTHER_TEXT = ["a", "B ", " ñandú", "9", "10", "\N{NBSP}"]
 AMOUNTS = [Decimal(text) for text in ("0", "0.01", "45.50", "45.50", "-45.50", "120", "999.99", "250000")]
 MOMENTS = [datetime(2026, 1, 31, 23, 59, 59), datetime(2026, 1, 31, 0, 0), datetime(2026, 9, 27, 2, 30)]
 MOMENTS += [datetime(2027, 1, 1, 12, 0), datetime(2025, 10, 3, 8, 0)]

@@ -1,5 +1,7 @@
 """Building small DataFrames, running SQL in DuckDB, and comparing results."""
 
+from unittest import mock
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from chairside.layouts import LAYOUTS
 from chairside.operators.joins import BROADCAST_LIMIT
+from chairside.sources.versions import Versions
 
 # Makes small data take the paths of large data: nothing is broadcast and partitions are not merged.
 AS_IF_LARGE = {
@@ -56,6 +59,28 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def stopping_before_commit(path):
+    """A context in which a job dies after writing its files under `path` and before publishing them."""
+    return _stopping_at_commit(path, publish=False)
+
+
+def stopping_after_commit(path):
+    """A context in which a job dies just after publishing under `path`, before it can note that it did."""
+    return _stopping_at_commit(path, publish=True)
+
+
+def _stopping_at_commit(path, publish):
+    commit = Versions.commit
+
+    def commit_or_stop(versions, folder):
+        if publish or not folder.startswith(path):
+            commit(versions, folder)
+        if folder.startswith(path):
+            raise InterruptedError("stopped")
+
+    return mock.patch.object(Versions, "commit", commit_or_stop)
+
+
 def final_plan(df):
     """Run `df` and return the physical plan that adaptive execution settled on."""
     df.collect()
