@@ -51,6 +51,15 @@ def patient_key(patient_id: ColumnOrName) -> Column:
     return F.when(is_present(text), pad_id(text, PATIENT_ID_WIDTH))
 
 
+def patient_number(patient_id: ColumnOrName) -> Column:
+    """The number that invoices and payments hold for a text id; null if no number pads to the same key.
+
+    Converting the patient side lets the far larger documents join on their integer as it is.
+    """
+    number = as_column(patient_id).try_cast("long")
+    return F.when(pad_id(number, PATIENT_ID_WIDTH) == pad_id(patient_id, PATIENT_ID_WIDTH), number)
+
+
 def staff_key(name_on_document: ColumnOrName) -> Column:
     """A professional's name without titles, in the form that equals a folded name on the staff list."""
     name = F.lower(name_on_document)

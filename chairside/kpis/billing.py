@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairside.functions.dates import month_start
 from chairside.functions.numbers import count_sum, percentage, rounded_ratio
 from chairside.operators.aggregates import value_counts
 from chairside.operators.quantiles import exact_quantiles
+from chairside.operators.reuse import select_once
 
 DELAY = "dias_hasta_facturacion"
 
@@ -40,3 +42,23 @@ def billing_delay_range(invoices: DataFrame) -> DataFrame:
         F.max(DELAY).alias("max_dias"),
         rounded_ratio(F.sum(DELAY), F.count(DELAY)).alias("media_redondeada"),
     )
+
+
+def billing_delay_by_month(invoices: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """For each month of gold invoices, the stated delay beside the one that their two dates give.
+
+    The headline figure trusts the stated delay; `disagreeing` counts the rows on which the dates contradict it.
+    """
+    delays = select_once(
+        invoices,
+        month_start("fecha_factura").alias("month_start"),
+        F.col(DELAY).alias("stated"),
+        F.datediff("fecha_factura", "fecha_tratamiento").alias("measured"),
+    )
+    months = delays.where(F.isnotnull("month_start")).groupBy("month_start")
+    return months.agg(
+        F.count("*").alias("invoice_rows"),
+        *[rounded_ratio(F.sum(name), F.count(name)).alias(f"mean_{name}_days") for name in ("stated", "measured")],
+        F.count_if(F.col("stated") != F.col("measured")).alias("disagreeing"),
+        F.count_if(F.col("measured") > late_after_days).alias("late"),
+    )

@@ -10,7 +10,7 @@ from chairside.kpis.acquisition import first_visits
 from chairside.kpis.appointments import appointment_loss
 from chairside.kpis.billing import billing_delay_range
 from chairside.kpis.quotes import quote_acceptance
-from chairside.kpis.totals import roll_up, staff_names, totals, totals_by_treatment
+from chairside.kpis.totals import Totals, roll_up, staff_names, totals
 from chairside.kpis.treatments import top_treatments_share
 from chairside.operators.aggregates import side_by_side
 from chairside.operators.joins import lookup
@@ -19,11 +19,11 @@ from chairside.operators.joins import lookup
 CUBE_LEVELS = {"month_start": 4, "professional": 2, "treatment": 1}
 
 
-def kpi_scorecard(invoices: DataFrame, quotes: DataFrame, appointments: DataFrame) -> DataFrame:
-    """One row from gold tables, with one headline figure for each of the six business questions."""
+def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appointments: DataFrame) -> DataFrame:
+    """One row from totals and gold tables, with one headline figure for each of the six business questions."""
     return side_by_side(
-        totals(invoices, "importe").select(F.col("revenue").alias("total_revenue")),
-        top_treatments_share(totals_by_treatment(invoices), k=2).toDF("top_two_pct"),
+        billed.overall().select(F.col("revenue").alias("total_revenue")),
+        top_treatments_share(billed.by_treatment(), k=2).toDF("top_two_pct"),
         quote_acceptance(quotes).select(F.col("tasa_aceptacion").alias("acceptance_pct")),
         appointment_loss(appointments).select("lost_pct"),
         first_visits(appointments).agg(F.count("first_visit").alias("new_patients")),

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.clinic import age_band, patient_key
-from chairside.functions.dates import month_start
+from chairside.functions.clinic import age_band
 from chairside.functions.numbers import percentage
 from chairside.kpis.months import year_and_month
-from chairside.kpis.totals import average_ticket, known_patients
-from chairside.operators.reuse import select_once
+from chairside.kpis.totals import average_ticket
 
 
 def revenue_per_patient(by_patient: DataFrame) -> DataFrame:
@@ -46,18 +44,6 @@ def top_recurring_patients(by_patient: DataFrame, k: int = 5) -> DataFrame:
     return patients.orderBy(F.desc("num_cobros"), "nombre_paciente").limit(k)
 
 
-def billed_patient_months(invoices: DataFrame, patients: DataFrame) -> DataFrame:
-    """From gold tables, a row per `month_start` and id billed in it; `patient` is null if not on record."""
-    pairs = select_once(invoices, month_start("fecha_factura").alias("month_start"), "id_paciente").distinct()
-    on_record = known_patients(patients).toDF("patient")
-    return pairs.join(on_record, patient_key("id_paciente") == F.col("patient"), "left")
-
-
-def fact_patient_months(fact: DataFrame) -> DataFrame:
-    """The counterpart of `billed_patient_months` for the invoice fact."""
-    return fact.select(month_start("fecha"), "id_paciente_sk").toDF("month_start", "patient").distinct()
-
-
 def active_patients_by_month(patient_months: DataFrame) -> DataFrame:
     """The exact number of different patients on record billed in each month, in date order."""
     return (

@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.kpis import acquisition, appointments, billing, dashboard, patients, quotes, revenue, totals
-from chairside.kpis import treatments
-from chairside.layouts import APPOINTMENTS, INVOICES, PAYMENTS, PROFESSIONALS
-from chairside.operators.reuse import select_once
+from chairside.kpis import acquisition, appointments, billing, dashboard, patients, quotes, revenue, treatments
+from chairside.kpis.totals import SilverTotals
+from chairside.layouts import APPOINTMENTS, INVOICES
 from chairside.session import scratch_folder
 from chairside.sources.tables import read_table, replace_table
-from chairside.warehouse.cleaning import paid_amount, tidy_appointments
+from chairside.warehouse.cleaning import tidy_appointments
 from chairside.warehouse.dimensions import patient_ages
-from chairside.warehouse.facts import collected
 from chairside.warehouse.model import LiveTables
 
 
@@ -18,117 +16,98 @@ def _agenda(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy_appointments(read_table(spark, data_dir, APPOINTMENTS))
 
 
-def _billed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.totals_by_day(read_table(spark, data_dir, INVOICES), "fecha_factura", "importe")
-
-
-def _billed_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = LiveTables(spark, data_dir)
-    return totals.totals_by_patient(tables["invoices"], tables["pacientes_gold"])
-
-
-def _billed_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.totals_by_treatment(read_table(spark, data_dir, INVOICES))
-
-
-def _collections(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    payments = read_table(spark, data_dir, PAYMENTS)
-    return collected(select_once(payments, key, paid_amount().alias("total_cobro")))
+def _totals(spark: SparkSession, data_dir: str) -> SilverTotals:
+    return SilverTotals(LiveTables(spark, data_dir))
 
 
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total billed revenue and the average ticket."""
-    return revenue.revenue_totals(totals.totals(read_table(spark, data_dir, INVOICES), "importe"))
+    return revenue.revenue_totals(_totals(spark, data_dir).overall())
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed revenue per month in date order, with each month's rank."""
-    return revenue.monthly_revenue(_billed_by_day(spark, data_dir))
+    return revenue.monthly_revenue(_totals(spark, data_dir).by_day())
 
 
 def best_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """All months, from the highest billed revenue to the lowest."""
-    return revenue.best_months(_billed_by_day(spark, data_dir))
+    return revenue.best_months(_totals(spark, data_dir).by_day())
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-on-month change in billed revenue."""
-    return revenue.revenue_growth(_billed_by_day(spark, data_dir))
+    return revenue.revenue_growth(_totals(spark, data_dir).by_day())
 
 
 def revenue_by_four_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed revenue per four-month period."""
-    return revenue.revenue_by_four_months(_billed_by_day(spark, data_dir))
+    return revenue.revenue_by_four_months(_totals(spark, data_dir).by_day())
 
 
 def revenue_by_professional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice rows, billed revenue and average ticket per member of staff."""
-    invoices, staff = read_table(spark, data_dir, INVOICES), read_table(spark, data_dir, PROFESSIONALS)
-    return revenue.revenue_by_professional(totals.totals_by_professional(invoices, "importe", staff))
+    return revenue.revenue_by_professional(_totals(spark, data_dir).by_professional())
 
 
 def collections_by_professional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money collected per member of staff, before refunds."""
-    payments, staff = _collections(spark, data_dir, "profesional"), read_table(spark, data_dir, PROFESSIONALS)
-    return revenue.collections_by_professional(totals.totals_by_professional(payments, "total_cobro", staff))
+    return revenue.collections_by_professional(_totals(spark, data_dir).collected_by_professional())
 
 
 def collections_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money collected per payment method, before refunds."""
-    payments = _collections(spark, data_dir, "metodo_de_pago")
-    return revenue.collections_by_payment_method(totals.totals(payments, "total_cobro", "metodo_de_pago"))
+    return revenue.collections_by_payment_method(_totals(spark, data_dir).collected_by_method())
 
 
 def treatment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, revenue, share of revenue and average ticket per treatment."""
-    return treatments.treatment_sales(_billed_by_treatment(spark, data_dir))
+    return treatments.treatment_sales(_totals(spark, data_dir).by_treatment())
 
 
 def best_selling_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All treatments, from the highest revenue to the lowest."""
-    return treatments.best_selling_treatments(_billed_by_treatment(spark, data_dir))
+    return treatments.best_selling_treatments(_totals(spark, data_dir).by_treatment())
 
 
 def ticket_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All treatments, from the highest average ticket to the lowest."""
-    return treatments.ticket_by_treatment(_billed_by_treatment(spark, data_dir))
+    return treatments.ticket_by_treatment(_totals(spark, data_dir).by_treatment())
 
 
 def treatment_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each treatment's rank from the most sold and from the least sold."""
-    return treatments.treatment_rankings(_billed_by_treatment(spark, data_dir))
+    return treatments.treatment_rankings(_totals(spark, data_dir).by_treatment())
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of revenue that the k best treatments bring, for every k."""
-    return treatments.revenue_concentration(_billed_by_treatment(spark, data_dir))
+    return treatments.revenue_concentration(_totals(spark, data_dir).by_treatment())
 
 
 def revenue_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, invoice rows and average amount per patient on record."""
-    return patients.revenue_per_patient(_billed_by_patient(spark, data_dir))
+    return patients.revenue_per_patient(_totals(spark, data_dir).by_patient())
 
 
 def patient_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All billed patients on record, from the highest spend to the lowest."""
-    return patients.patient_spend_ranking(_billed_by_patient(spark, data_dir))
+    return patients.patient_spend_ranking(_totals(spark, data_dir).by_patient())
 
 
 def top_patients_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five patients who were billed most."""
-    return patients.top_patients_by_spend(_billed_by_patient(spark, data_dir))
+    return patients.top_patients_by_spend(_totals(spark, data_dir).by_patient())
 
 
 def top_recurring_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five patients who were invoiced most often."""
-    return patients.top_recurring_patients(_billed_by_patient(spark, data_dir))
+    return patients.top_recurring_patients(_totals(spark, data_dir).by_patient())
 
 
 def active_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different patients on record billed in each month."""
-    tables = LiveTables(spark, data_dir)
-    months = patients.billed_patient_months(tables["facturas_gold"], tables["pacientes_gold"])
-    return patients.active_patients_by_month(months)
+    return patients.active_patients_by_month(_totals(spark, data_dir).patient_months())
 
 
 def patient_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +120,11 @@ def quote_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quote_acceptance(LiveTables(spark, data_dir)["presupuestos_gold"])
 
 
+def quote_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why quotes are rejected, by number and by the money quoted."""
+    return quotes.quote_rejection_reasons(LiveTables(spark, data_dir)["presupuestos_gold"])
+
+
 def appointment_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of appointments per recorded status."""
     return appointments.appointment_status_share(_agenda(spark, data_dir))
@@ -186,10 +170,16 @@ def billing_delay_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.billing_delay_range(read_table(spark, data_dir, INVOICES))
 
 
+def billing_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's stated billing delay, checked against the treatment and invoice dates."""
+    return billing.billing_delay_by_month(LiveTables(spark, data_dir)["facturas_gold"])
+
+
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six headline figures in one row."""
     tables = LiveTables(spark, data_dir)
-    return dashboard.kpi_scorecard(tables["facturas_gold"], tables["presupuestos_gold"], _agenda(spark, data_dir))
+    gold = (tables["facturas_gold"], tables["presupuestos_gold"], _agenda(spark, data_dir))
+    return dashboard.kpi_scorecard(SilverTotals(tables), *gold)
 
 
 def dashboard_revenue_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,10 +1,15 @@
-"""How many quotes are accepted, and at what price."""
+"""How many quotes are accepted, at what price, and why the others are not."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.clinic import QUOTE_STATUSES, QuoteStatuses
-from chairside.functions.numbers import percentage, rounded_ratio
+from chairside.functions.numbers import money_sum, percentage, rounded_ratio
+from chairside.functions.text import folded
+from chairside.operators.aggregates import grand_totals
+
+# What the exports hold in place of a rejection reason.
+NO_REASON = ("", "-")
 
 
 def quote_acceptance(quotes: DataFrame, statuses: QuoteStatuses = QUOTE_STATUSES) -> DataFrame:
@@ -21,6 +26,18 @@ def quote_acceptance(quotes: DataFrame, statuses: QuoteStatuses = QUOTE_STATUSES
     )
 
 
+def quote_rejection_reasons(quotes: DataFrame, statuses: QuoteStatuses = QUOTE_STATUSES) -> DataFrame:
+    """The rejected gold quotes and their money per reason, with its share of each; null means none was given."""
+    reason = F.when(~F.trim("motivo").isin(*NO_REASON), folded("motivo"))
+    reasons = (
+        quotes.where(F.col("estado") == statuses.rejected)
+        .groupBy(reason.alias("reason"))
+        .agg(F.count("*").alias("quotes"), money_sum("importe_presupuesto").alias("quoted"))
+    )
+    overall = grand_totals(reasons, "quotes", "quoted")
+    return reasons.withColumns({f"{name}_pct": percentage(name, overall[name]) for name in ("quotes", "quoted")})
+
+
 def _mean_price(condition: Column) -> Column:
     price = F.when(condition, F.col("importe_presupuesto"))
     return rounded_ratio(F.sum(price), F.count(price))

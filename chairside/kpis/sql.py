@@ -280,3 +280,22 @@ FROM ({DESCRIBED_INVOICES})
 GROUP BY CUBE (month_start, professional, treatment)
 HAVING sales > 0
 """
+
+BILLING_DELAY_BY_MONTH = f"""
+SELECT month_start, count(*) AS invoice_rows, {sql.mean("dias_hasta_facturacion")} AS mean_stated_days,
+       {sql.mean("measured")} AS mean_measured_days,
+       count(*) FILTER (dias_hasta_facturacion <> measured) AS disagreeing,
+       count(*) FILTER (measured > 30) AS late
+FROM (SELECT *, fecha_factura - fecha_tratamiento AS measured FROM ({_DATED_INVOICES}))
+GROUP BY month_start
+"""
+
+QUOTE_REJECTION_REASONS = f"""
+SELECT nullif(nullif({sql.folded("motivo")}, ''), '-') AS reason, count(*) AS quotes,
+       {sql.total("importe_presupuesto")} AS quoted,
+       {sql.percentage("count(*)", "sum(count(*)) OVER ()")} AS quotes_pct,
+       {sql.percentage("quoted", "sum(quoted) OVER ()")} AS quoted_pct
+FROM ({CLEAN_QUOTES})
+WHERE estado = 'rejected'
+GROUP BY reason
+"""

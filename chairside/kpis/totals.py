@@ -3,18 +3,21 @@
 A totals table has its keys and three measures: `sales` (rows), `priced` (rows with an amount) and `revenue`.
 Documents are always totalled first, by a key as they hold it. Parsing, name matching and joins then see one
 row per key, so a patient or professional with a third of all rows cannot skew them.
-
-`star_totals` reads a stored star; the `totals_by_*` functions give the same tables without building one.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.functions.clinic import patient_key, staff_key, treatment_name
-from chairside.functions.dates import parse_day
+from chairside.functions.clinic import patient_key, patient_number, staff_key, treatment_name
+from chairside.functions.dates import month_start, parse_day
 from chairside.functions.numbers import money_sum, rounded_ratio
 from chairside.functions.text import ColumnOrName, folded
-from chairside.operators.reuse import once_per_group
+from chairside.operators.reuse import once_per_group, select_once
+from chairside.warehouse.cleaning import paid_amount
+from chairside.warehouse.facts import collected
+from chairside.warehouse.model import PRIMARY_KEYS, Tables
 
 MEASURES = ("sales", "priced", "revenue")
 
@@ -41,42 +44,125 @@ def average_ticket() -> Column:
     return rounded_ratio("revenue", "priced")
 
 
-def star_totals(fact: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
-    """Total a fact by an attribute of one dimension. Rows that matched no member of it are left out."""
-    return roll_up(totals(fact, "ingreso", key).join(dimension, key), attribute)
+def staff_names(professionals: DataFrame) -> DataFrame:
+    """From the silver staff list, each `staff_key` with the `nombre_completo` of its first entry."""
+    return professionals.groupBy(folded("nombre_profesional").alias("staff_key")).agg(
+        F.trim(F.min("nombre_profesional")).alias("nombre_completo")
+    )
 
 
-def totals_by_day(silver: DataFrame, date_text: str, amount: ColumnOrName) -> DataFrame:
-    """Totals by `fecha`, a row for each way in which a day was written. Undated rows are left out."""
-    return totals(silver, amount, date_text, fecha=parse_day(date_text)).where(F.isnotnull("fecha"))
+class Totals(ABC):
+    """The totals of billed and collected money. The star and the silver tables give the same ones."""
 
+    def __init__(self, tables: Tables) -> None:
+        self.tables = tables
 
-def known_patients(patients: DataFrame) -> DataFrame:
-    """The distinct ids of gold patients, as `nombre_paciente`."""
-    return patients.select(F.col("id_paciente").alias("nombre_paciente")).distinct()
+    @abstractmethod
+    def overall(self) -> DataFrame:
+        """One row for all invoices."""
 
+    @abstractmethod
+    def by_day(self) -> DataFrame:
+        """Dated invoices by `fecha`. A day may have several rows."""
 
-def totals_by_patient(invoices: DataFrame, patients: DataFrame) -> DataFrame:
-    """Invoice totals by `nombre_paciente`, for the patients on record."""
-    by_id = totals(invoices, "importe", "id_paciente", nombre_paciente=patient_key("id_paciente"))
-    return by_id.join(known_patients(patients), "nombre_paciente", "left_semi")
+    @abstractmethod
+    def by_patient(self) -> DataFrame:
+        """Invoices by `nombre_paciente`, for the patients on record."""
 
+    @abstractmethod
+    def by_professional(self) -> DataFrame:
+        """Invoices by `nombre_completo`, for the professionals on the staff list."""
 
-def staff_names(professionals: DataFrame) -> DataFrame:
-    """From the silver staff list, each `staff_key` with the `nombre_completo` of its first entry."""
-    return professionals.groupBy(folded("nombre_profesional").alias("staff_key")).agg(
-        F.trim(F.min("nombre_profesional")).alias("nombre_completo")
-    )
+    @abstractmethod
+    def by_treatment(self) -> DataFrame:
+        """Labelled invoices by `tratamiento_limpio`, the name inside the label."""
+
+    @abstractmethod
+    def patient_months(self) -> DataFrame:
+        """Each `month_start` and `patient` billed in it. Rows with a null patient stand for unknown ones."""
+
+    @abstractmethod
+    def collected_by_professional(self) -> DataFrame:
+        """Positive payments by `nombre_completo`, for the professionals on the staff list."""
+
+    @abstractmethod
+    def collected_by_method(self) -> DataFrame:
+        """Positive payments by `metodo_de_pago`."""
+
+
+class StarTotals(Totals):
+    """Totals from the facts and dimensions of a warehouse."""
+
+    def overall(self) -> DataFrame:
+        return totals(self.tables["fact_facturacion"], "ingreso")
+
+    def by_day(self) -> DataFrame:
+        return totals(self.tables["fact_facturacion"].where(F.isnotnull("fecha")), "ingreso", "fecha")
+
+    def by_patient(self) -> DataFrame:
+        return self._joined("fact_facturacion", "dim_paciente").select("nombre_paciente", *MEASURES)
+
+    def by_professional(self) -> DataFrame:
+        return roll_up(self._joined("fact_facturacion", "dim_profesional"), "nombre_completo")
+
+    def by_treatment(self) -> DataFrame:
+        return roll_up(self._joined("fact_facturacion", "dim_tratamiento_fact"), "tratamiento_limpio")
+
+    def patient_months(self) -> DataFrame:
+        pairs = self.tables["fact_facturacion"].select(month_start("fecha"), "id_paciente_sk")
+        return pairs.toDF("month_start", "patient").distinct()
+
+    def collected_by_professional(self) -> DataFrame:
+        return roll_up(self._joined("fact_cobros", "dim_profesional"), "nombre_completo")
+
+    def collected_by_method(self) -> DataFrame:
+        return totals(self.tables["fact_cobros"], "ingreso", "metodo_de_pago")
+
+    def _joined(self, fact: str, dimension: str) -> DataFrame:
+        key = PRIMARY_KEYS[dimension]
+        return totals(self.tables[fact], "ingreso", key).join(self.tables[dimension], key)
+
+
+class SilverTotals(Totals):
+    """Totals straight from silver tables, without numbering anything or looking up a key per row."""
+
+    def overall(self) -> DataFrame:
+        return self._billed()
+
+    def by_day(self) -> DataFrame:
+        return self._billed("fecha_factura", fecha=parse_day("fecha_factura")).where(F.isnotnull("fecha"))
+
+    def by_patient(self) -> DataFrame:
+        by_id = self._billed("id_paciente", nombre_paciente=patient_key("id_paciente"))
+        return by_id.join(self._on_record(), F.col("id_paciente") == F.col("patient"), "left_semi")
+
+    def by_professional(self) -> DataFrame:
+        return self._by_staff(self.tables["invoices"], "importe")
+
+    def by_treatment(self) -> DataFrame:
+        by_label = self._billed("tratamiento", tratamiento_limpio=treatment_name("tratamiento"))
+        return roll_up(by_label.where(F.isnotnull("tratamiento")), "tratamiento_limpio")
+
+    def patient_months(self) -> DataFrame:
+        month = month_start(parse_day("fecha_factura")).alias("month_start")
+        pairs = select_once(self.tables["invoices"], month, "id_paciente").distinct()
+        return pairs.join(self._on_record(), F.col("id_paciente") == F.col("patient"), "left")
+
+    def collected_by_professional(self) -> DataFrame:
+        return self._by_staff(self._collected("profesional"), "total_cobro")
+
+    def collected_by_method(self) -> DataFrame:
+        return totals(self._collected("metodo_de_pago"), "total_cobro", "metodo_de_pago")
 
+    def _billed(self, *keys: str, **derived: Column) -> DataFrame:
+        return totals(self.tables["invoices"], "importe", *keys, **derived)
 
-def totals_by_professional(documents: DataFrame, amount: ColumnOrName, professionals: DataFrame) -> DataFrame:
-    """Totals by `nombre_completo`, for the professionals on the silver staff list."""
-    by_spelling = totals(documents, amount, "profesional", staff_key=staff_key("profesional"))
-    return roll_up(by_spelling.join(staff_names(professionals), "staff_key"), "nombre_completo")
+    def _collected(self, key: str) -> DataFrame:
+        return collected(select_once(self.tables["payments"], key, paid_amount().alias("total_cobro")))
 
+    def _on_record(self) -> DataFrame:
+        return select_once(self.tables["patients"], patient_number("id_paciente").alias("patient")).distinct()
 
-def totals_by_treatment(invoices: DataFrame) -> DataFrame:
-    """Invoice totals by `tratamiento_limpio`, the name inside the label. Unlabelled rows are left out."""
-    labelled = invoices.where(F.isnotnull("tratamiento"))
-    by_label = totals(labelled, "importe", "tratamiento", tratamiento_limpio=treatment_name("tratamiento"))
-    return roll_up(by_label, "tratamiento_limpio")
+    def _by_staff(self, documents: DataFrame, amount: str) -> DataFrame:
+        by_spelling = totals(documents, amount, "profesional", staff_key=staff_key("profesional"))
+        return roll_up(by_spelling.join(staff_names(self.tables["professionals"]), "staff_key"), "nombre_completo")

@@ -27,8 +27,9 @@ class Load:
     @property
     def name(self) -> str:
         """Identifies the load among a table's versions, so that repeating it adds nothing."""
-        ends = [f"{word}-{number}" for word, number in (("after", self.after), ("until", self.until)) if number is not None]
-        return "-".join(["deliveries", *ends, *(["quotes"] if self.quotes else [])])
+        after = "" if self.after is None else f"-after-{self.after}"
+        until = "" if self.until is None else f"-until-{self.until}"
+        return f"deliveries{after}{until}{'-with-quotes' if self.quotes else ''}"
 
     def rows_of(self, deliveries: DataFrame) -> DataFrame:
         """The rows of one delivered table that belong to this load."""

@@ -9,7 +9,7 @@ from chairside.functions.clinic import QUOTE_STATUSES
 from chairside.functions.dates import parse_day
 from chairside.functions.numbers import MoneyFormat, parse_money
 from chairside.functions.text import folded, is_present
-from chairside.models.classifier import score_with_logistic_model
+from chairside.models.classifier import fit_logistic_model
 from chairside.operators.reuse import select_once
 
 # How the exports say that a quote was sent.
@@ -45,6 +45,6 @@ def quote_acceptance_model(quotations: DataFrame, money_format: MoneyFormat, sco
     }
     rows = quotes.withColumns({**features, "accepted": was_accepted()})
     is_past = F.col("quote_date") < score_from
-    train = rows.where(is_past & F.isnotnull("accepted"))
-    scored = score_with_logistic_model(train, rows.where(~is_past), "accepted", list(features), "probability")
+    model = fit_logistic_model(rows.where(is_past & F.isnotnull("accepted")), "accepted", list(features))
+    scored = model.score(rows.where(~is_past), "probability")
     return scored.select("quote_id", "quote_date", "status", "amount", "probability")

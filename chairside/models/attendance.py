@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chairside.functions.clinic import LOST_OUTCOMES, age_band, outcome, patient_key
 from chairside.functions.dates import parse_minute
-from chairside.models.classifier import score_with_logistic_model
-from chairside.operators.joins import lookup
+from chairside.models.classifier import fit_logistic_model
+from chairside.operators.aggregates import expand_copies
 from chairside.operators.reuse import materialize, select_once
 from chairside.warehouse.dimensions import patient_ages
 
@@ -24,42 +24,47 @@ def lost_appointment_risk(appointments: DataFrame, patients: DataFrame, score_fr
     The features are the kind of visit, hour, weekday, age band, and the share of appointments that the
     patient lost on earlier days. No outcome of the appointment's own day or later is used.
     """
-    decided = materialize(
-        select_once(
-            appointments,
-            "paciente",
-            F.col("fecha_cita").alias("visit_date"),
-            "hora_inicio",
-            "tipo_de_cita",
-            outcome("estado").alias("outcome"),
-        )
-        .where(F.isnotnull("visit_date") & F.col("outcome").isin("attended", *LOST_OUTCOMES))
-    ).withColumns({"patient_id": patient_key("paciente"), "lost": F.col("outcome") != "attended"})
-
+    decided = _with_history(_count_decided(appointments))
+    counted = materialize(decided.join(patient_ages(patients), "patient_id", "left"))
     features = {
         "kind": F.coalesce("tipo_de_cita", F.lit("not recorded")),
         "hour": F.floor(parse_minute("hora_inicio") / 60).cast("string"),
         "weekday": F.weekday("visit_date").cast("string"),
         "age_band": age_band("age", AGE_EDGES),
-        "history": F.coalesce("history", F.lit(0.0)),
+        # Steps of a quarter keep the number of distinct feature rows small.
+        "history": F.rint(F.col("history") * 4) / 4,
     }
-    background = materialize(_patient_background(decided, patients))
-    rows = lookup(decided, background, ["patient_id", "visit_date"]).withColumns(features)
+    rows = counted.withColumns(features)
     is_past = F.col("visit_date") < score_from
-    scored = score_with_logistic_model(rows.where(is_past), rows.where(~is_past), "lost", list(features), "risk")
+    model = fit_logistic_model(rows.where(is_past), "lost", list(features), weight=F.col("copies"))
+    scored = expand_copies(model.score(rows.where(~is_past), "risk"), "copies")
     return scored.select("paciente", "visit_date", "hora_inicio", "lost", "risk")
 
 
-def _patient_background(decided: DataFrame, patients: DataFrame) -> DataFrame:
-    """Per patient and day: their `age`, and the log of their earlier share lost over the prior's (`history`)."""
-    days = (
-        decided.where(F.isnotnull("patient_id"))
-        .groupBy("patient_id", "visit_date")
-        .agg(F.count_if("lost").alias("lost"), F.count("*").alias("booked"))
+def _count_decided(appointments: DataFrame) -> DataFrame:
+    """The dated appointments that were attended or `lost`, with the number of `copies` of each.
+
+    That leaves even the walk-in record only as many rows as the agenda has days, start times and kinds.
+    """
+    described = select_once(
+        appointments,
+        "paciente",
+        F.col("fecha_cita").alias("visit_date"),
+        "hora_inicio",
+        "tipo_de_cita",
+        outcome("estado").alias("outcome"),
+    )
+    decided = described.where(F.isnotnull("visit_date") & F.col("outcome").isin("attended", *LOST_OUTCOMES))
+    slots = decided.withColumn("lost", F.col("outcome") != "attended").drop("outcome")
+    return slots.groupBy(*slots.columns).agg(patient_key("paciente").alias("patient_id"), F.count("*").alias("copies"))
+
+
+def _with_history(counted: DataFrame) -> DataFrame:
+    """Add `history`: the log of the share that the patient lost on earlier days, over the prior's share."""
+    earlier_days = (
+        Window.partitionBy("patient_id").orderBy(F.unix_date("visit_date")).rangeBetween(Window.unboundedPreceding, -1)
     )
-    so_far = Window.partitionBy("patient_id").orderBy("visit_date")
-    lost, booked = (F.sum(name).over(so_far) - F.col(name) for name in ("lost", "booked"))
-    history = F.log((lost + PRIOR_LOST) / (booked + PRIOR_BOOKED) / (PRIOR_LOST / PRIOR_BOOKED))
-    # Steps of a quarter keep the number of distinct feature rows small.
-    coarse = days.select("patient_id", "visit_date", (F.rint(history * 4) / 4).alias("history"))
-    return coarse.join(patient_ages(patients), "patient_id", "left")
+    lost = F.sum(F.col("copies") * F.col("lost").cast("int")).over(earlier_days)
+    share = (lost + PRIOR_LOST) / (F.sum("copies").over(earlier_days) + PRIOR_BOOKED)
+    history = F.when(F.isnotnull("patient_id"), F.log(share * (PRIOR_BOOKED / PRIOR_LOST)))
+    return counted.withColumn("history", F.coalesce(history, F.lit(0.0)))

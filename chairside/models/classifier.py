@@ -1,11 +1,13 @@
 """Logistic regression on counted rows, and its held-out quality."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.numbers import count_sum
@@ -20,24 +22,38 @@ RIDGE_ROWS = 4.0
 SCORE_PLACES = 5
 
 
-def score_with_logistic_model(
-    train: DataFrame, to_score: DataFrame, label: str, features: Sequence[str], output: str
-) -> DataFrame:
-    """Learn the boolean `label` from `train` and add its probability to `to_score` as `output`.
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted classifier. Without examples of both classes it has only the smoothed share of positives."""
+
+    positive_share: float
+    stages: PipelineModel | None = None
+
+    def score(self, df: DataFrame, output: str) -> DataFrame:
+        """Add the probability of a positive label, which is never null, as the column `output`."""
+        if self.stages is None:
+            return df.withColumn(output, F.lit(self.positive_share))
+        return self.stages.transform(df).select(*df.columns, vector_to_array("_probabilities")[1].alias(output))
+
+
+def fit_logistic_model(
+    train: DataFrame, label: str, features: Sequence[str], weight: Column | None = None
+) -> LogisticModel:
+    """Learn the boolean `label`. `weight` is the number of observations that each row stands for.
 
     Text features are categories and may be null or unseen; they are hashed, so no list of them is collected.
-    Training rows with equal features are counted first, and the optimiser iterates over those counts only.
-    Without examples of both classes every row gets the smoothed share of positives.
+    Rows with equal features are counted first, and the optimiser iterates over those counts only.
     """
-    counted = materialize(
-        train.groupBy(*features, F.col(label).cast("double").alias("_label")).agg(F.count("*").alias("_rows"))
-    )
+    observations = F.count("*") if weight is None else F.sum(weight)
+    alike = train.groupBy(*features, F.col(label).cast("double").alias("_label"))
+    counted = materialize(alike.agg(observations.alias("_rows")))
     rows, positives = counted.agg(count_sum("_rows"), count_sum(F.col("_rows") * F.col("_label"))).first()
+    positive_share = (positives + 0.5) / (rows + 1)
     if positives in (0, rows):
-        return to_score.withColumn(output, F.lit((positives + 0.5) / (rows + 1)))
+        return LogisticModel(positive_share)
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(
+    regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
         weightCol="_rows",
@@ -47,9 +63,8 @@ def score_with_logistic_model(
         regParam=RIDGE_ROWS / rows,
         standardization=False,
         tol=1e-5,
-    ).fit(hasher.transform(counted))
-    scored = model.transform(hasher.transform(to_score))
-    return scored.select(*to_score.columns, vector_to_array("_probabilities")[1].alias(output))
+    )
+    return LogisticModel(positive_share, Pipeline(stages=[hasher, regression]).fit(counted))
 
 
 def classification_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
@@ -71,10 +86,11 @@ def classification_quality(scored: DataFrame, label: str, score: str) -> DataFra
     positives, negatives = F.col("positives"), F.col("negatives")
     beaten = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
     rows = F.sum(positives + negatives)
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return tallies.withColumn("beaten", beaten).agg(
         F.coalesce(rows, F.lit(0)).alias("test_rows"),
         (F.sum(positives) / rows).alias("observed_share"),
         (F.sum("predicted") / rows).alias("predicted_share"),
         (F.sum("squared_error") / rows).alias("brier_score"),
-        F.try_divide(F.sum(positives * F.col("beaten")), F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+        F.try_divide(F.sum(positives * F.col("beaten")), pairs).alias("roc_auc"),
     )

@@ -44,21 +44,15 @@ def predict_invoice_amounts(invoices: DataFrame, patients: DataFrame, score_from
 
     mean = F.sum("billed") / F.sum("rows")
     overall_mean = cells.agg(mean).first()[0]
-    means = cells.groupBy("treatment").agg(mean.alias("prediction"))
-    base = F.coalesce("prediction", F.lit(overall_mean))
-    fitted, scored = (lookup(df, means, ["treatment"]).withColumn("prediction", base) for df in (cells, rows.where(~is_past)))
-
-    adjusted = F.col("prediction") * F.coalesce("factor", F.lit(1.0))
+    means = cells.groupBy("treatment").agg(mean.alias("mean"))
+    fitted = materialize(lookup(cells, means, ["treatment"]).where(F.col("mean") > 0))
+
+    # A factor is what its group was billed over what the treatment means expect, shrunk towards 1.
+    prior = PRIOR_INVOICES * abs(overall_mean or 0.0)
+    factor = (F.sum("billed") + prior) / (F.sum(F.col("rows") * F.col("mean")) + prior)
+    scored = lookup(rows.where(~is_past), means, ["treatment"])
+    prediction = F.coalesce("mean", F.lit(overall_mean))
     for feature in FACTORS:
-        factors = materialize(_fit_factors(fitted, feature, prior=PRIOR_INVOICES * abs(overall_mean or 1.0)))
-        fitted, scored = (
-            lookup(df, factors, [feature]).withColumn("prediction", adjusted).drop("factor") for df in (fitted, scored)
-        )
-    return scored.select("id_factura", "invoice_date", "treatment", "actual", "prediction")
-
-
-def _fit_factors(fitted: DataFrame, feature: str, prior: float) -> DataFrame:
-    """For each value of `feature`, what was billed over what is predicted so far, shrunk towards 1."""
-    expected = F.sum(F.col("rows") * F.col("prediction"))
-    factor = (F.sum("billed") + prior) / (expected + prior)
-    return fitted.where(F.col("prediction") > 0).groupBy(feature).agg(factor.alias("factor"))
+        scored = lookup(scored, fitted.groupBy(feature).agg(factor.alias(f"{feature}_factor")), [feature])
+        prediction *= F.coalesce(f"{feature}_factor", F.lit(1.0))
+    return scored.select("id_factura", "invoice_date", "treatment", "actual", prediction.alias("prediction"))

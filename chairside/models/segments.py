@@ -11,7 +11,7 @@ from chairside.functions.clinic import patient_key
 from chairside.kpis.totals import totals
 from chairside.operators.reuse import materialize
 from chairside.session import run_together
-from chairside.warehouse.dimensions import patient_ages
+from chairside.warehouse.dimensions import known_ages
 
 # Patients closer than this many standard deviations in every feature train as one weighted point.
 CELL_WIDTH = 1 / 16
@@ -28,8 +28,7 @@ def patient_segments(invoices: DataFrame, patients: DataFrame, segments: int = 4
     The features are age and the logarithms of sales and revenue, each standardised.
     """
     billed = totals(invoices, "importe", "id_paciente", patient_id=patient_key("id_paciente"))
-    ages = patient_ages(patients).dropna()
-    customers = billed.where(F.col("revenue") > 0).join(ages, "patient_id")
+    customers = billed.where(F.col("revenue") > 0).join(known_ages(patients), "id_paciente")
     points = _standardise(materialize(customers.select("patient_id", "age", "sales", "revenue")))
 
     distances = F.array(

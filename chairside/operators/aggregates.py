@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.text import ColumnOrName, as_column
 from chairside.operators.reuse import once_per_group
+from chairside.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 20_000
 
@@ -67,12 +68,11 @@ def expand_copies(counted: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK)
     Rows with more than `chunk` copies are cut into chunks and spread over the cluster first.
     """
     copies = F.col(count)
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = counted.where(copies.between(1, chunk)).withColumn("_start", F.lit(1).cast("long"))
     many = (
         counted.where(copies > chunk)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-        .repartition(tasks, *counted.columns, "_start")
+        .repartition(shuffle_partitions(counted.sparkSession), *counted.columns, "_start")
     )
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), copies))
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("_start", count)

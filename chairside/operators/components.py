@@ -1,8 +1,8 @@
 """Connected components of a graph given as a table of edges.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-and Beyond" (2014), which need few passes even for very long chains. Each task also merges the edges that it
-happens to hold, which finishes most small components at once.
+and Beyond" (2014), which need few passes even for very long chains. Between steps the edges are dealt evenly
+over tasks, and each task merges those that it holds.
 """
 
 import sys
@@ -21,8 +21,10 @@ from chairside.operators.reuse import materialize
 # Executors run `_merge_locally` without needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Turn a two-column table of edges into (`node`, `root`), where `root` is the component's smallest node.
 
     Roots have no row of their own.
@@ -31,9 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pointing_down = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = _settle(pointing_down)
+    links = materialize(pointing_down.distinct())
+    tasks = links.count() // links_per_task + 1
+
+    def settle(step: DataFrame) -> DataFrame:
+        return materialize(step.repartition(tasks, "node", "root").mapInArrow(_merge_locally, step.schema))
+
+    # No step adds links, so the first count sizes the tasks of every pass.
+    links = settle(links)
     while not _only_stars(links):
-        links = _settle(_small_star(_settle(_large_star(links))))
+        links = settle(_small_star(settle(_large_star(links).distinct())).distinct())
     return links
 
 
@@ -50,10 +59,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup(links, smallest, ["node"]).select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_merge_locally, links.schema))
-
-
 def _only_stars(links: DataFrame) -> bool:
     """True once no node with a root appears in a second link, at either end."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
@@ -62,16 +67,18 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each Arrow batch by stars that connect the same nodes."""
-    for batch in batches:
-        ids = pa.concat_arrays(batch.columns).unique().sort()
-        node, root = (pc.index_in(column, ids).to_numpy() for column in batch.columns)
-        own = np.arange(len(ids))
-        smallest = own.copy()
-        while (smallest[node] != smallest[root]).any():
-            one, other = smallest[node], smallest[root]
-            np.minimum.at(smallest, np.maximum(one, other), np.minimum(one, other))
-            while (smallest != smallest[smallest]).any():
-                smallest = smallest[smallest]
-        linked = own[smallest != own]
-        yield pa.record_batch([ids.take(linked), ids.take(smallest[linked])], schema=batch.schema)
+    """Replace the links that one task holds by stars that connect the same nodes."""
+    if not (held := list(batches)):
+        return
+    links = pa.Table.from_batches(held)
+    ids = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
+    node, root = (pc.index_in(column, ids).to_numpy() for column in links.columns)
+    own = np.arange(len(ids))
+    smallest = own.copy()
+    while (smallest[node] != smallest[root]).any():
+        one, other = smallest[node], smallest[root]
+        np.minimum.at(smallest, np.maximum(one, other), np.minimum(one, other))
+        while (smallest != smallest[smallest]).any():
+            smallest = smallest[smallest]
+    linked = own[smallest != own]
+    yield pa.record_batch([ids.take(linked), ids.take(smallest[linked])], schema=links.schema)

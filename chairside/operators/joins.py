@@ -12,7 +12,7 @@ from chairside.operators.reuse import materialize
 
 # Session setting: the largest lookup table, in bytes, that is sent whole to every executor.
 BROADCAST_LIMIT = "spark.chairside.broadcastLimit"
-DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 HOT_KEYS = 1_000
 ROWS_PER_SALT = 10_000

@@ -37,6 +37,8 @@ def with_surrogate_keys(df: DataFrame, name: str, order_by: Sequence[str]) -> Da
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     placed = materialize(ordered.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: position}))
+    if len(placed.inputFiles()) == 1:
+        return placed.select((F.col(_POSITION) + 1).alias(name), *df.columns)
     return _number_blocks(placed, name).select(name, *df.columns)
 
 

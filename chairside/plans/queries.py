@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.functions.numbers import MoneyFormat
+from chairside.kpis.totals import SilverTotals
 from chairside.ledger.queries import FIRST_YEAR, LATER_YEARS
 from chairside.operators.reuse import materialize
 from chairside.plans import ledger, reporting, warehouse
-from chairside.session import run_together, scratch_folder
-from chairside.warehouse.model import LOOKED_UP, LiveTables
+from chairside.session import scratch_folder
+from chairside.warehouse.model import LiveTables
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,19 +19,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the invoice star, publish the eleven KPI views over it and return each view's control totals."""
-    tables = LiveTables(spark, data_dir).prepare(*LOOKED_UP)
+    tables = LiveTables(spark, data_dir).with_lookups()
     tables["fact_facturacion"] = materialize(tables["fact_facturacion"])
     reporting.publish_kpi_views(tables)
     return reporting.view_control_totals(spark)
 
 
 def run_analysis_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build both facts, publish the fourteen analyses and return an overview of their rows."""
-    tables = LiveTables(spark, data_dir).prepare(*LOOKED_UP)
-    tables["fact_facturacion"], _ = run_together(
-        spark, lambda: materialize(tables["fact_facturacion"]), lambda: tables["fact_cobros"]
-    )
-    return reporting.run_analysis_report(spark, tables, output or scratch_folder(spark, "report"))
+    """Publish the fourteen analyses of one state of the silver tables and return an overview of their rows."""
+    totals = SilverTotals(LiveTables(spark, data_dir))
+    return reporting.run_analysis_report(spark, totals, output or scratch_folder(spark, "report"))
 
 
 def build_ledger_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,18 +1,21 @@
 """What analysts get from the warehouse: eleven KPI views for SQL, and a stored report of fourteen analyses."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.functions.numbers import money_sum
 from chairside.kpis import acquisition, appointments, billing, patients, quotes, revenue, treatments
-from chairside.kpis.totals import star_totals, totals
+from chairside.kpis.totals import StarTotals, Totals
 from chairside.layouts import MONEY_TOTAL
 from chairside.operators.aggregates import union_all
 from chairside.operators.numbering import with_rank
+from chairside.operators.reuse import materialize
+from chairside.session import run_together
 from chairside.sources.tables import replace_tables
-from chairside.warehouse.model import PRIMARY_KEYS, Tables
+from chairside.warehouse.model import Tables
 
 # For each view, the column whose sum serves as its control total.
 VIEW_CONTROL_COLUMNS = {
@@ -33,33 +36,17 @@ VIEW_CONTROL_COLUMNS = {
 MONTH = "yyyy-mm"
 
 
-class _StarTotals:
-    """The totals that the revenue KPIs take, from the facts and dimensions of one warehouse state."""
-
-    def __init__(self, tables: Tables) -> None:
-        self._tables = tables
-        invoices = tables["fact_facturacion"]
-        self.overall = totals(invoices, "ingreso")
-        self.by_day = totals(invoices.where(F.isnotnull("fecha")), "ingreso", "fecha")
-        self.by_patient = self.of(invoices, "dim_paciente", "nombre_paciente")
-        self.by_professional = self.of(invoices, "dim_profesional", "nombre_completo")
-        self.by_treatment = self.of(invoices, "dim_tratamiento_fact", "tratamiento_limpio")
-
-    def of(self, fact: DataFrame, dimension: str, attribute: str) -> DataFrame:
-        return star_totals(fact, self._tables[dimension], PRIMARY_KEYS[dimension], attribute)
-
-
 def kpi_views(tables: Tables) -> dict[str, DataFrame]:
     """The definition of each view over the warehouse `tables`. Nothing is computed until one is queried."""
-    billed = _StarTotals(tables)
-    overall = revenue.revenue_totals(billed.overall)
-    staff = revenue.revenue_by_professional(billed.by_professional)
+    billed = StarTotals(tables)
+    overall = revenue.revenue_totals(billed.overall())
+    staff = revenue.revenue_by_professional(billed.by_professional())
     return {
         "vw_facturacion_total": overall.select("facturacion_total"),
-        "vw_facturacion_mensual": revenue.monthly_revenue(billed.by_day),
-        "vw_ingreso_medio_paciente": patients.revenue_per_patient(billed.by_patient),
+        "vw_facturacion_mensual": revenue.monthly_revenue(billed.by_day()),
+        "vw_ingreso_medio_paciente": patients.revenue_per_patient(billed.by_patient()),
         "vw_ingreso_medio_cita": overall.select(F.col("ticket_medio").alias("ingreso_medio_por_cita")),
-        "vw_ventas_tratamiento": treatments.treatment_sales(billed.by_treatment),
+        "vw_ventas_tratamiento": treatments.treatment_sales(billed.by_treatment()),
         "vw_tasa_aceptacion": quotes.quote_acceptance(tables["presupuestos_gold"]),
         "vw_estado_citas": appointments.appointment_status_share(tables["citas_gold"]),
         "vw_pacientes_nuevos": acquisition.new_patients_by_month(tables["citas_gold"]),
@@ -96,39 +83,40 @@ class Analysis:
     in_label_order: bool = False
 
 
-def analyses(tables: Tables) -> list[Analysis]:
-    """The fourteen analyses over the warehouse `tables`, in the order of the report."""
-    billed, payments = _StarTotals(tables), tables["fact_cobros"]
-    overall = revenue.revenue_totals(billed.overall)
-    active = patients.active_patients_by_month(patients.fact_patient_months(tables["fact_facturacion"]))
-    by_professional = revenue.collections_by_professional(billed.of(payments, "dim_profesional", "nombre_completo"))
-    by_method = revenue.collections_by_payment_method(totals(payments, "ingreso", "metodo_de_pago"))
-    statuses = appointments.appointment_status_share(tables["citas_gold"])
+def analyses(spark: SparkSession, totals: Totals) -> list[Analysis]:
+    """The fourteen analyses in the order of the report. Totals that several of them use are computed once."""
+    shared = (totals.overall(), totals.by_day(), totals.by_patient(), totals.by_treatment())
+    overall, by_day, by_patient, by_treatment = run_together(spark, *[partial(materialize, df) for df in shared])
+    headline = revenue.revenue_totals(overall)
+    active = patients.active_patients_by_month(totals.patient_months())
+    by_professional = revenue.collections_by_professional(totals.collected_by_professional())
+    by_method = revenue.collections_by_payment_method(totals.collected_by_method())
+    statuses = appointments.appointment_status_share(totals.tables["citas_gold"])
     patient, treatment = "nombre_paciente", "tratamiento_limpio"
     return [
-        Analysis("total_revenue", overall, "facturacion_total"),
-        Analysis("monthly_revenue", revenue.monthly_revenue(billed.by_day), "facturacion", MONTH, True),
-        Analysis("best_months", revenue.best_months(billed.by_day), "facturacion", MONTH),
-        Analysis("top_spenders", patients.top_patients_by_spend(billed.by_patient), "total_gastado", patient),
-        Analysis("top_recurring", patients.top_recurring_patients(billed.by_patient), "num_cobros", patient),
-        Analysis("active_patients", active, "pacientes_activos", MONTH, True),
-        Analysis("best_sellers", treatments.best_selling_treatments(billed.by_treatment), "ingresos", treatment),
-        Analysis("treatment_tickets", treatments.ticket_by_treatment(billed.by_treatment), "ticket_medio", treatment),
+        Analysis("total_revenue", headline.select("facturacion_total"), "facturacion_total"),
+        Analysis("monthly_revenue", revenue.monthly_revenue(by_day), "facturacion", MONTH, in_label_order=True),
+        Analysis("best_months", revenue.best_months(by_day), "facturacion", MONTH),
+        Analysis("top_spenders", patients.top_patients_by_spend(by_patient), "total_gastado", patient),
+        Analysis("top_recurring", patients.top_recurring_patients(by_patient), "num_cobros", patient),
+        Analysis("active_patients", active, "pacientes_activos", MONTH, in_label_order=True),
+        Analysis("best_sellers", treatments.best_selling_treatments(by_treatment), "ingresos", treatment),
+        Analysis("treatment_tickets", treatments.ticket_by_treatment(by_treatment), "ticket_medio", treatment),
         Analysis("collections_by_professional", by_professional, "total_cobrado", "profesional"),
-        Analysis("patient_spend", patients.patient_spend_ranking(billed.by_patient), "total_gastado", patient),
-        Analysis("average_ticket", overall, "ticket_medio"),
+        Analysis("patient_spend", patients.patient_spend_ranking(by_patient), "total_gastado", patient),
+        Analysis("average_ticket", headline.select("ticket_medio"), "ticket_medio"),
         Analysis("appointment_statuses", statuses, "porcentaje", "estado"),
-        Analysis("billing_delay", billing.billing_delay_range(tables["facturas_gold"]), "media_redondeada"),
+        Analysis("billing_delay", billing.billing_delay_range(totals.tables["facturas_gold"]), "media_redondeada"),
         Analysis("collections_by_method", by_method, "total", "metodo_de_pago"),
     ]
 
 
-def run_analysis_report(spark: SparkSession, tables: Tables, output: str) -> DataFrame:
+def run_analysis_report(spark: SparkSession, totals: Totals, output: str) -> DataFrame:
     """Publish every analysis in full at `output`, in place of the last run, and return an overview of them.
 
     The overview has each stored row's `query_no`, `label`, `value` and `position` within its analysis.
     """
-    report = analyses(tables)
+    report = analyses(spark, totals)
     stored = replace_tables(spark, {analysis.name: analysis.result for analysis in report}, output)
     rows = union_all(_overview(number, analysis, stored[analysis.name]) for number, analysis in enumerate(report, 1))
     ranked = with_rank(rows, "position", [F.desc_nulls_last("weight"), F.asc_nulls_last("label")], by=["query_no"])

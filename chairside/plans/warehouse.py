@@ -8,17 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chairside.functions.numbers import MoneyFormat, money_sum
 from chairside.kpis.months import year_and_month
-from chairside.layouts import MONEY, SILVER_LAYOUTS
+from chairside.layouts import INT, MONEY, SILVER_LAYOUTS, schema_of
 from chairside.operators.aggregates import labelled, union_all
 from chairside.plans.silver import SilverStore
 from chairside.quality import audits, constraints
 from chairside.session import run_together
 from chairside.sources.tables import read_checked_table, read_folders, store
 from chairside.sources.versions import Versions
-from chairside.warehouse.model import FACTS, LAYERS, PARENTS, PRIMARY_KEYS, Tables, definitions
+from chairside.warehouse.model import DIMENSIONS, FACTS, GOLD_TABLES, LAYERS, PARENTS, PRIMARY_KEYS, Tables, definitions
 
 # Published beside the tables: the silver values that are too long or that cleaning turned into null.
 UNREADABLE_VALUES = "unreadable_values"
@@ -48,7 +49,8 @@ def build_warehouse_from_exports(spark: SparkSession, landing: str, output: str,
 def open_warehouse(spark: SparkSession, path: str) -> Tables:
     """The tables of the last published refresh. The facts also have their partition columns `anio` and `mes`."""
     folder = Versions(spark, path).latest()
-    return {name: spark.read.parquet(f"{folder}/{name}") for layer in LAYERS for name in layer}
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in (*GOLD_TABLES, *DIMENSIONS)}
+    return tables | {name: _read_fact(spark, folder, name) for name in FACTS}
 
 
 def key_violations(tables: Tables) -> DataFrame:
@@ -83,8 +85,8 @@ def _refresh(spark: SparkSession, silver: Tables, output: str, quote_format: Mon
     with Versions(spark, output).write() as folder:
 
         def build(name: str) -> DataFrame:
-            write = _store_by_month if name in FACTS else store
-            return write(derive[name]({**silver, **built}), f"{folder}/{name}")
+            table = derive[name]({**silver, **built})
+            return _store_fact(table, folder, name) if name in FACTS else store(table, f"{folder}/{name}")
 
         def build_star() -> None:
             for layer in LAYERS:
@@ -98,8 +100,14 @@ def _refresh(spark: SparkSession, silver: Tables, output: str, quote_format: Mon
     return built
 
 
-def _store_by_month(fact: DataFrame, folder: str) -> DataFrame:
+def _store_fact(fact: DataFrame, folder: str, name: str) -> DataFrame:
     """Rebalancing gives each month few, evenly sized files and splits a month that is too large for one task."""
     by_month = fact.select("*", *year_and_month("fecha"))
-    by_month.hint("rebalance", "anio", "mes").write.partitionBy("anio", "mes").parquet(folder)
-    return read_folders(fact.sparkSession, by_month.schema, [folder])
+    by_month.hint("rebalance", "anio", "mes").write.partitionBy("anio", "mes").parquet(f"{folder}/{name}")
+    return _read_fact(fact.sparkSession, folder, name)
+
+
+def _read_fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An empty partitioned table has no file to take a schema from, so the declared one is used."""
+    schema = StructType([*FACTS[name], *schema_of(anio=INT, mes=INT)])
+    return read_folders(spark, schema, [f"{folder}/{name}"])

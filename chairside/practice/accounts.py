@@ -1,5 +1,7 @@
 """Money across documents. Each source is totalled on its own and the totals are stacked, never joined raw."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from chairside.functions.numbers import MoneyFormat, count_sum, money_sum, money
 from chairside.functions.text import is_present
 from chairside.layouts import MONEY_TOTAL
 from chairside.operators.aggregates import union_all
-from chairside.operators.reuse import once_per_group
+from chairside.operators.reuse import materialize, once_per_group, select_once
 from chairside.warehouse.cleaning import paid_amount
 
+# The youngest and oldest age, in days, of the debts in each band.
+AGING_BANDS = {"up_to_30_days": (0, 30), "up_to_90_days": (31, 90), "over_90_days": (91, math.inf)}
+
 
 def patient_account_summary(
     patients: DataFrame, appointments: DataFrame, quotes: DataFrame, invoices: DataFrame, payments: DataFrame
@@ -63,7 +68,8 @@ def monthly_quoted_billed_collected(
         month = once_per_group(month_start(parse_day(date_text))).alias("month_start")
         return df.groupBy(date_text).agg(month, *[money_sum(value).alias(name) for name, value in amounts.items()])
 
-    quotes = quotations.where(is_present("id_presupuesto")).withColumn("price", parse_money("cobro_total", quote_format))
+    priced = quotations.withColumn("price", parse_money("cobro_total", quote_format))
+    quotes = priced.where(is_present("id_presupuesto"))
     accepted_price = F.when(F.lower("estado_presupuesto") == QUOTE_STATUSES.accepted, F.col("price"))
     days = union_all(
         [
@@ -76,3 +82,36 @@ def monthly_quoted_billed_collected(
     months = days.where(F.isnotnull("month_start")).groupBy("month_start").agg(*sums)
     outstanding = F.sum(F.col("billed") - F.col("net_collected")).over(Window.orderBy("month_start"))
     return months.withColumn("outstanding", outstanding.cast(MONEY_TOTAL))
+
+
+def receivables_aging(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """From gold tables, what each debtor owes, split by how old it is on the last day with a charge.
+
+    Payments do not name an invoice, so a patient's net payments and credit notes settle their dated charges
+    oldest first. Charges are totalled per day beforehand, which lets the calendar bound each patient's rows.
+    """
+    amount, charged = F.col("importe"), F.col("charged")
+    charges = select_once(invoices.where(amount > 0), "id_paciente", "fecha_factura", amount.alias("charged"))
+    credits = [
+        invoices.where(amount < 0).select("id_paciente", (-amount).alias("credited")),
+        payments.select("id_paciente", F.col("total_cobro").alias("credited")),
+    ]
+    days = materialize(
+        union_all([charges.dropna(), *credits])
+        .where(F.isnotnull("id_paciente"))
+        .groupBy("id_paciente", "fecha_factura")
+        .agg(money_sum_or_zero("charged").alias("charged"), money_sum_or_zero("credited").alias("credited"))
+    )
+
+    account = Window.partitionBy("id_paciente")
+    uncovered = F.sum(charged).over(account.orderBy("fecha_factura")) - F.sum("credited").over(account)
+    age = F.datediff(days.agg(F.max("fecha_factura")).scalar(), "fecha_factura")
+    debts = days.withColumns({"owed": F.least(charged, uncovered), "age": age}).where(F.col("owed") > 0)
+    return debts.groupBy("id_paciente").agg(
+        F.min("fecha_factura").alias("oldest_unpaid"),
+        money_sum("owed").alias("owed"),
+        *[
+            money_sum_or_zero(F.when(F.col("age").between(*days_old), F.col("owed"))).alias(name)
+            for name, days_old in AGING_BANDS.items()
+        ],
+    )

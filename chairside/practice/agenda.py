@@ -1,12 +1,14 @@
-"""Who to call and how full the rooms are. Every function takes gold tables."""
+"""Who to call, what lost appointments cost and how full the rooms are, from gold appointments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.clinic import LOST_OUTCOMES, outcome, patient_key
+from chairside.functions.clinic import LOST_OUTCOMES, outcome, patient_key, treatment_name
 from chairside.functions.dates import parse_minute
 from chairside.functions.text import is_present
 from chairside.kpis.appointments import dated_visits
+from chairside.kpis.totals import average_ticket
+from chairside.layouts import MONEY_TOTAL
 from chairside.operators.aggregates import expand_copies
 from chairside.operators.reuse import select_once
 
@@ -16,11 +18,14 @@ def patient_recall_list(appointments: DataFrame, patients: DataFrame, overdue_af
 
     "Today" is the last day on which anyone attended, so the list does not depend on when the job runs.
     """
-    last_day = {name: F.max(F.when(F.col("outcome") == name, F.col("fecha_cita"))) for name in ("attended", "scheduled")}
+
+    def last_day(wanted: str) -> Column:
+        return F.max(F.when(F.col("outcome") == wanted, F.col("fecha_cita")))
+
     latest = (
         dated_visits(appointments)
         .groupBy(patient_key("paciente").alias("patient_id"))
-        .agg(last_day["attended"].alias("last_visit"), last_day["scheduled"].alias("last_booking"))
+        .agg(last_day("attended").alias("last_visit"), last_day("scheduled").alias("last_booking"))
     )
     # Asking for both columns lets the subquery share the query's shuffle instead of scanning again.
     today = latest.agg(F.struct(F.max("last_visit").alias("day"), F.max("last_booking"))).scalar()["day"]
@@ -58,6 +63,18 @@ def lost_appointment_rebooking(appointments: DataFrame) -> DataFrame:
     )
 
 
+def lost_appointment_cost(appointments: DataFrame, by_treatment: DataFrame) -> DataFrame:
+    """Lost appointments per treatment, valued at its average ticket; the value is null if it was never billed."""
+    lost = (
+        appointments.where(outcome("estado").isin(*LOST_OUTCOMES))
+        .groupBy(treatment_name("tratamiento").alias("treatment"))
+        .agg(F.count("*").alias("lost"))
+    )
+    tickets = by_treatment.select("tratamiento_limpio", average_ticket()).toDF("treatment", "average_ticket")
+    at_stake = (F.col("lost") * F.col("average_ticket")).cast(MONEY_TOTAL)
+    return lost.join(tickets, "treatment", "left").withColumn("revenue_at_stake", at_stake)
+
+
 def room_occupancy(appointments: DataFrame) -> DataFrame:
     """Booked, busy and idle minutes and the deepest double booking, per room and day.
 

@@ -1,10 +1,12 @@
 """Finding the patient ids that belong to one person, so that a re-registration is not a new patient."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.clinic import patient_key
+from chairside.functions.dates import month_start
 from chairside.functions.text import blank_to_null
+from chairside.kpis.appointments import dated_visits
 from chairside.operators.components import connected_components
 from chairside.operators.joins import lookup
 from chairside.operators.reuse import materialize, select_once
@@ -34,6 +36,22 @@ def link_duplicate_patients(patients: DataFrame, invoices: DataFrame) -> DataFra
     )
 
 
+def new_people_by_month(appointments: DataFrame, links: DataFrame) -> DataFrame:
+    """Per month, the patient ids and the people whose first gold appointment is in it.
+
+    `links` comes from `link_duplicate_patients`. An id that it lacks is a person of its own.
+    """
+    by_id = dated_visits(appointments).groupBy(patient_key("paciente").alias("patient_id"))
+    ids = by_id.agg(month_start(F.min("fecha_cita")).alias("month_start")).join(links, "patient_id", "left")
+    months = ids.groupBy(F.coalesce("person_id", "patient_id").alias("person"), "month_start").count()
+    is_first = F.col("month_start") == F.min("month_start").over(Window.partitionBy("person"))
+    return (
+        months.withColumn("is_first", is_first)
+        .groupBy("month_start")
+        .agg(F.sum("count").alias("new_ids"), F.count_if("is_first").alias("new_people"))
+    )
+
+
 def _contact_claims(patients: DataFrame) -> DataFrame:
     phone = blank_to_null(F.replace("movil", F.lit(" "), F.lit("")))
     trait = F.concat(F.lit("contact:"), F.col("fecha_nacimiento").cast("string"), phone)

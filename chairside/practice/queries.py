@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.functions.numbers import MoneyFormat
+from chairside.kpis.totals import SilverTotals
 from chairside.practice import accounts, agenda, identity, sales
 from chairside.warehouse.cleaning import tidy_appointments
 from chairside.warehouse.model import LiveTables
@@ -60,3 +61,21 @@ def link_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient ids that belong to one person."""
     tables = LiveTables(spark, data_dir)
     return identity.link_duplicate_patients(tables["pacientes_gold"], tables["facturas_gold"])
+
+
+def new_people_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New patient ids per month beside new people, which leaves out re-registrations."""
+    agenda = tidy_appointments(LiveTables(spark, data_dir)["appointments"])
+    return identity.new_people_by_month(agenda, link_duplicate_patients(spark, data_dir))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each patient still owes and for how long, for chasing payments."""
+    tables = LiveTables(spark, data_dir)
+    return accounts.receivables_aging(tables["facturas_gold"], tables["cobros_gold"])
+
+
+def lost_appointment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that cancelled and missed appointments put at stake, per treatment."""
+    tables = LiveTables(spark, data_dir)
+    return agenda.lost_appointment_cost(tidy_appointments(tables["appointments"]), SilverTotals(tables).by_treatment())

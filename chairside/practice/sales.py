@@ -35,8 +35,9 @@ def quote_to_invoice_conversion(quotations: DataFrame, invoices: DataFrame) -> D
 
     asked_days = quotes.select("patient_id", F.explode(F.array("valid_from", "valid_to")).alias("day"))
     timeline = materialize(_billing_timeline(invoices, asked_days))
-    opening = timeline.select("patient_id", F.col("day").alias("valid_from"), "rows_before", "billed_before", "next_billed")
-    closing = timeline.select("patient_id", F.col("day").alias("valid_to"), "rows_through", "billed_through")
+    day = F.col("day")
+    opening = timeline.select("patient_id", day.alias("valid_from"), "rows_before", "billed_before", "next_billed")
+    closing = timeline.select("patient_id", day.alias("valid_to"), "rows_through", "billed_through")
     framed = lookup(lookup(quotes, opening, ["patient_id", "valid_from"]), closing, ["patient_id", "valid_to"])
 
     converted = F.col("next_billed") <= F.col("valid_to")

@@ -1,6 +1,7 @@
 """What each working list holds, as brute-force DuckDB SQL over the silver tables."""
 
 from chairside.functions import sql
+from chairside.kpis.sql import TREATMENT_SALES
 from chairside.warehouse.sql import (
     CLEAN_APPOINTMENTS,
     CLEAN_INVOICES,
@@ -138,3 +139,51 @@ WITH RECURSIVE records AS ({CLEAN_PATIENTS}), contacts AS (
 )
 SELECT patient_id, min(relative) AS person_id, count(*) AS id_count FROM reachable GROUP BY patient_id
 """
+
+RECEIVABLES_AGING = f"""
+WITH charges AS (
+    SELECT id_paciente, fecha_factura, importe, max(fecha_factura) OVER () - fecha_factura AS age,
+           sum(importe) OVER (PARTITION BY id_paciente ORDER BY fecha_factura ROWS UNBOUNDED PRECEDING) AS so_far
+    FROM ({CLEAN_INVOICES})
+    WHERE importe > 0 AND fecha_factura IS NOT NULL AND id_paciente IS NOT NULL
+), debts AS (
+    SELECT *, least(
+        importe,
+        so_far
+        - (SELECT coalesce(sum(total_cobro), 0) FROM ({CLEAN_PAYMENTS}) WHERE id_paciente = c.id_paciente)
+        + (SELECT coalesce(sum(importe), 0) FROM invoices WHERE id_paciente = c.id_paciente AND importe < 0)
+    ) AS unpaid
+    FROM charges c
+)
+SELECT id_paciente, min(fecha_factura) AS oldest_unpaid, {sql.total("unpaid")} AS owed,
+       {sql.total("if(age <= 30, unpaid, 0)")} AS up_to_30_days,
+       {sql.total("if(age BETWEEN 31 AND 90, unpaid, 0)")} AS up_to_90_days,
+       {sql.total("if(age > 90, unpaid, 0)")} AS over_90_days
+FROM debts
+WHERE unpaid > 0
+GROUP BY id_paciente
+"""
+
+LOST_APPOINTMENT_COST = f"""
+SELECT treatment, count(*) AS lost, ticket_medio AS average_ticket,
+       (lost * ticket_medio)::DECIMAL(28, 2) AS revenue_at_stake
+FROM (SELECT {sql.treatment_name("tratamiento")} AS treatment, {_STATUS} AS status FROM appointments)
+LEFT JOIN ({TREATMENT_SALES}) ON tratamiento_limpio = treatment
+WHERE status IN ('cancelled', 'no_show')
+GROUP BY treatment, ticket_medio
+"""
+
+NEW_PEOPLE_BY_MONTH = f"""
+WITH visits AS (
+    SELECT {sql.padded("paciente")} AS id, coalesce(person_id, id) AS person, fecha_cita
+    FROM ({DATED_VISITS}) LEFT JOIN ({DUPLICATE_PATIENT_LINKS}) ON patient_id = {sql.padded("paciente")}
+), firsts AS (
+    SELECT 'id' AS kind, min(fecha_cita) AS first_visit FROM visits GROUP BY id
+    UNION ALL
+    SELECT 'person', min(fecha_cita) FROM visits GROUP BY person
+)
+SELECT {sql.month_start("first_visit")} AS month_start, count(*) FILTER (kind = 'id') AS new_ids,
+       count(*) FILTER (kind = 'person') AS new_people
+FROM firsts
+GROUP BY month_start
+"""

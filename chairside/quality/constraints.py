@@ -1,6 +1,8 @@
 """Constraints on any table. Each check returns its violations; `require_none` turns them into a stop."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +59,7 @@ def check_not_null(df: DataFrame, required: Sequence[str], row_id: str) -> DataF
 
 def any_null(columns: Sequence[str]) -> Column:
     """True for a row in which at least one of the columns is null."""
-    first, *others = columns
-    return F.isnull(first) | any_null(others) if others else F.isnull(first)
+    return reduce(or_, [F.isnull(name) for name in columns])
 
 
 def check_allowed_values(df: DataFrame, column: str, allowed: Sequence[str], row_id: str) -> DataFrame:
@@ -67,7 +68,9 @@ def check_allowed_values(df: DataFrame, column: str, allowed: Sequence[str], row
     return violations.select(F.col(row_id).cast("string").alias("row_id"), F.col(column).alias("value"))
 
 
-def check_types(df: DataFrame, max_lengths: Mapping[str, int], parsers: Mapping[str, Mapping[str, Parser]]) -> DataFrame:
+def check_types(
+    df: DataFrame, max_lengths: Mapping[str, int], parsers: Mapping[str, Mapping[str, Parser]]
+) -> DataFrame:
     """Each `column_name`, `problem` and offending `value`, with its `row_count`, found in one scan.
 
     The problem is "length" for text over its limit. `parsers` maps each further problem to the columns that
@@ -79,9 +82,7 @@ def check_types(df: DataFrame, max_lengths: Mapping[str, int], parsers: Mapping[
         for problem, columns in parsers.items()
         for name, parse in columns.items()
     ]
-    findings = [
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem"), F.col(name).alias("value")))
-        for name, problem, broken in rules
-    ]
+    findings = [F.when(broken, F.array(F.lit(name), F.lit(problem), name)) for name, problem, broken in rules]
     found = df.select(F.explode(F.array(*findings)).alias("finding")).where(F.isnotnull("finding"))
-    return found.select("finding.*").groupBy("column_name", "problem", "value").agg(F.count("*").alias("row_count"))
+    parts = [F.col("finding")[index].alias(name) for index, name in enumerate(("column_name", "problem", "value"))]
+    return found.groupBy(*parts).agg(F.count("*").alias("row_count"))

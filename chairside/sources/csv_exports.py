@@ -43,7 +43,8 @@ def split_records(
     wrong number of fields or an unclosed quote has a `reason` and its `text` instead of values. A file that
     is not UTF-8, or whose header lacks a `required` name, gives one row with a reason and no record number.
     """
-    schema = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT, reason=TEXT, text=TEXT, **dict.fromkeys(columns, TEXT))
+    texts = dict.fromkeys(["reason", "text", *columns], TEXT)
+    schema = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT, **texts)
     split = partial(_split_files, columns=list(columns), required=list(required), keep_text=keep_refused_text)
     return files.mapInArrow(split, schema)
 
@@ -52,7 +53,7 @@ def read_export_records(files: DataFrame, layout: Layout) -> DataFrame:
     """`split_records` with the layout's types. A record with an unreadable number is refused too."""
     records = split_records(files, layout.schema.names)
     numbers = {field.name: _parse_number(field) for field in layout.schema if field.dataType != TEXT}
-    problems = [F.when(is_present(name) & number.isNull(), f"{name} is not a number") for name, number in numbers.items()]
+    problems = [F.when(is_present(name) & numbers[name].isNull(), f"{name} is not a number") for name in numbers]
     fields_as_read = F.when(F.isnotnull("reason") & F.isnotnull("record_no"), F.to_json(F.struct(*layout.schema.names)))
     return (
         records.withColumn("reason", F.coalesce("reason", *problems))

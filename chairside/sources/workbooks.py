@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chairside.operators.reuse import materialize
-from chairside.session import run_together
+from chairside.session import run_together, shuffle_partitions
 from chairside.sources import xlsx
 from chairside.sources.landing import file_number, read_landed_files
 from chairside.sources.versions import Versions
@@ -89,7 +89,8 @@ def read_converted_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_sheets(rows: DataFrame, folder: str) -> None:
     """Sheets differ in their columns, so lines are quoted here and written as text, all in one job."""
-    quoted = F.transform("cells", lambda cell: F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"')))
+    quote = F.lit('"')
+    quoted = F.transform("cells", lambda cell: F.concat(quote, F.replace(cell, quote, F.lit('""')), quote))
     lines = rows.select(
         "table_name",
         F.concat_ws(".", "file_name", "sheet_no").alias("sheet"),
@@ -97,7 +98,8 @@ def _write_sheets(rows: DataFrame, folder: str) -> None:
         F.array_join(quoted, ",", '""').alias("line"),
     )
     # The file format limits a sheet to 1,048,576 rows, so one task can hold each.
-    ordered = lines.repartition("sheet").sortWithinPartitions("table_name", "sheet", "row_no").drop("row_no")
+    spread = lines.repartition(shuffle_partitions(rows.sparkSession), "sheet")
+    ordered = spread.sortWithinPartitions("table_name", "sheet", "row_no").drop("row_no")
     ordered.write.partitionBy("table_name", "sheet").option("maxRecordsPerFile", 0).text(folder)
 
 

@@ -12,7 +12,16 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # What reading a cut-off, encrypted or otherwise damaged workbook can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, OverflowError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    ValueError,
+    OverflowError,
+    RuntimeError,
+)
 
 # The ids of the built-in number formats that show a date or time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}

@@ -1,5 +1,8 @@
 """Does a patient's age explain what they are billed?"""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,24 +13,24 @@ from chairside.sources.tables import store
 from chairside.sources.versions import Versions
 from chairside.stats import regression
 from chairside.stats.distribution import Distribution
-from chairside.stats.profile import profile_columns
+from chairside.stats.profile import preview, profile_columns
 from chairside.warehouse.facts import with_patient_age
 
 
-def age_observations(invoices: DataFrame, patients: DataFrame) -> DataFrame:
-    """Gold invoice rows that have an amount (`ingreso`), with their patient's age (`edad`).
+def age_observations(invoices: DataFrame, patients: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Gold invoice rows that have an amount (`ingreso`), with the patient's age (`edad`) and `is_test` by `split`.
 
     A missing age becomes the median over invoice rows, in which frequent patients weigh more.
     """
-    aged = with_patient_age(invoices.select("id_factura", "id_paciente", "importe"), patients)
+    aged = with_patient_age(split(invoices.select("id_factura", "id_paciente", "importe")), patients)
     rows = materialize(aged.withColumnsRenamed({"age": "edad", "importe": "ingreso"}))
     complete = regression.impute_median(rows, "edad").dropna(subset=["edad", "ingreso"])
-    return complete.select("id_factura", "id_paciente", "edad", "imputed", "ingreso")
+    return complete.select("id_factura", "id_paciente", "edad", "imputed", "ingreso", "is_test")
 
 
 def predict_revenue_from_age(invoices: DataFrame, patients: DataFrame) -> DataFrame:
     """Every observation with `is_test`, and for test rows the `prediction` of a line fitted to the others."""
-    rows = materialize(regression.split_rows(age_observations(invoices, patients)))
+    rows = age_observations(invoices, patients, regression.split_rows)
     line = regression.fit_linear(rows.where(~F.col("is_test")), "edad", "ingreso")
     scored = regression.predict_linear(rows, line, "edad")
     return scored.withColumn("prediction", F.when(F.col("is_test"), F.col("prediction")))
@@ -36,8 +39,8 @@ def predict_revenue_from_age(invoices: DataFrame, patients: DataFrame) -> DataFr
 def run_age_study(invoices: DataFrame, patients: DataFrame, output: str) -> dict[str, DataFrame]:
     """Explore revenue, regress it on age, and publish all results together at `output`.
 
-    They are `profile`, `summary`, `histogram`, `density`, `line`, `predictions` and `evaluation`. Lines of
-    one invoice are held out together.
+    They are `preview`, `profile`, `summary`, `histogram`, `density`, `line`, `predictions` and `evaluation`.
+    Lines of one invoice are held out together.
     """
     spark = invoices.sparkSession
     with Versions(spark, output).write() as folder:
@@ -53,6 +56,7 @@ def _explore(invoices: DataFrame, folder: str) -> dict[str, DataFrame]:
     )
     revenue = Distribution(billed, "ingreso")
     steps = {
+        "preview": lambda: preview(billed, ["fecha", "id_factura"]),
         "profile": lambda: profile_columns(billed),
         "summary": revenue.describe,
         "histogram": revenue.histogram,
@@ -63,7 +67,7 @@ def _explore(invoices: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 def _regress(invoices: DataFrame, patients: DataFrame, folder: str) -> dict[str, DataFrame]:
-    rows = regression.split_by_key(age_observations(invoices, patients), "id_factura")
+    rows = age_observations(invoices, patients, partial(regression.split_by_key, key="id_factura"))
     line = store(regression.fit_linear(rows.where(~F.col("is_test")), "edad", "ingreso"), f"{folder}/line")
     held_out = rows.where("is_test").drop("is_test")
     predictions = store(regression.predict_linear(held_out, line, "edad"), f"{folder}/predictions")

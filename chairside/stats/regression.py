@@ -1,5 +1,7 @@
 """The steps of a one-feature regression: impute, split, fit, predict and evaluate."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,10 @@ def impute_median(df: DataFrame, column: str) -> DataFrame:
 def split_by_key(df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add `is_test` from the MD5 of "<seed>:<key>", so that rows of one document stay on one side.
 
-    Any tool with MD5 can reproduce the split. A null key counts as empty text.
+    Its first eight hex digits are the draw, so any tool can reproduce the split. A null key counts as empty text.
     """
     digest = F.md5(F.concat_ws("", F.lit(f"{seed}:"), key))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    return df.withColumn("is_test", draw < test_share * _HASH_RANGE)
+    return df.withColumn("is_test", F.substring(digest, 1, 8) <= f"{math.ceil(test_share * _HASH_RANGE) - 1:08x}")
 
 
 def split_rows(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

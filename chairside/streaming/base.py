@@ -19,6 +19,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob:
     """A stream whose checkpoint and result live under `path`. Starting it again there resumes it.
@@ -42,7 +44,9 @@ class StreamJob:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
         if self.available_now:
             writer = writer.trigger(availableNow=True)
-        with session_settings(self.spark, settings or {}):
+        # By default Spark looks up the files of a batch with one task for each file.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, {**listing, **(settings or {})}):
             return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
 

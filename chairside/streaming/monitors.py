@@ -112,7 +112,8 @@ class PaymentReconciliation(StreamJob):
             key = (F.col("id_paciente"), F.col("tratamiento"), parse_day("fecha_tratamiento"))
             return select_once(documents, *[value.alias(name) for name, value in zip(self.KEY, key)], amount).dropna()
 
-        both = union_all([side(invoices, F.col("importe").alias("billed")), side(payments, paid_amount().alias("paid"))])
+        billed, paid = F.col("importe").alias("billed"), paid_amount().alias("paid")
+        both = union_all([side(invoices, billed), side(payments, paid)])
         sums = both.groupBy(*self.KEY).agg(money_sum("billed").alias("billed"), money_sum("paid").alias("paid"))
         return self._run(sums, "update", self.balances.upsert, STATE_ON_DISK)
 

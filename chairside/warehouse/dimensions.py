@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.functions.clinic import treatment_name
+from chairside.functions.clinic import patient_number, treatment_name
 from chairside.functions.dates import month_name, weekday_name
 from chairside.operators.aggregates import collapse_by_max, union_all
 from chairside.operators.numbering import with_surrogate_keys
+from chairside.operators.reuse import select_once
 
 # The first and last year that the calendar always covers.
 STANDARD_YEARS = (2026, 2027)
@@ -30,11 +31,23 @@ def dim_patient(patients: DataFrame) -> DataFrame:
     return with_surrogate_keys(merged, "id_paciente_sk", ["nombre_paciente"])
 
 
+def patient_keys(patients: DataFrame) -> DataFrame:
+    """The first two columns of `dim_patient`, without the cost of merging attributes."""
+    ids = patients.select(F.col("id_paciente").alias("nombre_paciente")).distinct()
+    return with_surrogate_keys(ids, "id_paciente_sk", ["nombre_paciente"])
+
+
 def patient_ages(patients: DataFrame) -> DataFrame:
-    """Each `patient_id` with the `age` that the patient dimension gives it, without the cost of numbering."""
+    """Each padded `patient_id` with the `age` that `dim_patient` gives it, without the cost of numbering."""
     return patients.groupBy(F.col("id_paciente").alias("patient_id")).agg(F.max("edad").alias("age"))
 
 
+def known_ages(patients: DataFrame) -> DataFrame:
+    """The non-null `patient_ages`, by the numeric `id_paciente` that invoices and payments hold."""
+    ages = select_once(patients, patient_number("id_paciente").alias("id_paciente"), "edad").dropna()
+    return ages.groupBy("id_paciente").agg(F.max("edad").alias("age"))
+
+
 def dim_professional(professionals: DataFrame) -> DataFrame:
     """One row per row of the staff list, whose numbering also serves as the surrogate key."""
     return professionals.select(

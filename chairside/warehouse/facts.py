@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.functions.clinic import patient_key, staff_key
+from chairside.functions.clinic import patient_number, staff_key
 from chairside.operators.joins import lookup
 from chairside.operators.numbering import with_row_ids
-from chairside.warehouse.dimensions import patient_ages
+from chairside.operators.reuse import materialize
+from chairside.warehouse.dimensions import known_ages
 
 _KEYS = ("id_paciente_sk", "id_profesional_sk", "id_tratamiento_fact_sk")
 
 
 def lookup_patient(documents: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Add `id_paciente_sk` by matching the padded `id_paciente`."""
-    keys = dim_patient.select(F.col("nombre_paciente").alias("_patient"), "id_paciente_sk")
-    keyed = documents.withColumn("_patient", patient_key("id_paciente"))
-    return lookup(keyed, keys, ["_patient"]).drop("_patient")
+    """Add the `id_paciente_sk` of the patient whose id is the number `id_paciente`, padded."""
+    keys = dim_patient.select(patient_number("nombre_paciente").alias("id_paciente"), "id_paciente_sk")
+    return lookup(documents, keys, ["id_paciente"])
 
 
 def lookup_professional(documents: DataFrame, dim_professional: DataFrame) -> DataFrame:
@@ -35,8 +35,7 @@ def lookup_treatment(documents: DataFrame, dim_label: DataFrame) -> DataFrame:
 
 def with_patient_age(documents: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the `age` that gold patients give for `id_paciente`, as a join through the star would."""
-    keyed = documents.withColumn("patient_id", patient_key("id_paciente"))
-    return lookup(keyed, patient_ages(patients), ["patient_id"]).drop("patient_id")
+    return lookup(documents, materialize(known_ages(patients)), ["id_paciente"])
 
 
 def fact_invoices(

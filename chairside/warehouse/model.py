@@ -4,8 +4,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chairside.functions.dates import parse_day
 from chairside.functions.numbers import MoneyFormat
-from chairside.layouts import LAYOUTS
+from chairside.layouts import BIGINT, DATE, LAYOUTS, MONEY, TEXT, schema_of
+from chairside.operators.reuse import select_once
 from chairside.session import run_together
 from chairside.sources.tables import read_table
 from chairside.warehouse import cleaning, dimensions, facts
@@ -21,7 +23,21 @@ GOLD_TABLES = (
     "profesionales_gold",
     "tratamientos_gold",
 )
-FACTS = ("fact_facturacion", "fact_cobros")
+
+_SHARED_FACT_COLUMNS = {
+    "id_fact": BIGINT,
+    "id_paciente_sk": BIGINT,
+    "id_profesional_sk": BIGINT,
+    "id_tratamiento_fact_sk": BIGINT,
+    "fecha": DATE,
+    "ingreso": MONEY,
+}
+
+# Each fact with its schema.
+FACTS = {
+    "fact_facturacion": schema_of(**_SHARED_FACT_COLUMNS, importe_iva=MONEY, metodo_pago=TEXT),
+    "fact_cobros": schema_of(**_SHARED_FACT_COLUMNS, metodo_de_pago=TEXT),
+}
 
 # Every dimension with its primary key.
 PRIMARY_KEYS = {
@@ -38,7 +54,7 @@ LOOKED_UP = ("dim_paciente", "dim_profesional", "dim_tratamiento_fact")
 PARENTS = (*LOOKED_UP, "dim_fecha")
 
 # A table depends only on silver tables and on earlier layers.
-LAYERS = (GOLD_TABLES, DIMENSIONS, FACTS)
+LAYERS = (GOLD_TABLES, DIMENSIONS, tuple(FACTS))
 
 
 def definitions(money_format: MoneyFormat) -> dict[str, Callable[[Tables], DataFrame]]:
@@ -66,9 +82,10 @@ def _looked_up(tables: Tables) -> list[DataFrame]:
 
 
 def _calendar_for_facts(tables: Tables) -> DataFrame:
-    billed = tables["facturas_gold"].select("fecha_factura")
-    paid = facts.collected(tables["cobros_gold"]).select("fecha_cobro")
-    return dimensions.dim_date(billed.sparkSession, billed, paid)
+    billed = tables["invoices"].select("fecha_factura")
+    paid = facts.collected(select_once(tables["payments"], "fecha_cobro", cleaning.paid_amount().alias("total_cobro")))
+    spellings = billed.union(paid.select("fecha_cobro")).toDF("day").distinct()
+    return dimensions.dim_date(billed.sparkSession, spellings.select(parse_day("day")))
 
 
 class LiveTables(dict[str, DataFrame]):
@@ -90,7 +107,12 @@ class LiveTables(dict[str, DataFrame]):
             self[name] = self._definitions[name](self)
         return self[name]
 
-    def prepare(self, *names: str) -> "LiveTables":
-        """Derive independent tables side by side instead of one by one."""
-        run_together(self.spark, *[lambda name=name: self[name] for name in names])
+    def with_lookups(self) -> "LiveTables":
+        """Derive, side by side, the dimensions that the facts look up. Patients get only their keys."""
+        self["dim_paciente"], *_ = run_together(
+            self.spark,
+            lambda: dimensions.patient_keys(self["pacientes_gold"]),
+            lambda: self["dim_profesional"],
+            lambda: self["dim_tratamiento_fact"],
+        )
         return self

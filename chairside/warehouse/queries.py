@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chairside.warehouse.model import LOOKED_UP, LiveTables
+from chairside.warehouse.model import LiveTables
 
 
 def clean_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice row with the keys of its patient, professional and label."""
-    return LiveTables(spark, data_dir).prepare(*LOOKED_UP)["fact_facturacion"]
+    return LiveTables(spark, data_dir).with_lookups()["fact_facturacion"]
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every positive payment with the keys of its patient, professional and label."""
-    return LiveTables(spark, data_dir).prepare(*LOOKED_UP)["fact_cobros"]
+    return LiveTables(spark, data_dir).with_lookups()["fact_cobros"]

@@ -84,4 +84,11 @@ def _stopping_at_commit(path, publish):
 def final_plan(df):
     """Run `df` and return the physical plan that adaptive execution settled on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    kept, skipped_depth = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)

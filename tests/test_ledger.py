@@ -55,7 +55,8 @@ def test_refused_rows_findings_and_orphans_are_stored(spark, awkward_dir, loaded
 
 
 def sendings(spark, *rows):
-    return frame(spark, monthly.SCHEMA, [(key, lote, datetime(2026, month, 15), amount) for key, lote, month, amount in rows])
+    dated = [(key, lote, datetime(2026, month, 15), amount) for key, lote, month, amount in rows]
+    return frame(spark, monthly.SCHEMA, dated)
 
 
 @pytest.fixture

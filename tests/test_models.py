@@ -12,7 +12,7 @@ import pytest
 
 from chairside.functions import sql
 from chairside.models import queries
-from chairside.models.classifier import score_with_logistic_model
+from chairside.models.classifier import fit_logistic_model
 from chairside.models.demand import forecast_daily_appointments
 from chairside.models.robust_line import fit_robust_line
 from chairside.sources.tables import read_published
@@ -138,7 +138,8 @@ def test_risk_ranks_better_than_the_kind_of_visit_alone(spark, sample_dir, tmp_p
 
 def test_risk_ignores_outcomes_of_the_same_day_and_later(spark, small_dir, tmp_path):
     from_october = f"{sql.agenda_day('cita')} >= DATE '2027-10-04' AND estado = 'attended'"
-    changed = altered(small_dir, tmp_path / "changed", "appointments", f"if({from_october}, 'no_show', estado) AS estado")
+    all_missed = f"if({from_october}, 'no_show', estado) AS estado"
+    changed = altered(small_dir, tmp_path / "changed", "appointments", all_missed)
     before, after = (
         queries.lost_appointment_risk(spark, folder).where("visit_date <= '2027-10-04'").drop("lost").collect()
         for folder in (small_dir, changed)
@@ -167,13 +168,15 @@ def test_acceptance_ranks_as_well_as_the_amount_and_ignores_recent_outcomes(spar
 
     flip = f"{sql.day('fecha_inicio')} {IS_RECENT} AND estado_presupuesto = 'accepted'"
     replacements = f"if({flip}, 'rejected', estado_presupuesto) AS estado_presupuesto, 'x' AS estado"
-    changed = queries.quote_acceptance_model(spark, altered(sample_dir, tmp_path / "changed", "quotations", replacements))
+    changed_dir = altered(sample_dir, tmp_path / "changed", "quotations", replacements)
+    changed = queries.quote_acceptance_model(spark, changed_dir)
     assert_same_rows(changed.drop("status").collect(), scores.drop("status").collect())
 
 
 def test_a_classifier_that_saw_one_class_still_scores(spark):
     rows = frame(spark, "kind string, lost boolean", [("a", False), (None, False), ("b", False)])
-    assert {row.risk for row in score_with_logistic_model(rows, rows, "lost", ["kind"], "risk").collect()} == {0.125}
+    scored = fit_logistic_model(rows, "lost", ["kind"]).score(rows, "risk")
+    assert {row.risk for row in scored.collect()} == {0.125}
 
 
 def test_amounts_are_predicted_at_least_as_well_as_by_the_treatment_mean(spark, filled_dir, tmp_path):

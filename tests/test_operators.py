@@ -126,5 +126,5 @@ def test_components_join_a_long_chain_and_a_large_star(spark, chance):
     edges = [*pairwise(chain), *[("z", spoke) for spoke in spokes], ("x", "y"), ("y", "x"), ("w", "w"), ("v", None)]
     expected = {node: "c0000" for node in chain} | {node: "s000" for node in [*spokes, "z"]} | {"y": "x"}
 
-    found = connected_components(frame(spark, "one string, other string", edges))
+    found = connected_components(frame(spark, "one string, other string", edges), links_per_task=200)
     assert rows_of(found) == sorted((node, root) for node, root in expected.items() if node != root)

@@ -87,6 +87,8 @@ CASES = [
     Case(kpis.cohort_retention, kpis_sql.COHORT_RETENTION),
     Case(kpis.billing_delay, kpis_sql.BILLING_DELAY),
     Case(kpis.billing_delay_range, kpis_sql.BILLING_DELAY_RANGE),
+    Case(kpis.billing_delay_by_month, kpis_sql.BILLING_DELAY_BY_MONTH),
+    Case(kpis.quote_rejection_reasons, kpis_sql.QUOTE_REJECTION_REASONS),
     Case(kpis.kpi_scorecard, kpis_sql.KPI_SCORECARD),
     Case(kpis.dashboard_revenue_cube, kpis_sql.DASHBOARD_REVENUE_CUBE),
     Case(practice.patient_account_summary, practice_sql.PATIENT_ACCOUNT_SUMMARY),
@@ -97,6 +99,9 @@ CASES = [
     Case(practice.quote_to_invoice_conversion, practice_sql.QUOTE_TO_INVOICE_CONVERSION),
     Case(practice.treatment_mix_by_age, practice_sql.TREATMENT_MIX_BY_AGE),
     Case(practice.link_duplicate_patients, practice_sql.DUPLICATE_PATIENT_LINKS),
+    Case(practice.new_people_by_month, practice_sql.NEW_PEOPLE_BY_MONTH),
+    Case(practice.receivables_aging, practice_sql.RECEIVABLES_AGING),
+    Case(practice.lost_appointment_cost, practice_sql.LOST_APPOINTMENT_COST),
     Case(stats.profile_fact_columns, stats_sql.FACT_COLUMN_PROFILE),
     Case(stats.describe_revenue, stats_sql.REVENUE_SUMMARY),
     Case(stats.revenue_histogram, stats_sql.REVENUE_HISTOGRAM),

@@ -26,7 +26,8 @@ class Feed:
         self.stream = watch_table(spark, str(self.folder), layout)
 
     def deliver(self, *rows):
-        table = pa.Table.from_pylist([dict(zip(self.columns, row)) for row in rows], to_arrow_schema(self.layout.schema))
+        records = [dict(zip(self.columns, row)) for row in rows]
+        table = pa.Table.from_pylist(records, to_arrow_schema(self.layout.schema))
         pq.write_table(table, self.folder / f"{len(os.listdir(self.folder))}.parquet")
 
 

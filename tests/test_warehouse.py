@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from chairside.functions.numbers import MoneyFormat
 from chairside.kpis.queries import revenue_growth
+from chairside.kpis.totals import StarTotals
 from chairside.layouts import LayoutError
 from chairside.plans import reporting
+from chairside.plans.sql import REPORT_OVERVIEW
 from chairside.plans.warehouse import UNREADABLE_VALUES, build_warehouse, control_totals, open_warehouse
 from chairside.quality.constraints import ConstraintViolation
 from chairside.sources.tables import read_published
 from chairside.sources.versions import Versions
 from chairside.warehouse import dimensions, facts
 from tests.datasets import write_tables
-from tests.support import final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 
 def records(columns, *rows):
@@ -109,7 +111,7 @@ def test_the_views_answer_sql(spark, tables):
 
 
 def test_the_report_stores_each_analysis_in_full_and_in_order(spark, tables, tmp_path):
-    reporting.run_analysis_report(spark, tables, str(tmp_path))
+    reporting.run_analysis_report(spark, StarTotals(tables), str(tmp_path))
     expected = {
         "active_patients": ["2026|1|2", "2026|2|2", "2026|4|0"],
         "collections_by_method": ["cash|300.00", "card|50.00"],
@@ -118,6 +120,12 @@ def test_the_report_stores_each_analysis_in_full_and_in_order(spark, tables, tmp
     assert {name: as_text(read_published(spark, str(tmp_path), name).collect()) for name in expected} == expected
 
 
+def test_the_report_of_a_stored_warehouse_equals_its_sql(spark, awkward_dir, tmp_path):
+    stored = build_warehouse(spark, awkward_dir, f"{tmp_path}/warehouse", MoneyFormat.EUROPEAN)
+    overview = reporting.run_analysis_report(spark, StarTotals(stored), f"{tmp_path}/report")
+    assert_same_rows(overview.collect(), run_sql(awkward_dir, REPORT_OVERVIEW)[1])
+
+
 def test_growth_counts_an_empty_month_as_zero(spark, clinic_dir):
     changes = [row.change_pct for row in sorted(revenue_growth(spark, clinic_dir).collect())]
     assert changes == [None, Decimal("-71.43"), Decimal("-100.00"), None]

@@ -35,7 +35,8 @@ def workbook(sheets: dict[str, str], properties: str = "") -> bytes:
         archive.writestr("xl/styles.xml", f"<styleSheet {MAIN}>{STYLES}</styleSheet>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{SHARED}</sst>")
         for number, name in numbered:
-            archive.writestr(f"xl/s{number}.xml", f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>")
+            sheet = f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>"
+            archive.writestr(f"xl/s{number}.xml", sheet)
     return content.getvalue()
 
 
