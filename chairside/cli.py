@@ -15,7 +15,7 @@ from chairside.layouts import LayoutError
 from chairside.ledger.store import Load
 from chairside.plans import anonymize, ledger, reporting, warehouse
 from chairside.plans.silver import SilverStore
-from chairside.quality.constraints import ConstraintViolation, require_none
+from chairside.quality.constraints import ConstraintViolation
 from chairside.session import build_session
 from chairside.sources.csv_tables import export_csv
 from chairside.sources.tables import replace_table
@@ -91,9 +91,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one data-quality audit and fail if it finds anything, so that a scheduler can stop the build."""
-    violations = named_queries()[args.name](spark, args.input)
-    require_none(violations, args.name)
-    return violations
+    return named_queries()[args.name](spark, args.input, strict=True)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("load-ledger", _load_ledger, "input", "output")
     options.add_argument("--after", type=int, help="take the deliveries above this number")
-    options.add_argument("--until", type=int, help="take the deliveries up to this number")
+    options.add_argument("--until", type=int, required=True, help="take the deliveries up to this number")
     options.add_argument("--quotes", action="store_true", help="take the quotes too")
 
     add("report", _report, "warehouse", "output")

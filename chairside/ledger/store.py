@@ -17,7 +17,8 @@ from chairside.warehouse.model import Tables
 class Load:
     """The deliveries numbered above `after` and up to `until`; either end may be open.
 
-    Quotes have no delivery number, so a load takes all of them or none.
+    Quotes have no delivery number, so a load takes all of them or none. Equal loads count as repeats of each
+    other, so leave `until` open only if no more deliveries will come.
     """
 
     after: int | None = None

@@ -24,8 +24,8 @@ def patient_account_summary(
     """From gold tables, one line per patient on record: visits, accepted quotes, money and open balance."""
 
     def per_patient(df: DataFrame, id_column: str, **measures: Column) -> DataFrame:
-        grouped = df.groupBy(patient_key(id_column).alias("patient_id"))
-        return grouped.agg(*[measure.alias(name) for name, measure in measures.items()])
+        by_id = df.groupBy(id_column).agg(*[measure.alias(name) for name, measure in measures.items()])
+        return by_id.select(patient_key(id_column).alias("patient_id"), *measures)
 
     attended, paid = F.col("outcome") == "attended", F.col("total_cobro")
     sources = [

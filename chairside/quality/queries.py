@@ -1,35 +1,48 @@
-"""Each audit on its own, over a folder of input tables."""
+"""Each audit on its own, over a folder of input tables.
+
+An audit returns its violations. With `strict` it raises `ConstraintViolation` if there are any, to stop a build.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.functions.numbers import MoneyFormat
 from chairside.quality import audits
+from chairside.quality.constraints import require_none
 from chairside.session import scratch_folder
 from chairside.sources.tables import replace_table
 from chairside.warehouse.model import LiveTables
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reported(violations: DataFrame, constraint: str, strict: bool) -> DataFrame:
+    if strict:
+        require_none(violations, constraint)
+    return violations
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Natural keys that are blank or repeated, before anything relies on them."""
-    return audits.check_primary_keys(LiveTables(spark, data_dir))
+    return _reported(audits.check_primary_keys(LiveTables(spark, data_dir)), "Primary keys", strict)
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Patients, professionals, labels and days on invoices and payments that have no parent row."""
-    return audits.check_foreign_keys(LiveTables(spark, data_dir))
+    return _reported(audits.check_foreign_keys(LiveTables(spark, data_dir)), "Foreign keys", strict)
 
 
-def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_required_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rows that lack a value which the ledger model requires."""
-    return audits.check_required_values(LiveTables(spark, data_dir))
+    return _reported(audits.check_required_values(LiveTables(spark, data_dir)), "Required values", strict)
 
 
-def check_allowed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_allowed_statuses(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Treatments and quotes with a status outside the allowed words."""
-    return audits.check_allowed_statuses(LiveTables(spark, data_dir))
+    return _reported(audits.check_allowed_statuses(LiveTables(spark, data_dir)), "Allowed statuses", strict)
 
 
-def check_types_and_lengths(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def check_types_and_lengths(
+    spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Publish the silver values that are too long or are no valid date or number."""
     findings = audits.check_types_and_lengths(LiveTables(spark, data_dir), MoneyFormat.EUROPEAN)
-    return replace_table(findings, output or scratch_folder(spark, "type-findings"))
+    stored = replace_table(findings, output or scratch_folder(spark, "type-findings"))
+    return _reported(stored, "Types and lengths", strict)

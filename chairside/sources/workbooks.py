@@ -45,7 +45,7 @@ _CELLS = pa.schema(
 )
 
 # The table name (percent-escaped by Spark), workbook and position in the path of a written sheet.
-_SHEET_PATH = r"/table_name=([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
+_SHEET_PATH = r"/table_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
 
 
 def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
 def convert_workbooks(spark: SparkSession, landing: str, output: str, expected: Sequence[str] = ()) -> str:
     """Publish each sheet of each .xlsx file in `landing` as one CSV file, and return the published folder.
 
-    Sheets go to `sheets/table_name=<name>/sheet=<workbook file>.<position>/`, so equal names never collide.
+    A sheet is `sheets/table_name=<name>/sheet=<workbook file>.<position>/part-*.txt`, so equal names never collide.
     `problems` lists the workbooks that are damaged, and those named in `expected` that did not arrive.
     """
     rows = materialize(read_sheet_rows(read_landed_files(spark, landing, "*.xlsx")))

@@ -62,6 +62,13 @@ WITH amounts AS (SELECT importe::DOUBLE AS v FROM invoices WHERE importe IS NOT
 SELECT (k + 1)::INTEGER AS point_no, x, if(height < 1e-15, 0, height) AS density FROM curve
 """
 
+AMOUNTS_PER_TREATMENT = f"""
+SELECT treatment, list(importe) AS amounts
+FROM ({DESCRIBED_INVOICES})
+WHERE treatment IS NOT NULL AND importe IS NOT NULL
+GROUP BY treatment
+"""
+
 AGE_OBSERVATIONS = f"""
 SELECT * FROM (
     SELECT id_factura, id_paciente, coalesce(age, median(age) OVER ())::DOUBLE AS edad,

@@ -14,6 +14,7 @@ from chairside.plans.silver import SilverStore, load_quote_files
 from chairside.sources.csv_exports import read_export_records, split_records
 from chairside.sources.csv_tables import export_csv, read_csv
 from chairside.sources.queries import export_appointments_csv
+from chairside.sources.sql import EXPORTED_APPOINTMENTS
 from chairside.sources.versions import Versions
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
@@ -134,4 +135,4 @@ def test_a_second_export_of_the_agenda_replaces_the_first(spark, small_dir, data
     export_appointments_csv(spark, small_dir, str(tmp_path))
     export_appointments_csv(spark, data_dir, str(tmp_path))
     current = read_csv(spark, Versions(spark, str(tmp_path)).latest(), APPOINTMENTS.schema)
-    assert_same_rows(current.collect(), run_sql(data_dir, "SELECT nullif(COLUMNS(*), '') FROM appointments")[1])
+    assert_same_rows(current.collect(), run_sql(data_dir, EXPORTED_APPOINTMENTS)[1])

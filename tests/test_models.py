@@ -12,20 +12,14 @@ import pytest
 
 from chairside.functions import sql
 from chairside.models import queries
+from chairside.models import sql as expected
 from chairside.models.classifier import fit_logistic_model
 from chairside.models.demand import forecast_daily_appointments
 from chairside.models.robust_line import fit_robust_line
 from chairside.sources.tables import read_published
-from chairside.warehouse.sql import CLEAN_APPOINTMENTS, DESCRIBED_INVOICES
 from tests.support import assert_same_rows, frame, run_sql
 
-IS_RECENT = ">= DATE '2027-07-01'"
-
-DECIDED_APPOINTMENTS = f"""
-SELECT paciente, fecha_cita, hora_inicio, {sql.folded("estado")} <> 'attended' AS lost, tipo_de_cita
-FROM ({CLEAN_APPOINTMENTS})
-WHERE {sql.folded("estado")} IN ('attended', 'cancelled', 'no_show') AND fecha_cita IS NOT NULL
-"""
+IS_RECENT = f">= {expected.FIRST_SCORED_DAY}"
 
 
 def roc_auc(labels, scores):
@@ -67,8 +61,7 @@ def test_the_robust_line_is_as_good_as_the_best_through_two_points(spark, ages,
 
 
 def test_the_robust_line_of_the_sample_cannot_be_improved_by_another_slope(spark, sample_dir):
-    pairs = f"SELECT age, importe FROM ({DESCRIBED_INVOICES}) WHERE age IS NOT NULL AND importe IS NOT NULL"
-    x, y = np.array(run_sql(sample_dir, pairs)[1], float).T
+    x, y = np.array(run_sql(sample_dir, expected.AGES_AND_AMOUNTS)[1], float).T
     line = queries.robust_revenue_vs_age(spark, sample_dir).first()
     errors = [np.abs(y - slope * x - np.median(y - slope * x)).mean() for slope in np.linspace(-2, 2, 2001)]
     assert line.n == len(x)
@@ -93,12 +86,8 @@ def best_of_many_k_means(points, k):
 
 
 def test_segments_cover_the_patients_with_an_age_and_revenue(spark, data_dir):
-    expected = f"""
-    SELECT nombre_paciente, age, count(*), sum(importe) AS revenue FROM ({DESCRIBED_INVOICES})
-    WHERE age IS NOT NULL GROUP BY ALL HAVING revenue > 0
-    """
     rows = queries.patient_segments(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, expected)[1])
+    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, expected.PATIENTS_TO_SEGMENT)[1])
     assert {row.segment for row in rows} <= {0, 1, 2, 3}
 
 
@@ -116,19 +105,14 @@ def test_segments_are_tight_and_stable(spark, request, folder):
 
 def test_every_recent_appointment_gets_a_risk(spark, data_dir):
     rows = queries.lost_appointment_risk(spark, data_dir).collect()
-    expected = f"SELECT * EXCLUDE tipo_de_cita FROM ({DECIDED_APPOINTMENTS}) WHERE fecha_cita {IS_RECENT}"
-    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, expected)[1])
+    _, baseline = run_sql(data_dir, expected.RISK_BY_KIND_OF_VISIT)
+    assert_same_rows([row[:4] for row in rows], [row[:4] for row in baseline])
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
 def test_risk_ranks_better_than_the_kind_of_visit_alone(spark, sample_dir, tmp_path):
     rows = queries.lost_appointment_risk(spark, sample_dir, str(tmp_path)).collect()
-    past_share = f"avg(lost::INTEGER) FILTER (NOT fecha_cita {IS_RECENT})"
-    baseline = f"""
-    SELECT lost, {past_share} OVER (PARTITION BY tipo_de_cita), {past_share} OVER ()
-    FROM ({DECIDED_APPOINTMENTS}) QUALIFY fecha_cita {IS_RECENT}
-    """
-    lost, by_kind, overall = zip(*run_sql(sample_dir, baseline)[1])
+    *_, lost, by_kind, overall = zip(*run_sql(sample_dir, expected.RISK_BY_KIND_OF_VISIT)[1])
     found = roc_auc([row.lost for row in rows], [row.risk for row in rows])
 
     assert found >= roc_auc(lost, by_kind)
@@ -148,14 +132,8 @@ def test_risk_ignores_outcomes_of_the_same_day_and_later(spark, small_dir, tmp_p
 
 
 def test_every_recent_quote_gets_a_probability(spark, data_dir):
-    expected = f"""
-    SELECT id_presupuesto, {sql.day("fecha_inicio")} AS issued, lower(estado_presupuesto) AS status,
-           {sql.european("cobro_total")}
-    FROM quotations
-    WHERE {sql.present("id_presupuesto")} AND issued {IS_RECENT} AND status IN ('accepted', 'rejected', 'pending')
-    """
     rows = queries.quote_acceptance_model(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, expected)[1])
+    assert_same_rows([row[:4] for row in rows], run_sql(data_dir, expected.QUOTES_TO_SCORE)[1])
     assert all(0 <= row.probability <= 1 for row in rows)
 
 
@@ -180,17 +158,11 @@ def test_a_classifier_that_saw_one_class_still_scores(spark):
 
 
 def test_amounts_are_predicted_at_least_as_well_as_by_the_treatment_mean(spark, filled_dir, tmp_path):
-    past_mean = f"avg(importe) FILTER (NOT fecha_factura {IS_RECENT})"
-    baseline = f"""
-    SELECT id_factura, fecha_factura, treatment, importe,
-           coalesce(if(treatment IS NULL, NULL, {past_mean} OVER (PARTITION BY treatment)), {past_mean} OVER ())
-    FROM ({DESCRIBED_INVOICES}) WHERE importe IS NOT NULL QUALIFY fecha_factura {IS_RECENT}
-    """
-    _, expected = run_sql(filled_dir, baseline)
+    _, baseline = run_sql(filled_dir, expected.AMOUNT_BY_TREATMENT_MEAN)
     rows = queries.revenue_driver_model(spark, filled_dir, str(tmp_path)).collect()
-    found, simple = (np.sqrt(np.mean([(float(row[3]) - row[4]) ** 2 for row in table])) for table in (rows, expected))
+    found, simple = (np.sqrt(np.mean([(float(row[3]) - row[4]) ** 2 for row in table])) for table in (rows, baseline))
 
-    assert_same_rows([row[:4] for row in rows], [row[:4] for row in expected])
+    assert_same_rows([row[:4] for row in rows], [row[:4] for row in baseline])
     assert found <= 1.05 * simple
     assert read_published(spark, str(tmp_path), "quality").first().rmse == pytest.approx(found)
 
@@ -208,7 +180,7 @@ def test_without_earlier_invoices_no_amount_is_predicted(spark, small_dir):
 
 
 def test_the_forecast_keeps_up_with_the_weekday_mean(spark, data_dir):
-    demand = dict(run_sql(data_dir, f"SELECT fecha_cita, count(*) FROM ({CLEAN_APPOINTMENTS}) GROUP BY ALL")[1])
+    demand = dict(run_sql(data_dir, expected.DAILY_DEMAND)[1])
     days = [queries.FORECAST_FROM + timedelta(offset) for offset in range(-56, 28)]
     counts = np.array([demand.get(day, 0) for day in days])
     weekday_means = np.tile(counts[:56].reshape(8, 7).mean(axis=0), 4)

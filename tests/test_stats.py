@@ -9,8 +9,7 @@ from chairside.kpis.sql import EXACT_ACTIVE_PATIENTS
 from chairside.stats import queries, regression
 from chairside.stats.distribution import Distribution, approx_density
 from chairside.stats.profile import preview
-from chairside.stats.sql import AGE_OBSERVATIONS, REVENUE_DENSITY
-from chairside.warehouse.sql import DESCRIBED_INVOICES
+from chairside.stats.sql import AGE_OBSERVATIONS, AMOUNTS_PER_TREATMENT, REVENUE_DENSITY
 from tests.support import assert_same_rows, frame, in_order, rows_of, run_sql
 
 
@@ -57,8 +56,7 @@ def test_the_approximate_density_is_within_a_hundredth_of_the_peak(spark, data_d
 
 
 def test_approximate_quartiles_are_within_a_hundredth_in_rank(spark, data_dir):
-    usable = f"({DESCRIBED_INVOICES}) WHERE treatment IS NOT NULL AND importe IS NOT NULL"
-    groups = dict(run_sql(data_dir, f"SELECT treatment, list(importe) FROM {usable} GROUP BY ALL")[1])
+    groups = dict(run_sql(data_dir, AMOUNTS_PER_TREATMENT)[1])
     rows = queries.approx_revenue_quartiles(spark, data_dir).collect()
     assert sorted(row.treatment for row in rows) == sorted(groups)
     for row in rows:
