@@ -53,10 +53,11 @@ def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """Cluster centres in ascending order, so that segment numbers do not depend on the winning seed."""
     cells = _weighted_cells(points, CELL_WIDTH)
     occupied = cells.count()
-    if occupied < 10 * segments:
-        cells = _weighted_cells(points, width=1e-12)
     if occupied == 0:
         return [[0.0] * len(_FEATURES)]
+    if occupied < 10 * segments:
+        # An extreme patient can squeeze all the others into a few cells; they then train unmerged.
+        cells = _weighted_cells(points, width=1e-12)
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=2e-3).fit(cells)

@@ -92,12 +92,12 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """
     amount, charged = F.col("importe"), F.col("charged")
     charges = select_once(invoices.where(amount > 0), "id_paciente", "fecha_factura", amount.alias("charged"))
-    credits = [
+    settlements = [
         invoices.where(amount < 0).select("id_paciente", (-amount).alias("credited")),
         payments.select("id_paciente", F.col("total_cobro").alias("credited")),
     ]
     days = materialize(
-        union_all([charges.dropna(), *credits])
+        union_all([charges.dropna(), *settlements])
         .where(F.isnotnull("id_paciente"))
         .groupBy("id_paciente", "fecha_factura")
         .agg(money_sum_or_zero("charged").alias("charged"), money_sum_or_zero("credited").alias("credited"))

@@ -24,6 +24,7 @@ class MonthlyRevenueMonitor(StreamJob):
 
     @property
     def table(self) -> StoredTable:
+        """The stored figures, which every batch replaces."""
         schema = schema_of(month_start=DATE, professional=TEXT, sales=BIGINT, revenue=MONEY_TOTAL)
         return StoredTable(self.spark, f"{self.path}/result", schema)
 
@@ -48,6 +49,7 @@ class AppointmentLossMonitor(StreamJob):
 
     @property
     def table(self) -> StoredTable:
+        """The stored figures, which every batch replaces."""
         schema = schema_of(period_start=DATE, booked=BIGINT, lost=BIGINT, lost_pct=MONEY)
         return StoredTable(self.spark, f"{self.path}/result", schema)
 
