@@ -9,6 +9,7 @@ from chairside.functions.dates import month_start
 from chairside.functions.numbers import count_sum, money_sum_or_zero
 from chairside.layouts import INT, LEDGER_MONEY, TEXT, TIMESTAMP, schema_of
 from chairside.operators.aggregates import union_all
+from chairside.operators.joins import narrowed_to_load
 from chairside.operators.reuse import materialize
 from chairside.sources import filesystem
 from chairside.sources.tables import read_folders
@@ -66,7 +67,8 @@ class MonthlyInvoices:
         version = F.struct(*RECENCY)
         usable = deliveries.dropna(subset=["id_factura", "fecha_factura"])
         sent = usable.groupBy("id_factura").agg(F.max(version).alias("sent"))
-        compared = sent.join(self.read().select("id_factura", version.alias("stored")), "id_factura", "left")
+        stored = narrowed_to_load(self.read(), usable, ["id_factura"])
+        compared = sent.join(stored.select("id_factura", version.alias("stored")), "id_factura", "left")
         return compared.where(F.isnull("stored") | (F.col("sent") > F.col("stored")))
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.operators.aggregates import first_per_key
@@ -33,10 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a flat table's size in memory and compare it with the session's broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     text = [name for name, data_type in table.dtypes if data_type == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *text)) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
 
 
 def salted_lookup(
@@ -70,6 +69,27 @@ def unseen_rows(
 
     Null key columns compare equal. See `first_per_key` for which row is first.
     """
-    stored_keys = existing.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
-    same_key = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key])
+    stored_keys, same_key = _keys_to_match(narrowed_to_load(existing, incoming, key), key)
     return first_per_key(incoming, key, precedence).join(stored_keys, same_key, "left_anti")
+
+
+def narrowed_to_load(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows of a stored table whose key is in `incoming`, for joining the two.
+
+    When a small load meets a large table, the load's keys are broadcast to the scan, which spares the join from
+    shuffling the whole history on every load. Otherwise the table is returned as it is.
+    """
+    incoming_keys, same_key = _keys_to_match(incoming, key)
+    if stored.count() * _BYTES_PER_FIELD > _broadcast_limit(stored) and fits_broadcast(incoming_keys):
+        return stored.join(F.broadcast(incoming_keys), same_key, "left_semi")
+    return stored
+
+
+def _keys_to_match(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The key columns of `df` under other names, and a condition that equates them, nulls too, with `key`."""
+    keys = df.select(*[F.col(name).alias(f"_other_{name}") for name in key])
+    return keys, reduce(and_, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key])
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))

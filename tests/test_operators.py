@@ -83,6 +83,15 @@ def test_insert_if_absent_skips_stored_keys_and_repeats(spark):
     assert rows_of(joins.unseen_rows(existing, incoming, ["key"])) == [(2, "b")]
 
 
+def test_a_small_load_is_matched_against_only_its_own_keys_of_a_large_table(spark):
+    incoming = frame(spark, "id long", [(5,), (5,), (None,), (5000,)])
+    stored = spark.range(1000).union(incoming.where("id IS NULL"))
+    assert joins.narrowed_to_load(stored, incoming, ["id"]) is stored
+    with session_settings(spark, {joins.BROADCAST_LIMIT: "1000"}):
+        assert rows_of(joins.narrowed_to_load(stored, incoming, ["id"])) == [(5,), (None,)]
+        assert rows_of(joins.unseen_rows(stored, incoming, ["id"])) == [(5000,)]
+
+
 def test_copies_are_numbered_once_each_across_chunks(spark):
     counts = {"none": 0, "one": 1, "chunk": 10, "more": 11, "many": 95}
     copies = aggregates.expand_copies(frame(spark, "word string, n long", counts.items()), "n", chunk=10)

@@ -1,6 +1,7 @@
 """Every query with a fixed result is compared with its DuckDB statement on sample, awkward and empty tables."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
@@ -113,7 +114,8 @@ CASES = [
     Case(plans.build_ledger_star, plans_sql.LEDGER_STAR_SUMMARY),
 ]
 
-every_case = pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)
+# The session settings under which each set of tables is queried.
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
 def compare(spark, data_dir, case):
@@ -132,17 +134,16 @@ def compare(spark, data_dir, case):
         assert [row[position] for row in rows] == [row[position] for row in expected_rows]
 
 
-@every_case
-def test_on_sample_tables(spark, sample_dir, case):
-    compare(spark, sample_dir, case)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The finished comparison of each selected case. Small queries leave most cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [params["case"] for params in selected if params["comparisons"] == request.param]
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, spark, data_dir, case) for case in cases}
 
 
-@every_case
-def test_on_awkward_tables_with_the_plans_of_large_data(spark, awkward_dir, case):
-    with session_settings(spark, AS_IF_LARGE):
-        compare(spark, awkward_dir, case)
-
-
-@every_case
-def test_on_empty_tables(spark, empty_dir, case):
-    compare(spark, empty_dir, case)
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case.query.__name__)
+def test_the_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()
