@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import os
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.functions.numbers import MoneyFormat
@@ -18,6 +20,7 @@ from chairside.plans.silver import SilverStore
 from chairside.quality.constraints import ConstraintViolation
 from chairside.session import build_session
 from chairside.sources.csv_tables import export_csv
+from chairside.sources.database import Database, TableUnavailable
 from chairside.sources.tables import replace_table
 from chairside.sources.workbooks import convert_workbooks
 from chairside.streaming.intake import ExportLoader
@@ -63,6 +66,12 @@ def _load_new_exports(spark: SparkSession, args: Namespace) -> DataFrame:
     return loader.result()
 
 
+def _read_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy a database table to Parquet. The password is taken from CHAIRSIDE_DB_PASSWORD."""
+    database = Database(args.url, args.user, os.environ.get("CHAIRSIDE_DB_PASSWORD"))
+    return replace_table(database.read_table(spark, args.table, args.slice_by, args.slices), args.output)
+
+
 def _build_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the gold tables and the star from silver Parquet tables, or from CSV exports."""
     build = warehouse.build_warehouse_from_exports if args.from_exports else warehouse.build_warehouse
@@ -128,6 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     options = add("load-new-exports", _load_new_exports, "landing", "output")
     options.add_argument("--keep-watching", action="store_true", help="run until stopped")
 
+    options = add("read-database", _read_database, "url", "table", "output")
+    options.add_argument("--user")
+    options.add_argument("--slice-by", required=True, help="an integer or date column that divides the read")
+    options.add_argument("--slices", type=int, default=8, help="concurrent connections")
+
     options = add("build-warehouse", _build_warehouse, "input", "output")
     options.add_argument("--quote-format", required=True, choices=[choice.value for choice in MoneyFormat])
     options.add_argument("--from-exports", action="store_true", help="the input is a landing folder")
@@ -161,7 +175,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.command(build_session(), args).show(args.show, truncate=60)
-    except (ConstraintViolation, LayoutError, FileNotFoundError) as error:
+    except (AnalysisException, ConstraintViolation, FileNotFoundError, LayoutError, TableUnavailable) as error:
         print(f"chairside: {error}", file=sys.stderr)
         return 1
     return 0

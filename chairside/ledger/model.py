@@ -24,13 +24,15 @@ QUARANTINE = schema_of(source=TEXT, reason=TEXT, record=TEXT)
 class MergedTable:
     """A table that only ever gains keys.
 
-    Among the `candidates` for a new key, the smallest by `precedence` and then by the remaining columns
-    wins. If `quarantines` is set, candidates carry the quarantine columns, null unless they are refused.
+    `candidates` derives rows from the tables named in `inputs`. Among those for a new key, the smallest by
+    `precedence` and then by the remaining columns wins. If `quarantines` is set, candidates carry the quarantine
+    columns, null unless they are refused. `serial` names a column that is filled with ever larger ids.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
+    inputs: tuple[str, ...]
     candidates: Callable[[Tables], DataFrame]
     precedence: tuple[str, ...] = ("lote",)
     quarantines: bool = False
@@ -64,11 +66,8 @@ def _treatments(tables: Tables) -> DataFrame:
 
 
 def _professionals(tables: Tables) -> DataFrame:
-    named = union_all(
-        tables[name].select(F.col("profesional").alias("nombre_profesional"), "lote")
-        for name in ("legacy_treatments", "legacy_invoices", "legacy_payments")
-    )
-    return named.dropna().groupBy("nombre_profesional").agg(F.min("lote").alias("lote"))
+    named = union_all(tables[name].select("profesional", "lote") for name in PROFESSIONALS.inputs)
+    return named.dropna().groupBy(F.col("profesional").alias("nombre_profesional")).agg(F.min("lote").alias("lote"))
 
 
 def _observed_days(tables: Tables) -> DataFrame:
@@ -163,6 +162,7 @@ PATIENTS = MergedTable(
     "dim_paciente",
     schema_of(id_paciente=TEXT, nif=TEXT, localidad=TEXT, cp=TEXT, pais=TEXT),
     key=("id_paciente",),
+    inputs=("legacy_invoices", "quotations"),
     candidates=_patients,
 )
 
@@ -170,6 +170,7 @@ TREATMENTS = MergedTable(
     "dim_tratamiento",
     schema_of(id_tratamiento=TEXT, nombre_tratamiento=TEXT),
     key=("id_tratamiento",),
+    inputs=("legacy_treatments", "legacy_invoices"),
     candidates=_treatments,
     precedence=("lote", "feed"),
 )
@@ -178,6 +179,7 @@ PROFESSIONALS = MergedTable(
     "dim_profesional",
     schema_of(nombre_profesional=TEXT, lote=INT),
     key=("nombre_profesional",),
+    inputs=("legacy_treatments", "legacy_invoices", "legacy_payments"),
     candidates=_professionals,
 )
 
@@ -195,6 +197,7 @@ OBSERVED_DAYS = MergedTable(
         mes_texto=TEXT,
     ),
     key=("fecha",),
+    inputs=("legacy_treatments", "legacy_invoices", "legacy_payments", "quotations"),
     candidates=_observed_days,
     precedence=(),
 )
@@ -205,6 +208,7 @@ APPOINTMENTS = MergedTable(
         id_cita=TEXT, id_paciente=TEXT, id_profesional=TEXT, id_tratamiento=TEXT, fecha_cita=DATE, estado_cita=TEXT
     ),
     key=("id_cita",),
+    inputs=("legacy_appointments",),
     candidates=_appointments,
     quarantines=True,
 )
@@ -231,6 +235,7 @@ LEDGER = MergedTable(
         tipo_registro=TEXT,
     ),
     key=("tipo_registro", "id_factura_ref", "id_cobro_ref", "id_presupuesto_ref"),
+    inputs=("legacy_invoices", "legacy_payments", "quotations"),
     candidates=_documents,
     quarantines=True,
     serial="id_hecho",

@@ -1,11 +1,12 @@
 """Loading deliveries into a stored ledger star. Stored rows never change, and any load may be repeated."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.layouts import LEGACY_LAYOUTS
+from chairside.layouts import QUOTATIONS
 from chairside.ledger.model import LEDGER, QUARANTINE, MergedTable, screened
 from chairside.operators.joins import unseen_rows
 from chairside.session import run_together
@@ -40,10 +41,12 @@ class Load:
             deliveries = deliveries.where(F.col("lote") <= self.until)
         return deliveries
 
-    def select(self, tables: Tables) -> Tables:
-        """This load's share of every input table."""
-        delivered = {layout.name: self.rows_of(tables[layout.name]) for layout in LEGACY_LAYOUTS}
-        return delivered | {"quotations": tables["quotations"].where(F.lit(self.quotes))}
+    def select(self, tables: Tables, names: Iterable[str]) -> Tables:
+        """This load's share of each of the named input tables."""
+        return {
+            name: tables[name].where(F.lit(self.quotes)) if name == QUOTATIONS.name else self.rows_of(tables[name])
+            for name in names
+        }
 
 
 class LedgerStar:
@@ -63,7 +66,7 @@ class LedgerStar:
 
     def merge(self, spec: MergedTable, tables: Tables, load: Load) -> None:
         """Add to one table the keys of `load` that it has not seen."""
-        candidates = spec.candidates(load.select(tables))
+        candidates = spec.candidates(load.select(tables, spec.inputs))
         if spec.quarantines:
             run_together(
                 self.spark,

@@ -57,7 +57,7 @@ def input_findings(spark: SparkSession, output: str) -> StoredTable:
 
 
 def _report_inputs(findings: StoredTable, tables: Tables, load: Load) -> None:
-    delivered = load.select(tables)
+    delivered = load.select(tables, tables.keys())
     keys = audits.check_primary_keys(delivered, only=["legacy_invoices", "legacy_appointments", "quotations"])
     found = [
         labelled(audits.check_required_values(delivered), problem="missing value"),
