@@ -56,7 +56,7 @@ def patient_number(patient_id: ColumnOrName) -> Column:
 
     Converting the patient side lets the far larger documents join on their integer as it is.
     """
-    number = as_column(patient_id).try_cast("long")
+    number = F.coalesce(as_column(patient_id).try_cast("long"), F.ltrim(patient_id, F.lit("0")).try_cast("long"))
     return F.when(pad_id(number, PATIENT_ID_WIDTH) == pad_id(patient_id, PATIENT_ID_WIDTH), number)
 
 

@@ -71,6 +71,7 @@ def _with_carry(blocks: DataFrame, weights: Mapping[str, Column], by: Sequence[s
     before = {
         f"_before_{name}": F.sum(f"_within_{name}").over(so_far) - F.col(f"_within_{name}") for name in weights
     }
+    # Grows with the number of files or partitions, which Spark already holds in memory, and not with the rows.
     carry = blocks.groupBy(*by, _BLOCK).agg(*sums).withColumns(before)
     return blocks.join(F.broadcast(carry), [*by, _BLOCK], "left")
 

@@ -80,6 +80,7 @@ def monthly_quoted_billed_collected(
     )
     sums = [money_sum_or_zero(name).alias(name) for name in ("quoted", "accepted", "billed", "net_collected")]
     months = days.where(F.isnotnull("month_start")).groupBy("month_start").agg(*sums)
+    # The calendar bounds this unpartitioned window.
     outstanding = F.sum(F.col("billed") - F.col("net_collected")).over(Window.orderBy("month_start"))
     return months.withColumn("outstanding", outstanding.cast(MONEY_TOTAL))
 

@@ -85,6 +85,7 @@ def treatment_mix_by_age(invoices: DataFrame, patients: DataFrame, edges: Sequen
     aged = with_patient_age(invoices.dropna(subset=["tratamiento", "importe"]), patients)
     by_label = totals(aged.withColumn("age_band", age_band("age", edges)), "importe", "age_band", "tratamiento")
     mix = materialize(roll_up(by_label, "age_band", treatment_name("tratamiento").alias("treatment")))
+    # One row per age band, so it is safe to broadcast.
     bands = mix.groupBy("age_band").agg(F.sum("revenue").alias("band_revenue"))
     ranked = with_rank(mix, "revenue_rank", [F.desc("revenue")], by=["age_band"])
     return ranked.join(F.broadcast(bands), "age_band").select(

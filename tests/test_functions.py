@@ -24,6 +24,11 @@ def test_ids_are_padded_but_never_cut_or_trimmed(check):
     check(clinic.patient_key("value"), {0: "00000", 12345678901: "12345678901"}, "long")
 
 
+def test_a_text_id_has_a_number_only_if_both_pad_to_the_same_key(check):
+    expected = {"7": 7, "00007": 7, "00000": 0, "000-2": -2, "000007": None, " 7": None, "+7": None, "": None}
+    check(clinic.patient_number("value"), expected)
+
+
 def test_only_spaces_count_as_blank(check):
     check(text.blank_to_null("value"), {"": None, "  ": None, "\t": "\t", "\N{NBSP}": "\N{NBSP}", " a ": " a "})
 
