@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chairside.functions.numbers import MoneyFormat
-from chairside.layouts import BIGINT, QUOTATIONS, SILVER_LAYOUTS, TEXT, Layout, schema_of
+from chairside.layouts import QUOTATIONS, SILVER_LAYOUTS, TEXT, Layout, schema_of
 from chairside.operators.aggregates import labelled, union_all
 from chairside.session import run_together
 from chairside.sources import filesystem
-from chairside.sources.csv_exports import read_export_records
-from chairside.sources.landing import read_landed_files
+from chairside.sources.csv_exports import ORIGIN, read_export_records
+from chairside.sources.csv_pieces import read_exports
 from chairside.sources.tables import read_folders, replace_table
 from chairside.sources.versions import Versions
 from chairside.warehouse.cleaning import clean_quotes
 
-ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT)
 QUARANTINE = StructType([*ORIGIN, *schema_of(reason=TEXT, text=TEXT)])
 
 
@@ -38,7 +37,7 @@ class SilverStore:
     def replace_from(self, landing: str) -> None:
         """Make the tables hold exactly the records of the exports now in `landing`."""
         with self.versions.write() as folder:
-            self._write(folder, lambda layout: read_landed_files(self.spark, landing, f"{export_prefix(layout)}*.csv"))
+            self._write(folder, lambda layout: read_exports(self.spark, landing, f"{export_prefix(layout)}*.csv"))
 
     def append(self, files: DataFrame, load: str) -> None:
         """Add the records of some landed files, unless a load of this name has already added them."""

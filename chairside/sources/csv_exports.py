@@ -17,7 +17,7 @@ import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from chairside.functions.numbers import MoneyFormat, parse_money, parse_whole
 from chairside.functions.text import is_present
@@ -29,22 +29,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Other spellings of a column's name in export headers, after trimming and lower-casing.
 HEADER_ALIASES = {"motivo_rechazo": "motivo_del_rechazo", "¿enviado?": "enviado"}
 
+# Where a record comes from. Records are numbered from 1 within each piece of a file; most files are one piece.
+ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, piece_no=BIGINT, record_no=BIGINT)
+
 # The header, after any byte-order mark and empty lines.
-_FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:"[^"]*"|[^\r\n])*)')
+FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:"[^"]*"|[^\r\n])*)')
 _BLOCK_BYTES = 16 * 2**20
 
 
 def split_records(
     files: DataFrame, columns: Sequence[str], *, required: Sequence[str] = (), keep_refused_text: bool = True
 ) -> DataFrame:
-    """One row per record of landed files: `file_id`, `file_name`, `record_no`, `reason`, `text` and `columns`.
+    """One row per record of landed files: its `ORIGIN`, then `reason`, `text` and `columns`.
 
     Columns are bound by header name; those that a file lacks, and empty fields, are null. A record with the
     wrong number of fields or an unclosed quote has a `reason` and its `text` instead of values. A file that
     is not UTF-8, or whose header lacks a `required` name, gives one row with a reason and no record number.
     """
     texts = dict.fromkeys(["reason", "text", *columns], TEXT)
-    schema = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT, **texts)
+    schema = StructType([*ORIGIN, *schema_of(**texts)])
     split = partial(_split_files, columns=list(columns), required=list(required), keep_text=keep_refused_text)
     return files.mapInArrow(split, schema)
 
@@ -73,14 +76,14 @@ def _split_files(
 ) -> Iterator[pa.RecordBatch]:
     types = {"record_no": pa.int64(), **dict.fromkeys(["reason", "text", *columns], pa.string())}
     for files in batches:
-        for file_id, file_name, content in zip(files["file_id"], files["file_name"], files["content"]):
+        for index, content in enumerate(files["content"]):
             try:
                 parts = _split_file(content.as_py(), columns, required, keep_text)
             except (UnicodeDecodeError, csv.Error, pa.ArrowInvalid):
                 # The errors' own messages quote the data, so they are not passed on.
                 parts = [pa.table({"reason": ["the file is not UTF-8 CSV"]})]
             for part in filter(len, parts):
-                origin = {"file_id": pa.repeat(file_id, len(part)), "file_name": pa.repeat(file_name, len(part))}
+                origin = {name: pa.repeat(files[name][index], len(part)) for name in ORIGIN.names if name not in types}
                 values = {
                     name: part[name] if name in part.column_names else pa.nulls(len(part), data_type)
                     for name, data_type in types.items()
@@ -92,7 +95,7 @@ def _split_file(content: bytes, columns: list[str], required: list[str], keep_te
     """The file's well-formed records and its refused ones, each with only the columns that apply to them."""
     # Checked up front, because Arrow does not validate the records that it refuses.
     content.decode()
-    first = _FIRST_RECORD.match(content)
+    first = FIRST_RECORD.match(content)
     separator = ";" if b";" in first[1] else ","
     spelled = next(csv.reader([first[1].decode()], delimiter=separator))
     header = [HEADER_ALIASES.get(name, name) for name in (name.strip(" ").lower() for name in spelled)]

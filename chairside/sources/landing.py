@@ -12,18 +12,26 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 _TRAILING_NUMBER = r"[_.](-?\d+)\.\w+$"
 
 
-def read_landed_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """`file_id`, `file_name` and `content` of each file whose name matches a glob pattern.
+def read_landed_files(spark: SparkSession, folder: str, name_pattern: str, max_bytes: int | None = None) -> DataFrame:
+    """Each file whose name matches a glob pattern as one row, which may hold up to 2 GB. See `identify`."""
+    files = spark.read.load(folder, "binaryFile", _FILE_COLUMNS, **_options(name_pattern))
+    return identify(files if max_bytes is None else files.where(F.col("length") <= max_bytes))
 
-    `file_id` is the number that ends the name, or null. A file is one row, so it may hold up to 2 GB.
-    """
-    return _identify(spark.read.load(folder, "binaryFile", _FILE_COLUMNS, **_options(name_pattern)))
+
+def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str, above_bytes: int) -> DataFrame:
+    """The bytes of each `line` of the matching files above a size, with its `path` and the offset of its split."""
+    lines = spark.read.load(folder, "text", lineSep="\n", **_options(name_pattern))
+    return lines.where(F.col("_metadata.file_size") > above_bytes).select(
+        unescape_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").cast("binary").alias("line"),
+    )
 
 
 def watch_landed_files(spark: SparkSession, folder: str, name_pattern: str, bytes_per_batch: int = 2**35) -> DataFrame:
     """`read_landed_files` as a stream. Files must appear whole, for example by being moved in."""
     options = {**_options(name_pattern), "maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _NO_AGE_LIMIT}
-    return _identify(spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options))
+    return identify(spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options))
 
 
 def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
@@ -32,15 +40,22 @@ def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def identify(files: DataFrame, piece_no: Column | int = 0) -> DataFrame:
+    """From `path` and `content` to `file_id`, `file_name`, `piece_no` and `content`. A whole file is piece 0."""
+    name = F.substring_index("path", "/", -1)
+    piece = F.lit(piece_no).cast("long")
+    return files.select(file_number(name).alias("file_id"), name.alias("file_name"), piece.alias("piece_no"), "content")
+
+
 def file_number(name: Column) -> Column:
     """The number that ends a file's name, or null."""
     return F.regexp_extract(name, _TRAILING_NUMBER, 1).try_cast("long")
 
 
-def _options(name_pattern: str) -> dict[str, str]:
-    return {"pathGlobFilter": name_pattern, "recursiveFileLookup": "true"}
+def unescape_path(path: Column) -> Column:
+    """Undo the percent-escapes that Spark puts in paths. Unlike in a URL, a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _identify(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return files.select(file_number(name).alias("file_id"), name.alias("file_name"), "content")
+def _options(name_pattern: str) -> dict[str, str]:
+    return {"pathGlobFilter": name_pattern, "recursiveFileLookup": "true"}

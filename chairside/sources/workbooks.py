@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chairside.operators.reuse import materialize
 from chairside.session import run_together, shuffle_partitions
 from chairside.sources import xlsx
-from chairside.sources.landing import file_number, read_landed_files
+from chairside.sources.landing import file_number, read_landed_files, unescape_path
 from chairside.sources.versions import Versions
 
 # Executors decode workbooks and sheets without needing this package installed.
@@ -81,7 +81,7 @@ def read_converted_cells(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(f"{folder}/sheets", "binaryFile", recursiveFileLookup=True).select(
         file_number(workbook).alias("file_id"),
         sheet_no.cast("int").alias("sheet_no"),
-        F.url_decode(F.replace(table_name, F.lit("+"), F.lit("%2B"))).alias("table_name"),
+        unescape_path(table_name).alias("table_name"),
         "content",
     )
     return files.mapInArrow(_decode_sheets, from_arrow_schema(_CELLS))

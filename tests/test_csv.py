@@ -11,7 +11,9 @@ from chairside.functions.numbers import MoneyFormat
 from chairside.layouts import APPOINTMENTS, INVOICES, PROFESSIONALS, QUOTATIONS, LayoutError
 from chairside.plans.anonymize import anonymize, anonymize_patient_exports
 from chairside.plans.silver import SilverStore, load_quote_files
+from chairside.session import session_settings
 from chairside.sources.csv_exports import read_export_records, split_records
+from chairside.sources.csv_pieces import WHOLE_FILE_LIMIT, read_exports
 from chairside.sources.csv_tables import export_csv, read_csv
 from chairside.sources.queries import export_appointments_csv
 from chairside.sources.sql import EXPORTED_APPOINTMENTS
@@ -20,8 +22,8 @@ from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
 def as_files(spark, *contents):
-    rows = [(number, f"file_{number}.csv", content) for number, content in enumerate(contents)]
-    return frame(spark, "file_id long, file_name string, content binary", rows)
+    rows = [(number, f"file_{number}.csv", 0, content) for number, content in enumerate(contents)]
+    return frame(spark, "file_id long, file_name string, piece_no long, content binary", rows)
 
 
 def land(folder: Path, **files: str) -> str:
@@ -68,6 +70,28 @@ def test_bad_records_and_files_are_refused_with_their_place_and_reason(spark):
     assert rows_of(records.where("reason IS NULL").select("importe", "cp")) == [(Decimal("1.01"), 7), (None, None)]
 
 
+def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, tmp_path):
+    chance = random.Random(2)
+    fields = ["", "ñ", '5" de largo', '"a;b,c"', '""', '"\n"', '"uno\r\n\n""dos"";\n,tres"', '"x\n""\ny\n"', '"a"b"']
+
+    def export(separator):
+        records = [separator.join(chance.choices(fields, k=chance.choice([2, 2, 2, 3]))) for _ in range(600)]
+        return "\r\n".join([f"\N{BOM}b{separator}a", *records])
+
+    landing = land(tmp_path / "a b", **{"año 1+_1": export(","), "x_2": export(";"), "x_3": "a,b\n1,2\n"})
+
+    def records():
+        rows = rows_of(split_records(read_exports(spark, landing, "*.csv"), ["a", "b"]))
+        return {row[:3] for row in rows}, [row[:2] + row[4:] for row in rows]
+
+    files, whole = records()
+    small_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, {WHOLE_FILE_LIMIT: "100", **small_splits}):
+        pieces, cut = records()
+    assert cut == whole
+    assert len(files) == 3 and len(pieces) > 100
+
+
 def test_loading_twice_replaces_the_silver_tables(spark, tmp_path):
     staff = "nombre_profesional;especialidad\nAna Uno;General\nroto\n"
     landing = land(tmp_path / "landing", profesionales_silver_1=staff, profesionales_silver_2=staff, otros_3=staff)
@@ -98,7 +122,7 @@ def test_no_identifier_reaches_anything_that_anonymizing_writes(spark, tmp_path)
     result = anonymize_patient_exports(spark, landing, f"{tmp_path}/out")
 
     assert rows_of(result.patients.select("file_id", "id_paciente")) == [(1, " 007")]
-    assert rows_of(result.refused.drop("file_name")) == [
+    assert rows_of(result.refused.drop("file_name", "piece_no")) == [
         (1, 2, "2 fields where the header has 4"),
         (2, None, "the header lacks DNI"),
         (3, 1, "a quote is never closed"),
