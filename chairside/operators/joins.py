@@ -14,6 +14,8 @@ from chairside.operators.reuse import materialize
 BROADCAST_LIMIT = "spark.chairside.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# These shape only the balance of a salted join, never its result. A key outside the most frequent thousand holds
+# less than a thousandth of the rows, and is joined without salt.
 HOT_KEYS = 1_000
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000

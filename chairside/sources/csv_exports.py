@@ -34,7 +34,8 @@ ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, piece_no=BIGINT, record_no=BI
 
 # The header, after any byte-order mark and empty lines.
 FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:"[^"]*"|[^\r\n])*)')
-_BLOCK_BYTES = 16 * 2**20
+
+_RECORDS_PER_BATCH = 10_000
 
 
 def split_records(
@@ -88,7 +89,7 @@ def _split_files(
                     name: part[name] if name in part.column_names else pa.nulls(len(part), data_type)
                     for name, data_type in types.items()
                 }
-                yield from pa.table(origin | values).to_batches()
+                yield from pa.table(origin | values).to_batches(_RECORDS_PER_BATCH)
 
 
 def _split_file(content: bytes, columns: list[str], required: list[str], keep_text: bool) -> list[pa.Table]:
@@ -122,10 +123,12 @@ def _read_records(body: bytes, separator: str, width: int) -> tuple[pa.Table, li
 
     # Arrow lets an unclosed quote swallow the rest of the file. It then swallows this added record too.
     end_mark = separator * width
+    marked = pa.py_buffer(body + f"\n{end_mark}".encode())
     names = [str(position) for position in range(width)]
     fields = arrow_csv.read_csv(
-        pa.py_buffer(body + f"\n{end_mark}".encode()),
-        arrow_csv.ReadOptions(column_names=names, block_size=_BLOCK_BYTES, use_threads=False),
+        marked,
+        # A record cannot be longer than a block, so the whole input is one.
+        arrow_csv.ReadOptions(column_names=names, block_size=marked.size, use_threads=False),
         arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=refuse),
         arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True

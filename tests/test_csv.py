@@ -40,7 +40,7 @@ def land(folder: Path, **files: str) -> str:
         ('a,b\n\n back\\ ,5" de largo\n,\n"",""', [(" back\\ ", '5" de largo'), (None, None), (None, None)]),
         ("\n\na\nNULL\n \n", [("NULL", None), (" ", None)]),
         ('"a","a"\nfirst,second\n', [("first", None)]),
-        ("a,b\n" + "ñ" * 300_000 + ",1\n", [("ñ" * 300_000, "1")]),
+        ("a,b\n" + "ñ" * 20_000_000 + ",1\n", [("ñ" * 20_000_000, "1")]),
         ("c,d\n1,2\n", [(None, None)]),
         ("a,b\r\n", []),
         ("a,b", []),
