@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chairside.operators.reuse import materialize
 from chairside.sources.csv_exports import FIRST_RECORD
-from chairside.sources.landing import identify, read_landed_files, read_landed_lines
+from chairside.sources.landing import identify, read_landed_files, read_landed_lines, watch_landed_files
 
 # Executors run `_pack_blocks` without needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,12 +50,30 @@ _ORDER = ("split_start", "block_no")
 
 def read_exports(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """`read_landed_files` for CSV of any size: a large file comes as several pieces that each repeat its header."""
-    limit = int(spark.conf.get(WHOLE_FILE_LIMIT, str(DEFAULT_WHOLE_FILE_LIMIT)))
+    limit = _whole_file_limit(spark)
     whole_files = read_landed_files(spark, folder, name_pattern, max_bytes=limit)
     lines = read_landed_lines(spark, folder, name_pattern, above_bytes=limit)
     return whole_files if lines.isEmpty() else whole_files.unionByName(_assemble_pieces(lines))
 
 
+def watch_exports(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """A stream of the exports that land in `folder`. Pass each of its batches through `with_pieces`."""
+    return watch_landed_files(spark, folder, name_pattern, max_bytes=_whole_file_limit(spark))
+
+
+def with_pieces(batch: DataFrame) -> DataFrame:
+    """A batch of `watch_exports` with its large files read as pieces. The batch's size limits their number."""
+    whole_files = batch.where(F.isnull("unread_path")).drop("unread_path")
+    if not (paths := batch.agg(F.collect_list("unread_path")).first()[0]):
+        return whole_files
+    lines = read_landed_lines(batch.sparkSession, paths, "*", above_bytes=0)
+    return whole_files.unionByName(materialize(_assemble_pieces(lines)))
+
+
+def _whole_file_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_LIMIT, str(DEFAULT_WHOLE_FILE_LIMIT)))
+
+
 def _assemble_pieces(lines: DataFrame) -> DataFrame:
     blocks = materialize(lines.mapInArrow(_pack_blocks, from_arrow_schema(_BLOCKS)))
     placed = blocks.select("path", *_ORDER, "content").join(_number_pieces(blocks), ["path", *_ORDER])

@@ -18,9 +18,9 @@ def read_landed_files(spark: SparkSession, folder: str, name_pattern: str, max_b
     return identify(files if max_bytes is None else files.where(F.col("length") <= max_bytes))
 
 
-def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str, above_bytes: int) -> DataFrame:
+def read_landed_lines(spark: SparkSession, paths: str | list[str], name_pattern: str, above_bytes: int) -> DataFrame:
     """The bytes of each `line` of the matching files above a size, with its `path` and the offset of its split."""
-    lines = spark.read.load(folder, "text", lineSep="\n", **_options(name_pattern))
+    lines = spark.read.load(paths, "text", lineSep="\n", **_options(name_pattern))
     return lines.where(F.col("_metadata.file_size") > above_bytes).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -28,10 +28,17 @@ def read_landed_lines(spark: SparkSession, folder: str, name_pattern: str, above
     )
 
 
-def watch_landed_files(spark: SparkSession, folder: str, name_pattern: str, bytes_per_batch: int = 2**35) -> DataFrame:
-    """`read_landed_files` as a stream. Files must appear whole, for example by being moved in."""
+def watch_landed_files(
+    spark: SparkSession, folder: str, name_pattern: str, max_bytes: int, bytes_per_batch: int = 2**35
+) -> DataFrame:
+    """`read_landed_files` as a stream, in which a file above `max_bytes` has only its `unread_path`.
+
+    Files must appear whole, for example by being moved in.
+    """
     options = {**_options(name_pattern), "maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _NO_AGE_LIMIT}
-    return identify(spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options))
+    files = spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options)
+    unread = files.where(F.col("length") > max_bytes).select(F.col("path").alias("unread_path"))
+    return identify(files.where(F.col("length") <= max_bytes)).unionByName(unread, allowMissingColumns=True)
 
 
 def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from chairside.plans.silver import SilverStore
 from chairside.quality.audits import REQUIRED_COLUMNS
 from chairside.quality.constraints import any_null
 from chairside.session import run_together
-from chairside.sources.landing import watch_landed_files
+from chairside.sources.csv_pieces import watch_exports, with_pieces
 from chairside.sources.tables import StoredTable
 from chairside.streaming.base import StreamJob
 
@@ -27,7 +27,7 @@ class ExportLoader(StreamJob):
 
     def start(self, landing: str) -> StreamingQuery:
         """Watch the folder `landing`."""
-        return self._run(watch_landed_files(self.spark, landing, "*_silver_*.csv"), "append", self._load)
+        return self._run(watch_exports(self.spark, landing, "*_silver_*.csv"), "append", self._load)
 
     def result(self) -> DataFrame:
         """How many records of each file were loaded and quarantined."""
@@ -36,7 +36,7 @@ class ExportLoader(StreamJob):
     def _load(self, files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
-            self.silver.append(files, load=f"batch-{batch_id}")
+            self.silver.append(with_pieces(files), load=f"batch-{batch_id}")
         finally:
             files.unpersist()
 

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chairside.layouts import APPOINTMENTS, INT, INVOICES, LEGACY_INVOICES, PAYMENTS, PROFESSIONALS, TEXT, schema_of
+from chairside.session import session_settings
+from chairside.sources.csv_pieces import WHOLE_FILE_LIMIT
 from chairside.sources.landing import watch_table
 from chairside.streaming import intake, monitors
 from chairside.streaming.base import ChangeLog
@@ -130,6 +132,21 @@ def test_each_export_is_loaded_once_even_with_an_old_timestamp(spark, tmp_path,
     assert rows_of(job.result()) == [(1, "facturas", 2, 1), (2, "citas", 1, 0)]
 
 
+def test_a_large_export_is_streamed_in_pieces_and_never_read_whole(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "citas_silver_1.csv").write_text("estado;observaciones\n" + 'attended;"dos\nlineas"\n' * 300)
+    (landing / "citas_silver_2.csv").write_text("estado\nattended\n")
+    job = intake.ExportLoader(spark, f"{tmp_path}/job", available_now=True)
+
+    limits = (WHOLE_FILE_LIMIT, "spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, dict.fromkeys(limits, "1000")):
+        job.start(str(landing)).awaitTermination()
+
+    assert rows_of(job.result()) == [(1, "citas", 300, 0), (2, "citas", 1, 0)]
+    assert job.silver.records(APPOINTMENTS).where("piece_no > 0").count() > 0
+
+
 def test_compacting_a_change_log_keeps_the_newest_row_of_each_key(spark, tmp_path):
     schema = schema_of(key=TEXT, value=INT)
     log = ChangeLog(spark, str(tmp_path), schema, ["key"], compact_after=2)
