@@ -73,12 +73,17 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     links = pa.Table.from_batches(held)
     ids = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
     node, root = (pc.index_in(column, ids).to_numpy() for column in links.columns)
-    own = np.arange(len(ids))
-    smallest = own.copy()
-    while (smallest[node] != smallest[root]).any():
-        one, other = smallest[node], smallest[root]
+    smallest = smallest_reachable(node, root, len(ids))
+    linked = np.flatnonzero(smallest != np.arange(len(ids)))
+    yield pa.record_batch([ids.take(linked), ids.take(smallest[linked])], schema=links.schema)
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside one task: for each of the nodes 0..`nodes`-1, the smallest node that the edges connect it to."""
+    smallest = np.arange(nodes)
+    while (smallest[left] != smallest[right]).any():
+        one, other = smallest[left], smallest[right]
         np.minimum.at(smallest, np.maximum(one, other), np.minimum(one, other))
         while (smallest != smallest[smallest]).any():
             smallest = smallest[smallest]
-    linked = own[smallest != own]
-    yield pa.record_batch([ids.take(linked), ids.take(smallest[linked])], schema=links.schema)
+    return smallest
