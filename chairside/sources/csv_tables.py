@@ -1,9 +1,13 @@
 """Tables as UTF-8 CSV with a header and RFC 4180 quoting, which any standard reader gets back unchanged."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chairside.sources.versions import Versions
+from chairside.sources import filesystem
+from chairside.sources.versions import COMMIT_MARKER
 
 # Spark's defaults would trim values and escape quotes with a backslash.
 _DIALECT = {
@@ -27,11 +31,23 @@ def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType, separator: str = ",") -> DataFrame:
     """Read a folder from `write_csv`, failing on another header or a malformed record. Empty fields are null."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict, sep=separator).csv(folder)
+    return spark.read.schema(schema).options(**_DIALECT, **strict, sep=separator).csv(filesystem.literal(folder))
 
 
 def export_csv(df: DataFrame, path: str, separator: str = ",") -> str:
-    """Publish `df` as CSV at `path` in place of any earlier export, and return the folder of its files."""
-    with Versions(df.sparkSession, path).write() as folder:
-        write_csv(df, folder, separator)
-    return folder
+    """Publish `df` as CSV in place of any earlier export, and return the folder of its files, `<path>/current`.
+
+    Other tools need a fixed path, so the export is written under `<path>/_history` and then changes places with the
+    earlier one, which is kept there. A run that stops while writing leaves the earlier export as it was.
+    """
+    spark, current = df.sparkSession, f"{path}/current"
+    replacing = filesystem.exists(spark, current)
+    if replacing and not filesystem.exists(spark, f"{current}/{COMMIT_MARKER}"):
+        raise FileExistsError(f"{current} is not an earlier export")
+    staged = f"{path}/_history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write_csv(df, staged, separator)
+    filesystem.create_file(spark, f"{staged}/{COMMIT_MARKER}")
+    if replacing:
+        filesystem.rename(spark, current, f"{staged}-replaced")
+    filesystem.rename(spark, staged, current)
+    return current

@@ -1,14 +1,25 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system Spark can use."""
 
-from py4j.java_gateway import JavaObject
+import re
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just `path`. Spark's readers take every path as a pattern; its writers do not."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     filesystem, location = _resolve(spark, pattern)
@@ -21,6 +32,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    filesystem, target = _resolve(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file to a path that is not taken yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    copy_file = _java(spark, "org.apache.hadoop.fs.FileUtil").copy
+    copy_file(*_resolve(spark, path), *_resolve(spark, new_path), False, False, settings)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; fail if it is already there."""
     filesystem, location = _resolve(spark, path)
@@ -39,3 +64,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The names of the top-level columns of one Parquet file."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    read_footer = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    schema = read_footer(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return {schema.getFieldName(position) for position in range(schema.getFieldCount())}

@@ -1,6 +1,7 @@
 """Parquet tables: the inputs that jobs read, and the outputs that they replace or append to."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,37 @@ from pyspark.sql.types import StructType
 
 from chairside.layouts import Layout, LayoutError
 from chairside.session import run_together
+from chairside.sources import filesystem
 from chairside.sources.versions import Versions
 
+_DELIVERIES_FILE = "_DELIVERIES"
+
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with its declared schema, without opening a file to infer one."""
-    return spark.read.schema(layout.schema).parquet(f"{data_dir}/{layout.name}.parquet")
+    """Read `<data_dir>/<name>.parquet` with its declared schema; raise `LayoutError` if it lacks a column.
+
+    Spark would read such a column as null. One file's footer tells the names, without the job that infers a schema.
+    """
+    table = spark.read.schema(layout.schema).parquet(filesystem.literal(f"{data_dir}/{layout.name}.parquet"))
+    files = table._jdf.inputFiles()
+    if len(files) and not set(layout.schema.names) <= filesystem.parquet_columns(spark, files[0]):
+        return read_checked_table(spark, data_dir, layout)
+    return table
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Like `read_table`, but first make sure that the stored columns are the declared ones."""
-    return layout.check(spark.read.parquet(f"{data_dir}/{layout.name}.parquet"))
+    """Like `read_table`, but first make sure that the stored columns have the declared types too."""
+    return layout.check(read_folder(spark, f"{data_dir}/{layout.name}.parquet"))
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a Parquet folder with the schema that it has."""
+    return spark.read.parquet(filesystem.literal(folder))
 
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     """Read any number of Parquet folders as one table. None gives an empty table that joins fold away."""
-    table = spark.read.schema(schema).parquet(*folders)
+    table = spark.read.schema(schema).parquet(*map(filesystem.literal, folders))
     return table if folders else table.where(F.lit(False))
 
 
@@ -49,16 +65,33 @@ class StoredTable:
         """The rows stored so far. Later writes do not change the returned DataFrame."""
         return read_folders(self.spark, self.schema, self.versions.live())
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
+    def deliveries(self) -> set[int | str | None]:
+        """The deliveries that the stored rows were said to cover when they were written."""
+        files = [f"{folder}/{_DELIVERIES_FILE}" for folder in self.versions.live()]
+        recorded = [filesystem.read_text(self.spark, file) for file in files if filesystem.exists(self.spark, file)]
+        return {delivery for text in recorded for delivery in json.loads(text)}
+
+    def append(self, rows: DataFrame, load: str | None = None, deliveries: Collection = ()) -> None:
         """Add rows. Under a `load` name they are added once, however often the call is repeated."""
         if not self.versions.has_load(load):
             with self.versions.write(full=False, load=load) as folder:
-                self._conform(rows).write.parquet(folder)
+                self._write(rows, folder, deliveries)
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch once, at a cost that does not depend on how many came before."""
+        if folder := self.versions.batch_folder(batch_id):
+            self._write(rows, folder)
+            self.versions.commit(folder)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, deliveries: Collection = ()) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         with self.versions.write() as folder:
-            self._conform(rows).write.parquet(folder)
+            self._write(rows, folder, deliveries)
+
+    def _write(self, rows: DataFrame, folder: str, deliveries: Collection = ()) -> None:
+        self._conform(rows).write.parquet(folder)
+        if deliveries:
+            filesystem.create_file(self.spark, f"{folder}/{_DELIVERIES_FILE}", json.dumps(list(deliveries)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if undeclared := [name for name in rows.columns if name not in self.schema.names]:
@@ -88,4 +121,4 @@ def store(df: DataFrame, folder: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str, table: str = "") -> DataFrame:
     """Read what `replace_table` published at `path`, or one `table` of what `replace_tables` did."""
-    return spark.read.parquet(f"{Versions(spark, path).latest()}/{table}")
+    return read_folder(spark, f"{Versions(spark, path).latest()}/{table}")

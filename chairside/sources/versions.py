@@ -8,6 +8,7 @@ Nothing is overwritten or deleted. One job at a time may write to a destination.
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,7 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/v*/{COMMIT_MARKER}")
+        markers = filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/v*/{COMMIT_MARKER}")
         return _parse([marker.rpartition("/")[0] for marker in markers])
 
     def live(self) -> list[str]:
@@ -63,12 +64,23 @@ class Versions:
         """Give a new folder to write in, and publish it if the block ends without an error."""
         if load is not None and not re.fullmatch(_LOAD_NAME, load):
             raise ValueError(f"A load name may hold only letters, digits, '_', '.' and '-': {load!r}")
-        started = _parse(filesystem.glob(self.spark, f"{self.path}/v*"))
+        started = _parse(filesystem.glob(self.spark, f"{filesystem.literal(self.path)}/v*"))
         number = started[-1].number + 1 if started else 1
         name = "-".join(filter(None, [f"v{number:06d}", "full" if full else "added", load]))
         yield f"{self.path}/{name}"
         self.commit(f"{self.path}/{name}")
 
+    def batch_folder(self, batch_id: int) -> str | None:
+        """A new folder to write a stream's batch in and then commit, or None if the batch is committed already.
+
+        It is found without listing the earlier versions, so the stream must be the destination's only writer.
+        """
+        attempts = (f"{self.path}/v{batch_id + 1:06d}-added-attempt-{attempt}" for attempt in count(1))
+        while filesystem.exists(self.spark, folder := next(attempts)):
+            if filesystem.exists(self.spark, f"{folder}/{COMMIT_MARKER}"):
+                return None
+        return folder
+
     def commit(self, folder: str) -> None:
         """Make a written folder visible to readers."""
         filesystem.create_file(self.spark, f"{folder}/{COMMIT_MARKER}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chairside.layouts import BIGINT, MONEY, PROFESSIONALS, TEXT, LayoutError, schema_of
 from chairside.session import CHECKPOINT_DIR, run_together, scratch_folder, session_settings
-from chairside.sources.tables import StoredTable, read_published, replace_table, replace_tables
+from chairside.sources.tables import StoredTable, read_published, read_table, replace_table, replace_tables
 from tests.support import frame, rows_of
 
 
@@ -65,6 +65,19 @@ def test_publishing_leaves_other_files_at_the_destination_alone(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_destination_is_not_a_pattern(spark, tmp_path):
+    path = f"{tmp_path}/out[2026] {{a,b}}*"
+    assert [replace_table(spark.range(size), path).count() for size in (5, 3)] == [5, 3]
+    assert read_published(spark, path).count() == 3
+
+
+def test_a_renamed_input_column_is_an_error_and_not_a_null(spark, tmp_path):
+    staff = frame(spark, "nombre_profesional string, speciality string", [("Ana Uno", "General")])
+    staff.write.parquet(f"{tmp_path}/a b/professionals.parquet")
+    with pytest.raises(LayoutError, match="especialidad"):
+        read_table(spark, f"{tmp_path}/a b", PROFESSIONALS)
+
+
 def test_a_layout_error_names_every_problem(spark):
     with pytest.raises(LayoutError, match="nombre_profesional should be string but is int; especialidad .* missing"):
         PROFESSIONALS.check(frame(spark, "nombre_profesional int", [(1,)]))
