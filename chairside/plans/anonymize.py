@@ -10,8 +10,8 @@ from chairside.layouts import PATIENTS, LayoutError
 from chairside.operators.reuse import materialize
 from chairside.session import run_together
 from chairside.sources.csv_exports import ORIGIN, split_records
+from chairside.sources.csv_pieces import read_exports
 from chairside.sources.csv_tables import read_csv, write_csv
-from chairside.sources.landing import read_landed_files
 from chairside.sources.tables import store
 from chairside.sources.versions import Versions
 
@@ -42,14 +42,13 @@ def anonymize_patient_exports(
 ) -> Anonymized:
     """Publish the raw patient exports in `landing` as silver CSV (`patients`), with a `refused` report.
 
-    Only the declared patient columns ever leave the task that reads a file, and refused records are reported
-    without their text. A file that lacks an identifier is refused whole, as its layout cannot be trusted.
+    Only the declared patient columns ever leave a task unencrypted, and refused records are reported without their
+    text. A file that lacks an identifier is refused whole, as its layout cannot be trusted.
     """
-    # Files are read whole: cutting them into pieces would put the identifiers in scratch space and shuffle files.
-    files = read_landed_files(spark, landing, RAW_EXPORTS)
+    files = read_exports(spark, landing, RAW_EXPORTS)
     records = materialize(split_records(files, PATIENTS.schema.names, required=identifiers, keep_refused_text=False))
     patients = records.where(F.isnull("reason")).select("file_id", *PATIENTS.schema.names)
-    refusals = records.where(F.isnotnull("reason")).select(*ORIGIN.names, "reason")
+    refusals = records.where(F.isnotnull("reason")).select(*ORIGIN.names, "reason").distinct()
     with Versions(spark, output).write() as folder:
         _, refused = run_together(
             spark, lambda: write_csv(patients, f"{folder}/patients"), lambda: store(refusals, f"{folder}/refused")

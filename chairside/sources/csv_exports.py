@@ -8,11 +8,14 @@ by Arrow's CSV reader; typing and validation happen in Spark.
 import csv
 import re
 import sys
+import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -29,12 +32,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Other spellings of a column's name in export headers, after trimming and lower-casing.
 HEADER_ALIASES = {"motivo_rechazo": "motivo_del_rechazo", "¿enviado?": "enviado"}
 
-# Where a record comes from. Records are numbered from 1 within each piece of a file; most files are one piece.
-ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, piece_no=BIGINT, record_no=BIGINT)
+# Where a record comes from. Records are numbered from 1 through their file.
+ORIGIN = schema_of(file_id=BIGINT, file_name=TEXT, record_no=BIGINT)
 
 # The header, after any byte-order mark and empty lines.
 FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:"[^"]*"|[^\r\n])*)')
 
+# For each separator, a record. A quote opens a field only at its start, and one that is not closed runs to the end.
+RECORD = {
+    separator: re.compile(rb'(?:[^"\r\n]++|(?<=[^%b\r\n])"|"(?:[^"]++|"")*+(?:"|\Z))++' % separator.encode())
+    for separator in ",;"
+}
+
 _RECORDS_PER_BATCH = 10_000
 
 
@@ -43,9 +52,10 @@ def split_records(
 ) -> DataFrame:
     """One row per record of landed files: its `ORIGIN`, then `reason`, `text` and `columns`.
 
-    Columns are bound by header name; those that a file lacks, and empty fields, are null. A record with the
-    wrong number of fields or an unclosed quote has a `reason` and its `text` instead of values. A file that
-    is not UTF-8, or whose header lacks a `required` name, gives one row with a reason and no record number.
+    Columns are bound by header name; those that a file lacks, and empty fields, are null. A record with the wrong
+    number of fields or with bytes that are not UTF-8 has a `reason` and its `text` instead of values. A quote that is
+    never closed makes the rest of the file one refused record, which gives a row for each of its lines. A file whose
+    header is not UTF-8, or lacks a `required` name, gives one row with a reason and no record number.
     """
     texts = dict.fromkeys(["reason", "text", *columns], TEXT)
     schema = StructType([*ORIGIN, *schema_of(**texts)])
@@ -56,7 +66,7 @@ def split_records(
 def read_export_records(files: DataFrame, layout: Layout) -> DataFrame:
     """`split_records` with the layout's types. A record with an unreadable number is refused too."""
     records = split_records(files, layout.schema.names)
-    numbers = {field.name: _parse_number(field) for field in layout.schema if field.dataType != TEXT}
+    numbers = {field.name: parse_number(field) for field in layout.schema if field.dataType != TEXT}
     problems = [F.when(is_present(name) & numbers[name].isNull(), f"{name} is not a number") for name in numbers]
     fields_as_read = F.when(F.isnotnull("reason") & F.isnotnull("record_no"), F.to_json(F.struct(*layout.schema.names)))
     return (
@@ -66,7 +76,8 @@ def read_export_records(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _parse_number(field: StructField) -> Column:
+def parse_number(field: StructField) -> Column:
+    """Read the text column named like `field` as a number of its type."""
     if isinstance(field.dataType, DecimalType):
         return parse_money(field.name, MoneyFormat.PLAIN, field.dataType)
     return parse_whole(field.name, field.dataType)
@@ -77,13 +88,10 @@ def _split_files(
 ) -> Iterator[pa.RecordBatch]:
     types = {"record_no": pa.int64(), **dict.fromkeys(["reason", "text", *columns], pa.string())}
     for files in batches:
-        for index, content in enumerate(files["content"]):
-            try:
-                parts = _split_file(content.as_py(), columns, required, keep_text)
-            except (UnicodeDecodeError, csv.Error, pa.ArrowInvalid):
-                # The errors' own messages quote the data, so they are not passed on.
-                parts = [pa.table({"reason": ["the file is not UTF-8 CSV"]})]
-            for part in filter(len, parts):
+        for index in range(len(files)):
+            (piece,) = files.slice(index, 1).to_pylist()
+            for part in filter(len, _split_piece(piece, columns, required)):
+                part = part.select([name for name in part.column_names if keep_text or name != "text"])
                 origin = {name: pa.repeat(files[name][index], len(part)) for name in ORIGIN.names if name not in types}
                 values = {
                     name: part[name] if name in part.column_names else pa.nulls(len(part), data_type)
@@ -92,38 +100,47 @@ def _split_files(
                 yield from pa.table(origin | values).to_batches(_RECORDS_PER_BATCH)
 
 
-def _split_file(content: bytes, columns: list[str], required: list[str], keep_text: bool) -> list[pa.Table]:
-    """The file's well-formed records and its refused ones, each with only the columns that apply to them."""
-    # Checked up front, because Arrow does not validate the records that it refuses.
-    content.decode()
-    first = FIRST_RECORD.match(content)
+def _split_piece(piece: dict, columns: list[str], required: list[str]) -> list[pa.Table]:
+    """The well-formed and the refused records of a file or a piece of one, each with the columns that apply to them."""
+
+    def refuse_file(reason: str) -> list[pa.Table]:
+        return [pa.table({"reason": [reason]})] if piece["piece_no"] == 0 else []
+
+    first = FIRST_RECORD.match(piece["content"])
     separator = ";" if b";" in first[1] else ","
-    spelled = next(csv.reader([first[1].decode()], delimiter=separator))
+    try:
+        spelled = next(csv.reader([first[1].decode()], delimiter=separator))
+    except (UnicodeDecodeError, csv.Error):
+        # The errors' own messages quote the data, so they are not passed on.
+        return refuse_file("the file is not UTF-8 CSV")
     header = [HEADER_ALIASES.get(name, name) for name in (name.strip(" ").lower() for name in spelled)]
     if missing := [name for name in required if name.lower() not in header]:
-        return [pa.table({"reason": [f"the header lacks {', '.join(missing)}"]})]
+        return refuse_file(f"the header lacks {', '.join(missing)}")
     if not header:
         return []
 
-    fields, refused = _read_records(content[first.end() :], separator, len(header))
-    numbers = np.delete(np.arange(len(fields) + len(refused)), [row["record_no"] - 1 for row in refused]) + 1
+    body, first_no = piece["content"][first.end() :], piece["records_before"] + 1
+    if piece["unclosed"]:
+        return [_unclosed_lines(body, first_no)]
+    fields, refused = _read_records(body, separator, len(header), first_no)
     bound = {name: fields.column(header.index(name)) for name in columns if name in header}
-    reported = refused if keep_text else [{"record_no": row["record_no"], "reason": row["reason"]} for row in refused]
-    return [pa.table({"record_no": numbers} | bound), pa.Table.from_pylist(reported)]
+    return [pa.table({"record_no": fields["record_no"]} | bound), *refused]
 
 
-def _read_records(body: bytes, separator: str, width: int) -> tuple[pa.Table, list[dict]]:
-    """The records that have `width` fields, and the `record_no`, `reason` and `text` of the others."""
-    refused = []
+def _read_records(body: bytes, separator: str, width: int, first_no: int) -> tuple[pa.Table, list[pa.Table]]:
+    """The sound records' fields and `record_no`, and tables with the `record_no`, `reason` and `text` of the others."""
+    text, flaw = _mark_bad_bytes(body)
+    uneven = []
 
     def refuse(row: arrow_csv.InvalidRow) -> str:
         reason = f"{row.actual_columns} fields where the header has {width}"
-        refused.append({"record_no": row.number, "reason": reason, "text": row.text})
+        shown = row.text.replace(flaw, "\ufffd") if flaw else row.text
+        uneven.append({"record_no": first_no + row.number - 1, "reason": reason, "text": shown})
         return "skip"
 
     # Arrow lets an unclosed quote swallow the rest of the file. It then swallows this added record too.
     end_mark = separator * width
-    marked = pa.py_buffer(body + f"\n{end_mark}".encode())
+    marked = pa.py_buffer(text + f"\n{end_mark}".encode())
     names = [str(position) for position in range(width)]
     fields = arrow_csv.read_csv(
         marked,
@@ -134,12 +151,33 @@ def _read_records(body: bytes, separator: str, width: int) -> tuple[pa.Table, li
             column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
         ),
     )
-    last_no = len(fields) + len(refused)
-    if refused and refused[-1]["record_no"] == last_no:
-        last = refused.pop()["text"]
-    else:
-        fields, last = fields[:-1], separator.join(column[-1].as_py() or "" for column in fields.columns)
-    if last != end_mark:
-        text = last.removesuffix(f"\n{end_mark}")
-        refused.append({"record_no": last_no, "reason": "a quote is never closed", "text": text})
-    return fields, refused
+    if not uneven or uneven[-1]["text"] != end_mark or uneven.pop()["record_no"] < first_no + len(fields) + len(uneven):
+        tail = deque(RECORD[separator].finditer(body), maxlen=1)[0].start()
+        fields, refused = _read_records(body[:tail], separator, width, first_no)
+        return fields, [*refused, _unclosed_lines(body[tail:], first_no + len(fields) + sum(map(len, refused)))]
+
+    numbers = np.delete(np.arange(len(fields) + len(uneven)), [row["record_no"] - first_no for row in uneven])
+    fields, refused = fields.append_column("record_no", pa.array(numbers + first_no)), [pa.Table.from_pylist(uneven)]
+    if not flaw:
+        return fields, refused
+    lines = pc.binary_join_element_wise(*fields.columns[:width], separator, null_handling="replace")
+    flawed = pc.match_substring(lines, flaw)
+    report = {"record_no": fields["record_no"], "text": pc.replace_substring(lines, flaw, "\ufffd")}
+    report["reason"] = pa.repeat("the record is not UTF-8", len(fields))
+    return fields.filter(pc.invert(flawed)), [*refused, pa.table(report).filter(flawed)]
+
+
+def _mark_bad_bytes(body: bytes) -> tuple[bytes, str | None]:
+    """Valid UTF-8 with a unique word in place of each byte that was not, and that word if there were any."""
+    try:
+        body.decode()
+    except UnicodeDecodeError:
+        flaw = uuid.uuid4().hex
+        return re.sub(r"[\udc80-\udcff]", flaw, body.decode(errors="surrogateescape")).encode(), flaw
+    return body, None
+
+
+def _unclosed_lines(tail: bytes, record_no: int) -> pa.Table:
+    lines = [line.decode(errors="replace") for line in tail.splitlines() if line]
+    reason = pa.repeat("a quote is never closed", len(lines))
+    return pa.table({"record_no": pa.repeat(record_no, len(lines)), "reason": reason, "text": lines})

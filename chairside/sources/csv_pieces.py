@@ -3,13 +3,21 @@
 A line break may lie inside a quoted field, so a task that starts in the middle of a file cannot tell where records
 begin. Each block of lines is therefore scanned for both cases, starting outside and starting inside a quoted field.
 A window over those answers finds the blocks that start a record, and the others are joined to the block before.
+It also counts the records before each, so a file gives the same numbered records whole and in pieces.
+
+Exports may hold names. On their way through scratch space and shuffles, blocks are therefore encrypted with a key that
+is drawn for one read and is in no plan or table.
 """
 
+import hashlib
 import re
+import secrets
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -18,23 +26,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chairside.operators.reuse import materialize
-from chairside.sources.csv_exports import FIRST_RECORD
+from chairside.sources.csv_exports import FIRST_RECORD, RECORD
 from chairside.sources.landing import identify, read_landed_files, read_landed_lines, watch_landed_files
 
-# Executors run `_pack_blocks` without needing this package installed.
+# Executors pack and join blocks without needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Session setting: the largest export, in bytes, that one task parses whole. Cutting a file costs two shuffles.
 WHOLE_FILE_LIMIT = "spark.chairside.wholeFileLimit"
-DEFAULT_WHOLE_FILE_LIMIT = 256 * 2**20
+DEFAULT_WHOLE_FILE_LIMIT = 64 * 2**20
 
 # For each separator, text that ends outside any quoted field. A quote opens one only at the start of a field.
 _CLOSED_TEXT = {
-    name: re.compile(rb'(?:[^"]++|(?<=[^%b\r\n])"|"(?:[^"]++|"")*+")*+' % separator)
-    for name, separator in (("comma", b","), ("semicolon", b";"))
+    separator: re.compile(rb'(?:[^"]++|(?<=[^%b\r\n])"|"(?:[^"]++|"")*+")*+' % separator.encode())
+    for separator in RECORD
 }
+_SEPARATORS = {"comma": ",", "semicolon": ";"}
+_NONCE_BYTES = 16
 
-# Under each separator: whether the block ends inside a quoted field if it starts outside one, and if inside one.
+# Under each separator, if the block starts outside a quoted field and if inside one: whether it ends inside one, and
+# how many records end in it.
+_OUTCOME = pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()})
 _BLOCKS = pa.schema(
     {
         "path": pa.string(),
@@ -42,7 +54,7 @@ _BLOCKS = pa.schema(
         "block_no": pa.int64(),
         "content": pa.binary(),
         "header": pa.binary(),
-        **dict.fromkeys(_CLOSED_TEXT, pa.list_(pa.bool_())),
+        **dict.fromkeys(_SEPARATORS, pa.list_(_OUTCOME)),
     }
 )
 _ORDER = ("split_start", "block_no")
@@ -52,7 +64,7 @@ def read_exports(spark: SparkSession, folder: str, name_pattern: str) -> DataFra
     """`read_landed_files` for CSV of any size: a large file comes as several pieces that each repeat its header."""
     limit = _whole_file_limit(spark)
     whole_files = read_landed_files(spark, folder, name_pattern, max_bytes=limit)
-    lines = read_landed_lines(spark, folder, name_pattern, above_bytes=limit)
+    lines = read_landed_lines(spark, [folder], name_pattern, above_bytes=limit)
     return whole_files if lines.isEmpty() else whole_files.unionByName(_assemble_pieces(lines))
 
 
@@ -75,43 +87,73 @@ def _whole_file_limit(spark: SparkSession) -> int:
 
 
 def _assemble_pieces(lines: DataFrame) -> DataFrame:
-    blocks = materialize(lines.mapInArrow(_pack_blocks, from_arrow_schema(_BLOCKS)))
+    key = secrets.token_bytes(32)
+    blocks = materialize(lines.mapInArrow(partial(_pack_blocks, key=key), from_arrow_schema(_BLOCKS)))
     placed = blocks.select("path", *_ORDER, "content").join(_number_pieces(blocks), ["path", *_ORDER])
-    # A piece is one block, plus those after it for as long as each begins inside a quoted field.
-    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, F.col("content").cast("string").alias("text"))))
-    pieces = placed.groupBy("path", "piece_no", "header").agg(F.array_join(in_order["text"], "").alias("body"))
-    repeated_header = F.when(F.col("piece_no") > 0, F.col("header"))
-    content = F.concat_ws("\n", repeated_header, "body").cast("binary")
-    return identify(pieces.withColumn("content", content), F.col("piece_no"))
+    pieces = placed.groupBy("path", "piece_no", "unclosed", "header").agg(
+        F.min("records_before").alias("records_before"),
+        F.sort_array(F.collect_list(F.struct(*_ORDER, "content")))["content"].alias("blocks"),
+    )
+    schema = "path string, piece_no long, unclosed boolean, records_before long, content binary"
+    return identify(pieces.mapInArrow(partial(_join_blocks, key=key), schema))
 
 
 def _number_pieces(blocks: DataFrame) -> DataFrame:
-    """Each block's `piece_no` and its file's `header`. The windows hold a few values per block, not its text."""
+    """Each block's piece and its file's `header`. The windows hold a few values per block, not its text.
+
+    A piece is one block, plus those after it for as long as each begins inside a quoted field. But the blocks after a
+    quote that is never closed stay apart, as they may be most of the file.
+    """
     through_file = Window.partitionBy("path").orderBy(*_ORDER)
-    ends_quoted = F.when(F.col("header").contains(";"), F.col("semicolon")).otherwise(F.col("comma"))
+    outcomes = F.when(F.col("header").cast("string").contains(";"), F.col("semicolon")).otherwise(F.col("comma"))
+    ends_quoted = outcomes["ends_quoted"]
     # A block either ends the same way however it starts, or keeps the state that it starts in, or flips it.
     settled = F.count_if(ends_quoted[0] == ends_quoted[1]).over(through_file)
     flips = F.count_if(ends_quoted[0]).over(Window.partitionBy("path", "settled").orderBy(*_ORDER))
-    piece_no = F.count_if("ends_record").over(through_file.rowsBetween(Window.unboundedPreceding, -1))
+    starts_quoted, ended = F.col("starts_quoted"), F.col("ended")
     return (
-        blocks.withColumn("header", F.first(F.col("header").cast("string"), ignorenulls=True).over(through_file))
+        blocks.withColumn("header", F.first("header", ignorenulls=True).over(through_file))
         .withColumn("settled", settled)
-        .withColumn("ends_record", flips % 2 == 0)
-        .select("path", *_ORDER, "header", piece_no.alias("piece_no"))
+        .withColumn("ends_quoted", flips % 2 == 1)
+        .withColumn("starts_quoted", F.lag("ends_quoted", default=False).over(through_file))
+        .withColumn("records", outcomes["records"][starts_quoted.cast("int")])
+        .withColumn("ended", F.sum("records").over(through_file) - F.col("records"))
+        .withColumn("unclosed", starts_quoted & (ended == F.sum("records").over(Window.partitionBy("path"))))
+        .withColumn("piece_no", F.count_if(~starts_quoted | F.col("unclosed")).over(through_file) - 1)
+        .withColumn("records_before", F.greatest(ended - 1, F.lit(0)))
+        .select("path", *_ORDER, "header", "piece_no", "unclosed", "records_before")
     )
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
     """One block for the lines that each Arrow batch holds of each file split."""
     numbers = count()
     for lines in batches:
         for split in pa.table(lines).group_by(["path", "split_start"]).aggregate([]).to_pylist():
             own = lines.filter((pc.field("path") == split["path"]) & (pc.field("split_start") == split["split_start"]))
-            content = b"\n".join(own["line"].to_pylist()) + b"\n"
+            content, nonce = b"\n".join(own["line"].to_pylist()) + b"\n", secrets.token_bytes(_NONCE_BYTES)
             header = FIRST_RECORD.match(content)[1] if split["split_start"] == 0 else None
-            endings = {
-                name: [not closed.fullmatch(start + content) for start in (b"", b'"')]
-                for name, closed in _CLOSED_TEXT.items()
-            }
-            block = split | {"block_no": next(numbers), "content": content, "header": header} | endings
-            yield pa.RecordBatch.from_pylist([block], _BLOCKS)
+            block = {"block_no": next(numbers), "content": nonce + _cipher(key + nonce, content), "header": header}
+            for name, separator in _SEPARATORS.items():
+                block[name] = [_outcome(start + content, separator) for start in (b"", b'"')]
+            yield pa.RecordBatch.from_pylist([split | block], _BLOCKS)
+
+
+def _outcome(text: bytes, separator: str) -> dict:
+    ends_quoted = not _CLOSED_TEXT[separator].fullmatch(text)
+    return {"ends_quoted": ends_quoted, "records": RECORD[separator].subn(b"", text)[1] - ends_quoted}
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
+    for pieces in batches:
+        for index, (header, blocks) in enumerate(zip(pieces["header"].to_pylist(), pieces["blocks"])):
+            texts = [_cipher(key + block[:_NONCE_BYTES], block[_NONCE_BYTES:]) for block in blocks.as_py()]
+            content = b"".join([header, b"\n", *texts] if pieces["piece_no"][index].as_py() else texts)
+            place = pieces.slice(index, 1).drop_columns(["header", "blocks"])
+            yield place.append_column("content", pa.array([content]))
+
+
+def _cipher(seed: bytes, data: bytes) -> bytes:
+    """Encrypt or decrypt with the SHAKE-256 stream of a secret seed, which must serve one text only."""
+    stream = hashlib.shake_256(seed).digest(len(data))
+    return (np.frombuffer(data, np.uint8) ^ np.frombuffer(stream, np.uint8)).tobytes()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.layouts import Layout
+from chairside.sources.filesystem import literal
 
 # By default a file stream skips files dated a week before its newest one, which would lose late arrivals.
 _NO_AGE_LIMIT = "36500d"
@@ -14,13 +15,13 @@ _TRAILING_NUMBER = r"[_.](-?\d+)\.\w+$"
 
 def read_landed_files(spark: SparkSession, folder: str, name_pattern: str, max_bytes: int | None = None) -> DataFrame:
     """Each file whose name matches a glob pattern as one row, which may hold up to 2 GB. See `identify`."""
-    files = spark.read.load(folder, "binaryFile", _FILE_COLUMNS, **_options(name_pattern))
+    files = spark.read.load(literal(folder), "binaryFile", _FILE_COLUMNS, **_options(name_pattern))
     return identify(files if max_bytes is None else files.where(F.col("length") <= max_bytes))
 
 
-def read_landed_lines(spark: SparkSession, paths: str | list[str], name_pattern: str, above_bytes: int) -> DataFrame:
+def read_landed_lines(spark: SparkSession, paths: list[str], name_pattern: str, above_bytes: int) -> DataFrame:
     """The bytes of each `line` of the matching files above a size, with its `path` and the offset of its split."""
-    lines = spark.read.load(paths, "text", lineSep="\n", **_options(name_pattern))
+    lines = spark.read.load(list(map(literal, paths)), "text", lineSep="\n", **_options(name_pattern))
     return lines.where(F.col("_metadata.file_size") > above_bytes).select(
         unescape_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -47,11 +48,16 @@ def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def identify(files: DataFrame, piece_no: Column | int = 0) -> DataFrame:
-    """From `path` and `content` to `file_id`, `file_name`, `piece_no` and `content`. A whole file is piece 0."""
+def identify(files: DataFrame) -> DataFrame:
+    """From `path` and `content` to `file_id`, `file_name`, the place of a piece in its file, and `content`.
+
+    The place is `piece_no`, the `records_before` it, and whether it lies inside an `unclosed` quote. Rows without
+    these columns are whole files.
+    """
     name = F.substring_index("path", "/", -1)
-    piece = F.lit(piece_no).cast("long")
-    return files.select(file_number(name).alias("file_id"), name.alias("file_name"), piece.alias("piece_no"), "content")
+    whole = {"piece_no": F.lit(0).cast("long"), "records_before": F.lit(0).cast("long"), "unclosed": F.lit(False)}
+    place = [column if column in files.columns else value.alias(column) for column, value in whole.items()]
+    return files.select(file_number(name).alias("file_id"), name.alias("file_name"), *place, "content")
 
 
 def file_number(name: Column) -> Column:

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chairside.functions.numbers import MoneyFormat
@@ -15,21 +16,21 @@ from chairside.session import session_settings
 from chairside.sources.csv_exports import read_export_records, split_records
 from chairside.sources.csv_pieces import WHOLE_FILE_LIMIT, read_exports
 from chairside.sources.csv_tables import export_csv, read_csv
+from chairside.sources.landing import identify
 from chairside.sources.queries import export_appointments_csv
 from chairside.sources.sql import EXPORTED_APPOINTMENTS
-from chairside.sources.versions import Versions
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
 def as_files(spark, *contents):
-    rows = [(number, f"file_{number}.csv", 0, content) for number, content in enumerate(contents)]
-    return frame(spark, "file_id long, file_name string, piece_no long, content binary", rows)
+    rows = [(f"landing/file_{number}.csv", content) for number, content in enumerate(contents)]
+    return identify(frame(spark, "path string, content binary", rows))
 
 
 def land(folder: Path, **files: str) -> str:
     folder.mkdir(exist_ok=True)
     for name, text in files.items():
-        (folder / f"{name}.csv").write_bytes(text.encode())
+        (folder / f"{name}.csv").write_bytes(text.encode(errors="surrogateescape"))
     return str(folder)
 
 
@@ -76,20 +77,23 @@ def test_files_cut_into_pieces_give_the_same_records_as_whole_ones(spark, tmp_pa
 
     def export(separator):
         records = [separator.join(chance.choices(fields, k=chance.choice([2, 2, 2, 3]))) for _ in range(600)]
-        return "\r\n".join([f"\N{BOM}b{separator}a", *records])
+        records[300], records[400] = f"bad \udcff byte{separator}x", "bad \udcff byte alone"
+        return "\r\n".join([f"\N{BOM}b{separator}a", *records, f'x{separator}"never closed', *["and, on"] * 400])
 
     landing = land(tmp_path / "a b", **{"año 1+_1": export(","), "x_2": export(";"), "x_3": "a,b\n1,2\n"})
 
     def records():
-        rows = rows_of(split_records(read_exports(spark, landing, "*.csv"), ["a", "b"]))
-        return {row[:3] for row in rows}, [row[:2] + row[4:] for row in rows]
+        pieces = read_exports(spark, landing, "*.csv")
+        return [len(piece.content) for piece in pieces.collect()], rows_of(split_records(pieces, ["a", "b"]))
 
     files, whole = records()
     small_splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with session_settings(spark, {WHOLE_FILE_LIMIT: "100", **small_splits}):
         pieces, cut = records()
     assert cut == whole
-    assert len(files) == 3 and len(pieces) > 100
+    assert len(files) == 3 and len(pieces) > 100 and max(pieces) < 2000
+    assert [row[2] for row in whole if row[3] == "the record is not UTF-8"] == [301, 301]
+    assert [row[2] for row in whole if row[3] == "a quote is never closed"] == [601] * 802
 
 
 def test_loading_twice_replaces_the_silver_tables(spark, tmp_path):
@@ -122,7 +126,7 @@ def test_no_identifier_reaches_anything_that_anonymizing_writes(spark, tmp_path)
     result = anonymize_patient_exports(spark, landing, f"{tmp_path}/out")
 
     assert rows_of(result.patients.select("file_id", "id_paciente")) == [(1, " 007")]
-    assert rows_of(result.refused.drop("file_name", "piece_no")) == [
+    assert rows_of(result.refused.drop("file_name")) == [
         (1, 2, "2 fields where the header has 4"),
         (2, None, "the header lacks DNI"),
         (3, 1, "a quote is never closed"),
@@ -130,6 +134,20 @@ def test_no_identifier_reaches_anything_that_anonymizing_writes(spark, tmp_path)
     assert not any(b"SECRETO" in file.read_bytes() for file in (tmp_path / "out").rglob("*") if file.is_file())
 
 
+def test_a_large_raw_export_is_split_without_a_readable_name_in_scratch_space(spark, tmp_path, monkeypatch):
+    records = "".join(f'"dos\nlineas";SECRETO;SECRETO;SECRETO;{number}\n' for number in range(300))
+    landing = land(tmp_path / "landing", pacientes_bronze_1=f"calle;Nombre;Apellidos;DNI;id_paciente\n{records}")
+    steps = (f"{tmp_path}/scratch/{number}" for number in range(100))
+    monkeypatch.setattr("chairside.operators.reuse.scratch_folder", lambda *_: next(steps))
+    limits = (WHOLE_FILE_LIMIT, "spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes")
+    with session_settings(spark, dict.fromkeys(limits, "1000")):
+        patients = anonymize_patient_exports(spark, landing, f"{tmp_path}/out").patients
+
+    assert sorted(int(row.id_paciente) for row in patients.collect()) == list(range(300))
+    stored = [str(pq.read_table(file).to_pylist()) for file in (tmp_path / "scratch").rglob("*.parquet")]
+    assert stored and not any("SECRETO" in rows for rows in stored)
+
+
 def test_anonymizing_a_table_fails_if_an_identifier_is_not_there(spark):
     table = frame(spark, "`dni ` string, NOMBRE string, edad string", [("x", "x", "30")])
     assert anonymize(table, ["DNI", "Nombre"]).columns == ["edad"]
@@ -158,5 +176,13 @@ def test_any_text_survives_an_export_for_spark_and_for_a_standard_reader(spark,
 def test_a_second_export_of_the_agenda_replaces_the_first(spark, small_dir, data_dir, tmp_path):
     export_appointments_csv(spark, small_dir, str(tmp_path))
     export_appointments_csv(spark, data_dir, str(tmp_path))
-    current = read_csv(spark, Versions(spark, str(tmp_path)).latest(), APPOINTMENTS.schema)
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(8).where("assert_true(id < 7, 'stopped') IS NULL"), str(tmp_path))
+    current = read_csv(spark, f"{tmp_path}/current", APPOINTMENTS.schema)
     assert_same_rows(current.collect(), run_sql(data_dir, EXPORTED_APPOINTMENTS)[1])
+
+
+def test_an_export_does_not_displace_a_folder_of_someone_else(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path))

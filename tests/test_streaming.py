@@ -144,7 +144,8 @@ def test_a_large_export_is_streamed_in_pieces_and_never_read_whole(spark, tmp_pa
         job.start(str(landing)).awaitTermination()
 
     assert rows_of(job.result()) == [(1, "citas", 300, 0), (2, "citas", 1, 0)]
-    assert job.silver.records(APPOINTMENTS).where("piece_no > 0").count() > 0
+    numbers = job.silver.records(APPOINTMENTS).where("file_id = 1").select("record_no")
+    assert rows_of(numbers) == [(number,) for number in range(1, 301)]
 
 
 def test_compacting_a_change_log_keeps_the_newest_row_of_each_key(spark, tmp_path):
