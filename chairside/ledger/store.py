@@ -1,13 +1,14 @@
-"""Loading deliveries into a stored ledger star. Stored rows never change, and any load may be repeated."""
+"""Loading deliveries into a stored ledger star. Stored rows never change, and loads may overlap or repeat."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.layouts import QUOTATIONS
 from chairside.ledger.model import LEDGER, QUARANTINE, MergedTable, screened
+from chairside.operators.aggregates import union_all
 from chairside.operators.joins import unseen_rows
 from chairside.session import run_together
 from chairside.sources.tables import StoredTable
@@ -18,21 +19,13 @@ from chairside.warehouse.model import Tables
 class Load:
     """The deliveries numbered above `after` and up to `until`; either end may be open.
 
-    Quotes have no delivery number, so a load takes all of them or none. Equal loads count as repeats of each
-    other, so leave `until` open only if no more deliveries will come.
+    Quotes have no delivery number, so a load takes all of them or none. Deliveries must arrive whole.
     """
 
     after: int | None = None
     until: int | None = None
     quotes: bool = False
 
-    @property
-    def name(self) -> str:
-        """Identifies the load among a table's versions, so that repeating it adds nothing."""
-        after = "" if self.after is None else f"-after-{self.after}"
-        until = "" if self.until is None else f"-until-{self.until}"
-        return f"deliveries{after}{until}{'-with-quotes' if self.quotes else ''}"
-
     def rows_of(self, deliveries: DataFrame) -> DataFrame:
         """The rows of one delivered table that belong to this load."""
         if self.after is not None:
@@ -41,6 +34,11 @@ class Load:
             deliveries = deliveries.where(F.col("lote") <= self.until)
         return deliveries
 
+    def numbers_in(self, *delivered: DataFrame) -> set[int | None]:
+        """The numbers of this load's deliveries that have arrived so far, of which there are six a year."""
+        numbers = union_all(self.rows_of(table).select("lote") for table in delivered).distinct()
+        return {row.lote for row in numbers.collect()}
+
     def select(self, tables: Tables, names: Iterable[str]) -> Tables:
         """This load's share of each of the named input tables."""
         return {
@@ -49,6 +47,12 @@ class Load:
         }
 
 
+def in_deliveries(numbers: Collection) -> Column:
+    """A filter for the rows whose `lote`, null included, is one of `numbers`."""
+    listed = F.col("lote").isin([number for number in numbers if isinstance(number, int)])
+    return F.when(F.isnull("lote"), None in numbers).otherwise(listed)
+
+
 class LedgerStar:
     """The tables of the incremental model, and their quarantines, under one folder."""
 
@@ -70,7 +74,7 @@ class LedgerStar:
         if spec.quarantines:
             run_together(
                 self.spark,
-                lambda: self._set_aside(spec, candidates, load),
+                lambda: self._set_aside(spec, candidates),
                 lambda: self._insert_if_absent(spec, _accepted(candidates)),
             )
         else:
@@ -79,38 +83,43 @@ class LedgerStar:
     def append_payments(self, payments: DataFrame, load: Load) -> None:
         """Append the dated payments of `load` to the ledger, once, without comparing them with stored keys.
 
-        Payment ids are serial, so loads that do not overlap cannot repeat one. Columns that a payment does
-        not supply take the ledger's defaults.
+        Each append records the deliveries in it, and later ones leave those out; a `merge` records none, so bring a
+        delivery in one way only. Columns that a payment does not supply take the ledger's defaults.
         """
+        new = load.numbers_in(payments) - self.table(LEDGER).deliveries()
         candidates = screened(
             {"legacy_payments": load.rows_of(payments)},
             "legacy_payments",
             F.when(F.isnull("fecha_cobro"), "no date"),
+            lote="lote",
             id_cobro_ref="id_cobro",
             fecha_evento=F.col("fecha_cobro").cast("date"),
             importe_cobrado="total_cobro",
             tipo_registro=F.lit("Cobro"),
         )
+        unseen = _accepted(candidates).where(in_deliveries(new)).drop("lote")
         run_together(
             self.spark,
-            lambda: self._set_aside(LEDGER, candidates, load),
-            lambda: self._append(LEDGER, _accepted(candidates), load.name),
+            lambda: self._set_aside(LEDGER, candidates),
+            lambda: self._append(LEDGER, unseen, new),
         )
 
     def _insert_if_absent(self, spec: MergedTable, candidates: DataFrame) -> None:
         new = unseen_rows(self.table(spec).read(), candidates, spec.key, spec.precedence)
         self._append(spec, new.select(*[name for name in new.columns if name in spec.schema.names]))
 
-    def _append(self, spec: MergedTable, rows: DataFrame, load: str | None = None) -> None:
+    def _append(self, spec: MergedTable, rows: DataFrame, deliveries: Collection = ()) -> None:
         table = self.table(spec)
         if spec.serial:
             # Ids are fixed by the write itself and may have gaps, so tasks need not agree on a count.
             last = table.read().agg(F.coalesce(F.max(spec.serial), F.lit(0))).scalar()
             rows = rows.withColumn(spec.serial, last + 1 + F.monotonically_increasing_id())
-        table.append(rows, load)
+        table.append(rows, deliveries=deliveries)
 
-    def _set_aside(self, spec: MergedTable, candidates: DataFrame, load: Load) -> None:
-        self.quarantine(spec).append(candidates.where(F.isnotnull("reason")).select(*QUARANTINE.names), load.name)
+    def _set_aside(self, spec: MergedTable, candidates: DataFrame) -> None:
+        """A refused record holds its delivery's number, so an equal one in the quarantine came from an earlier load."""
+        quarantine, refused = self.quarantine(spec), candidates.where(F.isnotnull("reason")).select(*QUARANTINE.names)
+        quarantine.append(refused.exceptAll(quarantine.read()) if quarantine.versions.live() else refused)
 
 
 def _accepted(candidates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.layouts import BIGINT, LEGACY_LAYOUTS, QUOTATIONS, TEXT, schema_of
 from chairside.ledger import model
-from chairside.ledger.store import LedgerStar, Load
+from chairside.ledger.store import LedgerStar, Load, in_deliveries
 from chairside.operators.aggregates import labelled, union_all
 from chairside.operators.joins import lookup
 from chairside.quality import audits
@@ -16,26 +16,28 @@ from chairside.session import run_together
 from chairside.sources.tables import StoredTable, read_checked_table, replace_table
 from chairside.warehouse.model import Tables
 
-INPUT_FINDINGS = schema_of(
-    load=TEXT, problem=TEXT, table_name=TEXT, row_id=TEXT, column_name=TEXT, status=TEXT, row_count=BIGINT
-)
+INPUT_FINDINGS = schema_of(problem=TEXT, table_name=TEXT, row_id=TEXT, column_name=TEXT, status=TEXT, row_count=BIGINT)
 
 
 def load_ledger_star(spark: SparkSession, data_dir: str, output: str, *loads: Load) -> DataFrame:
     """Merge `loads`, in order, into the star at `output`; return each table's `row_count` and `orphan_rows`.
 
-    Beside the six tables it keeps `quarantine`, the `input_findings` of every load, and the
+    Beside the six tables it keeps `quarantine`, the `input_findings` of all that has been loaded, and the
     `foreign_key_violations` of the whole star. Orphans stay stored, since a later delivery may bring their
-    parent. Repeating a load, or running it again after a stop, adds nothing twice.
+    parent. Loads that overlap, repeat or run again after a stop end like a single one.
     """
     layouts = (*LEGACY_LAYOUTS, QUOTATIONS)
     checked = run_together(spark, *[partial(read_checked_table, spark, data_dir, layout) for layout in layouts])
     tables = {layout.name: df for layout, df in zip(layouts, checked)}
 
     star = LedgerStar(spark, output)
-    for load in loads:
-        merges = [partial(star.merge, spec, tables, load) for spec in model.STAR]
-        run_together(spark, partial(_report_inputs, input_findings(spark, output), tables, load), *merges)
+
+    def merge_in_order(spec: model.MergedTable) -> None:
+        for load in loads:
+            star.merge(spec, tables, load)
+
+    merges = [partial(merge_in_order, spec) for spec in model.STAR]
+    run_together(spark, partial(_report_inputs, input_findings(spark, output), tables, *loads), *merges)
 
     stored = {spec.name: star.table(spec).read() for spec in model.STAR}
     children = union_all(
@@ -52,20 +54,24 @@ def load_ledger_star(spark: SparkSession, data_dir: str, output: str, *loads: Lo
 
 
 def input_findings(spark: SparkSession, output: str) -> StoredTable:
-    """The missing values, repeated ids and unknown statuses that each load of the star at `output` brought."""
+    """The missing values, repeated ids and unknown statuses in the input rows loaded into the star at `output`."""
     return StoredTable(spark, f"{output}/input_findings", INPUT_FINDINGS)
 
 
-def _report_inputs(findings: StoredTable, tables: Tables, load: Load) -> None:
-    delivered = load.select(tables, tables.keys())
+def _report_inputs(findings: StoredTable, tables: Tables, *loads: Load) -> None:
+    """An id may repeat across deliveries, so all that were ever loaded are audited together."""
+    numbered = {layout.name: tables[layout.name] for layout in LEGACY_LAYOUTS}
+    loaded = findings.deliveries().union(*[load.numbers_in(*numbered.values()) for load in loads])
+    loaded |= {QUOTATIONS.name for load in loads if load.quotes}
+    delivered = {name: table.where(in_deliveries(loaded)) for name, table in numbered.items()}
+    delivered[QUOTATIONS.name] = tables[QUOTATIONS.name].where(F.lit(QUOTATIONS.name in loaded))
     keys = audits.check_primary_keys(delivered, only=["legacy_invoices", "legacy_appointments", "quotations"])
     found = [
         labelled(audits.check_required_values(delivered), problem="missing value"),
         labelled(keys.withColumnRenamed("key_value", "row_id"), problem="blank or repeated id"),
         labelled(audits.check_allowed_statuses(delivered), problem="unknown status"),
     ]
-    rows = union_all(found).fillna({"row_count": 1})
-    findings.append(labelled(rows, load=load.name), load.name)
+    findings.replace(union_all(found).fillna({"row_count": 1}), loaded)
 
 
 def _foreign_key_violations(children: DataFrame, stored: Tables) -> DataFrame:

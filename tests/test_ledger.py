@@ -4,12 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from chairside.layouts import LEGACY_PAYMENTS
 from chairside.ledger import model, monthly
 from chairside.ledger.monthly import MonthlyInvoices
 from chairside.ledger.store import LedgerStar, Load
 from chairside.plans.ledger import input_findings, load_ledger_star
 from chairside.sources.tables import read_published
-from chairside.sources.versions import Versions
 from tests.support import frame, rows_of, run_sql, stopping_before_commit
 
 
@@ -28,7 +28,7 @@ def loaded_at_once(spark, awkward_dir, tmp_path_factory):
     return path
 
 
-def test_split_stopped_and_repeated_loads_end_like_a_single_one(spark, awkward_dir, loaded_at_once, tmp_path):
+def test_split_stopped_and_overlapping_loads_end_like_a_single_one(spark, awkward_dir, loaded_at_once, tmp_path):
     path, first, rest = str(tmp_path), Load(until=2), Load(after=2, quotes=True)
     load_ledger_star(spark, awkward_dir, path, first)
     ledger = LedgerStar(spark, path).table(model.LEDGER)
@@ -36,11 +36,26 @@ def test_split_stopped_and_repeated_loads_end_like_a_single_one(spark, awkward_d
 
     with stopping_before_commit(f"{path}/fact_ledger"), pytest.raises(InterruptedError):
         load_ledger_star(spark, awkward_dir, path, rest)
-    load_ledger_star(spark, awkward_dir, path, rest, first)
+    load_ledger_star(spark, awkward_dir, path, rest, first, Load(after=1, until=7, quotes=True))
 
     assert contents(spark, path) == contents(spark, loaded_at_once)
     assert rows_of(ledger.read())[: len(first_rows)] == first_rows
-    assert len(Versions(spark, f"{path}/input_findings").live()) == 2
+    assert rows_of(input_findings(spark, path).read()) == rows_of(input_findings(spark, loaded_at_once).read())
+
+
+def test_overlapping_and_open_ended_appends_store_each_payment_once(spark, tmp_path):
+    day = datetime(2026, 1, 15)
+    rows = [{"id_cobro": n, "lote": n // 3 + 1, "fecha_cobro": day if n % 3 else None} for n in range(12)]
+    payments, star = frame(spark, LEGACY_PAYMENTS.schema, rows), LedgerStar(spark, str(tmp_path))
+    star.append_payments(payments, Load(until=1))
+    star.append_payments(payments, Load(until=2))
+    star.append_payments(payments.where("lote <= 3"), Load(after=1))
+    with stopping_before_commit(f"{tmp_path}/fact_ledger"), pytest.raises(InterruptedError):
+        star.append_payments(payments, Load(after=1))
+    star.append_payments(payments, Load(after=1))
+
+    assert sorted(row.id_cobro_ref for row in star.table(model.LEDGER).read().collect()) == [1, 2, 4, 5, 7, 8, 10, 11]
+    assert star.quarantine(model.LEDGER).read().count() == 4
 
 
 def test_refused_rows_findings_and_orphans_are_stored(spark, awkward_dir, loaded_at_once):
