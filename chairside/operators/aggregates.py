@@ -39,11 +39,15 @@ def first_per_key(df: DataFrame, key: Sequence[str], precedence: Sequence[str] =
     ranked = [*precedence, *[name for name in df.columns if name not in (*key, *precedence)]]
     if not ranked:
         return df.distinct()
-    fields = [field for name in ranked for field in (F.isnull(name).alias(f"_no_{name}"), name)]
-    winners = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_first"))
+    winners = df.groupBy(*key).agg(smallest_row(ranked).alias("_first"))
     return winners.select(*[name if name in key else f"_first.{name}" for name in df.columns])
 
 
+def smallest_row(columns: Sequence[str]) -> Column:
+    """An aggregate: a struct with the `columns` of the row that is smallest in them, in order and with nulls last."""
+    return F.min(F.struct(*[field for name in columns for field in (F.isnull(name).alias(f"_no_{name}"), name)]))
+
+
 def value_counts(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct `value`, null included, with its `frequency`."""
     return (

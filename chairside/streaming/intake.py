@@ -1,17 +1,18 @@
 """Streams that take data in: each CSV export, and each invoice id, is stored exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chairside.layouts import LEGACY_INVOICES
-from chairside.operators.joins import unseen_rows
+from chairside.operators.aggregates import smallest_row
 from chairside.plans.silver import SilverStore
 from chairside.quality.audits import REQUIRED_COLUMNS
 from chairside.quality.constraints import any_null
 from chairside.session import run_together
 from chairside.sources.csv_pieces import watch_exports, with_pieces
 from chairside.sources.tables import StoredTable
-from chairside.streaming.base import StreamJob
+from chairside.streaming.base import STATE_ON_DISK, StreamJob
 
 # Among sendings of one invoice in a batch, the smallest in these columns, in this order, is the first.
 FIRST_SENDING = ("lote", "fecha_factura", "id_paciente", "importe")
@@ -44,7 +45,7 @@ class ExportLoader(StreamJob):
 class InvoiceIntake(StreamJob):
     """Stores the first valid sending of each invoice, however much later it is sent again.
 
-    The stored table is its own record of the ids seen, so there is no streaming state to grow or expire.
+    The ids seen are keyed state on the executors' disks, so a batch neither scans nor lists what is stored.
     """
 
     @property
@@ -59,17 +60,33 @@ class InvoiceIntake(StreamJob):
 
     def start(self, deliveries: DataFrame) -> StreamingQuery:
         """Consume a stream of invoices in the older layout, in which deliveries come whole and in order."""
-        return self._run(LEGACY_INVOICES.check(deliveries), "append", self._take_in)
+        rows = LEGACY_INVOICES.check(deliveries)
+        ranked = [*FIRST_SENDING, *[name for name in rows.columns if name not in FIRST_SENDING]]
+        # In a stream this is the time of the batch, which a replay keeps. An id is new if one batch alone has held it.
+        sendings = rows.where(~_incomplete()).withColumn("batch", F.current_timestamp())
+        firsts = sendings.groupBy("id_factura").agg(
+            smallest_row(ranked).alias("first"), (F.min("batch") == F.max("batch")).alias("is_new")
+        )
+        new = firsts.where("is_new").select(*[f"first.{name}" for name in rows.columns])
+        return self._run(new.unionByName(rows.where(_incomplete())), "update", self._take_in, STATE_ON_DISK)
 
     def result(self) -> DataFrame:
         """Each accepted invoice's id, date, patient, amount and delivery."""
         return self.invoices.read().select("id_factura", "fecha_factura", "id_paciente", "importe", "lote")
 
     def _take_in(self, rows: DataFrame, batch_id: int) -> None:
-        incomplete, load = any_null(REQUIRED_COLUMNS[LEGACY_INVOICES.name]), f"batch-{batch_id}"
-        new = unseen_rows(self.invoices.read(), rows.where(~incomplete), ["id_factura"], FIRST_SENDING)
-        run_together(
-            self.spark,
-            lambda: self.quarantine.append(rows.where(incomplete), load),
-            lambda: self.invoices.append(new, load),
-        )
+        rows.persist()
+        try:
+            # A replayed batch may have nothing left to write, but must still bring the state up to date.
+            rows.count()
+            run_together(
+                self.spark,
+                lambda: self.quarantine.append_batch(rows.where(_incomplete()), batch_id),
+                lambda: self.invoices.append_batch(rows.where(~_incomplete()), batch_id),
+            )
+        finally:
+            rows.unpersist()
+
+
+def _incomplete() -> Column:
+    return any_null(REQUIRED_COLUMNS[LEGACY_INVOICES.name])
