@@ -34,9 +34,8 @@ def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appoin
 def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
     """Sales, revenue and exact patient counts by month, professional and treatment, with every subtotal.
 
-    `level` tells a totalled attribute from a missing one. A plain `cube` with a distinct count would shuffle
-    each patient's rows once per level. Here they are brought together once, already totalled per cell, and
-    are expanded and de-duplicated where they lie.
+    `level` tells a totalled attribute from a missing one. Invoices are totalled per patient and cell before they are
+    expanded to the levels, and are shuffled by patient and cell together, so the walk-in record stays spread out.
     """
     described = invoices.select(
         "id_paciente",
@@ -46,7 +45,7 @@ def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
         "importe",
     )
     named = lookup(described, staff_names(professionals).toDF("staff_key", "professional"), ["staff_key"])
-    cells = totals(named, "importe", "id_paciente", *CUBE_LEVELS).repartition("id_paciente")
+    cells = totals(named, "importe", "id_paciente", *CUBE_LEVELS)
 
     levels = cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_LEVELS))))))
     kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_LEVELS.items()]

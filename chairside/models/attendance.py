@@ -24,15 +24,16 @@ def lost_appointment_risk(appointments: DataFrame, patients: DataFrame, score_fr
     The features are the kind of visit, hour, weekday, age band, and the share of appointments that the
     patient lost on earlier days. No outcome of the appointment's own day or later is used.
     """
-    decided = _with_history(_count_decided(appointments))
-    counted = materialize(decided.join(patient_ages(patients), "patient_id", "left"))
+    decided = _count_decided(appointments)
+    known = _histories(decided).join(patient_ages(patients), "patient_id", "left")
+    counted = materialize(decided.join(known, ["patient_id", "visit_date"], "left"))
     features = {
         "kind": F.coalesce("tipo_de_cita", F.lit("not recorded")),
         "hour": F.floor(parse_minute("hora_inicio") / 60).cast("string"),
         "weekday": F.weekday("visit_date").cast("string"),
         "age_band": age_band("age", AGE_EDGES),
         # Steps of a quarter keep the number of distinct feature rows small.
-        "history": F.rint(F.col("history") * 4) / 4,
+        "history": F.rint(F.coalesce("history", F.lit(0.0)) * 4) / 4,
     }
     rows = counted.withColumns(features)
     is_past = F.col("visit_date") < score_from
@@ -42,10 +43,7 @@ def lost_appointment_risk(appointments: DataFrame, patients: DataFrame, score_fr
 
 
 def _count_decided(appointments: DataFrame) -> DataFrame:
-    """The dated appointments that were attended or `lost`, with the number of `copies` of each.
-
-    That leaves even the walk-in record only as many rows as the agenda has days, start times and kinds.
-    """
+    """The dated appointments that were attended or `lost`, with the number of `copies` of each."""
     described = select_once(
         appointments,
         "paciente",
@@ -59,12 +57,13 @@ def _count_decided(appointments: DataFrame) -> DataFrame:
     return slots.groupBy(*slots.columns).agg(patient_key("paciente").alias("patient_id"), F.count("*").alias("copies"))
 
 
-def _with_history(counted: DataFrame) -> DataFrame:
-    """Add `history`: the log of the share that the patient lost on earlier days, over the prior's share."""
-    earlier_days = (
-        Window.partitionBy("patient_id").orderBy(F.unix_date("visit_date")).rangeBetween(Window.unboundedPreceding, -1)
-    )
-    lost = F.sum(F.col("copies") * F.col("lost").cast("int")).over(earlier_days)
-    share = (lost + PRIOR_LOST) / (F.sum("copies").over(earlier_days) + PRIOR_BOOKED)
-    history = F.when(F.isnotnull("patient_id"), F.log(share * (PRIOR_BOOKED / PRIOR_LOST)))
-    return counted.withColumn("history", F.coalesce(history, F.lit(0.0)))
+def _histories(counted: DataFrame) -> DataFrame:
+    """Per patient and day, the log of the share that the patient lost on earlier days, over the prior's share.
+
+    The window sees one row per day, so the calendar bounds it even for the walk-in record.
+    """
+    days = counted.where(F.isnotnull("patient_id")).groupBy("patient_id", "visit_date")
+    days = days.agg(F.sum("copies").alias("booked"), F.sum(F.col("copies") * F.col("lost").cast("int")).alias("lost"))
+    earlier_days = Window.partitionBy("patient_id").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, -1)
+    share = (F.sum("lost").over(earlier_days) + PRIOR_LOST) / (F.sum("booked").over(earlier_days) + PRIOR_BOOKED)
+    return days.select("patient_id", "visit_date", F.log(share * (PRIOR_BOOKED / PRIOR_LOST)).alias("history"))

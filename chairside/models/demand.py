@@ -14,7 +14,6 @@ from chairside.operators.reuse import materialize
 
 LEVEL_DAYS = 8 * 7
 SEASON_DAYS = 52 * 7
-HISTORY_DAYS = 4 * SEASON_DAYS
 
 # A larger change of demand is an opening or a closure, and says nothing about the next year.
 MAX_SEASONAL_SWING = 0.6
@@ -24,15 +23,16 @@ def forecast_daily_appointments(appointments: DataFrame, first_day: date, days:
     """For each `visit_date` from `first_day`, the `actual` gold appointments and a `forecast` of them.
 
     The forecast is that weekday's mean over the last eight weeks, moved by the swing that demand took at the
-    same time last year, as far as such swings have repeated before. Only earlier days inform it.
+    same time last year, as far as such swings have repeated before. All earlier days inform it, and no others.
     """
     day = F.datediff("fecha_cita", F.lit(first_day))
-    counted = appointments.groupBy(day.alias("id")).agg(F.count("*").alias("demand"))
-    every_day = appointments.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1)
+    counted = materialize(appointments.groupBy(day.alias("id")).agg(F.count("*").alias("demand")))
+    first = F.least(F.min("id"), F.lit(-LEVEL_DAYS))
+    every_day = counted.agg(F.sequence(first, F.lit(days - 1)).alias("ids")).select(F.explode("ids").alias("id"))
     daily = materialize(union_all([counted, every_day]).groupBy("id").agg(count_sum("demand")).toDF("day", "demand"))
     daily = daily.withColumn("weekday", F.pmod("day", F.lit(7)))
 
-    past = daily.where(F.col("day").between(-HISTORY_DAYS, -1))
+    past = daily.where(F.col("day") < 0)
     levels = past.where(F.col("day") >= -LEVEL_DAYS).groupBy("weekday").agg(F.avg("demand").alias("level"))
     return (
         daily.where(F.col("day").between(0, days - 1))

@@ -13,7 +13,8 @@ from chairside.operators.reuse import materialize
 from chairside.session import run_together
 from chairside.warehouse.dimensions import known_ages
 
-# Patients closer than this many standard deviations in every feature train as one weighted point.
+# Patients closer than this many spreads in every feature train as one weighted point. The spread is the standard
+# deviation, or the range of the middle 80% if that is less, so an extreme patient cannot squeeze the others together.
 CELL_WIDTH = 1 / 16
 
 # k-means finds local optima, so it starts from each of these seeds and keeps the tightest result.
@@ -51,23 +52,22 @@ def _standardise(customers: DataFrame) -> DataFrame:
 
 def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """Cluster centres in ascending order, so that segment numbers do not depend on the winning seed."""
-    cells = _weighted_cells(points, CELL_WIDTH)
-    occupied = cells.count()
-    if occupied == 0:
+    deciles = points.agg(*[F.percentile_approx(name, [0.1, 0.9]) for name in _FEATURES]).first()
+    if not deciles[0]:
         return [[0.0] * len(_FEATURES)]
-    if occupied < 10 * segments:
-        # An extreme patient can squeeze all the others into a few cells; they then train unmerged.
-        cells = _weighted_cells(points, width=1e-12)
+    spreads = [min(high - low, 1.0) or 1.0 for low, high in deciles]
+    cells = _weighted_cells(points, spreads)
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=2e-3).fit(cells)
+        model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=2e-3 * min(spreads)).fit(cells)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     return min(run_together(points.sparkSession, *[partial(fit, seed) for seed in SEEDS]))[1]
 
 
-def _weighted_cells(points: DataFrame, width: float) -> DataFrame:
-    cells = points.groupBy(*[F.rint(F.col(name) / width) for name in _FEATURES]).agg(
+def _weighted_cells(points: DataFrame, spreads: list[float]) -> DataFrame:
+    cell = [F.rint(F.col(name) / (CELL_WIDTH * spread)) for name, spread in zip(_FEATURES, spreads)]
+    cells = points.groupBy(*cell).agg(
         array_to_vector(F.array(*[F.avg(name) for name in _FEATURES])).alias("features"),
         F.count("*").alias("weight"),
     )

@@ -16,6 +16,7 @@ from chairside.models import sql as expected
 from chairside.models.classifier import fit_logistic_model
 from chairside.models.demand import forecast_daily_appointments
 from chairside.models.robust_line import fit_robust_line
+from chairside.models.segments import patient_segments
 from chairside.sources.tables import read_published
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -93,9 +94,19 @@ def test_segments_cover_the_patients_with_an_age_and_revenue(spark, data_dir):
 
 @pytest.mark.parametrize("folder", ["small_dir", "sample_dir"])
 def test_segments_are_tight_and_stable(spark, request, folder):
-    rows = queries.patient_segments(spark, request.getfixturevalue(folder)).collect()
+    assert_tight_and_stable(queries.patient_segments(spark, request.getfixturevalue(folder)).collect())
+
+
+def test_one_extreme_patient_does_not_squeeze_the_others_together(spark):
+    ages = [(f"{number:05d}", age) for number, age in enumerate([*range(120), 2_000_000_000])]
+    invoices = frame(spark, "id_paciente long, importe decimal(18,2)", [(number, 50) for number in range(121)])
+    assert_tight_and_stable(patient_segments(invoices, frame(spark, "id_paciente string, edad int", ages)).collect())
+
+
+def assert_tight_and_stable(rows):
     features = np.array([(row.age, np.log(row.sales), np.log(float(row.revenue))) for row in rows])
-    points, segments = (features - features.mean(axis=0)) / features.std(axis=0), np.array([row[4] for row in rows])
+    spread = np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
+    points, segments = (features - features.mean(axis=0)) / spread, np.array([row[4] for row in rows])
     centres = np.array([points[segments == index].mean(axis=0) for index in range(4)])
 
     assert set(segments) == {0, 1, 2, 3}
@@ -201,3 +212,14 @@ def test_the_forecast_learns_a_yearly_dip_from_earlier_days_only(spark):
     )
     assert_same_rows(with_future, alone)
     assert [row.forecast for row in alone] == pytest.approx([5] * 28, abs=0.5)
+
+
+def test_days_more_than_four_years_back_inform_the_forecast(spark):
+    start = date(2027, 8, 1)
+    days = [start + timedelta(offset) for offset in range(-3000, 0)]
+
+    def first_forecast(dip_years):
+        rows = [(day,) for day in days for _ in range(1 if day.month == 8 and day.year in dip_years else 2)]
+        return forecast_daily_appointments(frame(spark, "fecha_cita date", rows), start).first().forecast
+
+    assert first_forecast({2020, 2021, 2022, 2026}) < first_forecast({2026}) - 0.3

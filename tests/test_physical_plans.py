@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chairside.kpis import queries as kpis
+from chairside.models import attendance
 from chairside.practice import queries as practice
 from chairside.session import session_settings
 from chairside.warehouse import queries as warehouse
@@ -59,3 +60,14 @@ def test_the_patient_join_reuses_the_shuffles_of_its_two_aggregations(plan_of):
 def test_a_top_five_does_not_sort_all_patients(plan_of):
     plan = plan_of(kpis.top_patients_by_spend)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_no_cell_of_the_cube_is_shuffled_by_its_patient_alone(plan_of):
+    assert not re.search(r"hashpartitioning\(id_paciente#\w+, \d+\)", plan_of(kpis.dashboard_revenue_cube))
+
+
+def test_the_history_window_of_a_patient_holds_days_and_not_slots(spark, small_dir):
+    slots = attendance._count_decided(warehouse.clean_appointments(spark, small_dir))
+    plan = final_plan(attendance._histories(slots))
+    shuffled_by_patient = re.search(r"hashpartitioning\(patient_id#\w+, \d+\).*\n(.*)", plan)[1]
+    assert re.search(r"HashAggregate\(keys=\[patient_id#\w+, visit_date#\w+\]", shuffled_by_patient)
