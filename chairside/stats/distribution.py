@@ -13,6 +13,7 @@ from chairside.layouts import MONEY
 from chairside.operators.aggregates import union_all, value_counts
 from chairside.operators.quantiles import exact_quantiles
 from chairside.operators.reuse import materialize
+from chairside.session import shuffle_partitions
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -33,9 +34,16 @@ class Distribution:
     counts, which stay distributed.
     """
 
-    def __init__(self, df: DataFrame, column: str) -> None:
+    def __init__(self, df: DataFrame, column: str, counted: bool = False) -> None:
         self.column = column
-        self.counts = materialize(value_counts(df.where(F.isnotnull(column)), column))
+        self.counts = df if counted else materialize(value_counts(df.where(F.isnotnull(column)), column))
+
+    @classmethod
+    def of_each(cls, df: DataFrame, *columns: str) -> list["Distribution"]:
+        """The distributions of several columns of one type, from a single scan."""
+        values = df.unpivot([], list(columns), "name", "amount").where(F.isnotnull("amount"))
+        counts = materialize(value_counts(values, "amount", by=["name"]))
+        return [cls(counts.where(F.col("name") == name).drop("name"), name, counted=True) for name in columns]
 
     def describe(self) -> DataFrame:
         """One row: count, mean, sample spread, range, interpolated quartiles, and mean and median in cents."""
@@ -162,8 +170,10 @@ class _Grid:
         first = F.greatest(F.ceil((offset - reach) / step), F.lit(0))
         last = F.least(F.floor((offset + reach) / step), F.lit(self.points - 1))
         distance = (point * step - offset) / self.bandwidth
+        # The values are few bytes but much work, so they are spread over all tasks.
         kernels = (
-            values.withColumn("id", F.explode(F.when(first <= last, F.sequence(first, last))))
+            values.repartition(shuffle_partitions(values.sparkSession), "offset")
+            .withColumn("id", F.explode(F.when(first <= last, F.sequence(first, last))))
             .select("id", (F.col("frequency") * F.exp(distance * distance / -2)).alias("kernel"))
         )
         every_point = values.sparkSession.range(self.points, numPartitions=1)

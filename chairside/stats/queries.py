@@ -25,9 +25,8 @@ def profile_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics, with exact quartiles, of invoice amounts without and with VAT."""
-    amounts = _amounts(spark, data_dir)
-    jobs = [lambda name=name: Distribution(amounts, name).describe() for name in ("ingreso", "importe_iva")]
-    return union_all(run_together(spark, *jobs))
+    distributions = Distribution.of_each(_amounts(spark, data_dir), "ingreso", "importe_iva")
+    return union_all(run_together(spark, *[each.describe for each in distributions]))
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
