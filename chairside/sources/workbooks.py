@@ -2,8 +2,10 @@
 
 import csv
 import io
+import re
 import sys
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chairside.operators.reuse import materialize
-from chairside.session import run_together, shuffle_partitions
-from chairside.sources import xlsx
+from chairside.session import run_together, scratch_folder, shuffle_partitions
+from chairside.sources import filesystem, xlsx
 from chairside.sources.landing import file_number, read_landed_files, unescape_path
 from chairside.sources.versions import Versions
 
@@ -32,15 +34,15 @@ _SHEET_ROWS = pa.schema(
         "cells": pa.list_(pa.string()),
     }
 )
-_CELLS = pa.schema(
+_CONVERTED_ROWS = pa.schema(
     {
         "file_id": pa.int64(),
+        "file_name": pa.string(),
         "sheet_no": pa.int32(),
-        "row_no": pa.int32(),
-        "column_no": pa.int32(),
         "table_name": pa.string(),
-        "column_name": pa.string(),
-        "value": pa.string(),
+        "row_no": pa.int32(),
+        "header": pa.list_(pa.string()),
+        "cells": pa.list_(pa.string()),
     }
 )
 
@@ -57,11 +59,16 @@ def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
 def convert_workbooks(spark: SparkSession, landing: str, output: str, expected: Sequence[str] = ()) -> str:
     """Publish each sheet of each .xlsx file in `landing` as one CSV file, and return the published folder.
 
-    A sheet is `sheets/table_name=<name>/sheet=<workbook file>.<position>/part-*.txt`, so equal names never collide.
-    `problems` lists the workbooks that are damaged, and those named in `expected` that did not arrive.
+    A sheet is `sheets/table_name=<name>/sheet=<workbook file>.<position>/<name>.csv`, so equal names never collide.
+    `problems` lists the workbooks that are damaged or empty, and those named in `expected` that did not arrive.
     """
-    rows = materialize(read_sheet_rows(read_landed_files(spark, landing, "*.xlsx")))
-    awaited = spark.range(1).select(F.explode(F.lit(list(expected)).cast("array<string>")).alias("file_name"))
+    visible = read_landed_files(spark, landing, "*.xlsx")
+    # The listing, unlike the scan, includes files of no bytes.
+    listed = [unquote(path) for path in visible.inputFiles()]
+    folders = {landing, *[path.rpartition("/")[0] for path in listed]}
+    rows = materialize(read_sheet_rows(_with_hidden_workbooks(visible, folders)))
+    names = sorted({*expected, *[path.rpartition("/")[2] for path in listed]})
+    awaited = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
     missing = awaited.join(rows.select("file_name").distinct(), "file_name", "left_anti")
     problems = rows.where(F.isnotnull("problem")).select("file_name", "problem")
     problems = problems.unionByName(missing.withColumn("problem", F.lit("missing or empty")))
@@ -75,16 +82,40 @@ def convert_workbooks(spark: SparkSession, landing: str, output: str, expected:
     return folder
 
 
-def read_converted_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty cell below a header in the CSV files that `convert_workbooks` put in `folder`."""
+def read_converted_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row, the header being row 1, of the CSV files that `convert_workbooks` put in `folder`."""
     table_name, workbook, sheet_no = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
-    files = spark.read.load(f"{folder}/sheets", "binaryFile", recursiveFileLookup=True).select(
+    files = spark.read.load(filesystem.literal(f"{folder}/sheets"), "binaryFile", recursiveFileLookup=True).select(
         file_number(workbook).alias("file_id"),
+        unescape_path(workbook).alias("file_name"),
         sheet_no.cast("int").alias("sheet_no"),
         unescape_path(table_name).alias("table_name"),
         "content",
     )
-    return files.mapInArrow(_decode_sheets, from_arrow_schema(_CELLS))
+    return files.mapInArrow(_decode_sheets, from_arrow_schema(_CONVERTED_ROWS))
+
+
+def read_converted_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty cell below a header in the CSV files that `convert_workbooks` put in `folder`."""
+    rows = read_converted_rows(spark, folder).where(F.col("row_no") > 1)
+    cells = rows.select("*", F.posexplode("cells").alias("place", "value")).where(F.col("value") != "")
+    column = {"column_no": F.col("place") + 1, "column_name": F.nullif(F.get("header", "place"), F.lit(""))}
+    return cells.withColumns(column).select(
+        "file_id", "sheet_no", "row_no", "column_no", "table_name", "column_name", "value"
+    )
+
+
+def _with_hidden_workbooks(workbooks: DataFrame, folders: set[str]) -> DataFrame:
+    """Spark reads no file whose name starts with `_` or `.`, so such workbooks are read from copies."""
+    spark = workbooks.sparkSession
+    hidden = {path for each in folders for path in filesystem.glob(spark, f"{filesystem.literal(each)}/[_.]*.xlsx")}
+    if not hidden:
+        return workbooks
+    copies = scratch_folder(spark, "workbooks")
+    for number, path in enumerate(hidden):
+        filesystem.copy(spark, path, f"{copies}/{number}/x{path.rpartition('/')[2]}")
+    copied = read_landed_files(spark, copies, "*.xlsx")
+    return workbooks.unionByName(copied.withColumn("file_name", F.substr("file_name", F.lit(2))))
 
 
 def _write_sheets(rows: DataFrame, folder: str) -> None:
@@ -101,6 +132,9 @@ def _write_sheets(rows: DataFrame, folder: str) -> None:
     spread = lines.repartition(shuffle_partitions(rows.sparkSession), "sheet")
     ordered = spread.sortWithinPartitions("table_name", "sheet", "row_no").drop("row_no")
     ordered.write.partitionBy("table_name", "sheet").option("maxRecordsPerFile", 0).text(folder)
+    for path in filesystem.glob(rows.sparkSession, f"{filesystem.literal(folder)}/*/*/part-*"):
+        name = re.search(_SHEET_PATH, path)[1].lstrip("_.") or "sheet"
+        filesystem.rename(rows.sparkSession, path, f"{path.rpartition('/')[0]}/{name}.csv")
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +154,6 @@ def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _decode_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
         for file in files.to_pylist():
-            header, *rows = csv.reader(io.StringIO(file.pop("content").decode(), newline=""))
-            cells = [
-                file | {"row_no": row_no, "column_no": column_no, "column_name": name or None, "value": value}
-                for row_no, row in enumerate(rows, 2)
-                for column_no, (name, value) in enumerate(zip(header, row), 1)
-                if value
-            ]
-            yield pa.RecordBatch.from_pylist(cells, _CELLS)
+            lines = list(csv.reader(io.StringIO(file.pop("content").decode(), newline="")))
+            rows = [file | {"row_no": no, "header": lines[0], "cells": cells} for no, cells in enumerate(lines, 1)]
+            yield pa.RecordBatch.from_pylist(rows, _CONVERTED_ROWS)

@@ -67,7 +67,7 @@ class Workbook:
         if kind == "inlineStr":
             return "".join(_text_of(item) for item in cell.iterfind("{*}is"))
         if not value or kind not in ("s", "b", "n"):
-            return value
+            return value and _unescape(value)
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":
@@ -88,7 +88,15 @@ class Workbook:
 
 def _text_of(item: Element) -> str:
     """Plain or rich text, without its phonetic hints."""
-    return "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+    return "".join(_unescape(piece.text or "") for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
+
+
+def _unescape(text: str) -> str:
+    """The format writes a UTF-16 unit that XML cannot hold, such as a carriage return, as `_x000D_`."""
+    if "_x" not in text:
+        return text
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _date_styles(styles: Element) -> set[int]:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from chairside.plans.sheets import listing, load_workbooks
 from chairside.sources.workbooks import convert_workbooks, read_converted_cells
 from chairside.sources.xlsx import Workbook
 from tests.support import rows_of
@@ -50,6 +51,7 @@ def text(address: str, value: str) -> str:
         ('t="s"><v>0</v>', " 007 "),
         ('t="s"><v>1</v>', "en negrita"),
         ('t="str"><f>A2</f><v>01</v>', "01"),
+        ('t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is>', "a\rb_x0041_"),
         ('t="b"><v>1</v>', "True"),
         ("><v>3150.0</v>", "3150"),
         ("><v>80.499999999999997</v>", "80.5"),
@@ -72,7 +74,8 @@ def test_sheets_become_separate_csv_files_and_damage_is_reported(spark, tmp_path
     note = ' dijo "sí",\nluego\\ '
     rows = f'<row r="1">{text("A1", "id")}{text("C1", " nota ")}</row><row r="3">{text("C3", note)}</row>'
     good = workbook({"vacía": "", " citas  de hoy ": rows})
-    files = {"libro_1": good, "libro_2": good, "libro_3": good[:200], "libro_4": workbook({"a": rows, "b": "<row"})}
+    files = {"libro_1": good, "_libro_2": good, "libro_3": good[:200], "libro_4": workbook({"a": rows, "b": "<row"})}
+    files["libro_5"] = b""
     (tmp_path / "landing").mkdir()
     for name, content in files.items():
         (tmp_path / "landing" / f"{name}.xlsx").write_bytes(content)
@@ -81,10 +84,36 @@ def test_sheets_become_separate_csv_files_and_damage_is_reported(spark, tmp_path
 
     cells = [(file_id, 2, 3, 3, "citas__de_hoy", " nota ", note) for file_id in (1, 2)]
     assert rows_of(read_converted_cells(spark, folder)) == cells
-    written = [file.read_text("utf-8") for file in Path(folder, "sheets/table_name=citas__de_hoy").glob("*/part-*")]
+    written = [file.read_text("utf-8") for file in Path(folder).rglob("citas__de_hoy.csv")]
     assert written == ['"id",""," nota "\n"","",""\n"",""," dijo ""sí"",\nluego\\ "\n'] * 2
     assert rows_of(spark.read.parquet(f"{folder}/problems")) == [
         ("libro_3.xlsx", "damaged (BadZipFile)"),
         ("libro_4.xlsx", "damaged (ParseError)"),
+        ("libro_5.xlsx", "missing or empty"),
         ("libro_9.xlsx", "missing or empty"),
     ]
+
+
+def test_a_workbook_reaches_typed_silver_tables(spark, tmp_path):
+    def sheet(*rows):
+        return "".join(f"<row>{''.join(map(text, 'ABCDEF', row.split('|')))}</row>" for row in rows)
+
+    invoices = sheet(
+        " ID_Factura |importe|a;b|fecha_factura|id_paciente",
+        "F1|10.005|x|2026-01-02 03:04:05|007",
+        "||||",
+        "F2|diez||2026-01-02 03:04:05|007",
+        "F3| ||2026-02-30 00:00:00|007",
+        "||only an unknown column||",
+    )
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/libro_7.xlsx").write_bytes(workbook({" facturas  silver": invoices, "notas": sheet("a")}))
+    tables = load_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    assert rows_of(listing(tables)) == [(7, "facturas_silver", "F1|2026-01-02 03:04:05|007|||||||||10.01|")]
+    assert rows_of(tables["quarantine"].select("row_no", "reason")) == [
+        (4, "importe is unreadable"),
+        (5, "fecha_factura is unreadable"),
+        (6, "id_factura is missing"),
+    ]
+    assert rows_of(tables["problems"]) == [("libro_7.xlsx", "sheet notas is not loaded")]
