@@ -15,13 +15,13 @@ from chairside.functions.numbers import MoneyFormat
 from chairside.kpis.totals import StarTotals
 from chairside.layouts import LayoutError
 from chairside.ledger.store import Load
-from chairside.plans import anonymize, ledger, reporting, warehouse
+from chairside.plans import anonymize, ledger, reporting, sheets, warehouse
 from chairside.plans.silver import SilverStore
 from chairside.quality.constraints import ConstraintViolation
 from chairside.session import build_session
 from chairside.sources.csv_tables import export_csv
 from chairside.sources.database import Database, TableUnavailable
-from chairside.sources.tables import replace_table
+from chairside.sources.tables import read_folder, replace_table
 from chairside.sources.workbooks import convert_workbooks
 from chairside.streaming.intake import ExportLoader
 
@@ -44,7 +44,12 @@ def named_queries(packages: Sequence[str] = QUERY_PACKAGES) -> dict[str, Callabl
 
 def _convert_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn every sheet of every workbook into CSV, and show the workbooks that are damaged or missing."""
-    return spark.read.parquet(f"{convert_workbooks(spark, args.landing, args.output, args.expect)}/problems")
+    return read_folder(spark, f"{convert_workbooks(spark, args.landing, args.output, args.expect)}/problems")
+
+
+def _load_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace four typed silver tables with the sheets of the workbooks in a folder, and show what was not loaded."""
+    return sheets.load_workbooks(spark, args.landing, args.output)["problems"]
 
 
 def _anonymize(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,6 +83,12 @@ def _build_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.control_totals(build(spark, args.input, args.output, MoneyFormat(args.quote_format)))
 
 
+def _publish_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a stored warehouse and its KPI views lasting objects of a database in the session's catalog."""
+    warehouse.publish_warehouse_catalog(spark, args.warehouse, args.database)
+    return spark.sql(f"SHOW TABLES IN `{args.database}`")
+
+
 def _load_ledger(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a range of deliveries into the ledger star."""
     return ledger.load_ledger_star(spark, args.input, args.output, Load(args.after, args.until, args.quotes))
@@ -131,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add("convert-workbooks", _convert_workbooks, "landing", "output")
     options.add_argument("--expect", nargs="*", default=(), metavar="FILE", help="workbooks that should be there")
 
+    add("load-workbooks", _load_workbooks, "landing", "output")
     add("anonymize", _anonymize, "landing", "output")
     add("load-exports", _load_exports, "landing", "output")
 
@@ -148,9 +160,10 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("load-ledger", _load_ledger, "input", "output")
     options.add_argument("--after", type=int, help="take the deliveries above this number")
-    options.add_argument("--until", type=int, required=True, help="take the deliveries up to this number")
+    options.add_argument("--until", type=int, help="take the deliveries up to this number")
     options.add_argument("--quotes", action="store_true", help="take the quotes too")
 
+    add("publish-catalog", _publish_catalog, "warehouse", "database")
     add("report", _report, "warehouse", "output")
     add("sql", _sql, "warehouse", "statement")
 
@@ -175,7 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.command(build_session(), args).show(args.show, truncate=60)
-    except (AnalysisException, ConstraintViolation, FileNotFoundError, LayoutError, TableUnavailable) as error:
+    except (AnalysisException, ConstraintViolation, OSError, LayoutError, TableUnavailable) as error:
         print(f"chairside: {error}", file=sys.stderr)
         return 1
     return 0

@@ -14,10 +14,11 @@ from chairside.functions.numbers import MoneyFormat, money_sum
 from chairside.kpis.months import year_and_month
 from chairside.layouts import INT, MONEY, SILVER_LAYOUTS, schema_of
 from chairside.operators.aggregates import labelled, union_all
+from chairside.plans import catalog
 from chairside.plans.silver import SilverStore
 from chairside.quality import audits, constraints
 from chairside.session import run_together
-from chairside.sources.tables import read_checked_table, read_folders, store
+from chairside.sources.tables import read_checked_table, read_folder, read_folders, store
 from chairside.sources.versions import Versions
 from chairside.warehouse.model import DIMENSIONS, FACTS, GOLD_TABLES, LAYERS, PARENTS, PRIMARY_KEYS, Tables, definitions
 
@@ -49,10 +50,15 @@ def build_warehouse_from_exports(spark: SparkSession, landing: str, output: str,
 def open_warehouse(spark: SparkSession, path: str) -> Tables:
     """The tables of the last published refresh. The facts also have their partition columns `anio` and `mes`."""
     folder = Versions(spark, path).latest()
-    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in (*GOLD_TABLES, *DIMENSIONS)}
+    tables = {name: read_folder(spark, f"{folder}/{name}") for name in (*GOLD_TABLES, *DIMENSIONS)}
     return tables | {name: _read_fact(spark, folder, name) for name in FACTS}
 
 
+def publish_warehouse_catalog(spark: SparkSession, path: str, database: str) -> None:
+    """Make the warehouse at `path` and its KPI views lasting objects of `database`; refreshes keep them current."""
+    catalog.publish_catalog(spark, path, open_warehouse(spark, path), database)
+
+
 def key_violations(tables: Tables) -> DataFrame:
     """The values that break one of the star's five primary and eight foreign keys."""
     findings = []
@@ -97,6 +103,9 @@ def _refresh(spark: SparkSession, silver: Tables, output: str, quote_format: Mon
             store(audits.check_types_and_lengths(silver, quote_format), f"{folder}/{UNREADABLE_VALUES}")
 
         run_together(spark, build_star, report_unreadable_values)
+    for database in catalog.databases_of(spark, output):
+        if spark.catalog.databaseExists(database):
+            catalog.publish_catalog(spark, output, built, database)
     return built
 
 
