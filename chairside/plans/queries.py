@@ -6,7 +6,7 @@ from chairside.functions.numbers import MoneyFormat
 from chairside.kpis.totals import SilverTotals
 from chairside.ledger.queries import FIRST_YEAR, LATER_YEARS
 from chairside.operators.reuse import materialize
-from chairside.plans import ledger, reporting, warehouse
+from chairside.plans import history, ledger, reporting, warehouse
 from chairside.session import scratch_folder
 from chairside.warehouse.model import LiveTables
 
@@ -34,3 +34,9 @@ def run_analysis_report(spark: SparkSession, data_dir: str, output: str | None =
 def build_ledger_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the ledger star with the first year and then the rest; return its tables' rows and orphans."""
     return ledger.load_ledger_star(spark, data_dir, output or scratch_folder(spark, "ledger"), FIRST_YEAR, LATER_YEARS)
+
+
+def consolidate_branch_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one history of both layouts' documents, and report the whole chain by month and treatment from it."""
+    stored = history.consolidate(spark, data_dir, output or scratch_folder(spark, "history"))
+    return history.activity_by_month_and_treatment(stored["history"])

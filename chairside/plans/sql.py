@@ -95,3 +95,35 @@ UNION ALL SELECT 'dim_tratamiento', count(*), 0 FROM dim_tratamiento
 UNION ALL SELECT 'dim_profesional', count(*), 0 FROM dim_profesional
 UNION ALL SELECT 'dim_tiempo', count(*), 0 FROM dim_tiempo
 """
+
+_LEGACY_NAME = "string_split(nombre_tratamiento, ' - ')[1]"
+
+BRANCH_ACTIVITY = f"""
+WITH history (day, patient, name, booked, invoiced, paid) AS (
+    SELECT fecha_cita, paciente, {sql.treatment_name("tratamiento")}, 1, NULL, NULL
+    FROM ({warehouse.CLEAN_APPOINTMENTS})
+    UNION ALL
+    SELECT fecha_factura, id_paciente::VARCHAR, {sql.treatment_name("tratamiento")}, NULL, importe, NULL
+    FROM ({warehouse.CLEAN_INVOICES})
+    UNION ALL
+    SELECT fecha_cobro, id_paciente::VARCHAR, {sql.treatment_name("tratamiento")}, NULL, NULL, total_cobro
+    FROM ({warehouse.CLEAN_PAYMENTS}) WHERE total_cobro > 0
+    UNION ALL
+    SELECT fecha_cita, id_paciente, {_LEGACY_NAME}, 1, NULL, NULL
+    FROM ({ledger.MERGED_APPOINTMENTS}) LEFT JOIN ({ledger.MERGED_TREATMENTS}) USING (id_tratamiento)
+    UNION ALL
+    SELECT fecha_factura::DATE, id_paciente, {_LEGACY_NAME}, NULL, importe, NULL
+    FROM legacy_invoices WHERE id_factura IS NOT NULL AND fecha_factura IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id_factura ORDER BY lote DESC, fecha_factura DESC, importe DESC, id_paciente, nombre_tratamiento
+    ) = 1
+    UNION ALL
+    SELECT fecha_cobro::DATE, id_paciente::VARCHAR, {_LEGACY_NAME}, NULL, NULL, total_cobro
+    FROM legacy_payments WHERE total_cobro > 0
+)
+SELECT {sql.month_start("day")} AS month_start, {sql.folded("name")} AS treatment, count(booked) AS appointments,
+       {sql.total_or_zero("invoiced")} AS billed, {sql.total_or_zero("paid")} AS collected,
+       count(DISTINCT {sql.patient_key("patient")}) AS patients
+FROM history
+GROUP BY 1, 2
+"""

@@ -1,6 +1,7 @@
 """Money across documents. Each source is totalled on its own and the totals are stacked, never joined raw."""
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,13 +10,19 @@ from chairside.functions.clinic import LOST_OUTCOMES, QUOTE_STATUSES, outcome, p
 from chairside.functions.dates import month_start, parse_day
 from chairside.functions.numbers import MoneyFormat, count_sum, money_sum, money_sum_or_zero, parse_money
 from chairside.functions.text import is_present
+from chairside.kpis.appointments import attended_visits
 from chairside.layouts import MONEY_TOTAL
 from chairside.operators.aggregates import union_all
-from chairside.operators.reuse import materialize, once_per_group, select_once
+from chairside.operators.reuse import once_per_group, select_once
 from chairside.warehouse.cleaning import paid_amount
 
 # The youngest and oldest age, in days, of the debts in each band.
-AGING_BANDS = {"up_to_30_days": (0, 30), "up_to_90_days": (31, 90), "over_90_days": (91, math.inf)}
+AGING_BANDS = {
+    "postdated": (-math.inf, -1),
+    "up_to_30_days": (0, 30),
+    "up_to_90_days": (31, 90),
+    "over_90_days": (91, math.inf),
+}
 
 
 def patient_account_summary(
@@ -85,11 +92,11 @@ def monthly_quoted_billed_collected(
     return months.withColumn("outstanding", outstanding.cast(MONEY_TOTAL))
 
 
-def receivables_aging(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """From gold tables, what each debtor owes, split by how old it is on the last day with a charge.
+def receivables_aging(invoices: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """From gold tables, each debtor's whole balance, split into bands by its age on `as_of` and an `undated` rest.
 
-    Payments do not name an invoice, so a patient's net payments and credit notes settle their dated charges
-    oldest first. Charges are totalled per day beforehand, which lets the calendar bound each patient's rows.
+    Payments do not name an invoice, so a patient's net payments and credit notes settle their charges oldest first,
+    undated ones last. Charges are totalled per day beforehand, which lets the calendar bound each patient's rows.
     """
     amount, charged = F.col("importe"), F.col("charged")
     charges = select_once(invoices.where(amount > 0), "id_paciente", "fecha_factura", amount.alias("charged"))
@@ -97,16 +104,17 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         invoices.where(amount < 0).select("id_paciente", (-amount).alias("credited")),
         payments.select("id_paciente", F.col("total_cobro").alias("credited")),
     ]
-    days = materialize(
-        union_all([charges.dropna(), *settlements])
+    days = (
+        union_all([charges, *settlements])
         .where(F.isnotnull("id_paciente"))
         .groupBy("id_paciente", "fecha_factura")
         .agg(money_sum_or_zero("charged").alias("charged"), money_sum_or_zero("credited").alias("credited"))
     )
 
     account = Window.partitionBy("id_paciente")
-    uncovered = F.sum(charged).over(account.orderBy("fecha_factura")) - F.sum("credited").over(account)
-    age = F.datediff(days.agg(F.max("fecha_factura")).scalar(), "fecha_factura")
+    oldest_first = account.orderBy(F.asc_nulls_last("fecha_factura"))
+    uncovered = F.sum(charged).over(oldest_first) - F.sum("credited").over(account)
+    age = F.datediff(F.lit(as_of), "fecha_factura")
     debts = days.withColumns({"owed": F.least(charged, uncovered), "age": age}).where(F.col("owed") > 0)
     return debts.groupBy("id_paciente").agg(
         F.min("fecha_factura").alias("oldest_unpaid"),
@@ -115,4 +123,26 @@ def receivables_aging(invoices: DataFrame, payments: DataFrame) -> DataFrame:
             money_sum_or_zero(F.when(F.col("age").between(*days_old), F.col("owed"))).alias(name)
             for name, days_old in AGING_BANDS.items()
         ],
+        money_sum_or_zero(F.when(F.isnull("age"), F.col("owed"))).alias("undated"),
+    )
+
+
+def visit_billing_audit(appointments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """From gold tables, each patient's days with an attended visit or a billed treatment, and whether they match."""
+    visits = attended_visits(appointments).select(
+        patient_key("paciente").alias("patient_id"), F.col("fecha_cita").alias("visit_date"), "outcome"
+    )
+    treated = F.col("fecha_tratamiento").alias("visit_date")
+    charges = select_once(invoices, patient_key("id_paciente").alias("patient_id"), treated, "importe", "fecha_factura")
+    attended, invoice_rows = F.count("outcome"), F.count_if(F.isnull("outcome"))
+    return (
+        union_all([visits, charges.dropna(subset=["patient_id", "visit_date"])])
+        .groupBy("patient_id", "visit_date")
+        .agg(
+            attended.alias("attended"),
+            invoice_rows.alias("invoice_rows"),
+            money_sum_or_zero("importe").alias("billed"),
+            F.when(invoice_rows == 0, "not_billed").when(attended == 0, "no_visit").otherwise("matched").alias("state"),
+            F.datediff(F.min("fecha_factura"), "visit_date").alias("days_to_invoice"),
+        )
     )

@@ -1,10 +1,12 @@
 """Each working list on its own, from a folder of silver tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chairside.functions.numbers import MoneyFormat
 from chairside.kpis.totals import SilverTotals
-from chairside.practice import accounts, agenda, identity, sales
+from chairside.practice import accounts, agenda, identity, progress, sales
 from chairside.warehouse.cleaning import tidy_appointments
 from chairside.warehouse.model import LiveTables
 
@@ -69,13 +71,24 @@ def new_people_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.new_people_by_month(agenda, link_duplicate_patients(spark, data_dir))
 
 
-def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each patient still owes and for how long, for chasing payments."""
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = date(2027, 12, 31)) -> DataFrame:
+    """What each patient still owes, and for how long on the day `as_of`, for chasing payments."""
     tables = LiveTables(spark, data_dir)
-    return accounts.receivables_aging(tables["facturas_gold"], tables["cobros_gold"])
+    return accounts.receivables_aging(tables["facturas_gold"], tables["cobros_gold"], as_of)
 
 
 def lost_appointment_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that cancelled and missed appointments put at stake, per treatment."""
     tables = LiveTables(spark, data_dir)
     return agenda.lost_appointment_cost(tidy_appointments(tables["appointments"]), SilverTotals(tables).by_treatment())
+
+
+def visit_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each visit brought in, which visits were never billed, and what was billed without a visit."""
+    tables = LiveTables(spark, data_dir)
+    return accounts.visit_billing_audit(tidy_appointments(tables["appointments"]), tables["facturas_gold"])
+
+
+def treatment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completion rate and the duration of each treatment code."""
+    return progress.treatment_progress(LiveTables(spark, data_dir)["tratamientos_gold"])

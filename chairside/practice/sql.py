@@ -142,10 +142,10 @@ SELECT patient_id, min(relative) AS person_id, count(*) AS id_count FROM reachab
 
 RECEIVABLES_AGING = f"""
 WITH charges AS (
-    SELECT id_paciente, fecha_factura, importe, max(fecha_factura) OVER () - fecha_factura AS age,
+    SELECT id_paciente, fecha_factura, importe, DATE '2027-12-31' - fecha_factura AS age,
            sum(importe) OVER (PARTITION BY id_paciente ORDER BY fecha_factura ROWS UNBOUNDED PRECEDING) AS so_far
     FROM ({CLEAN_INVOICES})
-    WHERE importe > 0 AND fecha_factura IS NOT NULL AND id_paciente IS NOT NULL
+    WHERE importe > 0 AND id_paciente IS NOT NULL
 ), debts AS (
     SELECT *, least(
         importe,
@@ -156,9 +156,11 @@ WITH charges AS (
     FROM charges c
 )
 SELECT id_paciente, min(fecha_factura) AS oldest_unpaid, {sql.total("unpaid")} AS owed,
-       {sql.total("if(age <= 30, unpaid, 0)")} AS up_to_30_days,
+       {sql.total("if(age < 0, unpaid, 0)")} AS postdated,
+       {sql.total("if(age BETWEEN 0 AND 30, unpaid, 0)")} AS up_to_30_days,
        {sql.total("if(age BETWEEN 31 AND 90, unpaid, 0)")} AS up_to_90_days,
-       {sql.total("if(age > 90, unpaid, 0)")} AS over_90_days
+       {sql.total("if(age > 90, unpaid, 0)")} AS over_90_days,
+       {sql.total("if(age IS NULL, unpaid, 0)")} AS undated
 FROM debts
 WHERE unpaid > 0
 GROUP BY id_paciente
@@ -187,3 +189,36 @@ SELECT {sql.month_start("first_visit")} AS month_start, count(*) FILTER (kind =
 FROM firsts
 GROUP BY month_start
 """
+
+VISIT_BILLING_AUDIT = f"""
+WITH visits AS (
+    SELECT {sql.patient_key("paciente")} AS patient_id, {sql.agenda_day("cita")} AS visit_date, count(*) AS visits
+    FROM appointments WHERE {_STATUS} = 'attended' GROUP BY ALL
+), charges AS (
+    SELECT {sql.patient_key("id_paciente")} AS patient_id, fecha_tratamiento AS visit_date, count(*) AS charges,
+           sum(importe) AS amount, min(fecha_factura) AS first_invoice
+    FROM ({CLEAN_INVOICES}) GROUP BY ALL
+)
+SELECT patient_id, visit_date, coalesce(visits, 0) AS attended, coalesce(charges, 0) AS invoice_rows,
+       coalesce(amount, 0)::DECIMAL(28, 2) AS billed,
+       CASE WHEN charges IS NULL THEN 'not_billed' WHEN visits IS NULL THEN 'no_visit' ELSE 'matched' END AS state,
+       (first_invoice - visit_date)::INTEGER AS days_to_invoice
+FROM visits FULL JOIN charges USING (patient_id, visit_date)
+WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL
+"""
+
+TREATMENT_PROGRESS = f"""
+WITH described AS (
+    SELECT id_tratamiento, coalesce({sql.folded("estado_tratamiento")}, '') AS status,
+           ({sql.day("fecha_fin")}) - ({sql.day("fecha_inicio")}) AS span,
+           if(status = 'finalizado' AND span >= 0, span, NULL) AS duration
+    FROM treatments
+)
+SELECT id_tratamiento, count(*) AS treatments, count_if(status = 'finalizado')::BIGINT AS finished,
+       count_if(status = 'en curso')::BIGINT AS in_progress, count_if(status = 'cancelado')::BIGINT AS cancelled,
+       {sql.percentage("finished", "count(*)")} AS completion_pct, count(duration) AS timed,
+       {sql.mean("duration")} AS mean_days, median(duration)::DECIMAL(18, 1) AS median_days,
+       max(duration)::INTEGER AS max_days
+FROM described
+GROUP BY id_tratamiento
+"""

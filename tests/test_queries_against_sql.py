@@ -103,6 +103,8 @@ CASES = [
     Case(practice.new_people_by_month, practice_sql.NEW_PEOPLE_BY_MONTH),
     Case(practice.receivables_aging, practice_sql.RECEIVABLES_AGING),
     Case(practice.lost_appointment_cost, practice_sql.LOST_APPOINTMENT_COST),
+    Case(practice.visit_billing_audit, practice_sql.VISIT_BILLING_AUDIT),
+    Case(practice.treatment_progress, practice_sql.TREATMENT_PROGRESS),
     Case(stats.profile_fact_columns, stats_sql.FACT_COLUMN_PROFILE),
     Case(stats.describe_revenue, stats_sql.REVENUE_SUMMARY),
     Case(stats.revenue_histogram, stats_sql.REVENUE_HISTOGRAM),
@@ -112,6 +114,7 @@ CASES = [
     Case(plans.publish_kpi_views, plans_sql.VIEW_CONTROL_TOTALS),
     Case(plans.run_analysis_report, plans_sql.REPORT_OVERVIEW),
     Case(plans.build_ledger_star, plans_sql.LEDGER_STAR_SUMMARY),
+    Case(plans.consolidate_branch_activity, plans_sql.BRANCH_ACTIVITY),
 ]
 
 # The session settings under which each set of tables is queried.
