@@ -108,13 +108,17 @@ def link_by_bands(
 def _plan_tiles(sketches: DataFrame, block_ngrams: int) -> tuple[DataFrame, DataFrame]:
     """Give a block to each node that shares a bucket, and list the tiles in which all bucket mates meet.
 
-    A node joins the first node of its largest bucket, which puts most groups of near copies into a single tile.
-    The buckets are stored before the join, because Spark splits a hot key only in a join of two plain tables.
+    A node settles with the first node of the largest bucket that it or one of its mates is in. Most groups of near
+    copies thus form a single tile, and the fringe of a large group joins its blocks instead of forming many small
+    ones, to each of which those would have to be sent. Totals are stored before they are joined, because Spark splits
+    a hot key only in a join of two plain tables.
     """
     entries = sketches.select("node", "size", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("leader"))
     shared = settle(entries.join(settle(buckets.where(F.col("members") > 1)), "band"))
-    homes = settle(shared.groupBy("node", "size").agg(F.max(F.struct("members", "leader"))["leader"].alias("home")))
+    own = shared.groupBy("node").agg(F.max(F.struct("members", "leader")).alias("largest"))
+    nearby = settle(shared.join(own, "node").groupBy("band").agg(F.max("largest").alias("largest")))
+    homes = settle(shared.join(nearby, "band").groupBy("node", "size").agg(F.max("largest")["leader"].alias("home")))
     blocks = with_blocks(homes, "home", F.greatest("size", F.lit(_LEAST_LOAD)), block_ngrams).select("node", "block")
     return blocks, tiles_within(shared.join(blocks, "node"), "band")
 
