@@ -16,7 +16,7 @@ DOCUMENT_KEY = ["doc", "text_hash"]
 _NULL_ID = 2**63 - 1
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = "4m"
+_BATCH_BYTES = "1m"
 
 _LEAN_WRITE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -25,7 +25,7 @@ _LEAN_WRITE = {
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand Python a few megabytes at a time, unless the session says otherwise; tasks need a multiple of that."""
+    """Hand Python a megabyte at a time, unless the session says otherwise; tasks need a multiple of that."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
