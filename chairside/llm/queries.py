@@ -82,7 +82,7 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, and whether its label was kept from training."""
     score = quality_classifier(spark, data_dir).score("text")
-    return _verdicts(read_input(spark, data_dir), score, QUALITY_THRESHOLD, QUALITY_HOLDOUT)
+    return _predictions(read_input(spark, data_dir), score, QUALITY_THRESHOLD, QUALITY_HOLDOUT)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document's worst sentence is, and whether the document's label was kept from training."""
     documents = read_input(spark, data_dir)
     classifier = fit_toxicity_classifier(documents, _training_labels(spark, data_dir, "toxic", TOXICITY_HOLDOUT))
-    return _verdicts(documents, classifier.score("text"), TOXICITY_THRESHOLD, TOXICITY_HOLDOUT)
+    return _predictions(documents, classifier.score("text"), TOXICITY_THRESHOLD, TOXICITY_HOLDOUT)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, holdout: tup
     return read_input(spark, data_dir, "labels").where(~in_fold(*holdout)).select("doc_id", F.col(name).alias("label"))
 
 
-def _verdicts(documents: DataFrame, score: Column, threshold: float, holdout: tuple[int, int]) -> DataFrame:
+def _predictions(documents: DataFrame, score: Column, threshold: float, holdout: tuple[int, int]) -> DataFrame:
     scored = documents.select("doc_id", in_fold(*holdout).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
