@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.text import ColumnOrName
-from chairside.llm.frames import digest, let, per_batch
-from chairside.llm.jaccard_join import link_by_bands
+from chairside.llm.frames import DOCUMENT_KEY, digest, let, per_batch
+from chairside.llm.jaccard_join import RECALL, link_by_bands
 from chairside.llm.minhash import choose_banding, signatures
 from chairside.llm.units import shingles
 
@@ -47,12 +47,18 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
 
 def match_fingerprints(
-    documents: DataFrame, n: int = 5, permutations: int = PERMUTATIONS, threshold: float = 0.8, recall: float = 0.99
+    documents: DataFrame,
+    n: int = 5,
+    permutations: int = PERMUTATIONS,
+    threshold: float = 0.8,
+    recall: float = RECALL,
+    keyed: bool = False,
 ) -> DataFrame:
     """Find near copies among documents that already carry a `fingerprint`, made with `n` and `permutations`.
 
     Bands of the fingerprints are joined, so only the texts of candidates are shingled again, to verify their Jaccard
-    similarity. The result and the handling of odd rows are those of `jaccard_join`.
+    similarity. The result and the handling of odd rows are those of `jaccard_join`. If `keyed`, the columns of
+    `DOCUMENT_KEY` follow, which tell rows with one id apart.
     """
     banding = choose_banding(threshold, recall, permutations)
     width = _DIGITS * banding.rows
@@ -63,4 +69,5 @@ def match_fingerprints(
         F.ceil(F.octet_length("text") / _BYTES_PER_WORD).alias("size"),
         F.array(*bands).alias("bands"),
     )
-    return link_by_bands(documents, sketch, n, threshold).select("doc_id", "class_id", "n_links")
+    linked = link_by_bands(documents, sketch, n, threshold)
+    return linked.select("doc_id", "class_id", "n_links", *(DOCUMENT_KEY if keyed else ()))
