@@ -23,14 +23,15 @@ MAX_SALTS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], base: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`; null where nothing matches.
 
-    `table` is measured first. It is broadcast if it is small, and otherwise joined with hot keys salted.
+    `table` is measured first. It is broadcast if it is small, and otherwise joined with hot keys salted. In a chain
+    of lookups, pass the rows before the first as `base`: finding the hot keys then repeats no earlier join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), "left")
-    return salted_lookup(rows, table, key)
+    return salted_lookup(rows, table, key, base=base)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -41,7 +42,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    rows_per_salt: int = ROWS_PER_SALT,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffled left join in which the most frequent keys of `rows` are split over many tasks.
 
@@ -50,7 +55,8 @@ def salted_lookup(
     """
     key = list(key)
     salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    frequent = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    counted = rows if base is None else base
+    frequent = counted.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
     hot = materialize(frequent.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*key, salts.alias("_salts")))
 
     spread = F.coalesce("_salts", F.lit(1))

@@ -84,8 +84,9 @@ def _foreign_key_violations(children: DataFrame, stored: Tables) -> DataFrame:
 
 def _orphans(children: DataFrame, violations: DataFrame) -> DataFrame:
     """The `table_name` of each row that holds at least one of the violating values."""
+    flagged = children
     for column in model.FOREIGN_KEYS:
         values = violations.where(F.col("column_name") == column)
         missing = values.select(F.col("value").try_cast(children.schema[column].dataType).alias(column)).distinct()
-        children = lookup(children, missing.withColumn(f"no_{column}", F.lit(True)), [column])
-    return children.where(F.coalesce(*[f"no_{column}" for column in model.FOREIGN_KEYS])).select("table_name")
+        flagged = lookup(flagged, missing.withColumn(f"no_{column}", F.lit(True)), [column], base=children)
+    return flagged.where(F.coalesce(*[f"no_{column}" for column in model.FOREIGN_KEYS])).select("table_name")

@@ -38,7 +38,8 @@ def quote_to_invoice_conversion(quotations: DataFrame, invoices: DataFrame) -> D
     day = F.col("day")
     opening = timeline.select("patient_id", day.alias("valid_from"), "rows_before", "billed_before", "next_billed")
     closing = timeline.select("patient_id", day.alias("valid_to"), "rows_through", "billed_through")
-    framed = lookup(lookup(quotes, opening, ["patient_id", "valid_from"]), closing, ["patient_id", "valid_to"])
+    opened = lookup(quotes, opening, ["patient_id", "valid_from"])
+    framed = lookup(opened, closing, ["patient_id", "valid_to"], base=quotes)
 
     converted = F.col("next_billed") <= F.col("valid_to")
     billed = F.when(converted, F.col("billed_through") - F.col("billed_before")).otherwise(0)

@@ -12,10 +12,10 @@ from chairside.warehouse.dimensions import known_ages
 _KEYS = ("id_paciente_sk", "id_profesional_sk", "id_tratamiento_fact_sk")
 
 
-def lookup_patient(documents: DataFrame, dim_patient: DataFrame) -> DataFrame:
+def lookup_patient(documents: DataFrame, dim_patient: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add the `id_paciente_sk` of the patient whose id is the number `id_paciente`, padded."""
     keys = dim_patient.select(patient_number("nombre_paciente").alias("id_paciente"), "id_paciente_sk")
-    return lookup(documents, keys, ["id_paciente"])
+    return lookup(documents, keys, ["id_paciente"], base)
 
 
 def lookup_professional(documents: DataFrame, dim_professional: DataFrame) -> DataFrame:
@@ -27,10 +27,10 @@ def lookup_professional(documents: DataFrame, dim_professional: DataFrame) -> Da
     return lookup(keyed, keys, ["_staff"]).drop("_staff")
 
 
-def lookup_treatment(documents: DataFrame, dim_label: DataFrame) -> DataFrame:
+def lookup_treatment(documents: DataFrame, dim_label: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add `id_tratamiento_fact_sk` by matching the label `tratamiento` exactly."""
     keys = dim_label.select(F.col("tratamiento_raw").alias("tratamiento"), "id_tratamiento_fact_sk")
-    return lookup(documents, keys, ["tratamiento"])
+    return lookup(documents, keys, ["tratamiento"], base)
 
 
 def with_patient_age(documents: DataFrame, patients: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _with_keys(
     documents: DataFrame, dim_patient: DataFrame, dim_professional: DataFrame, dim_label: DataFrame
 ) -> DataFrame:
     return (
-        documents.transform(lookup_patient, dim_patient)
-        .transform(lookup_professional, dim_professional)
-        .transform(lookup_treatment, dim_label)
+        documents.transform(lookup_professional, dim_professional)
+        .transform(lookup_patient, dim_patient, base=documents)
+        .transform(lookup_treatment, dim_label, base=documents)
     )
