@@ -22,8 +22,8 @@ def with_row_ids(df: DataFrame, name: str, *, stored: bool = False) -> DataFrame
     """Number the rows 1..n in no particular order, without a shuffle.
 
     A row's id is its position in its Parquet file plus the rows of earlier files, so it is the same however
-    the files are split or retried. Pass `stored=True` if `df` is every row of a Parquet table as read, with
-    any columns; otherwise it is written out first.
+    the files are split or retried. Pass `stored=True` if `df` is every row of a Parquet table as read, or the
+    first rows of each of its files, with any columns; otherwise it is written out first.
     """
     table = df if stored else materialize(df)
     source = table.metadataColumn("_metadata")

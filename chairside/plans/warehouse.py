@@ -20,7 +20,16 @@ from chairside.quality import audits, constraints
 from chairside.session import run_together
 from chairside.sources.tables import read_checked_table, read_folder, read_folders, store
 from chairside.sources.versions import Versions
-from chairside.warehouse.model import DIMENSIONS, FACTS, GOLD_TABLES, LAYERS, PARENTS, PRIMARY_KEYS, Tables, definitions
+from chairside.warehouse.model import (
+    DIMENSIONS,
+    FACTS,
+    GOLD_TABLES,
+    LAYERS,
+    PARENTS,
+    PRIMARY_KEYS,
+    Tables,
+    stored_definitions,
+)
 
 # Published beside the tables: the silver values that are too long or that cleaning turned into null.
 UNREADABLE_VALUES = "unreadable_values"
@@ -87,7 +96,7 @@ def control_totals(tables: Tables) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, silver: Tables, output: str, quote_format: MoneyFormat) -> Tables:
-    derive, built = definitions(quote_format), {}
+    derive, built = stored_definitions(quote_format), {}
     with Versions(spark, output).write() as folder:
 
         def build(name: str) -> DataFrame:

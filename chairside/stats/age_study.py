@@ -22,10 +22,7 @@ def age_observations(invoices: DataFrame, patients: DataFrame, split: Callable[[
 
     A missing age becomes the median over invoice rows, in which frequent patients weigh more.
     """
-    aged = with_patient_age(split(invoices.select("id_factura", "id_paciente", "importe")), patients)
-    rows = materialize(aged.withColumnsRenamed({"age": "edad", "importe": "ingreso"}))
-    complete = regression.impute_median(rows, "edad").dropna(subset=["edad", "ingreso"])
-    return complete.select("id_factura", "id_paciente", "edad", "imputed", "ingreso", "is_test")
+    return _complete(regression.impute_median(materialize(_with_age(invoices, patients, split)), "edad"))
 
 
 def predict_revenue_from_age(invoices: DataFrame, patients: DataFrame) -> DataFrame:
@@ -50,6 +47,16 @@ def run_age_study(invoices: DataFrame, patients: DataFrame, output: str) -> dict
     return explored | regressed
 
 
+def _with_age(invoices: DataFrame, patients: DataFrame, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    aged = with_patient_age(split(invoices.select("id_factura", "id_paciente", "importe")), patients)
+    return aged.withColumnsRenamed({"age": "edad", "importe": "ingreso"})
+
+
+def _complete(imputed: DataFrame) -> DataFrame:
+    complete = imputed.dropna(subset=["edad", "ingreso"])
+    return complete.select("id_factura", "id_paciente", "edad", "imputed", "ingreso", "is_test")
+
+
 def _explore(invoices: DataFrame, folder: str) -> dict[str, DataFrame]:
     billed = invoices.withColumnsRenamed({"fecha_factura": "fecha", "importe": "ingreso"}).select(
         "id_factura", "id_paciente", "profesional", "tratamiento", "fecha", "ingreso", "importe_iva", "metodo_pago"
@@ -67,9 +74,15 @@ def _explore(invoices: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 def _regress(invoices: DataFrame, patients: DataFrame, folder: str) -> dict[str, DataFrame]:
-    rows = age_observations(invoices, patients, partial(regression.split_by_key, key="id_factura"))
-    line = store(regression.fit_linear(rows.where(~F.col("is_test")), "edad", "ingreso"), f"{folder}/line")
-    held_out = rows.where("is_test").drop("is_test")
+    """Totals per age give both the median and the line, so only the held-out rows are ever written."""
+    rows = _with_age(invoices, patients, partial(regression.split_by_key, key="id_factura"))
+    measures = F.count("*").alias("frequency"), F.count("ingreso").alias("rows"), F.sum("ingreso").alias("total")
+    totals = materialize(rows.groupBy("edad", "is_test").agg(*measures))
+    median = regression.median_of(totals.groupBy("edad").sum("frequency").toDF("value", "frequency"))
+
+    training = regression.impute(totals, "edad", median).where(~F.col("is_test") & F.isnotnull("edad"))
+    line = store(regression.fit_linear_to_totals(training, "edad", origin=float(median or 0)), f"{folder}/line")
+    held_out = _complete(regression.impute(rows.where("is_test"), "edad", median)).drop("is_test")
     predictions = store(regression.predict_linear(held_out, line, "edad"), f"{folder}/predictions")
     evaluation = side_by_side(line, regression.regression_metrics(predictions, "ingreso")).select(
         "train_rows", "test_rows", "slope", "intercept", "r2", "mae", "mse", "rmse"

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chairside.functions.numbers import count_sum
 from chairside.operators.aggregates import expand_copies, value_counts
 from chairside.operators.quantiles import exact_quantiles
 
@@ -16,8 +17,17 @@ _HASH_RANGE = 2**32
 
 def impute_median(df: DataFrame, column: str) -> DataFrame:
     """Fill the nulls of `column` with its exact median over all rows, and flag those rows as `imputed`."""
-    median = exact_quantiles(value_counts(df, column), median=0.5).first().median
-    filled = F.coalesce(F.col(column).cast("double"), F.lit(median).cast("double"))
+    return impute(df, column, median_of(value_counts(df, column)))
+
+
+def median_of(counts: DataFrame) -> float | None:
+    """The exact median of a table of each distinct `value` and its `frequency`; None if all values are null."""
+    return exact_quantiles(counts, median=0.5).first().median
+
+
+def impute(df: DataFrame, column: str, value: float | None) -> DataFrame:
+    """Fill the nulls of `column` with `value`, and flag those rows as `imputed`."""
+    filled = F.coalesce(F.col(column).cast("double"), F.lit(value).cast("double"))
     return df.withColumns({"imputed": F.isnull(column), column: filled})
 
 
@@ -50,6 +60,22 @@ def fit_linear(train: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def fit_linear_to_totals(totals: DataFrame, x: str, origin: float = 0.0) -> DataFrame:
+    """`fit_linear` from groups with one x each, given as their number of `rows` and their `total` of y.
+
+    Sums are taken about `origin`. One near the middle of x, such as its median, keeps them from cancelling.
+    """
+    rows, total, offset = F.col("rows"), F.col("total").cast("double"), F.col(x) - origin
+    mean_offset, mean_y = F.sum(rows * offset) / F.sum(rows), F.sum(total) / F.sum(rows)
+    spread = F.sum(rows * offset * offset) - mean_offset * F.sum(rows * offset)
+    slope = F.when(F.min(x) < F.max(x), F.try_divide(F.sum(offset * total) - mean_offset * F.sum(total), spread))
+    return totals.where(rows > 0).agg(
+        count_sum("rows").alias("train_rows"),
+        slope.alias("slope"),
+        (mean_y - slope * (origin + mean_offset)).alias("intercept"),
+    )
+
+
 def predict_linear(df: DataFrame, line: DataFrame, x: str) -> DataFrame:
     """Add the `prediction` of a line from `fit_linear`."""
     fitted = line.select(F.struct("slope", "intercept")).scalar()

@@ -63,17 +63,32 @@ def collected(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("total_cobro") > 0)
 
 
+def collected_first(payments: DataFrame) -> DataFrame:
+    """Gold payments arranged, without a shuffle, so that each file written from them starts with its collections."""
+    return payments.sortWithinPartitions(F.col("total_cobro") <= 0)
+
+
 def fact_payments(
-    payments: DataFrame, dim_patient: DataFrame, dim_professional: DataFrame, dim_label: DataFrame
+    payments: DataFrame,
+    dim_patient: DataFrame,
+    dim_professional: DataFrame,
+    dim_label: DataFrame,
+    *,
+    stored: bool = False,
 ) -> DataFrame:
-    """One row per collected gold payment. A label that was never invoiced has no key."""
-    keyed = _with_keys(collected(payments), dim_patient, dim_professional, dim_label).select(
+    """One row per collected gold payment. A label that was never invoiced has no key.
+
+    Pass `stored=True` for a table written from `collected_first`; its rows are then numbered where they lie.
+    """
+    used = ["id_paciente", "profesional", "tratamiento", "fecha_cobro", "total_cobro", "metodo_de_pago"]
+    numbered = with_row_ids(collected(payments).select(used), "id_fact", stored=stored)
+    return _with_keys(numbered, dim_patient, dim_professional, dim_label).select(
+        "id_fact",
         *_KEYS,
         F.col("fecha_cobro").alias("fecha"),
         F.col("total_cobro").alias("ingreso"),
         "metodo_de_pago",
     )
-    return with_row_ids(keyed, "id_fact")
 
 
 def _with_keys(

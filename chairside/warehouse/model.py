@@ -77,6 +77,15 @@ def definitions(money_format: MoneyFormat) -> dict[str, Callable[[Tables], DataF
     }
 
 
+def stored_definitions(money_format: MoneyFormat) -> dict[str, Callable[[Tables], DataFrame]]:
+    """`definitions` for a refresh, which stores each layer before the next: nothing is parsed or written twice."""
+    return definitions(money_format) | {
+        "cobros_gold": lambda t: facts.collected_first(cleaning.clean_payments(t["payments"])),
+        "dim_fecha": _calendar_from_gold,
+        "fact_cobros": lambda t: facts.fact_payments(t["cobros_gold"], *_looked_up(t), stored=True),
+    }
+
+
 def _looked_up(tables: Tables) -> list[DataFrame]:
     return [tables[name] for name in LOOKED_UP]
 
@@ -88,6 +97,12 @@ def _calendar_for_facts(tables: Tables) -> DataFrame:
     return dimensions.dim_date(billed.sparkSession, spellings.select(parse_day("day")))
 
 
+def _calendar_from_gold(tables: Tables) -> DataFrame:
+    billed = tables["facturas_gold"].select("fecha_factura")
+    paid = facts.collected(tables["cobros_gold"]).select("fecha_cobro")
+    return dimensions.dim_date(billed.sparkSession, billed, paid)
+
+
 class LiveTables(dict[str, DataFrame]):
     """Input and warehouse tables by name, derived from a folder of input tables when first asked for.
 

@@ -162,7 +162,7 @@ def test_a_broken_key_stops_the_refresh_and_publishes_nothing(spark, clinic_dir,
 
 
 def test_a_refresh_stopped_between_tables_shows_nothing_until_it_is_run_again(spark, clinic_dir, tmp_path, monkeypatch):
-    def stop(*_tables):
+    def stop(*_tables, **_options):
         raise KeyboardInterrupt
 
     path = f"{tmp_path}/warehouse"
