@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from chairside.plans.history import activity_by_month_and_treatment, consolidate
 from chairside.practice import queries
+from chairside.session import session_settings
 from tests.datasets import write_tables
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, rows_of
 
 
 def records(columns, *rows):
@@ -81,3 +82,131 @@ def test_both_layouts_form_one_history_and_every_other_row_is_accounted_for(spar
         ("payments", "no amount", 1),
         ("payments", "refund or zero", 1),
     ]
+
+
+def test_an_account_nets_billing_payments_and_refunds_of_patients_on_record(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        patients=records("id_paciente", ("7",), ("00007",), ("8",)),
+        appointments=records(
+            "paciente cita estado",
+            *[("00007", "2/3/2026", "attended"), ("00007", "2026-03-09", "Attended "), ("00007", "1/4/2026", "no_show")],
+        ),
+        quotations=records("id_presupuesto id_paciente estado_presupuesto", ("1", "7", "Accepted"), ("2", "7", "pending")),
+        invoices=records("id_paciente importe", (7, 100), (7, -10), (9, 500)),
+        payments=records("id_paciente total_cobro", (7, "60"), (7, "-5"), (7, "n/d")),
+    )
+    assert rows_of(queries.patient_account_summary(spark, folder)) == [
+        ("00007", 2, 1, date(2026, 3, 9), 1, 90, 60, 5, 35),
+        ("00008", 0, 0, None, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_what_is_uncollected_runs_on_from_month_to_month(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        quotations=records(
+            "id_presupuesto fecha_inicio estado_presupuesto cobro_total",
+            *[("1", "5/1/2026", "accepted", "1.000,50"), ("2", "6/1/2026", "rejected", "200")],
+            (" ", "6/1/2026", "accepted", "999"),
+        ),
+        invoices=records("fecha_factura importe", ("9/1/2026", 300), ("1/3/2026", 50), ("31/02/2026", 999)),
+        payments=records("fecha_cobro total_cobro", ("9/1/2026", "100"), ("2/3/2026", "260"), ("3/3/2026", "-20")),
+    )
+    assert rows_of(queries.monthly_quoted_billed_collected(spark, folder)) == [
+        (date(2026, 1, 1), Decimal("1200.50"), Decimal("1000.50"), 300, 100, 200),
+        (date(2026, 3, 1), 0, 0, 50, 240, 10),
+    ]
+
+
+def test_patients_are_recalled_after_180_days_unless_they_have_a_booking_ahead(spark, tmp_path):
+    appointments = records(
+        "paciente cita estado",
+        *[("00001", "1/7/2026", "attended"), ("00002", "2/1/2026", "attended")],
+        *[(patient, "1/1/2026", "attended") for patient in ("00003", "00004", "00005")],
+        *[("00004", "2/7/2026", "scheduled"), ("00005", "30/6/2026", "scheduled"), ("00006", "1/1/2026", "no_show")],
+    )
+    folder = write_tables(tmp_path, appointments=appointments, patients=records("id_paciente movil", ("3", "600")))
+    assert rows_of(queries.patient_recall_list(spark, folder)) == [
+        ("00003", date(2026, 1, 1), 181, "600"),
+        ("00005", date(2026, 1, 1), 181, None),
+    ]
+
+
+def test_each_lost_appointment_finds_the_next_visit_from_its_own_day_on(spark, tmp_path):
+    days = [(1, "no_show"), (1, "no_show"), (4, "attended"), (4, "cancelled"), (6, "attended"), (9, "cancelled")]
+    appointments = records("paciente cita estado", *[("00007", f"{day}/3/2026", status) for day, status in days])
+    assert rows_of(queries.lost_appointment_rebooking(spark, write_tables(tmp_path, appointments=appointments))) == [
+        *[("00007", date(2026, 3, 1), "no_show", date(2026, 3, 4), 3)] * 2,
+        ("00007", date(2026, 3, 4), "cancelled", date(2026, 3, 4), 0),
+        ("00007", date(2026, 3, 9), "cancelled", None, None),
+    ]
+
+
+def test_overlapping_slots_are_busy_once_and_cancelled_ones_are_free(spark, tmp_path):
+    slots = [
+        *[("9:00", "10:00", "attended"), ("9:30", "10:15", "no_show"), ("10:00", "10:30", None)],
+        *[("10:30", "11:00", "cancelled"), ("11:00", "11:20", "attended"), ("13:00", "12:00", "attended")],
+    ]
+    appointments = records("gabinete cita hora_inicio hora_fin estado", *[("A", "2/3/2026", *slot) for slot in slots])
+    assert rows_of(queries.room_occupancy(spark, write_tables(tmp_path, appointments=appointments))) == [
+        ("A", date(2026, 3, 2), 4, 155, 110, 30, 2)
+    ]
+
+
+def test_a_quote_converts_by_charges_from_its_first_to_its_last_day(spark, tmp_path):
+    quotations = records(
+        "id_presupuesto id_paciente fecha_inicio vencimiento",
+        *[("1", "7", "2/3/2026", "9/3/2026"), ("2", "7", "3/3/2026", "8/3/2026"), ("3", "7", "3/3/2026", "30/3/2026")],
+        *[("4", "7", "9/3/2026", "2/3/2026"), ("5", "7", None, "9/3/2026")],
+    )
+    charges = [(1, 1), (2, 20), (5, -7), (9, 300), (10, 4000)]
+    invoices = records("id_paciente fecha_factura importe", *[(7, f"{day}/3/2026", amount) for day, amount in charges])
+    folder = write_tables(tmp_path, quotations=quotations, invoices=invoices)
+    with session_settings(spark, AS_IF_LARGE):
+        converted = queries.quote_to_invoice_conversion(spark, folder)
+        found = rows_of(converted.select("quote_id", "invoice_rows", "billed", "days_to_invoice"))
+    assert found == [("1", 2, 320, 0), ("2", 0, 0, None), ("3", 2, 4300, 6), ("4", 0, 0, None)]
+
+
+def test_treatments_are_ranked_and_shared_within_each_age_band(spark, tmp_path):
+    invoices = records(
+        "id_paciente tratamiento importe",
+        *[(1, "1 - Corona", 30), (1, "2 - Corona", 45), (1, "3 - Limpieza", 25)],
+        *[(2, "1 - Corona", 10), (2, "3 - Limpieza", 10), (2, None, 99), (3, "3 - Limpieza", 5)],
+    )
+    folder = write_tables(tmp_path, invoices=invoices, patients=records("id_paciente edad", ("1", "29"), ("2", "30")))
+    mix = queries.treatment_mix_by_age(spark, folder)
+    assert rows_of(mix.select("revenue", "sales", "share_pct", "revenue_rank")) == [
+        *[(5, 1, 100, 1), (10, 1, 50, 1), (10, 1, 50, 1)],
+        *[(25, 1, 25, 2), (75, 2, 75, 1)],
+    ]
+
+
+def test_links_chain_over_contact_and_tax_id_and_a_person_is_new_once(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        patients=records(
+            "id_paciente movil fecha_nacimiento",
+            *[("1", "600 1", "1/2/1990"), ("2", "6001", "01/02/1990"), ("3", None, None), ("4", "6001", "5/5/2015")],
+        ),
+        invoices=records("id_paciente nif", (2, "x1 "), (3, "X1"), (9, "X1"), (1, " "), (4, " ")),
+        appointments=records(
+            "paciente cita", ("00002", "1/1/2026"), ("00003", "1/2/2026"), ("00004", "2/2/2026"), ("00002", "1/3/2026")
+        ),
+    )
+    assert rows_of(queries.link_duplicate_patients(spark, folder)) == [
+        *[(patient, "00001", 3) for patient in ("00001", "00002", "00003")],
+        ("00004", "00004", 1),
+    ]
+    assert rows_of(queries.new_people_by_month(spark, folder)) == [(date(2026, 1, 1), 1, 1), (date(2026, 2, 1), 2, 1)]
+
+
+def test_lost_appointments_are_valued_at_their_treatments_average_ticket(spark, tmp_path):
+    appointments = records(
+        "tratamiento estado",
+        *[("1 - Corona", "no_show"), ("2 - Corona", "Cancelled"), ("1 - Corona", "attended"), ("3 - Otra", "no_show")],
+    )
+    invoices = records("tratamiento importe", ("1 - Corona", 100), ("2 - Corona", 51))
+    cost = queries.lost_appointment_cost(spark, write_tables(tmp_path, appointments=appointments, invoices=invoices))
+    assert rows_of(cost.drop("treatment")) == [(1, None, None), (2, Decimal("75.50"), 151)]
