@@ -5,7 +5,6 @@ bucket are compared on their full n-gram sets. No bucket is capped or listed as
 """
 
 import hashlib
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.llm.arrays import rows_as_lists, stir
+from chairside.llm.compression import compressed, expand
 from chairside.llm.frames import DOCUMENT_KEY, document_key, packed, per_batch, settle, unpacked
 from chairside.llm.minhash import Banding, choose_banding, signatures
 from chairside.llm.tiles import compare_tiles, tiles_within, with_blocks
@@ -69,13 +69,23 @@ def drop_near_duplicates(
 
 
 def link_by_bands(
-    documents: DataFrame, sketch: Column, n: int, threshold: float, block_ngrams: int = BLOCK_NGRAMS
+    documents: DataFrame,
+    sketch: Column,
+    n: int,
+    threshold: float,
+    block_ngrams: int = BLOCK_NGRAMS,
+    compress: bool = False,
 ) -> DataFrame:
     """Verify the documents that share a band, and gather the links into classes.
 
     `sketch` is a struct of a binary `node` (equal only for equal n-gram sets, null without words), the `size` of the
     set and the `bands`. Returns `doc_id`, the document key, `class_id`, `n_links` and `is_first` in its class.
+    With `compress`, texts are shuffled compressed, which trades CPU time for disk.
     """
+
+    def similar(payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _similar(expand(payloads) if compress else payloads, left, right, n, threshold)
+
     sketched = documents.select(F.col("doc_id").cast("long"), *document_key(), sketch.alias("sketch"))
     sketched = settle(sketched.select("doc_id", *DOCUMENT_KEY, "sketch.*"))
     identity = F.struct(*DOCUMENT_KEY, "doc_id")
@@ -84,9 +94,10 @@ def link_by_bands(
 
     blocks, tiles = _plan_tiles(worded.select("node", "size", "bands").distinct(), block_ngrams)
     wanted = blocks.join(nodes, "node").select("node", "block", "copies", "first.*")
-    texts = documents.select(*document_key(), F.col("text").alias("payload")).join(wanted, DOCUMENT_KEY)
+    payload = compressed("text") if compress else F.col("text")
+    texts = documents.select(*document_key(), payload.alias("payload")).join(wanted, DOCUMENT_KEY)
     members = settle(texts.dropDuplicates(["node"]))
-    verified = compare_tiles(members, tiles, partial(_similar, n=n, threshold=threshold))
+    verified = compare_tiles(members, tiles, similar)
 
     classed = settle(
         nodes.join(connected_components(verified.select("node", "root")), "node", "left")
