@@ -1,6 +1,7 @@
 """MinHash fingerprints: short strings to store with documents, which tell later how alike two of them are."""
 
 import binascii
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.text import ColumnOrName
+from chairside.llm.arrays import as_lists
 from chairside.llm.frames import DOCUMENT_KEY, digest, let, per_batch
 from chairside.llm.jaccard_join import RECALL, link_by_bands
 from chairside.llm.minhash import choose_banding, signatures
@@ -25,13 +27,21 @@ def fingerprint(text: ColumnOrName, n: int = 5, permutations: int = PERMUTATIONS
     Texts with the same words have the same fingerprint, however long they are. A text of fewer than `n` words is one
     shingle. Null, empty and blank texts all have the fingerprint `ff...f`.
     """
+    return fingerprints([text], n, permutations, seed)[0]
 
-    def minhash(texts: pa.Array) -> pa.Array:
-        minima = signatures(*shingles(texts, n), permutations, seed)
+
+def fingerprints(texts: Sequence[ColumnOrName], n: int = 5, permutations: int = PERMUTATIONS, seed: int = 0) -> Column:
+    """An array with the `fingerprint` of each of several columns. Equal texts in one batch are hashed once."""
+
+    def minhash(*columns: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays(columns).fill_null("").dictionary_encode()
+        minima = signatures(*shingles(numbered.dictionary, n), permutations, seed)
         digits = np.frombuffer(binascii.hexlify(minima.astype(">u4").tobytes()), f"S{_DIGITS * permutations}")
-        return pa.array(digits.tolist(), pa.string())
+        by_row = numbered.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        offsets = np.arange(0, len(by_row) + 1, len(columns))
+        return as_lists(offsets, pa.array(digits.tolist(), pa.string()).take(by_row))
 
-    return per_batch(minhash, "string", text)
+    return per_batch(minhash, "array<string>", *texts)
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
