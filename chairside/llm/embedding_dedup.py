@@ -6,12 +6,12 @@ its successors. The verified pairs of all passes are united into components. A d
 windows can see, so links are finally counted exactly within each component, in tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.llm.arrays import rows_as_lists, run_offsets
@@ -19,14 +19,16 @@ from chairside.llm.frames import per_batch, settle
 from chairside.llm.tiles import compare_tiles, tiles_within, with_blocks
 from chairside.operators.aggregates import union_all
 from chairside.operators.components import connected_components, smallest_reachable
-from chairside.operators.numbering import with_surrogate_keys
+from chairside.operators.reuse import select_once
 from chairside.session import shuffle_partitions
 
 HASH_BITS = 63
 BLOCK_VECTORS = 1024
 
 # A pass shuffles every vector once. This many run together, and their disk is freed before the next ones start.
-_PASSES_AT_ONCE = 4
+_PASSES_AT_ONCE = 2
+
+_SCANNED = pa.schema({"node": pa.binary(), "root": pa.binary(), "part": pa.int32(), "position": pa.int64()})
 
 
 def link_embeddings(
@@ -49,17 +51,13 @@ def link_embeddings(
     in `within`, nor vectors of different lengths. Repeated rows link like any copies and share their result. Null
     ids do not count as smallest. Other columns are ignored. An empty table gives an empty one.
     """
-    rows = settle(_with_nodes(embeddings, within))
+    described = _with_nodes(embeddings, within)
+    rows = settle(described.select("vec_id", "node"))
     usable = rows.where(F.isnotnull("node"))
-    nodes = usable.groupBy("node", "scope", "payload").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-    nodes = settle(nodes)
+    equal = described.where(F.isnotnull("node")).groupBy("node", "scope", "payload")
+    nodes = settle(equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first")))
 
-    ranked = _rank_in_every_pass(nodes, passes, seed)
-    edges = [
-        settle(_compare_windows(ranked, first, threshold, window, max(block_vectors, window)))
-        for first in range(0, passes, _PASSES_AT_ONCE)
-    ]
-    roots = connected_components(union_all(edges))
+    roots = connected_components(link_neighbours(nodes, threshold, passes, window, seed))
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     members = settle(with_blocks(linked, "root", F.lit(1), block_vectors).join(nodes, "node"))
     counted = compare_tiles(members, tiles_within(members, "root"), partial(_similar, threshold=threshold))
@@ -82,6 +80,20 @@ def link_embeddings(
     )
 
 
+def link_neighbours(nodes: DataFrame, threshold: float, passes: int, window: int, seed: int) -> DataFrame:
+    """Edges that connect the similar `nodes` (`node`, `scope`, `payload`) at most `window` places apart in any pass.
+
+    Each task scans one part of a pass's order. The windows that reach across parts are compared afterwards, from the
+    parts' ends alone, so what is connected does not depend on how the order was cut.
+    """
+    scanned = union_all(
+        _scan_parts(nodes, range(passes)[first : first + _PASSES_AT_ONCE], threshold, window, seed)
+        for first in range(0, passes, _PASSES_AT_ONCE)
+    )
+    across = _compare_ends(scanned.where(F.isnull("root")), nodes, threshold, window)
+    return scanned.where(F.isnotnull("root")).select("node", "root").unionByName(across)
+
+
 def _with_nodes(embeddings: DataFrame, within: Sequence[str]) -> DataFrame:
     """Name the `scope` in which each vector may link, and give equal vectors of a scope the same `node`."""
     vector = F.col("embedding")
@@ -90,60 +102,84 @@ def _with_nodes(embeddings: DataFrame, within: Sequence[str]) -> DataFrame:
         usable &= F.isnotnull(name)
     scope = F.to_json(F.struct(F.size(vector), *within))
     node = F.unhex(F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(half), scope, vector)), 16, "0") for half in (0, 1)]))
-    return embeddings.select(
-        F.col("vec_id").cast("long"), F.when(usable, node).alias("node"), scope.alias("scope"), vector.alias("payload")
-    )
-
+    described = {"vec_id": F.col("vec_id").cast("long"), "node": F.when(usable, node), "scope": scope, "payload": vector}
+    return select_once(embeddings, *[column.alias(name) for name, column in described.items()])
 
-def _rank_in_every_pass(nodes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Add `ranks`, a node's place in each pass's order. Places run on from pass to pass. Only keys are sorted."""
-    keys = nodes.select("node", "scope", _sort_keys(passes, seed).alias("keys"))
-    keys = settle(keys).select("node", "scope", F.posexplode("keys").alias("pass", "key"))
-    ranks = with_surrogate_keys(keys, "rank", ["pass", "scope", "key", "node"])
-    ranks = ranks.groupBy("node").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-    return settle(nodes.select("node", "scope", "payload").join(ranks, "node"))
 
-
-def _sort_keys(passes: int, seed: int) -> Column:
+def _sort_keys(passes: range, seed: int) -> Column:
     def hyperplane_hashes(vectors: pa.ListArray) -> pa.ListArray:
-        keys, lengths = np.zeros((len(vectors), passes), np.int64), vectors.value_lengths().to_numpy()
+        keys, lengths = np.zeros((len(vectors), len(passes)), np.int64), vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             matrix, random = _matrix(vectors.take(rows)), np.random.default_rng([seed, length])
-            for number in range(passes):
-                sides = matrix @ random.standard_normal((length, HASH_BITS)) > 0
-                keys[rows, number] = sides @ (1 << np.arange(HASH_BITS))
+            for column, planes in enumerate(random.standard_normal((passes.stop, length, HASH_BITS))[passes.start :]):
+                keys[rows, column] = (matrix @ planes > 0) @ (1 << np.arange(HASH_BITS))
         return rows_as_lists(keys)
 
     return per_batch(hyperplane_hashes, "array<long>", "payload")
 
 
-def _compare_windows(ranked: DataFrame, first_pass: int, threshold: float, window: int, span: int) -> DataFrame:
-    """Edges that connect the verified pairs of some passes. A segment is `span` places and the window after them."""
+def _scan_parts(nodes: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+    """The edges inside each `part` of some passes, and without a `root` the `position` of the nodes at its two ends."""
+
+    def as_result(table: pa.Table) -> list[pa.RecordBatch]:
+        return pa.concat_tables([_SCANNED.empty_table(), table], promote_options="default").to_batches()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent, seen, place = [], 0, ["node", "part", "position"]
+        for fresh in (batch.slice(first, window) for batch in batches for first in range(0, len(batch), window)):
+            fresh = pa.table(fresh.append_column("position", pa.array(np.arange(seen, seen + len(fresh)))))
+            stretch = pa.concat_tables([*recent, fresh])
+            yield from as_result(_link_stretch(stretch, threshold, window))
+            if seen < window:
+                yield from as_result(fresh.select(place)[: window - seen])
+            recent, seen = [stretch[-window:]], seen + len(fresh)
+        if seen > window:
+            yield from as_result(recent[0].select(place)[max(2 * window - seen, 0) :])
+
+    order = ["pass", "scope", "key", "node"]
+    keyed = nodes.withColumn("keys", _sort_keys(passes, seed))
+    keyed = keyed.select("node", "scope", "payload", F.posexplode("keys").alias("pass", "key"))
+    parts = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    scanned = settle(parts.mapInArrow(scan, "node binary, root binary, part int, position long"))
+    return scanned.withColumn("first_pass", F.lit(passes.start))
+
+
+def _compare_ends(ends: DataFrame, nodes: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Edges among the ends of all parts, placed in the whole order. A segment is four windows and the one after."""
 
     def compare_segment(segment: pa.Table) -> pa.Table:
-        segment = segment.sort_by("rank")
-        scopes = run_offsets(segment["scope"].to_numpy())
-        roots = np.arange(len(segment))
-        for begin, end in zip(scopes, scopes[1:]):
-            rows = np.arange(end - begin)
-            one, other = np.nonzero(_similar(segment["payload"][begin:end].combine_chunks(), rows, rows, threshold))
-            near = (one < other) & (other <= one + window)
-            roots[begin:end] = begin + smallest_reachable(one[near], other[near], len(rows))
-        edges = pa.table({"node": segment["node"], "root": segment["node"].take(roots)})
-        return edges.filter(roots != np.arange(len(segment)))
-
-    ranks = F.slice("ranks", first_pass + 1, _PASSES_AT_ONCE)
-    segments = F.array_distinct(F.array(F.floor(F.col("rank") / span), F.floor((F.col("rank") - window) / span)))
-    return (
-        ranked.select("node", "scope", "payload", F.explode(ranks).alias("rank"))
+        return _link_stretch(segment.sort_by("position"), threshold, window)
+
+    part, position, span = ["first_pass", "part"], F.col("position"), 4 * window
+    sizes = ends.groupBy(*part).agg((F.max(position) + 1).alias("size"))
+    # This unpartitioned window has one row for each task of the scan.
+    offsets = sizes.select(*part, (F.sum("size").over(Window.orderBy(*part)) - F.col("size")).alias("offset"))
+    segments = F.array_distinct(F.array(F.floor(position / span), F.floor((position - window) / span)))
+    return settle(
+        ends.join(offsets, part)
+        .select("node", (F.col("offset") + position).alias("position"))
+        .join(nodes.select("node", "scope", "payload"), "node")
         .withColumn("segment", F.explode(segments))
-        .repartition(shuffle_partitions(ranked.sparkSession), "segment")
+        .repartition(shuffle_partitions(nodes.sparkSession), "segment")
         .groupBy("segment")
         .applyInArrow(compare_segment, "node binary, root binary")
     )
 
 
+def _link_stretch(stretch: pa.Table, threshold: float, window: int) -> pa.Table:
+    """Edges that connect the similar nodes of one scope whose ascending `position`s are at most `window` apart."""
+    position, scopes = stretch["position"].to_numpy(), run_offsets(stretch["scope"].to_numpy())
+    roots = np.arange(len(stretch))
+    for begin, end in zip(scopes, scopes[1:]):
+        rows = np.arange(end - begin)
+        one, other = np.nonzero(_similar(stretch["payload"][begin:end].combine_chunks(), rows, rows, threshold))
+        near = (one < other) & (position[begin + other] - position[begin + one] <= window)
+        roots[begin:end] = begin + smallest_reachable(one[near], other[near], len(rows))
+    edges = pa.table({"node": stretch["node"], "root": stretch["node"].take(roots)})
+    return edges.filter(roots != np.arange(len(stretch)))
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, each scaled by a power of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
