@@ -24,16 +24,17 @@ QUARANTINE = schema_of(source=TEXT, reason=TEXT, record=TEXT)
 class MergedTable:
     """A table that only ever gains keys.
 
-    `candidates` derives rows from the tables named in `inputs`. Among those for a new key, the smallest by
-    `precedence` and then by the remaining columns wins. If `quarantines` is set, candidates carry the quarantine
-    columns, null unless they are refused. `serial` names a column that is filled with ever larger ids.
+    Each of `candidates` derives one kind of row from the tables named in `inputs`; kinds share no keys, and omit the
+    columns that they do not fill. Among the rows for a new key, the smallest by `precedence` and then by the
+    remaining columns wins. If `quarantines` is set, candidates carry the quarantine columns, null unless they are
+    refused. `serial` names a column that is filled with ever larger ids.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     inputs: tuple[str, ...]
-    candidates: Callable[[Tables], DataFrame]
+    candidates: tuple[Callable[[Tables], DataFrame], ...]
     precedence: tuple[str, ...] = ("lote",)
     quarantines: bool = False
     serial: str | None = None
@@ -109,14 +110,20 @@ def _appointments(tables: Tables) -> DataFrame:
     )
 
 
-def _documents(tables: Tables) -> DataFrame:
-    def entries(source: str, kind: str, document_id: str, day: Column, **columns: ColumnOrName) -> DataFrame:
-        no_id = blank_to_null(F.col(document_id).cast("string")).isNull()
-        reason = F.when(no_id, "no id").when(day.isNull(), "no date")
-        zeros = {name: F.lit(value).cast(LEDGER_MONEY) for name, value in LEDGER.defaults.items()}
-        return screened(tables, source, reason, **zeros | columns, tipo_registro=F.lit(kind), fecha_evento=day)
+def _entries(
+    tables: Tables, source: str, kind: str, document_id: str, day: Column, **columns: ColumnOrName
+) -> DataFrame:
+    """One kind of document with only the ledger columns that it fills, in declared order, which breaks ties."""
+    no_id = blank_to_null(F.col(document_id).cast("string")).isNull()
+    reason = F.when(no_id, "no id").when(day.isNull(), "no date")
+    columns |= {"tipo_registro": F.lit(kind), "fecha_evento": day}
+    filled = [name for name in (*LEDGER.precedence, *LEDGER.schema.names) if name in columns]
+    return screened(tables, source, reason, **{name: columns[name] for name in filled})
 
-    invoices = entries(
+
+def _invoice_entries(tables: Tables) -> DataFrame:
+    return _entries(
+        tables,
         "legacy_invoices",
         "Factura",
         "id_factura",
@@ -129,7 +136,11 @@ def _documents(tables: Tables) -> DataFrame:
         importe_facturado="importe",
         iva_facturado="importe_iva",
     )
-    payments = entries(
+
+
+def _payment_entries(tables: Tables) -> DataFrame:
+    return _entries(
+        tables,
         "legacy_payments",
         "Cobro",
         "id_cobro",
@@ -143,7 +154,11 @@ def _documents(tables: Tables) -> DataFrame:
         pago_pendiente_actual="pago_pendiente",
         metodo_pago="metodo_de_pago",
     )
-    quotes = entries(
+
+
+def _quote_entries(tables: Tables) -> DataFrame:
+    return _entries(
+        tables,
         "quotations",
         "Presupuesto",
         "id_presupuesto",
@@ -154,8 +169,6 @@ def _documents(tables: Tables) -> DataFrame:
         estado_presupuesto="estado",
         es_enviado="enviado",
     )
-    in_declared_order = [name for name in LEDGER.schema.names if name != LEDGER.serial]
-    return union_all([invoices, payments, quotes]).select("lote", *in_declared_order, *QUARANTINE.names)
 
 
 PATIENTS = MergedTable(
@@ -163,7 +176,7 @@ PATIENTS = MergedTable(
     schema_of(id_paciente=TEXT, nif=TEXT, localidad=TEXT, cp=TEXT, pais=TEXT),
     key=("id_paciente",),
     inputs=("legacy_invoices", "quotations"),
-    candidates=_patients,
+    candidates=(_patients,),
 )
 
 TREATMENTS = MergedTable(
@@ -171,7 +184,7 @@ TREATMENTS = MergedTable(
     schema_of(id_tratamiento=TEXT, nombre_tratamiento=TEXT),
     key=("id_tratamiento",),
     inputs=("legacy_treatments", "legacy_invoices"),
-    candidates=_treatments,
+    candidates=(_treatments,),
     precedence=("lote", "feed"),
 )
 
@@ -180,7 +193,7 @@ PROFESSIONALS = MergedTable(
     schema_of(nombre_profesional=TEXT, lote=INT),
     key=("nombre_profesional",),
     inputs=("legacy_treatments", "legacy_invoices", "legacy_payments"),
-    candidates=_professionals,
+    candidates=(_professionals,),
 )
 
 OBSERVED_DAYS = MergedTable(
@@ -198,7 +211,7 @@ OBSERVED_DAYS = MergedTable(
     ),
     key=("fecha",),
     inputs=("legacy_treatments", "legacy_invoices", "legacy_payments", "quotations"),
-    candidates=_observed_days,
+    candidates=(_observed_days,),
     precedence=(),
 )
 
@@ -209,7 +222,7 @@ APPOINTMENTS = MergedTable(
     ),
     key=("id_cita",),
     inputs=("legacy_appointments",),
-    candidates=_appointments,
+    candidates=(_appointments,),
     quarantines=True,
 )
 
@@ -236,7 +249,7 @@ LEDGER = MergedTable(
     ),
     key=("tipo_registro", "id_factura_ref", "id_cobro_ref", "id_presupuesto_ref"),
     inputs=("legacy_invoices", "legacy_payments", "quotations"),
-    candidates=_documents,
+    candidates=(_invoice_entries, _payment_entries, _quote_entries),
     quarantines=True,
     serial="id_hecho",
     defaults={

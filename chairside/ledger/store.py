@@ -2,16 +2,17 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.layouts import QUOTATIONS
 from chairside.ledger.model import LEDGER, QUARANTINE, MergedTable, screened
-from chairside.operators.aggregates import union_all
+from chairside.operators.aggregates import first_per_key, union_all
 from chairside.operators.joins import unseen_rows
 from chairside.session import run_together
-from chairside.sources.tables import StoredTable
+from chairside.sources.tables import StoredTable, with_defaults
 from chairside.warehouse.model import Tables
 
 
@@ -70,15 +71,16 @@ class LedgerStar:
 
     def merge(self, spec: MergedTable, tables: Tables, load: Load) -> None:
         """Add to one table the keys of `load` that it has not seen."""
-        candidates = spec.candidates(load.select(tables, spec.inputs))
+        delivered = load.select(tables, spec.inputs)
+        kinds = [derive(delivered) for derive in spec.candidates]
         if spec.quarantines:
             run_together(
                 self.spark,
-                lambda: self._set_aside(spec, candidates),
-                lambda: self._insert_if_absent(spec, _accepted(candidates)),
+                lambda: self._set_aside(spec, *kinds),
+                lambda: self._insert_if_absent(spec, *map(_accepted, kinds)),
             )
         else:
-            self._insert_if_absent(spec, candidates)
+            self._insert_if_absent(spec, *kinds)
 
     def append_payments(self, payments: DataFrame, load: Load) -> None:
         """Append the dated payments of `load` to the ledger, once, without comparing them with stored keys.
@@ -104,9 +106,17 @@ class LedgerStar:
             lambda: self._append(LEDGER, unseen, new),
         )
 
-    def _insert_if_absent(self, spec: MergedTable, candidates: DataFrame) -> None:
-        new = unseen_rows(self.table(spec).read(), candidates, spec.key, spec.precedence)
-        self._append(spec, new.select(*[name for name in new.columns if name in spec.schema.names]))
+    def _insert_if_absent(self, spec: MergedTable, *kinds: DataFrame) -> None:
+        """Each kind is deduplicated while it is narrow, and only then widened to the table's columns."""
+        table = self.table(spec)
+        pick = partial(unseen_rows, table.read()) if table.versions.live() else first_per_key
+
+        def new_rows(kind: DataFrame) -> DataFrame:
+            key = [name for name in spec.key if name in kind.columns]
+            precedence = [name for name in spec.precedence if name in kind.columns]
+            return with_defaults(pick(kind, key, precedence), spec.schema, spec.defaults).select(*spec.schema.names)
+
+        self._append(spec, union_all(map(new_rows, kinds)))
 
     def _append(self, spec: MergedTable, rows: DataFrame, deliveries: Collection = ()) -> None:
         table = self.table(spec)
@@ -116,9 +126,10 @@ class LedgerStar:
             rows = rows.withColumn(spec.serial, last + 1 + F.monotonically_increasing_id())
         table.append(rows, deliveries=deliveries)
 
-    def _set_aside(self, spec: MergedTable, candidates: DataFrame) -> None:
+    def _set_aside(self, spec: MergedTable, *kinds: DataFrame) -> None:
         """A refused record holds its delivery's number, so an equal one in the quarantine came from an earlier load."""
-        quarantine, refused = self.quarantine(spec), candidates.where(F.isnotnull("reason")).select(*QUARANTINE.names)
+        quarantine = self.quarantine(spec)
+        refused = union_all(kind.where(F.isnotnull("reason")).select(*QUARANTINE.names) for kind in kinds)
         quarantine.append(refused.exceptAll(quarantine.read()) if quarantine.versions.live() else refused)
 
 

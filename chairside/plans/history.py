@@ -93,7 +93,8 @@ def _current(usable: Tables) -> DataFrame:
 
 def _legacy(usable: Tables, tables: Tables) -> DataFrame:
     def merged(spec: model.MergedTable, inputs: Tables) -> DataFrame:
-        return first_per_key(spec.candidates(inputs), spec.key, spec.precedence).select(*spec.schema.names)
+        candidates = union_all(derive(inputs) for derive in spec.candidates)
+        return first_per_key(candidates, spec.key, spec.precedence).select(*spec.schema.names)
 
     names = materialize(merged(model.TREATMENTS, tables))
     agenda = lookup(merged(model.APPOINTMENTS, usable), names, ["id_tratamiento"])
