@@ -37,7 +37,7 @@ def watch_landed_files(
     Files must appear whole, for example by being moved in.
     """
     options = {**_options(name_pattern), "maxBytesPerTrigger": bytes_per_batch, "maxFileAge": _NO_AGE_LIMIT}
-    files = spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options)
+    files = spark.readStream.load(literal(folder), "binaryFile", _FILE_COLUMNS, **options)
     unread = files.where(F.col("length") > max_bytes).select(F.col("path").alias("unread_path"))
     return identify(files.where(F.col("length") <= max_bytes)).unionByName(unread, allowMissingColumns=True)
 
@@ -45,7 +45,9 @@ def watch_landed_files(
 def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of the Parquet files that appear anywhere under `folder`, in a declared layout."""
     reader = spark.readStream.schema(layout.schema).options(**_options("*.parquet"), maxFileAge=_NO_AGE_LIMIT)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(literal(folder))
 
 
 def identify(files: DataFrame) -> DataFrame:

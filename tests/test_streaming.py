@@ -155,3 +155,18 @@ def test_compacting_a_change_log_keeps_the_newest_row_of_each_key(spark, tmp_pat
         log.upsert(frame(spark, schema, rows), batch_id)
     assert rows_of(log.read()) == [("a", None), ("b", 2), (None, 4)]
     assert len(log.changes.versions.live()) == 2
+
+
+def test_watched_folders_are_names_and_not_patterns(spark, tmp_path):
+    landing = tmp_path / "in[2026]"
+    landing.mkdir()
+    (landing / "profesionales_silver_1.csv").write_text("nombre_profesional;especialidad\nAna Uno;General\n")
+    loader = intake.ExportLoader(spark, f"{tmp_path}/loader", available_now=True)
+    loader.start(str(landing)).awaitTermination()
+    assert [row.file_id for row in loader.result().collect()] == [1]
+
+    feed = Feed(spark, landing, APPOINTMENTS, "paciente cita")
+    feed.deliver(("00002", "2026-01-13"))
+    monitor = monitors.NewPatientMonitor(spark, f"{tmp_path}/monitor", available_now=True)
+    monitor.start(feed.stream).awaitTermination()
+    assert rows_of(monitor.result()) == [(date(2026, 1, 1), 1)]
