@@ -67,9 +67,7 @@ class StoredTable:
 
     def deliveries(self) -> set[int | str | None]:
         """The deliveries that the stored rows were said to cover when they were written."""
-        files = [f"{folder}/{_DELIVERIES_FILE}" for folder in self.versions.live()]
-        recorded = [filesystem.read_text(self.spark, file) for file in files if filesystem.exists(self.spark, file)]
-        return {delivery for text in recorded for delivery in json.loads(text)}
+        return self._deliveries_in(self.versions.live())
 
     def append(self, rows: DataFrame, load: str | None = None, deliveries: Collection = ()) -> None:
         """Add rows. Under a `load` name they are added once, however often the call is repeated."""
@@ -88,6 +86,19 @@ class StoredTable:
         with self.versions.write() as folder:
             self._write(rows, folder, deliveries)
 
+    def compact(self) -> None:
+        """Rewrite many appends as one version with the same rows. A stream may go on appending meanwhile."""
+
+        def rewrite(folders: list[str], folder: str) -> None:
+            self._write(read_folders(self.spark, self.schema, folders), folder, self._deliveries_in(folders))
+
+        self.versions.compact(rewrite)
+
+    def _deliveries_in(self, folders: Sequence[str]) -> set[int | str | None]:
+        files = [f"{folder}/{_DELIVERIES_FILE}" for folder in folders]
+        recorded = [filesystem.read_text(self.spark, file) for file in files if filesystem.exists(self.spark, file)]
+        return {delivery for text in recorded for delivery in json.loads(text)}
+
     def _write(self, rows: DataFrame, folder: str, deliveries: Collection = ()) -> None:
         self._conform(rows).write.parquet(folder)
         if deliveries:

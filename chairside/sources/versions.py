@@ -6,7 +6,8 @@ Nothing is overwritten or deleted. One job at a time may write to a destination.
 """
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
@@ -44,9 +45,7 @@ class Versions:
 
     def live(self) -> list[str]:
         """The folders that make up the present content: the last full version and those added since."""
-        versions = self.committed()
-        start = max((version.number for version in versions if version.full), default=0)
-        return [version.folder for version in versions if version.number >= start]
+        return [version.folder for version in self._live()]
 
     def latest(self) -> str:
         """The folder of the last finished write."""
@@ -81,10 +80,24 @@ class Versions:
                 return None
         return folder
 
+    def compact(self, rewrite: Callable[[list[str], str], None]) -> None:
+        """If there are several live folders, have `rewrite` copy them to one new folder that stands for them.
+
+        It shares the number of the last one, so whatever is written meanwhile still comes after it.
+        """
+        if len(live := self._live()) > 1:
+            folder = f"{self.path}/v{live[-1].number:06d}-full-compacted-{uuid.uuid4().hex}"
+            rewrite([version.folder for version in live], folder)
+            self.commit(folder)
+
     def commit(self, folder: str) -> None:
         """Make a written folder visible to readers."""
         filesystem.create_file(self.spark, f"{folder}/{COMMIT_MARKER}")
 
+    def _live(self) -> list[Version]:
+        versions = self.committed()
+        return versions[max((place for place, version in enumerate(versions) if version.full), default=0) :]
+
 
 def _parse(folders: list[str]) -> list[Version]:
     return sorted(

@@ -74,6 +74,10 @@ class InvoiceIntake(StreamJob):
         """Each accepted invoice's id, date, patient, amount and delivery."""
         return self.invoices.read().select("id_factura", "fecha_factura", "id_paciente", "importe", "lote")
 
+    def compact(self) -> None:
+        """Fold the batches stored so far into few large files. Call it now and then; the stream may keep running."""
+        run_together(self.spark, self.invoices.compact, self.quarantine.compact)
+
     def _take_in(self, rows: DataFrame, batch_id: int) -> None:
         rows.persist()
         try:
