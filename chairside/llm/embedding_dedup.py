@@ -55,11 +55,12 @@ def link_embeddings(
     rows = settle(described.select("vec_id", "node"))
     usable = rows.where(F.isnotnull("node"))
     equal = described.where(F.isnotnull("node")).groupBy("node", "scope", "payload")
-    nodes = settle(equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first")))
+    nodes = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+    nodes = settle(nodes.withColumn("keys", sort_keys(passes, seed)))
 
-    roots = connected_components(link_neighbours(nodes, threshold, passes, window, seed))
+    roots = connected_components(link_neighbours(nodes, threshold, passes, window))
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    members = settle(with_blocks(linked, "root", F.lit(1), block_vectors).join(nodes, "node"))
+    members = settle(with_blocks(linked, "root", F.lit(1), block_vectors).join(nodes.drop("keys"), "node"))
     counted = compare_tiles(members, tiles_within(members, "root"), partial(_similar, threshold=threshold))
 
     heads = settle(members.groupBy("root").agg(F.min("first").alias("head")))
@@ -80,14 +81,14 @@ def link_embeddings(
     )
 
 
-def link_neighbours(nodes: DataFrame, threshold: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Edges that connect the similar `nodes` (`node`, `scope`, `payload`) at most `window` places apart in any pass.
+def link_neighbours(nodes: DataFrame, threshold: float, passes: int, window: int) -> DataFrame:
+    """Edges that connect similar `nodes` (`node`, `scope`, `payload`, `keys`) at most `window` places apart in a pass.
 
     Each task scans one part of a pass's order. The windows that reach across parts are compared afterwards, from the
     parts' ends alone, so what is connected does not depend on how the order was cut.
     """
     scanned = union_all(
-        _scan_parts(nodes, range(passes)[first : first + _PASSES_AT_ONCE], threshold, window, seed)
+        _scan_parts(nodes, range(passes)[first : first + _PASSES_AT_ONCE], threshold, window)
         for first in range(0, passes, _PASSES_AT_ONCE)
     )
     across = _compare_ends(scanned.where(F.isnull("root")), nodes, threshold, window)
@@ -106,20 +107,22 @@ def _with_nodes(embeddings: DataFrame, within: Sequence[str]) -> DataFrame:
     return select_once(embeddings, *[column.alias(name) for name, column in described.items()])
 
 
-def _sort_keys(passes: range, seed: int) -> Column:
+def sort_keys(passes: int, seed: int) -> Column:
+    """For each pass, on which side of its random hyperplanes the vector `payload` lies, as the bits of one number."""
+
     def hyperplane_hashes(vectors: pa.ListArray) -> pa.ListArray:
-        keys, lengths = np.zeros((len(vectors), len(passes)), np.int64), vectors.value_lengths().to_numpy()
+        keys, lengths = np.zeros((len(vectors), passes), np.int64), vectors.value_lengths().to_numpy()
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             matrix, random = _matrix(vectors.take(rows)), np.random.default_rng([seed, length])
-            for column, planes in enumerate(random.standard_normal((passes.stop, length, HASH_BITS))[passes.start :]):
+            for column, planes in enumerate(random.standard_normal((passes, length, HASH_BITS))):
                 keys[rows, column] = (matrix @ planes > 0) @ (1 << np.arange(HASH_BITS))
         return rows_as_lists(keys)
 
     return per_batch(hyperplane_hashes, "array<long>", "payload")
 
 
-def _scan_parts(nodes: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+def _scan_parts(nodes: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
     """The edges inside each `part` of some passes, and without a `root` the `position` of the nodes at its two ends."""
 
     def as_result(table: pa.Table) -> list[pa.RecordBatch]:
@@ -138,8 +141,8 @@ def _scan_parts(nodes: DataFrame, passes: range, threshold: float, window: int,
             yield from as_result(recent[0].select(place)[max(2 * window - seen, 0) :])
 
     order = ["pass", "scope", "key", "node"]
-    keyed = nodes.withColumn("keys", _sort_keys(passes, seed))
-    keyed = keyed.select("node", "scope", "payload", F.posexplode("keys").alias("pass", "key"))
+    keys = F.slice("keys", passes.start + 1, len(passes))
+    keyed = nodes.select("node", "scope", "payload", F.posexplode(keys).alias("pass", "key"))
     parts = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     scanned = settle(parts.mapInArrow(scan, "node binary, root binary, part int, position long"))
     return scanned.withColumn("first_pass", F.lit(passes.start))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.llm.embedding_dedup import link_embeddings, link_neighbours
+from chairside.llm.embedding_dedup import link_embeddings, link_neighbours, sort_keys
 from chairside.llm.fingerprints import fingerprint, likeness, match_fingerprints
 from chairside.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from chairside.llm.minhash import Banding, choose_banding
@@ -136,11 +136,11 @@ def test_embeddings_link_as_by_brute_force_although_groups_exceed_the_window(spa
 def test_windows_reach_across_tasks_however_the_order_is_cut(spark):
     vectors = np.random.default_rng(0).standard_normal((120, 3)).tolist()
     rows = [(bytes([number]), "all", vector) for number, vector in enumerate(vectors)]
-    nodes = frame(spark, "node binary, scope string, payload array<double>", rows)
+    nodes = frame(spark, "node binary, scope string, payload array<double>", rows).withColumn("keys", sort_keys(1, 0))
 
     def components(parts):
         with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(parts)}):
-            edges = {frozenset(node + root) for node, root in link_neighbours(nodes, 0.98, 1, 4, seed=0).collect()}
+            edges = {frozenset(node + root) for node, root in link_neighbours(nodes, 0.98, 1, 4).collect()}
         return [root for _, root, _ in classes_by_brute_force(range(len(rows)), lambda *pair: set(pair) in edges)]
 
     whole = components(1)
