@@ -130,7 +130,8 @@ class BpeTokenizer:
 
         self._pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._splitter = pre_tokenizers.Split(Regex(self._pattern), "removed", invert=True)
-        self._normalizer = Tokenizer.from_file(str(path)).normalizer
+        without_vocabulary = {"normalizer": spec["normalizer"], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self._normalizer = Tokenizer.from_str(json.dumps(without_vocabulary)).normalizer
 
     def encode(self, text: ColumnOrName) -> Column:
         """A whole text's token ids, whatever its length. Null, empty and blank texts have none.

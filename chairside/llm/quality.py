@@ -65,16 +65,9 @@ def fit_quality_classifier(
     set the temperature. Without any example every text with words scores 0.5.
     """
     word_vectors = learn_word_vectors(documents, seed=seed)
-
-    def pool(texts: pa.Array) -> pa.Array:
-        return rows_as_lists(word_vectors.pool(texts))
-
-    examples = labelled_texts(documents, sample_labels(labels, max_examples))
-    examples = examples.select("doc_id", "label", per_batch(pool, "array<double>", "text").alias("features"))
-    examples = examples.toArrow().sort_by("doc_id")
-    width = POOLED_STATISTICS + word_vectors.vectors.shape[1]
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    targets = examples["label"].to_numpy()
+    features, targets = _pooled(labelled_texts(documents, sample_labels(labels, max_examples)), word_vectors)
+    # Arrow would otherwise keep the memory of both transfers for as long as the application runs.
+    pa.default_memory_pool().release_unused()
 
     random = np.random.default_rng(seed)
     calibrating = random.permutation(len(targets)) % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
@@ -96,16 +89,16 @@ def train_network(features: np.ndarray, targets: np.ndarray, random: np.random.G
     centre, scale = features.mean(axis=0), features.std(axis=0)
     scale[POOLED_STATISTICS:] = np.linalg.norm(scale[POOLED_STATISTICS:]) / 2
     scale[scale < 1e-6] = 1
-    inputs = (features - centre) / scale
 
     moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in layers]
     for step in range(1, _STEPS + 1):
-        rows = random.integers(len(inputs), size=_BATCH)
-        hidden = np.maximum(inputs[rows] @ hidden_weights + hidden_bias, 0)
+        rows = random.integers(len(features), size=_BATCH)
+        inputs = (features[rows] - centre) / scale
+        hidden = np.maximum(inputs @ hidden_weights + hidden_bias, 0)
         error = (sigmoid(hidden @ weights + bias) - targets[rows]) / _BATCH
         hidden_error = np.outer(error, weights) * (hidden > 0)
         gradients = (
-            inputs[rows].T @ hidden_error + _WEIGHT_DECAY * hidden_weights,
+            inputs.T @ hidden_error + _WEIGHT_DECAY * hidden_weights,
             hidden_error.sum(axis=0),
             hidden.T @ error + _WEIGHT_DECAY * weights,
             error.sum(keepdims=True),
@@ -129,3 +122,15 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     softened = np.where(targets == 1, 1 - doubt, doubt)
     scaled = logits / _TEMPERATURES[:, None]
     return float(_TEMPERATURES[(np.logaddexp(0, scaled) - softened * scaled).sum(axis=1).argmin()])
+
+
+def _pooled(examples: DataFrame, word_vectors: WordVectors) -> tuple[np.ndarray, np.ndarray]:
+    """The pooled vectors and the labels of a bounded table of examples, in the order of their ids."""
+
+    def pool(texts: pa.Array) -> pa.Array:
+        return rows_as_lists(word_vectors.pool(texts).astype(np.float32))
+
+    pooled = examples.select("doc_id", "label", per_batch(pool, "array<float>", "text").alias("features"))
+    pooled = pooled.toArrow().sort_by("doc_id")
+    width = POOLED_STATISTICS + word_vectors.vectors.shape[1]
+    return pooled["features"].combine_chunks().flatten().to_numpy().reshape(-1, width), pooled["label"].to_numpy()

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chairside.llm.arrays import owners
 from chairside.llm.frames import use_small_batches
@@ -25,6 +26,7 @@ POOLED_STATISTICS = 4
 
 _INDEX_SIGNS = (1, -1, 1, -1)
 _WORDS_AT_ONCE = 8192
+_SLOTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -72,16 +74,20 @@ def learn_word_vectors(
 
     use_small_batches(documents.sparkSession)
     by_task = documents.select("text").mapInArrow(sum_contexts, ", ".join(f"{name} long" for name in ["slot", *names]))
-    slot, *totals = (column.to_numpy() for column in by_task.groupBy("slot").sum(*names).toArrow().columns)
+    contexts = by_task.groupBy("slot").agg(F.array(*map(F.sum, names)).cast("array<float>").alias("context"))
+    vectors = np.zeros((slots, dimensions), np.float32)
+    for batch in contexts.toArrow().to_batches():
+        vectors[batch["slot"].to_numpy()] = batch["context"].flatten().to_numpy().reshape(-1, dimensions)
 
-    context, index = np.zeros((slots, dimensions)), np.zeros((slots, dimensions))
-    context[slot] = np.column_stack(totals)
-    for place, sign in zip(places, _INDEX_SIGNS):
-        index[np.arange(slots), place] = sign
     # All contexts lean towards the corpus's commonest words; what tells words apart is the rest.
-    common = _unit(context.sum(axis=0, keepdims=True))
-    context = _unit(context)
-    return WordVectors(_unit(_unit(index) + _unit(context - context @ common.T * common)).astype(np.float32))
+    common = _unit(vectors.sum(axis=0, keepdims=True, dtype=np.float64))
+    for first in range(0, slots, _SLOTS_AT_ONCE):
+        some = slice(first, first + _SLOTS_AT_ONCE)
+        context = _unit(vectors[some].astype(np.float64))
+        index = np.zeros_like(context)
+        np.put_along_axis(index, places[:, some].T, _INDEX_SIGNS, axis=1)
+        vectors[some] = _unit(_unit(index) + _unit(context - context @ common.T * common))
+    return WordVectors(vectors)
 
 
 def _slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
