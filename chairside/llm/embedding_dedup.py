@@ -2,10 +2,12 @@
 
 Each pass orders all vectors by a concatenation of random hyperplane hashes, which puts similar ones close together
 (Charikar, "Similarity estimation techniques from rounding algorithms", 2002), and compares each with a window of
-its successors. The verified pairs of all passes are united into components. A dense component has more links than
-windows can see, so links are finally counted exactly within each component, in tiles.
+its successors. Where more vectors share their leading hashes than a window spans, that *crowd* is compared in full, in
+tiles. The verified pairs of all passes are united into components. A dense component has more links than windows can
+see, so links are finally counted exactly within each component, in tiles too.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -19,6 +21,7 @@ from chairside.llm.frames import per_batch, settle
 from chairside.llm.tiles import compare_tiles, tiles_within, with_blocks
 from chairside.operators.aggregates import union_all
 from chairside.operators.components import connected_components, smallest_reachable
+from chairside.operators.joins import lookup
 from chairside.operators.reuse import select_once
 from chairside.session import shuffle_partitions
 
@@ -39,13 +42,15 @@ def link_embeddings(
     window: int = 256,
     seed: int = 0,
     block_vectors: int = BLOCK_VECTORS,
+    recall: float = 0.9999,
 ) -> DataFrame:
     """Link rows (`vec_id`, `embedding`) that are equal in the columns `within` and have a cosine >= `threshold`.
 
     Returns for every input row its `vec_id`, `n_links` (the other rows linked directly), `component_id` (the
     smallest id that links lead to, its own included) and `kept` (it has that id). Cosines are verified in double
-    precision, so no link is false. By the hashes' collision rate, a pair at 0.98 among a billion scattered vectors is
-    found with a probability of about 0.98, and among a million almost surely; more `passes` raise that.
+    precision, so no link is false. Each link is found with a probability of at least `recall`, however many and
+    however close the vectors are; at 1, all pairs are compared. Fewer `passes` or a smaller `window` leave more to
+    the crowds, whose cost grows with the square of their size.
 
     Vectors that are null, empty or zero or hold a null or non-finite value link with nothing, nor do rows with a null
     in `within`, nor vectors of different lengths. Repeated rows link like any copies and share their result. Null
@@ -58,7 +63,8 @@ def link_embeddings(
     nodes = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     nodes = settle(nodes.withColumn("keys", sort_keys(passes, seed)))
 
-    roots = connected_components(link_neighbours(nodes, threshold, passes, window))
+    in_crowds = _link_crowds(nodes, threshold, leading_bits(threshold, passes, recall), window, block_vectors)
+    roots = connected_components(union_all([link_neighbours(nodes, threshold, passes, window), *in_crowds]))
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     members = settle(with_blocks(linked, "root", F.lit(1), block_vectors).join(nodes.drop("keys"), "node"))
     counted = compare_tiles(members, tiles_within(members, "root"), partial(_similar, threshold=threshold))
@@ -95,6 +101,42 @@ def link_neighbours(nodes: DataFrame, threshold: float, passes: int, window: int
     return scanned.where(F.isnotnull("root")).select("node", "root").unionByName(across)
 
 
+def leading_bits(threshold: float, passes: int, recall: float) -> int:
+    """The most leading bits of a key that a pair at `threshold` shares in some pass with a probability of `recall`."""
+    if not 0 < recall <= 1:
+        raise ValueError(f"The recall must be above 0 and at most 1, not {recall}")
+    same_side = 1 - math.acos(np.clip(threshold, -1, 1)) / math.pi
+    return max(bits for bits in range(HASH_BITS + 1) if (1 - same_side**bits) ** passes <= 1 - recall)
+
+
+def _link_crowds(nodes: DataFrame, threshold: float, bits: int, window: int, block_vectors: int) -> list[DataFrame]:
+    """Tables of edges that connect the similar nodes of each run of equal leading `bits` that no window spans."""
+    crowd = F.xxhash64("scope", "pass", F.shiftright("key", HASH_BITS - bits))
+    keyed = nodes.select("node", "scope", F.posexplode("keys").alias("pass", "key"))
+    runs = keyed.select("node", "scope", crowd.alias("crowd"), F.floor(F.col("pass") / _PASSES_AT_ONCE).alias("turn"))
+    sizes = settle(runs.groupBy("crowd").agg(F.count("*").alias("size")).where(F.col("size") > window + 1))
+    if sizes.isEmpty():
+        return []
+    crowds = _pool_overlapping(settle(lookup(runs, sizes, ["crowd"]).where(F.isnotnull("size"))))
+    blocks = settle(with_blocks(crowds, "crowd", F.lit(1), block_vectors))
+
+    def compare(turn: int) -> DataFrame:
+        due = blocks.where(F.col("turn") == turn)
+        members = due.join(nodes.drop("keys"), "node")
+        return compare_tiles(members, tiles_within(due, "crowd"), partial(_similar, threshold=threshold))
+
+    return [compare(row.turn).drop("links") for row in blocks.select("turn").distinct().collect()]
+
+
+def _pool_overlapping(crowds: DataFrame) -> DataFrame:
+    """Make one crowd of all those of a scope if that has fewer pairs, as when the same nodes crowd every pass."""
+    partners = crowds.groupBy("scope", "node").agg(F.sum("size").alias("partners"))
+    scopes = settle(partners.groupBy("scope").agg((F.count("*") <= F.avg("partners")).alias("pooled")))
+    crowd = F.when(F.col("pooled"), F.xxhash64("scope")).otherwise(F.col("crowd")).alias("crowd")
+    turn = F.when(F.col("pooled"), 0).otherwise(F.col("turn")).alias("turn")
+    return settle(lookup(crowds, scopes, ["scope"]).select("node", crowd, turn).distinct())
+
+
 def _with_nodes(embeddings: DataFrame, within: Sequence[str]) -> DataFrame:
     """Name the `scope` in which each vector may link, and give equal vectors of a scope the same `node`."""
     vector = F.col("embedding")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.llm.embedding_dedup import link_embeddings, link_neighbours, sort_keys
+from chairside.llm.embedding_dedup import leading_bits, link_embeddings, link_neighbours, sort_keys
 from chairside.llm.fingerprints import fingerprint, likeness, match_fingerprints
 from chairside.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from chairside.llm.minhash import Banding, choose_banding
@@ -133,6 +133,25 @@ def test_embeddings_link_as_by_brute_force_although_groups_exceed_the_window(spa
         assert as_bag(linked.collect()) == as_bag(vector_classes(rows))
 
 
+@pytest.mark.parametrize("crowds, size", [(1, 500), (8, 200)])
+def test_scarce_links_are_all_found_in_crowds_of_close_vectors(spark, crowds, size):
+    dice = np.random.default_rng(0)
+    centres = dice.choice([-1.0, 1.0], (crowds, 16)).repeat(size, axis=0)
+    vectors = (centres + 0.28 * dice.standard_normal(centres.shape)).tolist()
+    rows = [(number, vector, 1) for number, vector in enumerate(vectors)]
+    rows += [(5000 + number, vector, 2) for number, vector in enumerate(vectors[:40])]
+    with session_settings(spark, AS_IF_LARGE):
+        linked = link_embeddings(frame(spark, VECTORS, rows), within=["label"], window=2, block_vectors=32)
+        assert as_bag(linked.collect()) == as_bag(vector_classes(rows))
+
+
+def test_crowds_are_as_wide_as_the_recall_needs():
+    assert [leading_bits(0.98, 16, recall) for recall in (0.99, 0.9999, 1)] == [21, 12, 0]
+    assert [leading_bits(threshold, 16, 0.9999) for threshold in (-1, 1)] == [0, 63]
+    with pytest.raises(ValueError, match="recall"):
+        leading_bits(0.98, 16, 1.5)
+
+
 def test_windows_reach_across_tasks_however_the_order_is_cut(spark):
     vectors = np.random.default_rng(0).standard_normal((120, 3)).tolist()
     rows = [(bytes([number]), "all", vector) for number, vector in enumerate(vectors)]
