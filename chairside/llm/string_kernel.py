@@ -82,17 +82,32 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 class Landmarks:
-    """The words against which kernels are taken, with an index from each subsequence to those that have it."""
+    """The words against which kernels are taken, with an index from each subsequence to those that have it.
 
-    def __init__(self, words: pa.Array) -> None:
-        self.words = words
-        landmark, key, weight = _subsequences(words)
+    A landmark is one word or, if `starts` says where each begins among `words`, a sentence of several.
+    """
+
+    def __init__(self, words: pa.Array, starts: np.ndarray | None = None) -> None:
+        self.words, self.starts = words, np.arange(len(words)) if starts is None else starts
+        parts = []
+        for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
+            word, key, weight = _subsequences(words[first : first + _WORDS_AT_ONCE])
+            parts.append((first + word, key, weight))
+        landmark, key, weight = map(np.concatenate, zip(*parts))
         order = np.argsort(key, kind="stable")
         self._landmark, self._weight, self._offsets = landmark[order], weight[order], run_offsets(key[order])
         self._keys = pd.Index(key[order][self._offsets[:-1]])
 
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def with_words(self, words: pa.Array) -> "Landmarks":
+        """These landmarks, and one more for each of `words`."""
+        starts = np.append(self.starts, len(self.words) + np.arange(len(words)))
+        return Landmarks(pa.concat_arrays([self.words, words]), starts)
+
     def kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """The kernel of each word with each landmark, between 0 and 1, a bounded number of rows at a time."""
+        """The kernel of each word with each landmark, 0 to 1 per word of it, a bounded number of rows at a time."""
         width = len(self.words)
         for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
             some = words[first : first + _WORDS_AT_ONCE]
@@ -104,7 +119,7 @@ class Landmarks:
             cells = np.repeat(word[shared] * width, counts) + self._landmark[theirs]
             products = np.zeros(len(some) * width, np.float32)
             np.add.at(products, cells, np.repeat(weight[shared], counts) * self._weight[theirs])
-            yield np.square(products, out=products).reshape(len(some), width)
+            yield self._per_landmark(np.square(products, out=products).reshape(len(some), width))
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """All of `kernel_blocks` as one matrix."""
@@ -112,9 +127,12 @@ class Landmarks:
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: kernels with the landmarks, times this, have dot products that approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
+        values, vectors = np.linalg.eigh(self._per_landmark(self.kernel(self.words), axis=0).astype(np.float64))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
+    def _per_landmark(self, per_word: np.ndarray, axis: int = 1) -> np.ndarray:
+        return per_word if len(self) == len(self.words) else np.add.reduceat(per_word, self.starts, axis)
+
 
 def _cut_long(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each word as half-overlapping parts of at most `WORD_LETTERS` letters, and the offset of each word's parts."""

@@ -26,7 +26,6 @@ MAX_SENTENCES = 4_000
 LANDMARKS = 384
 
 _MINING_PASSES = 3
-_SUSPECTS = 2_000
 _ERROR_COST = 2.0
 _MISSPELT_COST = 0.3
 _MARGIN_TO_LOGIT = 4.0
@@ -82,27 +81,30 @@ def fit_toxicity_classifier(
 
     `labels` has a `doc_id` and a `label`, 1 for toxic and 0 for clean; see `sample_labels` for odd ones. Other columns
     are ignored. At most `max_sentences` sentences leave the executors in each of a few passes. If no word sets the
-    toxic examples apart, as when there are none, the result finds nothing toxic.
+    toxic examples apart, as when there are none, the result finds nothing toxic. All words that do are used: they get
+    up to half of the `landmarks`, and share those if there are more of them.
     """
     use_small_batches(documents.sparkSession)
     examples = labelled_texts(documents, sample_labels(labels, max_examples, per_label=True))
     clean = examples.where(F.col("label") == 0)
 
-    culprits = _culprit_words(examples, landmarks // 2)
-    model = ToxicityClassifier(Landmarks(culprits), np.ones(len(culprits), np.float32), -1.0)
+    culprits = _culprit_words(examples)
+    count = min(len(culprits), max(landmarks // 2, 1))
+    marks = Landmarks(culprits, np.linspace(0, len(culprits), count, endpoint=False, dtype=np.int64))
+    model = ToxicityClassifier(marks, np.ones(len(marks), np.float32), -1.0)
     if not len(culprits):
         return model
     toxic = _sentences_with(examples.where(F.col("label") == 1), culprits, max_sentences)
     uses = toxic.flatten().filter(pc.is_in(toxic.flatten(), culprits))
     misspelt = _with_inserted_letters(uses, np.random.default_rng(seed))
 
-    harmless, words = pa.array([[]], _SENTENCES), culprits
+    harmless = pa.array([[]], _SENTENCES)
     for passes_left in range(_MINING_PASSES, 0, -1):
         harmless = pa.concat_arrays([harmless, _worst_sentences(clean, model, max_sentences)])
-        words = _with_lookalikes(words, harmless, model, (landmarks - len(words)) // passes_left)
+        marks = _with_lookalikes(marks, harmless, model, (landmarks - len(marks)) // passes_left)
         groups = [(toxic, 1, _ERROR_COST), (misspelt, 1, _MISSPELT_COST), (harmless, -1, _ERROR_COST)]
         model = train_machine(
-            Landmarks(words),
+            marks,
             pa.concat_arrays([sentences for sentences, _, _ in groups]),
             np.concatenate([np.full(len(sentences), side) for sentences, side, _ in groups]),
             np.concatenate([np.full(len(sentences), cost) for sentences, _, cost in groups]),
@@ -141,8 +143,8 @@ def train_machine(
     return ToxicityClassifier(landmarks, (whitening @ weights[:-1]).astype(np.float32), float(weights[-1]))
 
 
-def _culprit_words(examples: DataFrame, limit: int) -> pa.Array:
-    """The words that best explain why documents are labelled toxic.
+def _culprit_words(examples: DataFrame) -> pa.Array:
+    """All words that explain why documents are labelled toxic, the most blamed first.
 
     Suspects are words that are far more common in toxic documents. They then share the blame for each such document
     under a noisy-or model, which clears the ordinary words of a toxic text that happens to be copied often.
@@ -160,8 +162,8 @@ def _culprit_words(examples: DataFrame, limit: int) -> pa.Array:
     held = settle(examples.mapInArrow(list_words, "doc_id long, label int, word string"))
     counts = held.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
     excess = (F.col("toxic") + 2 * base) / (F.col("documents") + 2) - base
-    suspects = counts.where((F.col("toxic") > 1) & (excess > 0.4 * (1 - base))).orderBy(excess.desc(), "word")
-    charges = held.where(F.col("label") == 1).join(F.broadcast(settle(suspects.limit(_SUSPECTS))), "word")
+    suspects = counts.where((F.col("toxic") > 1) & (excess > 0.4 * (1 - base)))
+    charges = held.where(F.col("label") == 1).join(settle(suspects), "word")
     charges = charges.groupBy("word", "documents").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     charges = charges.toArrow().sort_by("word")
 
@@ -173,7 +175,7 @@ def _culprit_words(examples: DataFrame, limit: int) -> pa.Array:
         blame = np.bincount(word, guilt[word] / explained[document], len(charges))
         guilt = blame / (charges["documents"].to_numpy() + 0.5)
     order = np.argsort(-blame, kind="stable")
-    return charges["word"].combine_chunks().cast(pa.string()).take(order[guilt[order] > 0.25][:limit])
+    return charges["word"].combine_chunks().cast(pa.string()).take(order[guilt[order] > 0.25])
 
 
 def _sentences_with(documents: DataFrame, words: pa.Array, limit: int) -> pa.ListArray:
@@ -216,8 +218,8 @@ def _with_inserted_letters(words: pa.Array, random: np.random.Generator) -> pa.L
     return pa.array([[word[:at] + letter + word[at:]] for word, at, letter in changes], _SENTENCES)
 
 
-def _with_lookalikes(words: pa.Array, harmless: pa.ListArray, model: ToxicityClassifier, count: int) -> pa.Array:
+def _with_lookalikes(marks: Landmarks, harmless: pa.ListArray, model: ToxicityClassifier, count: int) -> Landmarks:
     """Add the harmless words that `model` likes least to the landmarks, so that the next one can tell them apart."""
     others = harmless.flatten().unique().sort()
-    others = others.filter(pc.invert(pc.is_in(others, words)))
-    return pa.concat_arrays([words, others.take(np.argsort(-model.word_weights(others), kind="stable")[:count])])
+    others = others.filter(pc.invert(pc.is_in(others, marks.words)))
+    return marks.with_words(others.take(np.argsort(-model.word_weights(others), kind="stable")[:count]))

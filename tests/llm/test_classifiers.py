@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from chairside.llm.arrays import sigmoid
 from chairside.llm.examples import sample_labels
 from chairside.llm.quality import fit_quality_classifier, fit_temperature
 from chairside.llm.string_kernel import MAX_SKIPPED, SKIP_DECAY, SUBSEQUENCE_LETTERS, Landmarks, split_sentences
-from chairside.llm.toxicity import fit_toxicity_classifier
+from chairside.llm.toxicity import LANDMARKS, fit_toxicity_classifier
 from chairside.llm.word_vectors import learn_word_vectors
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame
@@ -36,6 +37,15 @@ def fitted(spark, fit, examples):
     return fit(table, frame(spark, LABELS, labels))
 
 
+def fitted_on_insults(spark, different):
+    dice = random.Random(0)
+    # Made-up insults for the test.
+    insults = ["".join(dice.choices(string.ascii_lowercase, k=9)) for _ in range(different)]
+    toxic = [(f"what a {insult} you are. {prose(seed, 5)}", 1) for seed, insult in enumerate(insults * 2)]
+    clean = [(f"what a {prose(seed, 1)} you are. {prose(seed + 5000, 5)}", 0) for seed in range(5000, 9200)]
+    return insults, fitted(spark, fit_toxicity_classifier, clean + toxic)
+
+
 def kernel_by_definition(one, other):
     def features(word):
         marked, weights = f"^{word}$", Counter()
@@ -109,6 +119,18 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     assert max(clean) < 0.5 and null == empty == 0
 
 
+def test_every_insult_is_found_although_they_outnumber_their_landmarks(spark):
+    insults, classifier = fitted_on_insults(spark, 300)
+    assert min(scores(spark, classifier, [f"what a {insult} you are" for insult in insults])) >= 0.5
+    assert max(scores(spark, classifier, ["what a friend you are", prose(20_000, 5000)])) < 0.5
+
+
+def test_thousands_of_insults_all_enter_a_machine_of_bounded_size(spark):
+    insults, classifier = fitted_on_insults(spark, 2100)
+    assert set(insults) <= set(classifier.landmarks.words.to_pylist())
+    assert len(classifier.coefficients) <= LANDMARKS
+
+
 def test_without_examples_the_classifiers_are_neutral(spark):
     nothing, no_labels = documents(spark, []), frame(spark, LABELS, [])
     assert scores(spark, fit_quality_classifier(nothing, no_labels), ["some words", None]) == [0.5, 0]
