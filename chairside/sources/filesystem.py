@@ -32,6 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute name by which any process can open `path`, or None if it is in a store that is not mounted."""
+    filesystem, location = _resolve(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     filesystem, target = _resolve(spark, new_path)

@@ -4,7 +4,11 @@ import csv
 import io
 import re
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from pathlib import Path
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chairside.operators.reuse import materialize
 from chairside.session import run_together, scratch_folder, shuffle_partitions
 from chairside.sources import filesystem, xlsx
-from chairside.sources.landing import file_number, read_landed_files, unescape_path
+from chairside.sources.landing import file_number, read_landed_files, read_many_files, unescape_path
 from chairside.sources.versions import Versions
 
 # Executors decode workbooks and sheets without needing this package installed.
@@ -46,8 +50,12 @@ _CONVERTED_ROWS = pa.schema(
     }
 )
 
-# The table name (percent-escaped by Spark), workbook and position in the path of a written sheet.
-_SHEET_PATH = r"/table_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
+# What stands for an empty value in the name of a partition's folder, and the characters that are percent-escaped there.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_RESERVED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+# The table name (percent-escaped), workbook and position in the path of a written sheet.
+_SHEET_PATH = rf"/table_name=(?:{_NO_NAME})?([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
 
 
 def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -85,7 +93,9 @@ def convert_workbooks(spark: SparkSession, landing: str, output: str, expected:
 def read_converted_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every row, the header being row 1, of the CSV files that `convert_workbooks` put in `folder`."""
     table_name, workbook, sheet_no = (F.regexp_extract("path", _SHEET_PATH, group) for group in (1, 2, 3))
-    files = spark.read.load(filesystem.literal(f"{folder}/sheets"), "binaryFile", recursiveFileLookup=True).select(
+    sheets = filesystem.literal(f"{folder}/sheets")
+    written = read_many_files(spark, lambda session: session.read.load(sheets, "binaryFile", recursiveFileLookup=True))
+    files = written.select(
         file_number(workbook).alias("file_id"),
         unescape_path(workbook).alias("file_name"),
         sheet_no.cast("int").alias("sheet_no"),
@@ -119,8 +129,11 @@ def _with_hidden_workbooks(workbooks: DataFrame, folders: set[str]) -> DataFrame
 
 
 def _write_sheets(rows: DataFrame, folder: str) -> None:
-    """Sheets differ in their columns, so lines are quoted here and written as text, all in one job."""
-    quote = F.lit('"')
+    """Sheets differ in their columns, so lines are quoted here and written as text, all in one job.
+
+    In a mounted folder each task names its own files. Other stores take Spark's writer and a rename for each file.
+    """
+    spark, quote = rows.sparkSession, F.lit('"')
     quoted = F.transform("cells", lambda cell: F.concat(quote, F.replace(cell, quote, F.lit('""')), quote))
     lines = rows.select(
         "table_name",
@@ -129,12 +142,38 @@ def _write_sheets(rows: DataFrame, folder: str) -> None:
         F.array_join(quoted, ",", '""').alias("line"),
     )
     # The file format limits a sheet to 1,048,576 rows, so one task can hold each.
-    spread = lines.repartition(shuffle_partitions(rows.sparkSession), "sheet")
+    spread = lines.repartition(shuffle_partitions(spark), "sheet")
     ordered = spread.sortWithinPartitions("table_name", "sheet", "row_no").drop("row_no")
+    if mounted := filesystem.mounted_path(spark, folder):
+        ordered.mapInArrow(partial(_save_sheets, folder=mounted), "sheets long").agg(F.sum("sheets")).collect()
+        filesystem.create_file(spark, f"{folder}/_SUCCESS")
+        return
     ordered.write.partitionBy("table_name", "sheet").option("maxRecordsPerFile", 0).text(folder)
-    for path in filesystem.glob(rows.sparkSession, f"{filesystem.literal(folder)}/*/*/part-*"):
-        name = re.search(_SHEET_PATH, path)[1].lstrip("_.") or "sheet"
-        filesystem.rename(rows.sparkSession, path, f"{path.rpartition('/')[0]}/{name}.csv")
+    for path in filesystem.glob(spark, f"{filesystem.literal(folder)}/*/*/part-*"):
+        filesystem.rename(spark, path, _named_after_table(path))
+
+
+def _save_sheets(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write sorted lines and count the files. Each stays hidden until it is whole, so a task may run twice."""
+    lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+    draft_name, sheets = f".{uuid.uuid4().hex}", 0
+    for (table_name, sheet), own in groupby(lines, lambda line: line[:2]):
+        draft = Path(folder, f"table_name={_escape(table_name)}", f"sheet={_escape(sheet)}", draft_name)
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        with draft.open("wb") as file:
+            file.writelines(f"{text}\n".encode() for _, _, text in own)
+        draft.replace(_named_after_table(draft.as_posix()))
+        sheets += 1
+    yield pa.record_batch({"sheets": [sheets]})
+
+
+def _escape(name: str) -> str:
+    return _RESERVED.sub(lambda character: f"%{ord(character[0]):02X}", name) or _NO_NAME
+
+
+def _named_after_table(path: str) -> str:
+    name = re.search(_SHEET_PATH, path)[1].lstrip("_.") or "sheet"
+    return f"{path.rpartition('/')[0]}/{name}.csv"
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

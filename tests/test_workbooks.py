@@ -3,10 +3,12 @@
 import io
 import zipfile
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from chairside.plans.sheets import listing, load_workbooks
+from chairside.sources import filesystem
 from chairside.sources.workbooks import convert_workbooks, read_converted_cells
 from chairside.sources.xlsx import Workbook
 from tests.support import rows_of
@@ -117,3 +119,24 @@ def test_a_workbook_reaches_typed_silver_tables(spark, tmp_path):
         (6, "id_factura is missing"),
     ]
     assert rows_of(tables["problems"]) == [("libro_7.xlsx", "sheet notas is not loaded")]
+
+
+def test_a_mounted_folder_gets_the_same_files_as_another_store_without_renames(spark, tmp_path):
+    names = ["citas", " ", "_.año", "../a/b:c=50%+[x]{y}#?*^'\\"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "store").mkdir()
+    rows = f"<row>{text('A1', 'id')}</row><row>{text('A2', 'ñ')}</row>"
+    (tmp_path / "in/libro =1_7.xlsx").write_bytes(workbook(dict.fromkeys(names, rows)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sheets.link./store", (tmp_path / "store").as_uri())
+
+    def files(folder):
+        return {file.relative_to(folder): file.read_bytes() for file in folder.rglob("*.csv")}
+
+    stored = convert_workbooks(spark, f"{tmp_path}/in", "viewfs://sheets/store/out")
+    with mock.patch.object(filesystem, "rename", side_effect=AssertionError("renamed outside a task")):
+        mounted = convert_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out 100%")
+
+    assert len(files(tmp_path / "out 100%")) == len(names)
+    assert files(tmp_path / "out 100%") == files(tmp_path / "store/out")
+    cells = [(7, sheet_no, 2, 1, name.strip(), "id", "ñ") for sheet_no, name in enumerate(names, 1)]
+    assert rows_of(read_converted_cells(spark, mounted)) == rows_of(read_converted_cells(spark, stored)) == cells
