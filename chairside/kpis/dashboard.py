@@ -1,6 +1,6 @@
 """The tables behind the dashboard: its row of headline figures and its revenue cube."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.clinic import staff_key, treatment_name
@@ -10,13 +10,14 @@ from chairside.kpis.acquisition import first_visits
 from chairside.kpis.appointments import appointment_loss
 from chairside.kpis.billing import billing_delay_range
 from chairside.kpis.quotes import quote_acceptance
-from chairside.kpis.totals import Totals, roll_up, staff_names, totals
+from chairside.kpis.totals import Totals, staff_names, totals
 from chairside.kpis.treatments import top_treatments_share
 from chairside.operators.aggregates import side_by_side
 from chairside.operators.joins import lookup
 
 # The attributes of the cube, with what each adds to a row's `level` when it is totalled over.
 CUBE_LEVELS = {"month_start": 4, "professional": 2, "treatment": 1}
+_GRAND_TOTAL = sum(CUBE_LEVELS.values())
 
 
 def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appointments: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appoin
 def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
     """Sales, revenue and exact patient counts by month, professional and treatment, with every subtotal.
 
-    `level` tells a totalled attribute from a missing one. Invoices are totalled per patient and cell before they are
-    expanded to the levels, and are shuffled by patient and cell together, so the walk-in record stays spread out.
+    `level` tells a totalled attribute from a missing one. Under each subtotal a patient is counted in one cell only, so
+    patient counts add up like sales, and only the cells are expanded to the levels, not their patients.
     """
     described = invoices.select(
         "id_paciente",
@@ -45,16 +46,29 @@ def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
         "importe",
     )
     named = lookup(described, staff_names(professionals).toDF("staff_key", "professional"), ["staff_key"])
-    cells = totals(named, "importe", "id_paciente", *CUBE_LEVELS)
+    marked = _mark_first_cells(totals(named, "importe", "id_paciente", *CUBE_LEVELS))
+    firsts = [F.count(F.when(F.col(f"first_{level}"), F.col("id_paciente"))) for level in range(1, _GRAND_TOTAL)]
+    sums = (F.sum("sales").alias("sales"), money_sum("revenue").alias("revenue"))
+    cells = marked.groupBy(*CUBE_LEVELS).agg(*sums, F.array(F.count("id_paciente"), *firsts).alias("patients"))
 
-    levels = cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_LEVELS))))))
+    levels = cells.withColumn("level", F.explode(F.lit(list(range(_GRAND_TOTAL + 1)))))
     kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_LEVELS.items()]
-    return (
-        roll_up(levels, "id_paciente", "level", *kept)
-        .groupBy("level", *CUBE_LEVELS)
-        .agg(
-            F.sum("sales").alias("sales"),
-            money_sum("revenue").alias("revenue"),
-            F.count("id_paciente").alias("patients"),
-        )
-    )
+    cube = levels.groupBy("level", *kept).agg(*sums, F.sum(F.get("patients", "level")).alias("patients"))
+    everyone = invoices.agg(F.count_distinct("id_paciente")).scalar()
+    return cube.withColumn("patients", F.when(F.col("level") == _GRAND_TOTAL, everyone).otherwise(F.col("patients")))
+
+
+def _mark_first_cells(cells: DataFrame) -> DataFrame:
+    """To one row per patient and cell, add `first_<level>`: whether it is the patient's first under that subtotal.
+
+    Three sort orders serve the six levels. Each shuffles by an attribute too, so the walk-in record stays spread out.
+    """
+    names = list(CUBE_LEVELS)
+    for turn in range(len(names)):
+        outer, middle, inner = names[turn:] + names[:turn]
+        in_order = Window.partitionBy("id_paciente", outer).orderBy(middle, inner)
+        first = F.row_number().over(in_order) == 1
+        changed = ~F.lag(middle).over(in_order).eqNullSafe(F.col(middle))
+        marks = {CUBE_LEVELS[middle] + CUBE_LEVELS[inner]: first, CUBE_LEVELS[inner]: first | changed}
+        cells = cells.withColumns({f"first_{level}": mark for level, mark in marks.items()})
+    return cells

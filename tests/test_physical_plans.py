@@ -1,15 +1,19 @@
 """Properties of the executed plans that small tables cannot show as time but large ones depend on."""
 
 import re
+from datetime import date
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from chairside.kpis import queries as kpis
+from chairside.kpis.dashboard import revenue_cube
 from chairside.models import attendance
 from chairside.practice import queries as practice
 from chairside.session import session_settings
 from chairside.warehouse import queries as warehouse
-from tests.support import AS_IF_LARGE, final_plan
+from tests.support import AS_IF_LARGE, final_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -66,6 +70,21 @@ def test_no_cell_of_the_cube_is_shuffled_by_its_patient_alone(plan_of):
     assert not re.search(r"hashpartitioning\(id_paciente#\w+, \d+\)", plan_of(kpis.dashboard_revenue_cube))
 
 
+def test_the_cube_counts_patients_exactly_without_expanding_them_to_its_levels(spark):
+    cells = product([date(2026, 1, 1), date(2026, 2, 1), None], ["Ana", "Eva", None], ["a", "b", None], [1, 2, 3, None])
+    columns = "fecha_factura date, profesional string, name string, id_paciente long, importe decimal(18,2)"
+    rows = [(*cell, number) for number, cell in enumerate(cells) if number % 7 < 3]
+    invoices = frame(spark, columns, rows * 2).withColumn("tratamiento", F.concat(F.lit("1 - "), "name"))
+    cube = revenue_cube(invoices, frame(spark, "nombre_profesional string", [("Ana",), ("Eva",)]))
+
+    expansions = re.findall("Generate .*", final_plan(cube))
+    assert expansions and not any("id_paciente" in expansion for expansion in expansions)
+    keys = ["fecha_factura", "profesional", "name"]
+    measures = [F.count("*").alias("n"), F.sum("importe").alias("sum"), F.count_distinct("id_paciente").alias("ids")]
+    expected = invoices.cube(*keys).agg(F.grouping_id().alias("level"), *measures)
+    assert rows_of(cube) == rows_of(expected.select("level", *keys, "n", "sum", "ids"))
+
+
 def test_the_history_window_of_a_patient_holds_days_and_not_slots(spark, small_dir):
     slots = attendance._count_decided(warehouse.clean_appointments(spark, small_dir))
     plan = final_plan(attendance._histories(slots))
