@@ -60,7 +60,9 @@ _SHEET_PATH = rf"/table_name=(?:{_NO_NAME})?([^/]*)/sheet=([^/]*)\.(\d+)/[^/]*$"
 
 def read_sheet_rows(workbooks: DataFrame) -> DataFrame:
     """One row of text `cells` per sheet row of landed workbooks. A damaged one gives only a row with a `problem`."""
-    rows = workbooks.mapInArrow(_decode_workbooks, from_arrow_schema(_SHEET_ROWS))
+    # A scan packs files by size, which would leave all the largest workbooks to one task.
+    spread = workbooks.repartition(shuffle_partitions(workbooks.sparkSession), "file_name")
+    rows = spread.mapInArrow(_decode_workbooks, from_arrow_schema(_SHEET_ROWS))
     return rows.withColumn("table_name", F.replace(F.trim("sheet_name"), F.lit(" "), F.lit("_")))
 
 

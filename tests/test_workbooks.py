@@ -6,10 +6,12 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from chairside.plans.sheets import listing, load_workbooks
 from chairside.sources import filesystem
-from chairside.sources.workbooks import convert_workbooks, read_converted_cells
+from chairside.sources.landing import read_landed_files
+from chairside.sources.workbooks import convert_workbooks, read_converted_cells, read_sheet_rows
 from chairside.sources.xlsx import Workbook
 from tests.support import rows_of
 
@@ -140,3 +142,13 @@ def test_a_mounted_folder_gets_the_same_files_as_another_store_without_renames(s
     assert files(tmp_path / "out 100%") == files(tmp_path / "store/out")
     cells = [(7, sheet_no, 2, 1, name.strip(), "id", "ñ") for sheet_no, name in enumerate(names, 1)]
     assert rows_of(read_converted_cells(spark, mounted)) == rows_of(read_converted_cells(spark, stored)) == cells
+
+
+def test_the_largest_workbooks_are_not_all_decoded_by_one_task(spark, tmp_path):
+    for number in range(16 * spark.sparkContext.defaultParallelism):
+        rows = "<row><c><v>1</v></c></row>" * (50 if number < 12 else 1)
+        (tmp_path / f"libro_{number}.xlsx").write_bytes(workbook({"a": rows}))
+
+    rows = read_sheet_rows(read_landed_files(spark, str(tmp_path), "*.xlsx"))
+    tasks = rows_of(rows.where("row_no = 50").select(F.spark_partition_id()))
+    assert len(tasks) == 12 and max(map(tasks.count, tasks)) <= 6
