substring_dedup: shuffle stretches once and texts compressed

Symptom: Removing repeated phrases shuffled 7.9 times its input.
Evidence: Of 4,027 MB on 0.51 GB of documents, 1,826 MB went to counting, combining, sharding and joining back all stretches, which only hot anchors need, and 1,134 MB to two passes of plain texts.
Fix: Stretches of rare anchors go to their shard in one shuffle and take their document's key along; only common anchors are combined first and joined back. Texts cross both joins compressed. remove_repeated_bytes shares the change and was not measured.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 902 -> 887 s, shuffle 4.91 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.53 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5798 -> 4733 s, shuffle 55.35 -> 36.70 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 27.25 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 540 -> 586 s, shuffle 1.00 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,15 +1,20 @@
 """Texts in a smaller form for the way through a shuffle, whose default codec saves little on prose."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column
 
 from chairside.functions.text import ColumnOrName, as_column
+from chairside.llm.arrays import offsets_of, run_offsets
 from chairside.llm.frames import per_batch
 
 # Batches are sized by their compressed bytes, so a very repetitive text is padded to bound what a batch expands to.
 MAX_EXPANSION = 8
 
+_PIECE_BYTES = 2**20
+
 
 def compressed(text: ColumnOrName) -> Column:
     """A whole text as a binary value. Null counts as empty, and bytes that are not UTF-8 are kept."""
@@ -31,3 +36,11 @@ def expand(values: pa.Array) -> pa.Array:
     """Inside a task: the bytes of each compressed text."""
     unpack = zstandard.ZstdDecompressor().decompress
     return pa.array([unpack(each, allow_extra_data=True) for each in values.to_pylist()], pa.binary())
+
+
+def expand_in_pieces(values: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """`expand` about a megabyte of text at a time, as much as a plain batch holds. Gives each piece's rows too."""
+    sizes = [zstandard.frame_content_size(each) for each in values.to_pylist()]
+    cuts = run_offsets(offsets_of(sizes)[:-1] // _PIECE_BYTES).tolist()
+    for rows in map(slice, cuts, cuts[1:]):
+        yield rows, expand(values[rows])

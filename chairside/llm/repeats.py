@@ -5,7 +5,8 @@ so a search within each anchor misses nothing. Neighbouring windows mostly share
 as one *stretch* of text. Three steps keep the shards small, and none loses a match:
 
 1. A stretch whose anchor occurs once in the corpus stays behind, since nothing in it can repeat.
-2. Equal stretches are sent once, with the number of their copies.
+2. Equal stretches of a common anchor are sent once, with the number of their copies, and their matches are joined
+   back to the documents. Those of a rare anchor go straight to their shard and take their document's key along.
 3. Stretches of a crowded anchor, such as a line that a third of all documents hold, are cut again around longer
    anchors. The longest is the window itself, which has only one stretch.
 """
@@ -18,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.llm.arrays import as_lists, list_offsets, offsets_of, owners, run_offsets
+from chairside.llm.arrays import as_lists, list_offsets, offsets_of, owners, ranges, run_offsets
+from chairside.llm.compression import compressed, expand_in_pieces, expanded
 from chairside.llm.frames import DOCUMENT_KEY, digest, document_key, packed, per_batch, settle, use_small_batches
 from chairside.llm.units import Bytes, Words
 from chairside.operators.aggregates import union_all
 from chairside.operators.joins import lookup
 from chairside.session import shuffle_partitions
 
-# The most different stretches that one anchor may bring to a shard.
+# The most stretches that one anchor may bring to a shard. An anchor with more uses than this is common.
 CROWD_LIMIT = 4096
 
 # Takes a shard: each stretch's `text`, its `copies`, and the `first_doc` and `last_doc` that hold it. Returns the
@@ -68,46 +70,60 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch, matcher: Matcher)
     """
 
     def cut_out(texts: pa.Array, matches: pa.Array) -> pa.Array:
-        return _cut_out(search.units(texts), matches)
+        return pa.concat_arrays([_cut_out(search.units(some), matches[rows]) for rows, some in expand_in_pieces(texts)])
 
     use_small_batches(documents.sparkSession)
-    stretches = _without_crowds(_shared_stretches(documents, search), search)
+    rare, common = _shared_stretches(documents, search)
     removals = (
-        stretches.select(*DOCUMENT_KEY, "digest", "starts")
-        .join(_matches(stretches, search, matcher), "digest")
+        _rare_matches(rare, search, matcher)
+        .unionByName(_common_matches(_without_crowds(common, search), search, matcher))
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(F.struct("starts", "begin", "end")).alias("matches"))
     )
+    # Texts cross the shuffle compressed. They are expanded a second time only if the caller reads `row.text`.
+    original = next(field for field in documents.schema if field.name.lower() == "text")
+    text = F.when(F.col("has_text"), expanded("text")).cast(original.dataType)
     return (
         packed(documents)
+        .withColumns({"text": compressed("row.text"), "has_text": F.isnotnull("row.text")})
+        .withColumn("row", F.col("row").withField("text", F.lit("")))
         .join(settle(removals), DOCUMENT_KEY, "left")
-        .select("row", per_batch(cut_out, _REMOVAL, "row.text", "matches").alias("removal"))
-        .select("row", "removal.*")
+        .select("row", text.alias("text"), per_batch(cut_out, _REMOVAL, "text", "matches").alias("removal"))
+        .select(F.col("row").withField(original.name, F.col("text")).alias("row"), "removal.*")
     )
 
 
-def _shared_stretches(documents: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The stretches whose anchor is used more than once. Listing the others needs no join on a hot anchor."""
+def _shared_stretches(documents: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame]:
+    """The stretches whose anchor is used more than once: those of rare anchors, and those of common ones.
+
+    Listing the stretches that stay behind, instead of these, needs no join on a hot anchor.
+    """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = search.units(batch["text"])
-            row, begin, _, anchor = _find_stretches(units, search.window, search.anchor)
+            row, _, _, anchor = _find_stretches(search.units(batch["text"]), search.window, search.anchor)
             key = {name: batch[name].take(row) for name in DOCUMENT_KEY}
-            yield pa.record_batch(key | {"anchor": anchor, "start": (begin - units.offsets[row]).astype(np.int32)})
+            number = np.arange(len(row)) - np.searchsorted(row, np.arange(len(batch)))[row]
+            yield pa.record_batch(key | {"anchor": anchor, "number": number.astype(np.int32)})
 
     texts = documents.select(*document_key(), F.col("text").cast("binary"))
-    lone = (
-        texts.mapInArrow(list_anchors, "doc long, text_hash long, anchor long, start int")
+    is_common = F.col("uses") > search.crowd_limit
+    # One count gives a row for each common anchor, and a row without an anchor for each document's lone stretches.
+    counted = settle(
+        texts.mapInArrow(list_anchors, "doc long, text_hash long, anchor long, number int")
         .groupBy("anchor")
-        .agg(F.count("*").alias("uses"), *[F.min(name).alias(name) for name in (*DOCUMENT_KEY, "start")])
-        .where(F.col("uses") == 1)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list("start")).alias("skipped"))
+        .agg(F.count("*").alias("uses"), *[F.min(name).alias(name) for name in (*DOCUMENT_KEY, "number")])
+        .where((F.col("uses") == 1) | is_common)
+        .groupBy(F.when(is_common, F.col("anchor")).alias("anchor"), *DOCUMENT_KEY)
+        .agg(F.sort_array(F.collect_list("number")).alias("skipped"))
     )
-    whole = texts.join(settle(lone), DOCUMENT_KEY, "left").withColumn("start", F.lit(0))
-    return _stretches(whole, search, search.anchor)
+    lone = counted.where(F.isnull("anchor")).drop("anchor")
+    whole = texts.withColumn("text", compressed("text")).join(lone, DOCUMENT_KEY, "left").withColumn("start", F.lit(0))
+    common_anchors = counted.where(F.isnotnull("anchor")).select("anchor", F.lit(True).alias("common"))
+    marked = settle(lookup(_stretches(whole, search, search.anchor, expand=True), common_anchors, ["anchor"]))
+    rare, common = (marked.where(test("common")).drop("common") for test in (F.isnull, F.isnotnull))
+    return rare, settle(common.withColumn("digest", digest("text")))
 
 
 def _without_crowds(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -122,46 +138,76 @@ def _without_crowds(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
         again = marked.where(F.isnotnull("variants")).select(
             *DOCUMENT_KEY, "text", F.explode("starts").alias("start"), F.array().cast("array<int>").alias("skipped")
         )
-        stretches = _stretches(again, search, anchor_length)
+        stretches = settle(_stretches(again, search, anchor_length).withColumn("digest", digest("text")))
     return union_all([*quiet, stretches])
 
 
-def _stretches(texts: DataFrame, search: RepeatSearch, anchor_length: int) -> DataFrame:
-    """Cut texts, which begin at `start` in their documents, into stretches; leave out the `skipped` ones."""
+def _stretches(texts: DataFrame, search: RepeatSearch, anchor_length: int, expand: bool = False) -> DataFrame:
+    """Cut texts, which begin at `start` in their documents, into stretches. Set `expand` if they are compressed.
+
+    Stretches whose number within their text is in `skipped` are left out.
+    """
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _cut_batch(batch, search.units(batch["text"]), search.window, anchor_length)
+            for rows, some in expand_in_pieces(batch["text"]) if expand else [(slice(None), batch["text"])]:
+                yield from _cut_batch(batch[rows], search.units(some), search.window, anchor_length)
 
-    cut = texts.mapInArrow(cut_stretches, "doc long, text_hash long, anchor long, text binary, starts array<int>")
-    return settle(cut.withColumn("digest", digest("text")))
+    return texts.mapInArrow(cut_stretches, "doc long, text_hash long, anchor long, text binary, starts array<int>")
 
 
-def _matches(stretches: DataFrame, search: RepeatSearch, matcher: Matcher) -> DataFrame:
-    """Run `matcher` on every shard, and merge consecutive windows into ranges of their stretch."""
+def _rare_matches(stretches: DataFrame, search: RepeatSearch, matcher: Matcher) -> DataFrame:
+    """The matches of each stretch, in one shuffle."""
+    sharded = _by_anchor(stretches).withColumns(
+        {"copies": F.size("starts").cast("long"), "first_doc": F.col("doc"), "last_doc": F.col("doc")}
+    )
+    return _matches(sharded, [*DOCUMENT_KEY, "starts"], search, matcher)
+
+
+def _common_matches(stretches: DataFrame, search: RepeatSearch, matcher: Matcher) -> DataFrame:
+    """The matches of each stretch, without bringing all its copies to one task."""
+    holders = [F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")]
+    variants = stretches.groupBy("anchor", "digest", "text").agg(F.sum(F.size("starts")).alias("copies"), *holders)
+    matches = settle(_matches(_by_anchor(variants), ["digest"], search, matcher))
+    return stretches.select(*DOCUMENT_KEY, "digest", "starts").join(matches, "digest").drop("digest")
+
+
+def _by_anchor(stretches: DataFrame) -> DataFrame:
+    partitions = shuffle_partitions(stretches.sparkSession)
+    return stretches.repartition(partitions, "anchor").sortWithinPartitions("anchor", "text")
+
+
+def _matches(sharded: DataFrame, key: list[str], search: RepeatSearch, matcher: Matcher) -> DataFrame:
+    """Run `matcher` on every shard, and merge consecutive windows into ranges, each with the `key` of its stretch."""
 
     def match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, search.shard_bytes):
-            stretch, start, keeper = matcher(shard)
+            variants, offsets = _combine_equal(shard)
+            stretch, start, keeper = matcher(variants)
             runs = run_offsets(stretch, start - np.arange(len(start)), stretch if keeper is None else keeper)
-            first, last = runs[:-1], runs[1:] - 1
+            matched = stretch[runs[:-1]]
+            holders = np.diff(offsets)[matched]
+            rows = ranges(offsets[matched], holders)
+            first, last = np.repeat(runs[:-1], holders), np.repeat(runs[1:] - 1, holders)
             yield pa.record_batch(
                 {
-                    "digest": shard["digest"].take(stretch[first]),
+                    **{name: shard[name].take(rows) for name in key},
                     "begin": start[first],
                     "end": start[last] + search.window,
                     "keeper": pa.nulls(len(first), pa.int64()) if keeper is None else keeper[first],
                 }
             )
 
-    holders = [F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")]
-    return settle(
-        stretches.groupBy("anchor", "digest", "text")
-        .agg(F.sum(F.size("starts")).alias("copies"), *holders)
-        .repartition(shuffle_partitions(stretches.sparkSession), "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(match_shards, "digest binary, begin long, end long, keeper long")
-    )
+    key_columns = sharded.select(*key).schema.toDDL()
+    return sharded.mapInArrow(match_shards, f"{key_columns}, begin long, end long, keeper long")
+
+
+def _combine_equal(shard: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row for each run of equal stretches, and the offsets of those runs."""
+    offsets = run_offsets(shard["text"].dictionary_encode().indices.to_numpy())
+    totals = {"copies": np.add, "first_doc": np.minimum, "last_doc": np.maximum}
+    columns = {name: total.reduceat(shard[name].to_numpy(), offsets[:-1]) for name, total in totals.items()}
+    return pa.record_batch({"text": shard["text"].take(offsets[:-1]), **columns}), offsets
 
 
 def _find_stretches(units: Bytes | Words, window: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -197,8 +243,9 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _cut_batch(batch: pa.RecordBatch, units: Bytes | Words, window: int, length: int) -> Iterator[pa.RecordBatch]:
     row, begin, end, anchor = _find_stretches(units, window, length)
-    skipped = batch["skipped"].flatten().to_numpy() + units.offsets[owners(list_offsets(batch["skipped"]))]
-    wanted = np.delete(np.arange(len(begin)), np.searchsorted(begin, skipped))
+    first_of_text = np.searchsorted(row, np.arange(len(batch)))
+    skipped = batch["skipped"].flatten().to_numpy() + first_of_text[owners(list_offsets(batch["skipped"]))]
+    wanted = np.delete(np.arange(len(begin)), skipped)
     start = (begin - units.offsets[row] + batch["start"].to_numpy()[row]).astype(np.int32)
     for first in range(0, len(wanted), _STRETCHES_AT_ONCE):
         some = wanted[first : first + _STRETCHES_AT_ONCE]

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from chairside.llm.compression import MAX_EXPANSION, compressed, expanded
+from chairside.llm.compression import MAX_EXPANSION, compressed, expand_in_pieces, expanded
 from tests.llm.corpora import prose
 from tests.support import frame
 
@@ -13,3 +13,11 @@ def test_texts_come_back_byte_for_byte_and_expand_by_a_bounded_factor(spark):
     rows = small.select(F.length("small"), expanded("small").cast("binary")).collect()
     assert [bytes(text) for _, text in rows] == [value or b"" for value in values]
     assert all(size >= len(text) // MAX_EXPANSION for size, text in rows)
+
+
+def test_a_batch_is_expanded_about_a_megabyte_at_a_time(spark):
+    values = [b"", *[bytes([letter]) * 600_000 for letter in b"abcde"], b""]
+    small = frame(spark, "raw binary", [(value,) for value in values]).select(compressed("raw")).toArrow()[0]
+    pieces = list(expand_in_pieces(small.combine_chunks()))
+    assert [rows for rows, _ in pieces] == [slice(0, 3), slice(3, 5), slice(5, 7)]
+    assert all(texts.to_pylist() == values[rows] for rows, texts in pieces)

@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,12 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chairside.llm import queries
+from chairside.llm import queries, repeats
 from chairside.llm.phrase_dedup import remove_repeated_phrases
 from chairside.llm.suffix_dedup import COVER, PERIOD, SuffixSorter, remove_repeated_bytes
 from chairside.session import session_settings
 from tests.llm.corpora import ODD_ROWS, WORKING_NAMES, as_bag, documents, edited, prose, with_clashing_columns, words_of
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, final_plan, frame
 
 
 def cut(units, starts, length):
@@ -94,6 +95,35 @@ def test_odd_rows_and_crowded_anchors_give_the_brute_force_result(spark, remove,
     assert tuple(cleaned.first()[2 : 2 + len(WORKING_NAMES)]) == tuple(WORKING_NAMES)
 
 
+@each_operator
+def test_only_stretches_of_common_anchors_are_combined_and_joined_back(spark, remove, brute_force, length, columns):
+    rare, common = prose(1, 60).upper(), prose(2, 60)
+    rows = [(1, rare), (1, rare), (2, f"SO {rare}"), (None, rare), *ODD_ROWS]
+    rows += [(1000 + number, common) for number in range(30)]
+    with mock.patch.object(repeats, "_without_crowds", wraps=repeats._without_crowds) as split_crowds:
+        cleaned = remove(documents(spark, rows), length, crowd_limit=20)
+    combined = [row.text for row in split_crowds.call_args.args[0].select("text").distinct().collect()]
+    assert combined and all(text in common.encode() for text in combined)
+    assert results(cleaned, *columns) == as_bag(brute_force(rows, length))
+
+
+@pytest.mark.parametrize("text_type", ["string", "binary"])
+def test_input_texts_come_back_as_they_were(spark, text_type):
+    # The broken UTF-8 is made up for the test.
+    rows = [(1, None), (2, b""), (3, b"caf\xe9 \xff\0"), (None, b"na " * 50), *[(4, prose(1, 30).encode())] * 2]
+    table = frame(spark, "doc_id long, text binary", rows).selectExpr(f"CAST(text AS {text_type}) AS text", "doc_id")
+    cleaned = remove_repeated_phrases(table)
+    assert cleaned.dtypes[:2] == table.dtypes
+    assert as_bag(cleaned.selectExpr("doc_id", "CAST(text AS binary)").collect()) == as_bag(rows)
+
+
+def test_texts_are_shuffled_compressed_and_restored_only_if_they_are_read(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(remove_repeated_phrases(documents(spark, enumerate([prose(1, 30)] * 2))).drop("text"))
+    above_the_shuffle, _, below_it = plan.partition("Exchange")
+    assert "compress(" in below_it and "expand(" not in above_the_shuffle
+
+
 @each_operator
 def test_short_windows_over_a_tiny_alphabet(spark, remove, brute_force, length, columns):
     dice = np.random.default_rng(length)
