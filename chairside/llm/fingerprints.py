@@ -79,5 +79,5 @@ def match_fingerprints(
         F.ceil(F.octet_length("text") / _BYTES_PER_WORD).alias("size"),
         F.array(*bands).alias("bands"),
     )
-    linked = link_by_bands(documents, sketch, n, threshold)
+    linked = link_by_bands(documents, sketch, n, threshold, compress=True)
     return linked.select("doc_id", "class_id", "n_links", *(DOCUMENT_KEY if keyed else ()))

@@ -90,13 +90,15 @@ def link_by_bands(
     sketched = settle(sketched.select("doc_id", *DOCUMENT_KEY, "sketch.*"))
     identity = F.struct(*DOCUMENT_KEY, "doc_id")
     worded = sketched.where(F.isnotnull("node"))
-    nodes = settle(worded.groupBy("node").agg(F.count("*").alias("copies"), F.min(identity).alias("first")))
+    nodes = settle(worded.groupBy("node", "size").agg(F.count("*").alias("copies"), F.min(identity).alias("first")))
 
-    blocks, tiles = _plan_tiles(worded.select("node", "size", "bands").distinct(), block_ngrams)
-    wanted = blocks.join(nodes, "node").select("node", "block", "copies", "first.*")
+    blocks, tiles = _plan_tiles(nodes, worded, block_ngrams)
+    wanted = blocks.select("node", "block", "copies", "first.*")
     payload = compressed("text") if compress else F.col("text")
-    texts = documents.select(*document_key(), payload.alias("payload")).join(wanted, DOCUMENT_KEY)
-    members = settle(texts.dropDuplicates(["node"]))
+    texts = settle(documents.select(*document_key(), payload.alias("payload")).join(wanted, DOCUMENT_KEY))
+    # Only a node with copies can have matched several rows, so the other texts need no shuffle to be unique.
+    single = F.col("copies") == 1
+    members = texts.where(single).unionByName(texts.where(~single).dropDuplicates(["node"]))
     verified = compare_tiles(members, tiles, similar)
 
     classed = settle(
@@ -116,22 +118,26 @@ def link_by_bands(
     )
 
 
-def _plan_tiles(sketches: DataFrame, block_ngrams: int) -> tuple[DataFrame, DataFrame]:
+def _plan_tiles(nodes: DataFrame, sketches: DataFrame, block_ngrams: int) -> tuple[DataFrame, DataFrame]:
     """Give a block to each node that shares a bucket, and list the tiles in which all bucket mates meet.
 
     A node settles with the first node of the largest bucket that it or one of its mates is in. Most groups of near
     copies thus form a single tile, and the fringe of a large group joins its blocks instead of forming many small
     ones, to each of which those would have to be sent. Totals are stored before they are joined, because Spark splits
     a hot key only in a join of two plain tables.
+
+    In its buckets a node goes by a `tag`, half as long. Nodes with one tag would share a block, which loses no pair.
     """
-    entries = sketches.select("node", "size", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min(F.xxhash64("node")).alias("leader"))
+    tag = F.xxhash64("node").alias("tag")
+    entries = settle(sketches.select(tag, "bands").distinct()).select("tag", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min("tag").alias("leader"))
     shared = settle(entries.join(settle(buckets.where(F.col("members") > 1)), "band"))
-    own = shared.groupBy("node").agg(F.max(F.struct("members", "leader")).alias("largest"))
-    nearby = settle(shared.join(own, "node").groupBy("band").agg(F.max("largest").alias("largest")))
-    homes = settle(shared.join(nearby, "band").groupBy("node", "size").agg(F.max("largest")["leader"].alias("home")))
-    blocks = with_blocks(homes, "home", F.greatest("size", F.lit(_LEAST_LOAD)), block_ngrams).select("node", "block")
-    return blocks, tiles_within(shared.join(blocks, "node"), "band")
+    own = shared.groupBy("tag").agg(F.max(F.struct("members", "leader")).alias("largest"))
+    nearby = settle(shared.join(own, "tag").groupBy("band").agg(F.max("largest").alias("largest")))
+    homes = shared.join(nearby, "band").groupBy("tag").agg(F.max("largest")["leader"].alias("home"))
+    housed = settle(nodes.select("*", tag).join(homes, "tag"))
+    blocks = with_blocks(housed, "home", F.greatest("size", F.lit(_LEAST_LOAD)), block_ngrams)
+    return blocks, tiles_within(shared.join(blocks, "tag"), "band")
 
 
 def _sketch_column(n: int, banding: Banding, seed: int) -> Column:

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import AS_IF_LARGE, frame
+from tests.support import AS_IF_LARGE, frame, shuffles_of
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -118,6 +118,19 @@ def test_stored_fingerprints_are_joined_and_verified(spark):
     assert as_bag(matched.collect()) == as_bag(text_classes(rows))
 
 
+def test_matching_odd_rows_shuffles_bands_once_and_texts_compressed(spark):
+    base = prose(1, 150)
+    rows = [(1, base), (1, base), (None, base), (1, prose(2, 40)), (2, edited(base, 1, 1)), *ODD_ROWS, *ODD_ROWS]
+    table = documents(spark, rows).withColumn("fingerprint", fingerprint("text"))
+    with session_settings(spark, AS_IF_LARGE):
+        matched, shuffles = shuffles_of(lambda: match_fingerprints(table))
+        assert as_bag(matched.collect()) == as_bag(text_classes(rows))
+    assert sum("bands" in columns for columns, _ in shuffles) == 1
+    assert not any({"band", "node"} <= columns for columns, _ in shuffles)
+    (all_texts,) = [plan for columns, plan in shuffles if columns == {"doc", "text_hash", "payload"}]
+    assert "compress(" in all_texts
+
+
 def test_embeddings_link_as_by_brute_force_although_groups_exceed_the_window(spark):
     dice = np.random.default_rng(0)
     centre, scattered = dice.standard_normal(16), dice.standard_normal((150, 16))

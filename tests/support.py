@@ -6,6 +6,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,3 +93,25 @@ def final_plan(df):
             skipped_depth = depth if "== Initial Plan ==" in line else None
             kept.append(line)
     return "\n".join(kept)
+
+
+def shuffles_of(job):
+    """The result of `job`, and the columns and the plan of each shuffle in it or in the steps that the job stores."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        if node.nodeName() == "Exchange":
+            shuffles.append((set(node.schema().fieldNames()), node.toString()))
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def visit_and_write(writer, path):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", visit_and_write):
+        result = job()
+    visit(result._jdf.queryExecution().executedPlan())
+    return result, shuffles
