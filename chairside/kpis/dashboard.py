dashboard_revenue_cube: shuffle ordinary patients once

Symptom: The revenue cube shuffled about ten times the size of the invoices.
Evidence: Of 146 MB on 0.8 M invoices, 118 MB were the same patient cells crossing four shuffles, which only a very busy patient such as the walk-in record needs.
Fix: Patients with at most a thousandth of the rows are shuffled once, into partitions sized by row count; busier ones are still totalled first and spread. Two sorts mark six levels, and patients per month are counted from two columns.
Effect: at 1 GB of input CPU 301 -> 372 s, shuffle 1.26 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 104 MB; at 6 GB of input CPU 948 -> 786 s, shuffle 7.31 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 503 -> 269 MB; with hot keys, at 1 GB of input CPU 300 -> 325 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 104 MB.

@@ -1,6 +1,6 @@
 """The tables behind the dashboard: its row of headline figures and its revenue cube."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chairside.functions.clinic import staff_key, treatment_name
@@ -14,11 +14,20 @@ from chairside.kpis.totals import Totals, staff_names, totals
 from chairside.kpis.treatments import top_treatments_share
 from chairside.operators.aggregates import side_by_side
 from chairside.operators.joins import lookup
+from chairside.operators.reuse import materialize
+from chairside.session import shuffle_partitions
 
 # The attributes of the cube, with what each adds to a row's `level` when it is totalled over.
 CUBE_LEVELS = {"month_start": 4, "professional": 2, "treatment": 1}
 _GRAND_TOTAL = sum(CUBE_LEVELS.values())
 
+# A patient with a larger share of the invoices, such as the walk-in record, is spread over many tasks. At any size,
+# fewer than a thousand patients can be that busy.
+BUSY_SHARE = 0.001
+
+# The tasks of the other patients hold two sorts at once, so there are more of them when they would exceed this.
+ROWS_PER_TASK = 250_000
+
 
 def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appointments: DataFrame) -> DataFrame:
     """One row from totals and gold tables, with one headline figure for each of the six business questions."""
@@ -32,11 +41,12 @@ def kpi_scorecard(billed: Totals, invoices: DataFrame, quotes: DataFrame, appoin
     )
 
 
-def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
+def revenue_cube(invoices: DataFrame, professionals: DataFrame, busy_share: float = BUSY_SHARE) -> DataFrame:
     """Sales, revenue and exact patient counts by month, professional and treatment, with every subtotal.
 
     `level` tells a totalled attribute from a missing one. Under each subtotal a patient is counted in one cell only, so
     patient counts add up like sales, and only the cells are expanded to the levels, not their patients.
+    `busy_share` affects only the plan.
     """
     described = invoices.select(
         "id_paciente",
@@ -46,29 +56,70 @@ def revenue_cube(invoices: DataFrame, professionals: DataFrame) -> DataFrame:
         "importe",
     )
     named = lookup(described, staff_names(professionals).toDF("staff_key", "professional"), ["staff_key"])
-    marked = _mark_first_cells(totals(named, "importe", "id_paciente", *CUBE_LEVELS))
-    firsts = [F.count(F.when(F.col(f"first_{level}"), F.col("id_paciente"))) for level in range(1, _GRAND_TOTAL)]
+    per_patient = materialize(invoices.where(F.isnotnull("id_paciente")).groupBy("id_paciente").count())
+    rows = per_patient.agg(F.sum("count")).first()[0] or 0
+    busiest = per_patient.where(F.col("count") > busy_share * rows).collect()
+    is_busy = F.isnull("id_paciente") | F.col("id_paciente").isin([row.id_paciente for row in busiest])
+
+    # One shuffle by patient serves all windows. Busy patients are totalled first, and shuffled for each window.
+    busy = totals(named.where(is_busy), "importe", "id_paciente", *CUBE_LEVELS).drop("priced")
+    ordinary = named.where(~is_busy).select("id_paciente", *CUBE_LEVELS, F.col("importe").alias("revenue"))
+    tasks = max(shuffle_partitions(invoices.sparkSession), rows // ROWS_PER_TASK + 1)
+    ordinary = ordinary.repartition(tasks, "id_paciente")
+    marked = _mark_first_cells(busy).unionByName(_mark_first_cells(ordinary).withColumn("sales", F.lit(1)))
+
+    counts = [F.count(F.when(F.col(f"first_{level}"), F.col("id_paciente"))) for level in range(_GRAND_TOTAL)]
+    # Counting the patients of whole months from two columns takes less memory than a third sort of all rows.
+    counts[_level("month_start")] = F.lit(0)
+    months = described.groupBy("month_start").agg(F.count_distinct("id_paciente").alias("patients"))
     sums = (F.sum("sales").alias("sales"), money_sum("revenue").alias("revenue"))
-    cells = marked.groupBy(*CUBE_LEVELS).agg(*sums, F.array(F.count("id_paciente"), *firsts).alias("patients"))
+    cells = marked.groupBy(*CUBE_LEVELS).agg(*sums, F.array(*counts).alias("patients"))
 
-    levels = cells.withColumn("level", F.explode(F.lit(list(range(_GRAND_TOTAL + 1)))))
+    levels = (
+        cells.withColumn("level", F.explode(F.lit(list(range(_GRAND_TOTAL + 1)))))
+        .withColumn("patients", F.get("patients", "level"))
+        .unionByName(months.withColumn("level", F.lit(_level("month_start"))), allowMissingColumns=True)
+    )
     kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in CUBE_LEVELS.items()]
-    cube = levels.groupBy("level", *kept).agg(*sums, F.sum(F.get("patients", "level")).alias("patients"))
-    everyone = invoices.agg(F.count_distinct("id_paciente")).scalar()
+    cube = levels.groupBy("level", *kept).agg(*sums, F.sum("patients").alias("patients"))
+    everyone = per_patient.agg(F.count("*")).scalar()
     return cube.withColumn("patients", F.when(F.col("level") == _GRAND_TOTAL, everyone).otherwise(F.col("patients")))
 
 
-def _mark_first_cells(cells: DataFrame) -> DataFrame:
-    """To one row per patient and cell, add `first_<level>`: whether it is the patient's first under that subtotal.
+def _level(*kept: str) -> int:
+    """The level that totals over all attributes but `kept`."""
+    return _GRAND_TOTAL - sum(CUBE_LEVELS[name] for name in kept)
 
-    Three sort orders serve the six levels. Each shuffles by an attribute too, so the walk-in record stays spread out.
+
+def _mark_first_cells(rows: DataFrame) -> DataFrame:
+    """Add `first_<level>`: whether a row is its patient's first under that subtotal.
+
+    Two sort orders serve the six levels that keep the professional or the treatment. Each window is partitioned by an
+    attribute too, so the walk-in record stays spread out.
     """
-    names = list(CUBE_LEVELS)
-    for turn in range(len(names)):
-        outer, middle, inner = names[turn:] + names[:turn]
-        in_order = Window.partitionBy("id_paciente", outer).orderBy(middle, inner)
-        first = F.row_number().over(in_order) == 1
-        changed = ~F.lag(middle).over(in_order).eqNullSafe(F.col(middle))
-        marks = {CUBE_LEVELS[middle] + CUBE_LEVELS[inner]: first, CUBE_LEVELS[inner]: first | changed}
-        cells = cells.withColumns({f"first_{level}": mark for level, mark in marks.items()})
-    return cells
+    by_treatment = Window.partitionBy("id_paciente", "treatment").orderBy("month_start")
+    by_professional = Window.partitionBy("id_paciente", "professional").orderBy("treatment", "month_start")
+    new_treatment = F.row_number().over(by_treatment) == 1
+    new_professional = F.row_number().over(by_professional) == 1
+    new_pair = new_professional | _changed("treatment", by_professional)
+    # A professional's rows are not in order of month, but months are few enough to remember. The struct keeps null.
+    month = F.struct("month_start")
+    earlier_months = F.collect_set(month).over(by_professional.rowsBetween(Window.unboundedPreceding, -1))
+
+    treatment_marks = {
+        _level("treatment"): new_treatment,
+        _level("treatment", "month_start"): new_treatment | _changed("month_start", by_treatment),
+    }
+    professional_marks = {
+        _level("professional"): new_professional,
+        _level("professional", "month_start"): ~F.array_contains(earlier_months, month),
+        _level("professional", "treatment"): new_pair,
+        _level(*CUBE_LEVELS): new_pair | _changed("month_start", by_professional),
+    }
+    for marks in (treatment_marks, professional_marks):
+        rows = rows.withColumns({f"first_{level}": mark for level, mark in marks.items()})
+    return rows
+
+
+def _changed(name: str, in_order: WindowSpec) -> Column:
+    return ~F.lag(name).over(in_order).eqNullSafe(F.col(name))

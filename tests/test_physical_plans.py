@@ -3,10 +3,12 @@
 import re
 from datetime import date
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from chairside.kpis import dashboard
 from chairside.kpis import queries as kpis
 from chairside.kpis.dashboard import revenue_cube
 from chairside.models import attendance
@@ -85,6 +87,26 @@ def test_the_cube_counts_patients_exactly_without_expanding_them_to_its_levels(s
     assert rows_of(cube) == rows_of(expected.select("level", *keys, "n", "sum", "ids"))
 
 
+@pytest.mark.parametrize(("busy_share", "busy_ids"), [(0, {None, 1, 2, 3}), (0.5, {None, 2}), (1, {None})])
+def test_the_cube_shuffles_ordinary_patients_once_and_spreads_busy_ones(spark, busy_share, busy_ids):
+    cells = product([date(2026, 1, 1), date(2026, 2, 1), None], ["Ana", "Eva", None], ["a", "b", None], [1, 2, 3, None])
+    columns = "fecha_factura date, profesional string, name string, id_paciente long, importe decimal(18,2)"
+    rows = [(*cell, number if number % 4 else None) for number, cell in enumerate(cells) if number % 5 < 3]
+    rows = rows * 2 + [row for row in rows if row[3] == 2] * 5
+    invoices = frame(spark, columns, rows).withColumn("tratamiento", F.concat(F.lit("1 - "), "name"))
+    with mock.patch.object(dashboard, "_mark_first_cells", wraps=dashboard._mark_first_cells) as mark:
+        cube = revenue_cube(invoices, frame(spark, "nombre_profesional string", [("Ana",), ("Eva",)]), busy_share)
+
+    busy, ordinary = (dashboard._mark_first_cells(call.args[0]) for call in mark.call_args_list)
+    assert {row.id_paciente for row in busy.collect()} == busy_ids
+    assert not re.search(r"hashpartitioning\(id_paciente#\w+, \d+\)", final_plan(busy))
+    assert final_plan(ordinary).count("hashpartitioning(id_paciente") <= 1
+    keys = ["fecha_factura", "profesional", "name"]
+    measures = [F.count("*").alias("n"), F.sum("importe").alias("sum"), F.count_distinct("id_paciente").alias("ids")]
+    expected = invoices.cube(*keys).agg(F.grouping_id().alias("level"), *measures)
+    assert rows_of(cube) == rows_of(expected.select("level", *keys, "n", "sum", "ids"))
+
+
 def test_the_history_window_of_a_patient_holds_days_and_not_slots(spark, small_dir):
     slots = attendance._count_decided(warehouse.clean_appointments(spark, small_dir))
     plan = final_plan(attendance._histories(slots))
